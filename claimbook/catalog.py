@@ -1,10 +1,12 @@
-"""Every entry point by name: the public functions of the `queries` modules that return a DataFrame."""
+"""Everything that can be run by name."""
 
 import inspect
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
+from claimbook import commands
 from claimbook.layers import queries as layers
 from claimbook.metrics import queries as metrics
 from claimbook.models import queries as models
@@ -14,11 +16,18 @@ from claimbook.reports import queries as reports
 from claimbook.sources import queries as sources
 from claimbook.streaming import queries as streaming
 
-ENTRY_POINTS: dict[str, Callable[..., DataFrame]] = {
-    name: function
-    for module in (plans, sources, layers, quality, reports, metrics, streaming, models)
-    for name, function in inspect.getmembers(module, inspect.isfunction)
-    if function.__module__ == module.__name__
-    and not name.startswith("_")
-    and inspect.signature(function).return_annotation is DataFrame
-}
+
+def _public_functions(*modules: ModuleType) -> dict[str, Callable[..., DataFrame]]:
+    return {
+        name: function
+        for module in modules
+        for name, function in vars(module).items()
+        if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
+    }
+
+
+# Jobs and reports that need nothing but a session and the location of the data.
+ENTRY_POINTS = _public_functions(plans, sources, layers, quality, reports, metrics, streaming, models)
+
+# Operations on a stored schema.
+OPERATIONS = _public_functions(commands)

@@ -84,17 +84,20 @@ class ViewDefinition:
     @classmethod
     def from_yaml(cls, name: str, text: str) -> "ViewDefinition":
         """Read a definition with the keys `source`, `joins`, `dimensions`, `measures` and `comment`."""
-        document = yaml.safe_load(text)
-        # YAML reads an unquoted `on` as the boolean true.
-        joins = [Join(join["name"], join["source"], join.get("on") or join[True]) for join in document.get("joins", ())]
-        return cls(
-            name,
-            document["source"],
-            tuple(joins),
-            tuple(Dimension(**entry) for entry in document.get("dimensions", ())),
-            tuple(Measure(**entry) for entry in document.get("measures", ())),
-            document.get("comment", ""),
-        )
+        try:
+            document = yaml.safe_load(text)
+            # YAML reads an unquoted `on` as the boolean true.
+            joins = [{"on" if key is True else key: join[key] for key in join} for join in document.get("joins", ())]
+            return cls(
+                name,
+                document["source"],
+                tuple(Join(**entry) for entry in joins),
+                tuple(Dimension(**entry) for entry in document.get("dimensions", ())),
+                tuple(Measure(**entry) for entry in document.get("measures", ())),
+                document.get("comment", ""),
+            )
+        except (yaml.YAMLError, AttributeError, KeyError, TypeError) as error:
+            raise MetricError(f"{name} is not a valid definition: {error!r}") from error
 
     @classmethod
     def built_in(cls, name: str) -> "ViewDefinition":

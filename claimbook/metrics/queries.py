@@ -1,19 +1,29 @@
 """Entry points that put finance's standing questions to the built-in metric views over the data at `location`."""
 
 from datetime import date
+from itertools import groupby
+from operator import itemgetter
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimbook.functions.exact import as_doubles, percent, total
 from claimbook.functions.filters import Selection, at_least, between, not_null, one_of
 from claimbook.functions.receivables import HIGH_VALUE, OLDEST_BUCKET, bucket_order, expected_collection
 from claimbook.layers.access import Layers
-from claimbook.metrics.definition import Dimension, ViewDefinition
-from claimbook.metrics.view import MetricCatalog, MetricView
+from claimbook.metrics.definition import Dimension
+from claimbook.metrics.registry import MetricRegistry
+from claimbook.metrics.view import MetricView
+from claimbook.operators.stacking import stack
 from claimbook.periods import AS_OF, REPORT_START, REPORT_YEAR, month_start
 
-BUILT_IN_VIEWS = tuple(ViewDefinition.built_in(name) for name in ("finance", "claims"))
+# Finance's standing targets: the view and measure, and the value that it should stay below or above.
+TARGETS = (
+    ("claims", "denial_rate", "below", 6),
+    ("claims", "collection_rate", "above", 90),
+    ("finance", "avg_days_in_ar", "below", 40),
+    ("finance", "appeal_approval_rate", "above", 35),
+)
 
 HIGH_VALUE_RISK = Dimension(
     "is_high_value_risk",
@@ -22,14 +32,6 @@ HIGH_VALUE_RISK = Dimension(
 )
 
 
-def open_catalog(spark: SparkSession, location: str) -> MetricCatalog:
-    """A catalog over the data at `location`, with the built-in views registered."""
-    catalog = MetricCatalog(Layers(spark, location).table)
-    for definition in BUILT_IN_VIEWS:
-        catalog.register(definition)
-    return catalog
-
-
 def metric_view(spark: SparkSession, location: str) -> DataFrame:
     """The finance view's rows: every open balance with all twelve dimensions."""
     view = _finance(spark, location)
@@ -76,6 +78,17 @@ def mv_aging_recovery(spark: SparkSession, location: str, where: Selection | Non
     return as_doubles(answer).orderBy(bucket_order().asc_nulls_last(), "lob")
 
 
+def mv_recovery_by_bucket(spark: SparkSession, location: str) -> DataFrame:
+    """Expected collections as a share of the open balance per bucket and line of business."""
+    answer = _ask(
+        _finance(spark, location),
+        ["aging_bucket", "lob"],
+        expected_collections="net_recoverable_amount",
+        total_ar="total_ar_balance",
+    ).withColumn("recovery_rate_pct", percent("expected_collections", "total_ar"))
+    return as_doubles(answer).orderBy("aging_bucket", "lob")
+
+
 def mv_balance_lookup(spark: SparkSession, location: str, lob: str = "MA", bucket: str = "0-30") -> DataFrame:
     """The open balance of one line of business in one aging bucket."""
     cell = {"lob": one_of(lob), "aging_bucket": one_of(bucket)}
@@ -123,8 +136,8 @@ def mv_recovery_by_state(spark: SparkSession, location: str) -> DataFrame:
 
 def mv_high_value_risk(spark: SparkSession, location: str) -> DataFrame:
     """Open balances split by a dimension added to the finance view: large and in the oldest bucket, or not."""
-    catalog = open_catalog(spark, location)
-    view = catalog.register(catalog.view("finance").definition.extended(dimensions=[HIGH_VALUE_RISK]))
+    registry = MetricRegistry(spark, location)
+    view = registry.register(registry.view("finance").definition.extended(dimensions=[HIGH_VALUE_RISK]))
     return as_doubles(view.query([HIGH_VALUE_RISK.name], ["record_count", "total_ar_balance"]))
 
 
@@ -174,7 +187,7 @@ def mv_category_by_state(
     spark: SparkSession, location: str, category: str = "prior_auth", year: int = REPORT_YEAR
 ) -> DataFrame:
     """How often each state's claims of a year are denied for one reason, out of all its claims."""
-    view = open_catalog(spark, location).view("claims")
+    view = MetricRegistry(spark, location).view("claims")
     counts = view.query(["state", "denial_category"], ["claim_count", "denied_claims"], {"service_year": one_of(year)})
     in_category = F.sum(F.when(F.col("denial_category") == category, F.col("denied_claims")).otherwise(0))
     answer = counts.groupBy("state").agg(
@@ -190,7 +203,7 @@ def mv_compare_lobs(
 ) -> DataFrame:
     """The monthly collection rates of two lines of business side by side, over all claims of twelve months."""
     where = {"lob": one_of(lob, other_lob), "service_month": between(month_start(as_of, -12), month_start(as_of, -1))}
-    rates = open_catalog(spark, location).view("claims").query(["service_month", "lob"], ["collection_rate"], where)
+    rates = MetricRegistry(spark, location).view("claims").query(["service_month", "lob"], ["collection_rate"], where)
     first, second = (F.max(F.when(F.col("lob") == line, F.col("collection_rate"))) for line in (lob, other_lob))
     answer = rates.groupBy("service_month").agg(
         first.alias(f"{lob.lower()}_collection_rate"),
@@ -200,8 +213,28 @@ def mv_compare_lobs(
     return as_doubles(answer).orderBy("service_month")
 
 
+def mv_target_status(spark: SparkSession, location: str) -> DataFrame:
+    """Each line of business against the targets for denials, collections, days in receivables and appeals."""
+    registry, answers = MetricRegistry(spark, location), []
+    for view, targets in groupby(TARGETS, key=itemgetter(0)):
+        checks = {measure: _against_target(measure, side, target) for _, measure, side, target in targets}
+        values = registry.view(view).query(["lob"], list(checks))
+        answers.append(values.select("lob", F.inline(F.array(*checks.values()))))
+    return stack(answers).orderBy("lob", "measure")
+
+
+def _against_target(measure: str, side: str, target: int) -> Column:
+    value = F.col(measure)
+    return F.struct(
+        F.lit(measure).alias("measure"),
+        value.cast("double").alias("value"),
+        F.lit(f"{side} {target}").alias("target"),
+        (value < target if side == "below" else value > target).alias("is_met"),
+    )
+
+
 def _finance(spark: SparkSession, location: str) -> MetricView:
-    return open_catalog(spark, location).view("finance")
+    return MetricRegistry(spark, location).view("finance")
 
 
 def _ask(view: MetricView, dimensions: list[str], where: Selection | None = None, **shown_as: str) -> DataFrame:

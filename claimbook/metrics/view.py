@@ -65,15 +65,17 @@ class MetricView:
 
         The overall row has the dimension `all`, and is there even if the view has no rows.
         """
-        keys = [_private(name) for name in dimensions]
         aggregates = [self._aggregate(name) for name in measures]
         rows = self._rows_for(dimensions, measures)
-        grouped_by = F.coalesce(*[F.when(F.grouping(_private(name)) == 0, name) for name in dimensions], F.lit("all"))
+        values = {"all": F.lit(None), **{name: F.col(_private(name)) for name in dimensions}}
+        pairs = [
+            F.struct(F.lit(name).alias("_dimension"), value.cast("string").alias("_value"))
+            for name, value in values.items()
+        ]
         grains = (
-            rows.groupingSets([[], *([key] for key in keys)], *keys)
-            .agg(grouped_by.alias("dimension"), F.count("*").alias("_rows"), *aggregates)
-            .withColumn("dimension_value", F.coalesce(*[F.col(key).cast("string") for key in keys]))
-            .select("dimension", "dimension_value", "_rows", *measures)
+            rows.select("*", F.inline(F.array(pairs)))
+            .groupBy(F.col("_dimension").alias("dimension"), F.col("_value").alias("dimension_value"))
+            .agg(F.count("*").alias("_rows"), *aggregates)
         )
         nothing = rows.limit(0).agg(F.lit("all"), F.lit(None), F.count("*"), *aggregates)
         return latest_per_key(grains.union(nothing), ["dimension", "dimension_value"], "_rows").drop("_rows")
@@ -133,25 +135,6 @@ class MetricView:
         return self._measures[name]
 
 
-class MetricCatalog:
-    """Metric views by name, over one set of tables."""
-
-    def __init__(self, read_table: TableReader):
-        self._read_table = read_table
-        self._views: dict[str, MetricView] = {}
-
-    def register(self, definition: ViewDefinition) -> MetricView:
-        """Add the view under its name, in place of any earlier one."""
-        self._views[definition.name] = MetricView(definition, self._read_table)
-        return self._views[definition.name]
-
-    def view(self, name: str) -> MetricView:
-        """The view registered under this name."""
-        if name not in self._views:
-            raise MetricError(f"There is no metric view {name}; there are {', '.join(self._views) or 'none'}")
-        return self._views[name]
-
-
 def _private(dimension: str) -> str:
     """A dimension's name while it sits beside the raw columns, some of which are called the same."""
     return f"_dimension_{dimension}"

@@ -2,13 +2,11 @@
 
 from dataclasses import dataclass
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimbook.functions.claims import DENIED, PAID, has_status
-from claimbook.functions.codes import standard_code
-from claimbook.models import logistic
+from claimbook.models.logistic import SCORE_PLACES, LogisticModel, band, probability
 from claimbook.operators.joins import lookup
 from claimbook.sources.publishing import Publication
 
@@ -42,48 +40,48 @@ class DenialRiskModel:
     step from 0 on that provider's denials beyond those expected, which shrinks thin records toward no effect.
     """
 
-    pipeline: PipelineModel
+    regression: LogisticModel
     provider_effects: DataFrame
 
     @classmethod
     def fit(cls, cases: DataFrame) -> "DenialRiskModel":
         """Learn from the `claim_cases` whose outcome is known."""
-        pipeline = logistic.fit(cases, _features(), F.col("was_denied"))
-        expected = logistic.probability(F.col("log_odds"))
+        regression = LogisticModel.fit(cases, _features(), F.col("was_denied"))
+        decided = cases.dropna(subset=["provider_id", "was_denied"])
+        decided = decided.withColumn("expected", probability(regression.log_odds(_features())))
+        expected = F.col("expected")
         surplus = F.sum(F.col("was_denied").cast("int") - expected)
         precision = F.sum(expected * (1 - expected)) + _PROVIDER_PRIOR_PRECISION
-        decided = logistic.with_log_odds(cases.dropna(subset=["provider_id", "was_denied"]), _features(), pipeline)
-        return cls(pipeline, decided.groupBy("provider_id").agg((surplus / precision).alias("provider_effect")))
+        return cls(regression, decided.groupBy("provider_id").agg((surplus / precision).alias("provider_effect")))
 
     @classmethod
     def load(cls, spark: SparkSession, location: str) -> "DenialRiskModel":
         """The model saved last at `location`."""
         folder = Publication(spark, location).current_folder()
-        return cls(PipelineModel.load(f"{folder}/pipeline"), spark.read.parquet(f"{folder}/provider_effects"))
+        return cls(LogisticModel.read(spark, folder), spark.read.parquet(f"{folder}/provider_effects"))
 
     def save(self, spark: SparkSession, location: str) -> None:
         """Store the model in place of any earlier one."""
 
         def write(folder: str) -> None:
-            self.pipeline.save(f"{folder}/pipeline")
+            self.regression.write(spark, folder)
             self.provider_effects.write.parquet(f"{folder}/provider_effects")
 
         Publication(spark, location).replace(write)
 
     def score(self, cases: DataFrame) -> DataFrame:
         """Add `denial_risk`, from 0 to 1 and never null, to `claim_cases`."""
-        log_odds = F.col("log_odds") + F.zeroifnull("provider_effect")
-        scored = lookup(logistic.with_log_odds(cases, _features(), self.pipeline), self.provider_effects, ["provider_id"])
-        risk = F.round(logistic.probability(log_odds), logistic.SCORE_PLACES)
-        return scored.select(*cases.columns, risk.alias("denial_risk"))
+        risk = probability(self.regression.log_odds(_features()) + F.zeroifnull("provider_effect"))
+        with_effects = lookup(cases, self.provider_effects, ["provider_id"])
+        return with_effects.select(*cases.columns, F.round(risk, SCORE_PLACES).alias("denial_risk"))
 
 
 def _features() -> dict[str, Column]:
     return {
-        "type": standard_code(F.col("claim_type")),
-        "lob": standard_code(F.col("lob")),
-        "tier": standard_code(F.col("provider_tier")),
+        "type": F.col("claim_type"),
+        "lob": F.col("lob"),
+        "tier": F.col("provider_tier"),
         "season": F.month("service_date_dt"),
-        "delay": logistic.band(F.col("days_to_submit"), _DELAY_BANDS),
-        "size": logistic.band(F.col("billed_amount"), _AMOUNT_BANDS),
+        "delay": band(F.col("days_to_submit"), _DELAY_BANDS),
+        "size": band(F.col("billed_amount"), _AMOUNT_BANDS),
     }

@@ -1,52 +1,85 @@
 """Logistic regression on banded features, and measuring its scores against outcomes it has not seen."""
 
+import json
 from collections.abc import Mapping, Sequence
+from dataclasses import asdict, dataclass
 
-from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import FeatureHasher
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from claimbook.scratch import checkpointed
+from claimbook.sources.files import Folder
 
 SCORE_PLACES = 4
 
-_HASH_SLOTS = 1 << 13
+# The most frequent values get a weight of their own. Rarer ones, such as misspelt codes, share a weight of 0.
+MAX_WEIGHTS = 400
+
+_FILE = "weights.json"
+
+
+@dataclass(frozen=True)
+class LogisticModel:
+    """An intercept and a weight in log odds for each `feature=value`, which staff can read and check."""
+
+    intercept: float
+    weights: dict[str, float]
+
+    @classmethod
+    def fit(cls, rows: DataFrame, features: Mapping[str, Column], label: Column) -> "LogisticModel":
+        """Fit the chance that `label` is true from all rows where it is not null. Every feature is a category.
+
+        Rows with the same features and label are counted first and passed on as one weighted row. The fit is
+        the same, but the data is read once and the iterations run on a table that stops growing with it.
+        """
+        counts = (
+            rows.where(label.isNotNull())
+            .groupBy(*[value.alias(name) for name, value in features.items()], label.cast("long").alias("label"))
+            .count()
+            .select(_terms({name: F.col(name) for name in features}).alias("terms"), "label", "count")
+        )
+        # One featureless case of each outcome keeps the fit defined when the history lacks either.
+        prior = rows.sparkSession.range(2, numPartitions=1).select(F.array(), "id", F.lit(1))
+        # A fixed row order keeps the floating-point sums, and so the scores, the same from run to run.
+        cells = checkpointed(counts.union(prior).repartition("terms").sortWithinPartitions("terms", "label"))
+
+        frequencies = cells.select(F.explode("terms").alias("term"), "count").groupBy("term").agg(F.sum("count"))
+        vocabulary = [row.term for row in frequencies.orderBy(F.desc("sum(count)"), "term").take(MAX_WEIGHTS)]
+        if not vocabulary:
+            return cls(0.0, {})
+        indicators = F.transform(F.lit(vocabulary), lambda term: F.array_contains("terms", term).cast("double"))
+        regression = LogisticRegression(weightCol="count", regParam=1e-3, tol=1e-4)
+        fitted = regression.fit(cells.withColumn("features", array_to_vector(indicators)))
+        return cls(fitted.intercept, dict(zip(vocabulary, fitted.coefficients.toArray().tolist())))
+
+    @classmethod
+    def read(cls, spark: SparkSession, folder: str) -> "LogisticModel":
+        """The model that was written to a folder."""
+        return cls(**json.loads(Folder(spark, folder).read_text(_FILE)))
+
+    def write(self, spark: SparkSession, folder: str) -> None:
+        """Write the model to a folder that does not hold one yet."""
+        Folder(spark, folder).write_new_text(_FILE, json.dumps(asdict(self), indent=1, sort_keys=True))
+
+    def log_odds(self, features: Mapping[str, Column]) -> Column:
+        """A row's log odds. A value without a weight, such as one that training never saw, adds nothing."""
+        total = F.lit(self.intercept)
+        for name, value in features.items():
+            prefix = f"{name}="
+            own = {term.removeprefix(prefix): self.weights[term] for term in self.weights if term.startswith(prefix)}
+            weight_of = F.from_json(F.lit(json.dumps(own)), "map<string,double>")
+            total += F.zeroifnull(F.try_element_at(weight_of, _as_text(value)))
+        return total
 
 
 def band(value: Column, upper_bounds: Sequence[int]) -> Column:
-    """The number of ascending bounds that the value exceeds; null for null."""
-    return sum((value > bound).cast("int") for bound in upper_bounds)
-
-
-def fit(rows: DataFrame, features: Mapping[str, Column], label: Column) -> PipelineModel:
-    """Fit the chance that `label` is true from all rows where it is not null. Every feature is a category.
-
-    Rows with the same features and label are counted first and passed on as one weighted row. The fit is the
-    same, but the data is read once and the iterations run on a table that stops growing with it.
-    """
-    cells = (
-        rows.where(label.isNotNull())
-        .groupBy(*[level.alias(name) for name, level in _levels(features).items()], label.cast("long").alias("label"))
-        .agg(F.count("*").alias("weight"))
-    )
-    # One featureless case of each outcome keeps the fit defined when the history lacks either.
-    prior = rows.sparkSession.range(2, numPartitions=1).select(F.col("id").alias("label"), F.lit(1).alias("weight"))
-    cells = cells.unionByName(prior, allowMissingColumns=True)
-    stages = [
-        FeatureHasher(inputCols=list(_levels(features)), outputCol="features", numFeatures=_HASH_SLOTS),
-        LogisticRegression(weightCol="weight", regParam=1e-4, standardization=False, tol=1e-4, maxIter=50),
-    ]
-    # A fixed row order makes the floating-point sums, and so the scores, repeatable.
-    return Pipeline(stages=stages).fit(checkpointed(cells.repartition(*cells.columns).sortWithinPartitions(cells.columns)))
-
-
-def with_log_odds(rows: DataFrame, features: Mapping[str, Column], model: PipelineModel) -> DataFrame:
-    """Add the model's `log_odds`. A feature value that training never saw contributes nothing."""
-    scored = model.transform(rows.withColumns(_levels(features)))
-    return scored.select(*rows.columns, vector_to_array("rawPrediction")[1].alias("log_odds"))
+    """The name of the first band whose upper bound the value does not exceed; null for null."""
+    name = F.when(value > upper_bounds[-1], f"above {upper_bounds[-1]}")
+    for bound in upper_bounds:
+        name = name.when(value <= bound, f"up to {bound}")
+    return name
 
 
 def probability(log_odds: Column) -> Column:
@@ -74,5 +107,9 @@ def holdout_quality(scored: DataFrame, score: str, label: str) -> DataFrame:
     )
 
 
-def _levels(features: Mapping[str, Column]) -> dict[str, Column]:
-    return {f"level_{name}": F.coalesce(value.cast("string"), F.lit("(null)")) for name, value in features.items()}
+def _as_text(value: Column) -> Column:
+    return F.coalesce(value.cast("string"), F.lit("(null)"))
+
+
+def _terms(features: Mapping[str, Column]) -> Column:
+    return F.array([F.concat(F.lit(f"{name}="), _as_text(value)) for name, value in features.items()])

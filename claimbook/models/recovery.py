@@ -1,12 +1,12 @@
 """The recovery score: the chance that an open balance will be collected."""
 
 from dataclasses import dataclass
+from functools import partial
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimbook.models import logistic
+from claimbook.models.logistic import SCORE_PLACES, LogisticModel, band, probability
 from claimbook.sources.publishing import Publication
 
 _AGE_BANDS = (15, 30, 45, 60, 75, 90, 105, 120, 150, 180, 270)
@@ -17,33 +17,32 @@ _BALANCE_BANDS = (0, 250, 1_000, 2_500, 10_000)
 class RecoveryModel:
     """Learns from how balances ended, using only their age, size, line of business and state."""
 
-    pipeline: PipelineModel
+    regression: LogisticModel
 
     @classmethod
     def fit(cls, closed_balances: DataFrame) -> "RecoveryModel":
         """Learn from the closed balances whose `was_collected` is known."""
-        return cls(logistic.fit(closed_balances, _features(), F.col("was_collected")))
+        return cls(LogisticModel.fit(closed_balances, _features(), F.col("was_collected")))
 
     @classmethod
     def load(cls, spark: SparkSession, location: str) -> "RecoveryModel":
         """The model saved last at `location`."""
-        return cls(PipelineModel.load(Publication(spark, location).current_folder()))
+        return cls(LogisticModel.read(spark, Publication(spark, location).current_folder()))
 
     def save(self, spark: SparkSession, location: str) -> None:
         """Store the model in place of any earlier one."""
-        Publication(spark, location).replace(self.pipeline.save)
+        Publication(spark, location).replace(partial(self.regression.write, spark))
 
     def score(self, balances: DataFrame) -> DataFrame:
         """Add `predicted_score`, from 0 to 1 and never null."""
-        score = F.round(logistic.probability(F.col("log_odds")), logistic.SCORE_PLACES)
-        scored = logistic.with_log_odds(balances, _features(), self.pipeline)
-        return scored.withColumn("predicted_score", score).drop("log_odds")
+        score = probability(self.regression.log_odds(_features()))
+        return balances.withColumn("predicted_score", F.round(score, SCORE_PLACES))
 
 
 def _features() -> dict[str, Column]:
     return {
-        "age": logistic.band(F.col("days_outstanding"), _AGE_BANDS),
-        "size": logistic.band(F.col("balance_amount"), _BALANCE_BANDS),
+        "age": band(F.col("days_outstanding"), _AGE_BANDS),
+        "size": band(F.col("balance_amount"), _BALANCE_BANDS),
         "lob": F.col("lob"),
         "state": F.col("state"),
     }

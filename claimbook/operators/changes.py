@@ -34,6 +34,13 @@ def update_where(rows: DataFrame, condition: Column, assignments: Mapping[str, C
     )
 
 
+def update_changes(rows: DataFrame, condition: Column, assignments: Mapping[str, Column]) -> DataFrame:
+    """Only the rows whose values `update_where` alters, as they are afterwards, with `change`."""
+    assigned = F.struct(*assignments)
+    updated = update_where(rows.where(condition).withColumn("_old", assigned), condition, assignments)
+    return updated.where(~assigned.eqNullSafe(F.col("_old"))).select(*rows.columns, F.lit(UPDATED).alias("change"))
+
+
 def merge_changes(target: DataFrame, source: DataFrame, keys: Sequence[str], sequence: str | None = None) -> DataFrame:
     """The source rows that a merge would write, with `change` saying whether each is inserted or updated.
 

@@ -1,4 +1,7 @@
-"""Giving the rows of a text file their context, though the file is read in splits by many tasks."""
+"""Giving the rows of text files their context, though each file is read in splits by many tasks.
+
+The rows must still be in the order of the scan, and have their file's `path` and their `split_start` in it.
+"""
 
 from collections.abc import Mapping
 
@@ -6,15 +9,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimbook.operators.joins import lookup
-from claimbook.scratch import checkpointed
+from claimbook.scratch import staged
 
-_SPLIT = ["path", "split_start"]
+# The hash leads because paths share long prefixes, which are slow to compare.
+_SPLIT = ["_split_hash", "path", "split_start"]
 
 
 def number_within_splits(rows: DataFrame, name: str) -> DataFrame:
-    """Number rows from 1 within their `path` and `split_start`. They must still be in the order of the scan."""
-    in_split = Window.partitionBy(_SPLIT).orderBy(name)
-    return rows.withColumn(name, F.monotonically_increasing_id()).withColumn(name, F.row_number().over(in_split))
+    """Number the rows of each split from 1."""
+    number = F.row_number().over(Window.partitionBy(_SPLIT).orderBy("_scan_order"))
+    return _with_scan_order(rows).select(*rows.columns, number.alias(name))
 
 
 def with_landmarks(rows: DataFrame, position: str, landmarks: Mapping[str, Column]) -> DataFrame:
@@ -23,12 +27,10 @@ def with_landmarks(rows: DataFrame, position: str, landmarks: Mapping[str, Colum
     Each split is worked through on its own. What it inherits from the splits before it comes from a summary
     with one row per split, so no task ever holds a whole file.
     """
-    so_far = Window.partitionBy(_SPLIT).orderBy(position)
-    local = checkpointed(
-        number_within_splits(rows, position).withColumns(
-            {name: F.max(F.when(condition, F.col(position))).over(so_far) for name, condition in landmarks.items()}
-        )
-    )
+    so_far = Window.partitionBy(_SPLIT).orderBy("_scan_order").rowsBetween(Window.unboundedPreceding, 0)
+    latest = {name: F.max(F.when(condition, F.col(position))).over(so_far) for name, condition in landmarks.items()}
+    numbered = _with_scan_order(rows).withColumn(position, F.count("*").over(so_far))
+    local = staged(numbered.withColumns(latest).drop("_scan_order"))
 
     earlier = Window.partitionBy("path").orderBy("split_start").rowsBetween(Window.unboundedPreceding, -1)
     offset = F.col("_offset")
@@ -38,8 +40,14 @@ def with_landmarks(rows: DataFrame, position: str, landmarks: Mapping[str, Colum
         .withColumn("_offset", F.zeroifnull(F.sum(position).over(earlier)))
         .select(*_SPLIT, offset, *[F.max(F.col(name) + offset).over(earlier).alias(f"_{name}") for name in landmarks])
     )
-    return lookup(local, inherited, _SPLIT).select(
+    return lookup(local, staged(inherited), _SPLIT).select(
         *rows.columns,
         (F.col(position) + offset).alias(position),
         *[F.coalesce(F.col(name) + offset, f"_{name}").alias(name) for name in landmarks],
     )
+
+
+def _with_scan_order(rows: DataFrame) -> DataFrame:
+    return rows.withColumns(
+        {"_split_hash": F.xxhash64("path", "split_start"), "_scan_order": F.monotonically_increasing_id()}
+    )

@@ -14,8 +14,3 @@ def month_start(day: date, offset: int = 0) -> date:
     """The first day of the month that lies `offset` months from the month of `day`."""
     year, month = divmod(day.year * 12 + day.month - 1 + offset, 12)
     return date(year, month + 1, 1)
-
-
-def parse_month(text: str) -> date:
-    """The first day of a month written as YYYY-MM."""
-    return datetime.strptime(text, "%Y-%m").date()

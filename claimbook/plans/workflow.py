@@ -120,11 +120,13 @@ def _attempt(spark: SparkSession, task: Task) -> Outcome:
 @contextmanager
 def _time_limit(spark: SparkSession, seconds: float | None) -> Iterator[None]:
     """Once `seconds` have passed, cancel every Spark job that the block is running or goes on to start."""
-    context, tag, finished = spark.sparkContext, uuid.uuid4().hex, threading.Event()
+    context, tag = spark.sparkContext, uuid.uuid4().hex
+    finished, late = threading.Event(), threading.Event()
 
     def cancel_when_late() -> None:
         wait = seconds
         while not finished.wait(wait):
+            late.set()
             context.cancelJobsWithTag(tag)
             wait = 0.1
 
@@ -132,6 +134,10 @@ def _time_limit(spark: SparkSession, seconds: float | None) -> Iterator[None]:
     threading.Thread(target=cancel_when_late, daemon=True).start()
     try:
         yield
+    except Exception as error:
+        if late.is_set():
+            raise TimeoutError(f"Cancelled after {seconds} seconds") from error
+        raise
     finally:
         finished.set()
         context.removeJobTag(tag)

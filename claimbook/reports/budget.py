@@ -1,6 +1,6 @@
 """Departments' spending against their budgets."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimbook.functions.exact import as_doubles, mean, percent, total
@@ -59,3 +59,21 @@ def budget_chronic_overspend(
         .where(F.col("months_over_budget") >= min_months)
     )
     return as_doubles(report).orderBy(F.desc("months_over_budget"), F.desc("avg_variance_pct"), "department")
+
+
+def budget_variance_drivers(entries: DataFrame, year: int = REPORT_YEAR, top: int = 5) -> DataFrame:
+    """The cost centers that overspent the most in each department's year, from ledger entries by cost center.
+
+    Spark keeps only each task's top rows before the shuffle, so a large department does not swamp one task.
+    """
+    worst_first = Window.partitionBy("department").orderBy(F.desc("overspend"), F.asc_nulls_last("cost_center_id"))
+    report = (
+        entries.where(F.col("year") == year)
+        .groupBy("department", "cost_center_id")
+        .agg(F.sum("budget").alias("budget"), F.sum("actual").alias("actuals"))
+        .withColumn("overspend", F.col("actuals") - F.col("budget"))
+        .where(F.col("overspend") > 0)
+        .withColumn("rank_in_department", F.row_number().over(worst_first))
+        .where(F.col("rank_in_department") <= top)
+    )
+    return as_doubles(report).orderBy("department", "rank_in_department")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from claimbook.functions.claims import DENIED, PAID, PENDING, denial_rate_pct, has_status
 from claimbook.functions.dates import in_years
-from claimbook.functions.exact import as_doubles, mean, percent, total
+from claimbook.functions.exact import as_doubles, mean, percent, ratio, total
 from claimbook.functions.series import banded, moving_mean, trailing
 from claimbook.operators.chains import follow_links
 from claimbook.operators.joins import lookup
@@ -46,6 +46,24 @@ def denial_heatmap(denials: DataFrame) -> DataFrame:
     )
 
 
+def appeal_opportunity(denials: DataFrame) -> DataFrame:
+    """Per category, the denied money never appealed, and what appealing it would win at that category's odds.
+
+    The odds are those of decided appeals, so that a backlog of pending ones does not drag them down.
+    """
+    appealed, outcome = F.col("is_appealed"), F.col("appeal_outcome")
+    won = F.count_if(appealed & (outcome == "approved"))
+    decided = F.count_if(appealed & outcome.isin("approved", "denied"))
+    unappealed = F.zeroifnull(F.sum(F.when(~appealed, F.col("denial_amount"))))
+    report = denials.groupBy("denial_category", "recommended_action").agg(
+        F.count_if(~appealed).alias("unappealed_count"),
+        unappealed.alias("unappealed_amount"),
+        percent(won, decided).alias("decided_win_rate_pct"),
+        ratio(unappealed * won, decided, 0).alias("expected_recovery"),
+    )
+    return as_doubles(report).orderBy(F.desc("expected_recovery"), "denial_category")
+
+
 def top_denial_category(claims: DataFrame) -> DataFrame:
     """The most common category among each line of business's denied claims; ties are all returned."""
     most_common_first = Window.partitionBy("lob").orderBy(F.desc("denial_count"))

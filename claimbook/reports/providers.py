@@ -62,7 +62,8 @@ def network_mix(providers: DataFrame) -> DataFrame:
 
 def out_of_network_by_state(claims: DataFrame, providers: DataFrame) -> DataFrame:
     """The share of each state's claims that come from out-of-network providers, largest gap first."""
-    inside, outside = (F.sum(F.when(F.col("is_network") == flag, F.col("count")).otherwise(0)) for flag in (True, False))
+    inside = F.sum(F.when(F.col("is_network"), F.col("count")).otherwise(0))
+    outside = F.sum(F.when(~F.col("is_network"), F.col("count")).otherwise(0))
     report = (
         claims.groupBy("state", "provider_id")
         .count()

@@ -4,14 +4,15 @@ The location is a loaded schema or a folder of raw extracts. For other threshold
 """
 
 from datetime import date
+from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 
 from claimbook.functions.filters import Selection, between, one_of
-from claimbook.layers import silver
+from claimbook.layers import gold, silver
 from claimbook.layers.access import Layers
 from claimbook.operators.joins import unseen
-from claimbook.periods import AS_OF, REPORT_START, REPORT_YEAR, month_start
+from claimbook.periods import AS_OF, LAST_CLOSED_MONTH, REPORT_START, REPORT_YEAR, month_start
 from claimbook.reports import budget, dashboard, denials, estimates, kpis, providers, receivables, revenue, scorecards
 from claimbook.scratch import staged
 
@@ -60,6 +61,11 @@ def monthly_revenue_by_lob(spark: SparkSession, location: str, since: date = REP
     return revenue.monthly_revenue_by_lob(Layers(spark, location).claims, since)
 
 
+def month_end_summary(spark: SparkSession, location: str, month: date = LAST_CLOSED_MONTH) -> DataFrame:
+    """One month's volume, money and denial rate per line of business, without closing anything."""
+    return revenue.month_end_summary(Layers(spark, location).claims, month_start(month))
+
+
 def top_members(spark: SparkSession, location: str) -> DataFrame:
     """The ten members who were billed the most."""
     layers = Layers(spark, location)
@@ -94,6 +100,16 @@ def late_claim_restatement(spark: SparkSession, location: str, as_of: date = AS_
     return revenue.late_claim_restatement(layers.claims, arrivals, month_start(as_of, -1))
 
 
+def submission_triangle(spark: SparkSession, location: str) -> DataFrame:
+    """How each month's services were submitted over the following months."""
+    return revenue.submission_triangle(Layers(spark, location).claims)
+
+
+def contract_underpayments(spark: SparkSession, location: str) -> DataFrame:
+    """Paid claims that brought in less than the contract allows, per month and line of business."""
+    return revenue.contract_underpayments(Layers(spark, location).claims)
+
+
 def denial_category_summary(spark: SparkSession, location: str) -> DataFrame:
     """Counts, amounts and appeal results per denial category."""
     return denials.denial_category_summary(Layers(spark, location).coded_denials)
@@ -104,6 +120,11 @@ def denial_heatmap(spark: SparkSession, location: str) -> DataFrame:
     return denials.denial_heatmap(Layers(spark, location).denials)
 
 
+def appeal_opportunity(spark: SparkSession, location: str) -> DataFrame:
+    """The denial categories in which appealing more would recover the most."""
+    return denials.appeal_opportunity(Layers(spark, location).coded_denials)
+
+
 def top_denial_category(spark: SparkSession, location: str) -> DataFrame:
     """The most common denial category in each line of business."""
     return denials.top_denial_category(Layers(spark, location).claims)
@@ -183,6 +204,12 @@ def provider_scorecard(spark: SparkSession, location: str) -> DataFrame:
     return scorecards.provider_scorecard(layers.claims, layers.providers)
 
 
+def provider_performance_tiers(spark: SparkSession, location: str) -> DataFrame:
+    """The scorecard of every provider with enough claims, in all four performance tiers."""
+    layers = Layers(spark, location)
+    return scorecards.provider_scorecard(layers.claims, layers.providers, max_position=Decimal(1))
+
+
 def top_out_of_network_providers(spark: SparkSession, location: str) -> DataFrame:
     """Scorecard leaders that are outside the network."""
     layers = Layers(spark, location)
@@ -240,6 +267,11 @@ def ar_writeoff_concentration(spark: SparkSession, location: str) -> DataFrame:
     return receivables.ar_writeoff_concentration(Layers(spark, location).balances)
 
 
+def ar_neglected_balances(spark: SparkSession, location: str, as_of: date = AS_OF) -> DataFrame:
+    """Where recoverable money sits in balances that nobody has worked on for thirty days."""
+    return receivables.ar_neglected_balances(Layers(spark, location).balances, as_of)
+
+
 def ar_follow_up_worklist(spark: SparkSession, location: str) -> DataFrame:
     """Each state's open balances in order of expected money, with the running total."""
     return receivables.ar_follow_up_worklist(Layers(spark, location).balances)
@@ -260,6 +292,13 @@ def budget_chronic_overspend(spark: SparkSession, location: str, year: int = REP
     return budget.budget_chronic_overspend(Layers(spark, location).budget, year)
 
 
+def budget_variance_drivers(spark: SparkSession, location: str, year: int = REPORT_YEAR) -> DataFrame:
+    """The five cost centers that overspent the most in each department."""
+    layers = Layers(spark, location)
+    entries = gold.ledger_entries(layers.table("budget_lines"), layers.table("expense_postings"), "cost_center_id")
+    return budget.budget_variance_drivers(entries, year)
+
+
 def kpi_rolling(spark: SparkSession, location: str) -> DataFrame:
     """Daily denial and collection rates beside their seven-day rolling means."""
     return kpis.kpi_rolling(Layers(spark, location).kpi_daily)

@@ -1,10 +1,12 @@
 """Open receivables: their age, their risk, what they are expected to bring in, and where to start collecting."""
 
+from datetime import date
 from decimal import Decimal
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from claimbook.functions.dates import iso_date
 from claimbook.functions.exact import as_doubles, mean, percent, total
 from claimbook.functions.receivables import (
     HIGH_VALUE,
@@ -148,6 +150,23 @@ def ar_writeoff_concentration(balances: DataFrame, limit_pct: Decimal = Decimal(
     return as_doubles(report).orderBy("lob")
 
 
+def ar_neglected_balances(balances: DataFrame, as_of: date, max_idle_days: int = 30) -> DataFrame:
+    """Per state and bucket, the debit balances that nobody is known to have worked on in the last `max_idle_days`."""
+    idle_days = F.datediff(F.lit(as_of), iso_date(F.col("last_worked_date")))
+    neglected = F.coalesce(idle_days > max_idle_days, F.lit(True))
+    report = (
+        balances.where(F.col("balance_amount") > 0)
+        .groupBy("state", "aging_bucket")
+        .agg(
+            F.count("*").alias("record_count"),
+            F.count_if(neglected).alias("neglected_count"),
+            percent(F.count_if(neglected), F.count("*")).alias("neglected_pct"),
+            F.zeroifnull(total(F.when(neglected, expected_collection()), 2)).alias("neglected_recoverable"),
+        )
+    )
+    return as_doubles(report).orderBy(F.desc("neglected_recoverable"), "state", bucket_order())
+
+
 def ar_follow_up_worklist(balances: DataFrame) -> DataFrame:
     """Every scored debit balance, numbered within its state by expected money, with the running total."""
     workable = balances.where((F.col("balance_amount") > 0) & F.col("recovery_score").isNotNull()).select(

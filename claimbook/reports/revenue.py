@@ -15,7 +15,7 @@ from claimbook.functions.claims import (
     has_status,
 )
 from claimbook.functions.dates import in_years
-from claimbook.functions.exact import as_doubles, mean, total
+from claimbook.functions.exact import as_doubles, mean, percent, total
 from claimbook.functions.series import banded
 from claimbook.layers.silver import claim_movements
 from claimbook.operators.joins import lookup
@@ -210,6 +210,8 @@ def late_claim_restatement(claims: DataFrame, arrivals: DataFrame, open_month: d
     weight = F.col("weight")
     claims_before = F.count_if(weight == 0)
     denied_before = F.count_if((weight == 0) & has_status(DENIED))
+    counts_changed = F.expr("claims_after != claims_before OR denied_after != denied_before")
+    money_changed = F.expr("billed_change != 0 OR paid_change != 0")
     return (
         reported.union(claim_movements(claims, arrivals, columns))
         .where(F.col("service_month") < open_month)
@@ -222,11 +224,46 @@ def late_claim_restatement(claims: DataFrame, arrivals: DataFrame, open_month: d
             F.sum(weight * F.zeroifnull("billed_amount")).cast(MONEY).alias("billed_change"),
             F.sum(weight * F.zeroifnull("paid_amount")).cast(MONEY).alias("paid_change"),
         )
-        .where("claims_after != claims_before OR denied_after != denied_before OR billed_change != 0 OR paid_change != 0")
+        .where(counts_changed | money_changed)
         .orderBy("service_month", "lob")
     )
 
 
+def submission_triangle(claims: DataFrame) -> DataFrame:
+    """How each month's services were submitted over the following months, with the share in by each.
+
+    Older months show how long the tail runs, and so how much of a recent month is still to come. A claim
+    submitted before its service counts in the month of service.
+    """
+    months_later = F.months_between(F.trunc("submit_date_dt", "month"), "service_month").cast("int")
+    month = Window.partitionBy("service_month")
+    billed_so_far = F.sum("billed").over(month.orderBy("months_later"))
+    report = (
+        claims.where(F.col("days_to_submit").isNotNull())
+        .groupBy("service_month", F.greatest(months_later, F.lit(0)).alias("months_later"))
+        .agg(F.count("*").alias("claim_count"), F.sum("billed_amount").alias("billed"))
+        .withColumn("cumulative_billed_pct", percent(billed_so_far, F.sum("billed").over(month)))
+    )
+    return as_doubles(report).orderBy("service_month", "months_later")
+
+
+def contract_underpayments(claims: DataFrame) -> DataFrame:
+    """Per month and line of business, paid claims on which payer and member together fall short of the contract."""
+    shortfall = F.col("allowed_amount") - F.col("paid_amount") - F.zeroifnull("member_liability")
+    underpaid = F.sum(F.greatest(shortfall, F.lit(0)))
+    report = (
+        claims.where(has_status(PAID) & shortfall.isNotNull())
+        .groupBy("service_month", "lob")
+        .agg(
+            F.count("*").alias("paid_claims"),
+            F.count_if(shortfall > 0).alias("underpaid_claims"),
+            underpaid.alias("underpaid_amount"),
+            percent(underpaid, F.sum("allowed_amount")).alias("underpaid_pct_of_allowed"),
+        )
+    )
+    return as_doubles(report).orderBy("service_month", "lob")
+
+
 def _monthly_collection_rates(claims: DataFrame, lob: str, first_year: int, last_year: int) -> DataFrame:
     return (
         claims.where((F.col("lob") == lob) & in_years("service_month", first_year, last_year))

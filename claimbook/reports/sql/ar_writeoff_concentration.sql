@@ -1,7 +1,8 @@
 -- uses: balances
 WITH lines AS (
     SELECT lob, coalesce(round(100 * sum(balance_amount - recoverable)), 0)::HUGEINT AS lost,
-           coalesce(round(100 * sum(balance_amount - recoverable) FILTER (days_outstanding > 120)), 0)::HUGEINT AS oldest
+           coalesce(round(100 * sum(balance_amount - recoverable) FILTER (days_outstanding > 120)), 0)::HUGEINT
+               AS oldest
     FROM balances
     GROUP BY lob
 )

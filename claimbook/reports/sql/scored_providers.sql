@@ -1,4 +1,4 @@
--- Providers in the top quarter of their specialty, with rates in hundredths of a percent.
+-- Providers with twenty claims, ranked within their specialty, with rates in hundredths of a percent.
 -- uses: claims
 WITH rates AS (
     SELECT specialty, provider_id, provider_name, provider_tier, is_network, count(*) AS total_claims,
@@ -16,6 +16,8 @@ WITH rates AS (
     FROM rates
     WINDOW peers AS (PARTITION BY specialty)
 )
-SELECT *, round(100 * (denial_rank + collection_rank + volume_rank)::BIGINT / 3) / 100 AS composite_score
+SELECT *, (denial_rank + collection_rank + volume_rank)::BIGINT AS rank_sum,
+       round(100 * rank_sum / 3) / 100 AS composite_score, round(10000 * rank_sum / (3 * peer_count)) AS standing,
+       CASE WHEN standing <= 2500 THEN 1 WHEN standing <= 5000 THEN 2 WHEN standing <= 7500 THEN 3 ELSE 4 END
+           AS performance_tier
 FROM ranked
-WHERE round(10000 * (denial_rank + collection_rank + volume_rank)::BIGINT / (3 * peer_count)) <= 2500

@@ -14,6 +14,8 @@ from pyspark.sql.types import (
     TimestampNTZType,
 )
 
+from claimbook.sources.files import Folder
+
 TEXT = StringType()
 MONEY = DecimalType(18, 2)
 FRACTION = DecimalType(5, 4)
@@ -139,4 +141,6 @@ SCHEMAS = {
 
 def read_extract(spark: SparkSession, location: str, name: str) -> DataFrame:
     """Read `<location>/<name>.parquet`, a file or a folder of files, with its declared schema."""
+    if not Folder(spark, location).has(f"{name}.parquet"):
+        raise FileNotFoundError(f"This needs the extract {name}, which is not in {location}")
     return spark.read.schema(SCHEMAS[name]).parquet(f"{location}/{name}.parquet")

@@ -50,9 +50,11 @@ def _changes(table: Table, previous: Version | None, version: Version) -> DataFr
         return _labelled(table.read(version.number), INSERTED)
     if version.operation == "append":
         return _labelled(table.read_folders(version, version.folders[-1:]), INSERTED)
-    before, after = table.rows_that_may_differ(previous.number, version.number)
     if version.operation == "compact":
-        return _labelled(after.limit(0), INSERTED)
+        return _labelled(table.read(version.number).limit(0), INSERTED)
+    if version.operation != "restore" and len(version.patches) > len(previous.patches):
+        return table.last_patch(version)
+    before, after = table.rows_that_may_differ(previous.number, version.number)
     if version.keys and version.keys == previous.keys:
         return differences(before, after, version.keys).select("change")
     before, after = with_same_columns(before, after)

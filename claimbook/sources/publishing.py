@@ -20,28 +20,24 @@ class Publication:
     def __init__(self, spark: SparkSession, location: str):
         self.location = location
         self._receipts = Folder(spark, f"{location}/receipts")
-
-    def exists(self) -> bool:
-        """Whether anything has been published."""
-        return self.has(0)
-
-    def has(self, number: int) -> bool:
-        """Whether the receipt with this number exists."""
-        return self._receipts.has(f"{number}.json")
+        self._seen: dict[int, dict] = {}
 
     def count(self) -> int:
         """The number of receipts. They run from 0 without gaps, so a few probes find the last."""
-        present, absent = -1, 0
-        while self.has(absent):
+        present = max(self._seen, default=-1)
+        absent = present + 1
+        while self._has(absent):
             present, absent = absent, 2 * absent + 1
         while absent - present > 1:
             middle = (present + absent) // 2
-            present, absent = (middle, absent) if self.has(middle) else (present, middle)
+            present, absent = (middle, absent) if self._has(middle) else (present, middle)
         return absent
 
     def receipt(self, number: int) -> dict:
-        """The contents of a receipt."""
-        return json.loads(self._receipts.read_text(f"{number}.json"))
+        """The contents of a receipt, which never change."""
+        if number not in self._seen:
+            self._seen[number] = json.loads(self._receipts.read_text(f"{number}.json"))
+        return self._seen[number]
 
     def add_receipt(self, number: int, receipt: dict) -> None:
         """Publish; raise `FileExistsError` if another writer has taken the number."""
@@ -62,6 +58,9 @@ class Publication:
 
     def current_folder(self) -> str:
         """The path of the folder that `replace` published last."""
-        if not self.exists():
+        if not self._has(0):
             raise FileNotFoundError(f"Nothing is published at {self.location}")
         return f"{self.location}/{self.receipt(self.count() - 1)['folder']}"
+
+    def _has(self, number: int) -> bool:
+        return self._receipts.has(f"{number}.json")

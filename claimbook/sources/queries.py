@@ -89,7 +89,11 @@ def read_as_of(spark: SparkSession, location: str, run_time: datetime = RUN_TIME
     claims = _claims_in_three_versions(spark, location, run_time)
     status, paid, loaded = F.col("claim_status"), F.col("paid_amount"), F.col("load_timestamp")
     first = claims.read(0).select(
-        "claim_id", F.lit(True).alias("in_v0"), status.alias("status_v0"), paid.alias("paid_v0"), loaded.alias("loaded_v0")
+        "claim_id",
+        F.lit(True).alias("in_v0"),
+        status.alias("status_v0"),
+        paid.alias("paid_v0"),
+        loaded.alias("loaded_v0"),
     )
     second = claims.read(1).select("claim_id", loaded.alias("loaded_v1"))
     third = claims.read(2).select("claim_id", status.alias("status_v2"), paid.alias("paid_v2"))

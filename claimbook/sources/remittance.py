@@ -31,17 +31,18 @@ _AMOUNT_ELEMENTS = {"BPR": (2,), "CLP": (3, 4, 5), "CAS": (3, 6, 9, 12, 15, 18),
 _REQUIRED_ELEMENTS = {"BPR": (2,), "CLP": (1, 2, 3, 4), "CAS": (1, 2, 3), "PLB": (4,)}
 _AMOUNT = r"\A-?(?:\d{1,16}(?:\.\d{0,2})?|\.\d{1,2})\z"
 
-_DEPOSIT = ["path", "deposit_no"]
-_CLAIM = ["path", "claim_no"]
+_DEPOSIT = ["file_id", "deposit_no"]
+_CLAIM = ["claim_no", "file_id"]
 
 
 def read_segments(spark: SparkSession, folder: str, separator: str = "*", terminator: str = "~") -> DataFrame:
     """Every segment of the files under `folder`, with its `elements`, its place and any `fault`.
 
     `deposit_no` and `claim_no` are the numbers, within the file, of the ST and the CLP that it falls under.
-    Line breaks after the terminator are allowed.
+    `file_id` is a hash of `path`, and lighter to shuffle. Line breaks after the terminator are allowed.
     """
     text = spark.read.schema("value string").options(lineSep=terminator, recursiveFileLookup=True).text(folder)
+    elements = F.split("raw_text", f"\\{separator}")
     segments = (
         text.select(
             F.col("_metadata.file_path").alias("path"),
@@ -49,9 +50,10 @@ def read_segments(spark: SparkSession, folder: str, separator: str = "*", termin
             F.btrim("value", F.lit("\r\n")).alias("raw_text"),
         )
         .where(F.col("raw_text") != "")
-        .withColumn("elements", F.split("raw_text", f"\\{separator}"))
+        .withColumn("elements", elements)
         .withColumn("tag", _element(0))
         .withColumn("fault", _format_fault())
+        .drop("elements")
     )
     tag = F.col("tag")
     landmarks = {
@@ -70,7 +72,7 @@ def read_segments(spark: SparkSession, folder: str, separator: str = "*", termin
         .withColumns(
             {"deposit_no": F.when(in_deposit, F.col("deposit_no")), "claim_no": F.when(in_claim, F.col("claim_no"))}
         )
-        .withColumn("fault", F.coalesce("fault", misplaced))
+        .withColumns({"fault": F.coalesce("fault", misplaced), "elements": elements, "file_id": F.xxhash64("path")})
         .drop("split_start", "deposit_end", "loop_start")
     )
 
@@ -80,8 +82,8 @@ def deposits(segments: DataFrame) -> DataFrame:
     withheld = sum(F.zeroifnull(_amount(index)) for index in _AMOUNT_ELEMENTS["PLB"])
     paid_on = iso_date(F.regexp_replace(_element(16), r"\A(\d{4})(\d{2})(\d{2})\z", "$1-$2-$3"))
     totals = (
-        segments.where(F.col("deposit_no").isNotNull())
-        .groupBy(_DEPOSIT)
+        segments.where(F.col("deposit_no").isNotNull() & F.col("tag").isin("ST", "BPR", "TRN", "N1", "CLP", "PLB"))
+        .groupBy(*_DEPOSIT, "path")
         .agg(
             F.max(F.when(_is_sound("N1") & (_element(1) == "PR"), _element(2))).alias("payer_name"),
             F.max(F.when(_is_sound("TRN"), _element(2))).alias("trace_number"),
@@ -99,7 +101,7 @@ def deposits(segments: DataFrame) -> DataFrame:
 def adjustments(segments: DataFrame) -> DataFrame:
     """One row per adjustment of a claim, with its reason code written as in `CO-197`."""
     listed = [
-        F.struct(F.concat(_element(1), F.lit("-"), _element(index - 1)).alias("carc_code"), _amount(index).alias("amount"))
+        F.struct(F.concat_ws("-", _element(1), _element(index - 1)).alias("carc_code"), _amount(index).alias("amount"))
         for index in _AMOUNT_ELEMENTS["CAS"]
     ]
     rows = segments.where(_is_sound("CAS")).select(*_CLAIM, "segment_no", F.inline(F.array(listed)))

@@ -33,7 +33,7 @@ class SnapshotHistory:
         require_unique_keys(snapshot, self.keys)
         version = self.last_version + 1
         changes = history_changes(self.table.read(), snapshot, self.keys, version)
-        self.table.merge(changes, marks={_LAST_VERSION: version}, operation=operation)
+        self.table.patch(changes, operation, marks={_LAST_VERSION: version})
         return version
 
     def as_of(self, version: int) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
-from claimbook.operators.changes import merge_changes, require_unique_keys, update_where
+from claimbook.operators.changes import merge_changes, require_unique_keys, update_changes, update_where
 from claimbook.operators.dedupe import latest_per_key
 from claimbook.operators.stacking import stack
 from claimbook.scratch import staged
@@ -104,6 +104,11 @@ class Table:
             return reader.parquet(*self._paths(folders))
         return stack(reader.parquet(path).select(version.schema.names) for path in self._paths(folders))
 
+    def last_patch(self, version: Version) -> DataFrame:
+        """The keys in a version's newest patch, with their `change`."""
+        reader = self.spark.read.schema(version.schema.add("change", "string"))
+        return reader.parquet(*self._paths(version.patches[-1:])).select(*version.keys, "change")
+
     def rows_that_may_differ(self, first: int, second: int) -> tuple[DataFrame, DataFrame]:
         """The rows of two versions, less any that they are known to share without comparing them."""
         one, other = self.version(first), self.version(second)
@@ -152,31 +157,44 @@ class Table:
         if not self.read_folders(current, [folder]).isEmpty():
             self._commit(current.followed_by("append", marks, folders=[*current.folders, folder]))
 
-    def merge(
-        self, source: DataFrame, sequence: str | None = None, marks: Marks | None = None, operation: str = "merge"
-    ) -> DataFrame:
+    def patch(self, changes: DataFrame, operation: str, marks: Marks | None = None) -> DataFrame:
+        """Store rows, one per key, in place of any with the same key; `change` says which are inserted or updated.
+
+        Returns the stored keys with their `change`.
+        """
+        current = self._keyed_version()
+        patch = self._write(changes.select(*current.schema.names, "change"), current.number + 1)
+        patched = current.followed_by(operation, marks, patches=[*current.patches, patch])
+        self._commit(patched)
+        if len(patched.patches) > MAX_PATCHES:
+            self._fold_patches(patched)
+        return self.last_patch(patched)
+
+    def merge(self, source: DataFrame, sequence: str | None = None, marks: Marks | None = None) -> DataFrame:
         """Insert the source's new keys and replace the rows of known ones; with `sequence`, only by newer rows.
 
         Returns the keys that changed, with `change`. A source that repeats a key is refused.
         """
-        current = self.version()
-        if not current.keys:
-            raise ValueError(f"{self.location} has no keys to merge on")
+        current = self._keyed_version()
         source = staged(source.select(current.schema.names).to(current.schema))
         require_unique_keys(source, current.keys)
-        changes = merge_changes(self.read(), source, current.keys, sequence)
-        patch = self._add_patch(current, changes, operation, marks)
-        return self.spark.read.schema(changes.schema).parquet(*self._paths([patch])).select(*current.keys, "change")
+        return self.patch(merge_changes(self.read(), source, current.keys, sequence), "merge", marks)
 
     def update(self, condition: Column, assignments: Mapping[str, Column], operation: str = "update") -> None:
-        """Assign new values where `condition` holds. A table with keys is patched; any other is rewritten."""
-        current = self.version()
+        """Assign new values where `condition` holds.
+
+        A table with keys is patched. Any other is rewritten, unless no row meets the condition.
+        """
+        current, rows = self.version(), self.read()
         if changed_keys := assignments.keys() & set(current.keys):
             raise ValueError(f"Cannot update key columns: {', '.join(sorted(changed_keys))}")
+        changes = update_changes(rows, condition, assignments)
         if current.keys:
-            self._add_patch(current, update_where(self.read().where(condition), condition, assignments), operation)
+            self.patch(changes, operation)
+        elif changes.isEmpty():
+            self._commit(current.followed_by(operation))
         else:
-            self._rewrite(current, update_where(self.read(), condition, assignments), operation)
+            self._rewrite(current, update_where(rows, condition, assignments), operation)
 
     def add_column(self, name: str, data_type: DataType) -> None:
         """Add a column that existing rows read as null. No data is rewritten."""
@@ -193,6 +211,12 @@ class Table:
         """Rewrite the same rows as one folder, so that reading them is a plain scan again."""
         self._rewrite(self.version(), self.read(), "compact")
 
+    def _keyed_version(self) -> Version:
+        current = self.version()
+        if not current.keys:
+            raise ValueError(f"{self.location} has no keys to match rows on")
+        return current
+
     def _load(self, number: int) -> Version:
         return Version(**self._publication.receipt(number))
 
@@ -227,14 +251,6 @@ class Table:
         by_age = rows.withColumn("_patch", F.col("_metadata.file_path"))
         return latest_per_key(by_age, version.keys, "_patch").drop("_patch")
 
-    def _add_patch(self, current: Version, rows: DataFrame, operation: str, marks: Marks | None = None) -> str:
-        patch = self._write(rows, current.number + 1)
-        patched = current.followed_by(operation, marks, patches=[*current.patches, patch])
-        self._commit(patched)
-        if len(patched.patches) > MAX_PATCHES:
-            self._fold_patches(patched)
-        return patch
-
     def _fold_patches(self, current: Version) -> None:
         if self._size(current.patches) > MAX_PATCH_SHARE * self._size(current.folders):
             self.compact()

@@ -1,27 +1,17 @@
-"""Keeping silver claims and monthly KPIs current from a stream of claim records.
+"""Keeping silver claims current from a stream of claim records.
 
 A correction may come years after the claim, so no watermark could ever expire state. The state is therefore
-the stored silver table, and each micro-batch writes only the claims it changes.
+the stored silver table itself, and each micro-batch writes only the claims it changes.
 """
 
 from datetime import datetime
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from claimbook.functions.claims import DENIED, count_status
-from claimbook.functions.exact import as_doubles, percent
 from claimbook.layers import refresh, silver
-from claimbook.operators.stacking import stack
-from claimbook.quality.checks import is_plausible_denial_rate
 from claimbook.sources.extracts import SCHEMAS
 from claimbook.sources.schema import Schema
-from claimbook.streaming.runner import MAX_BYTES_PER_BATCH, catch_up, stream_parquet
-
-RUNNING_KPI = "gold_kpi_running"
-
-_GROUP = ("service_month", "lob")
-_SUMS = ("total_claims", "denied_claims", "claims_with_payment", "billed", "paid")
+from claimbook.streaming.runner import MAX_BYTES_PER_BATCH, catch_up, no_rows, stream_parquet
 
 
 def follow_claim_records(
@@ -30,6 +20,8 @@ def follow_claim_records(
     """Upsert the claim records that have arrived in `inbox` into `silver_claims`, in whatever order they come."""
     records = stream_parquet(schema.spark, inbox, SCHEMAS["bronze_claims"], max_bytes_per_batch)
     catch_up(records, schema, "claim_records", lambda batch, _: upsert_claims(schema, batch, providers, run_time))
+    if not schema.table("silver_claims").exists():
+        upsert_claims(schema, no_rows(records), providers, run_time)
 
 
 def upsert_claims(schema: Schema, records: DataFrame, providers: DataFrame, run_time: datetime) -> None:
@@ -39,59 +31,3 @@ def upsert_claims(schema: Schema, records: DataFrame, providers: DataFrame, run_
         table.merge(arrivals, sequence="record_seq")
     else:
         refresh.store(schema, "silver_claims", arrivals)
-
-
-def follow_monthly_kpis(
-    schema: Schema, inbox: str, run_time: datetime, max_bytes_per_batch: int = MAX_BYTES_PER_BATCH
-) -> None:
-    """Take the records that have arrived in `inbox` into a schema's claims, updating its KPIs after each batch."""
-    schema.require("bronze_claims", "bronze_providers")
-
-    def bring_up_to_date() -> None:
-        refresh.refresh_silver_claims(schema, run_time)
-        refresh_running_kpis(schema)
-
-    def take_in(batch: DataFrame, _: int) -> None:
-        refresh.append_new_records(schema.table("bronze_claims"), batch)
-        bring_up_to_date()
-
-    bring_up_to_date()
-    records = stream_parquet(schema.spark, inbox, SCHEMAS["claim_batch"], max_bytes_per_batch)
-    catch_up(records, schema, "claim_kpis", take_in)
-
-
-def refresh_running_kpis(schema: Schema) -> None:
-    """Bring the KPIs per month and line of business up to date with `silver_claims`.
-
-    The table keeps the sums behind its rates and is marked with the silver version they cover. Claims changed
-    since then have their old values subtracted and their new ones added; no other claim is summed again.
-    """
-    claims, kpis = schema.table("silver_claims"), schema.table(RUNNING_KPI)
-    covered, newest = kpis.mark("silver_claims"), claims.version().number
-    if covered == newest:
-        return
-    if covered is None:
-        sums = _sums(claims.read(newest), sign=1)
-    else:
-        old, new = claims.rows_that_may_differ(covered, newest)
-        parts = stack([kpis.read().select(*_GROUP, *_SUMS), _sums(old, sign=-1), _sums(new, sign=1)])
-        sums = parts.groupBy(*_GROUP).agg(*[F.sum(name).alias(name) for name in _SUMS]).where("total_claims > 0")
-
-    paid = F.when(F.col("claims_with_payment") > 0, F.col("paid"))
-    rates = {
-        "denial_rate_pct": percent("denied_claims", "total_claims"),
-        "collection_rate_pct": percent(paid, "billed"),
-    }
-    rows = sums.withColumns(rates).withColumn("rate_warning", ~is_plausible_denial_rate(F.col("denial_rate_pct")))
-    refresh.store(schema, RUNNING_KPI, rows, marks={"silver_claims": newest})
-
-
-def read_running_kpis(schema: Schema) -> DataFrame:
-    """The current KPIs per month and line of business, without the sums that only serve to maintain them."""
-    return as_doubles(schema.read(RUNNING_KPI).drop("claims_with_payment", "billed", "paid"))
-
-
-def _sums(claims: DataFrame, sign: int) -> DataFrame:
-    sums = (F.count("*"), count_status(DENIED), F.count("paid_amount"), F.sum("billed_amount"), F.sum("paid_amount"))
-    dated = claims.where(F.col("service_month").isNotNull())
-    return dated.groupBy(*_GROUP).agg(*[(value * sign).alias(name) for name, value in zip(_SUMS, sums)])

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from claimbook.sources import feeds
 from claimbook.sources.landing import feed_folder, stream_lines
 from claimbook.sources.schema import Schema
-from claimbook.streaming.runner import MAX_BYTES_PER_BATCH, catch_up, is_applied
+from claimbook.streaming.runner import MAX_BYTES_PER_BATCH, catch_up, is_applied, no_rows
 
 STREAM = "claim_files"
 
@@ -20,8 +20,7 @@ def load_new_claim_files(
     lines = stream_lines(schema.spark, feed_folder(landing, "claims"), max_bytes_per_batch)
     catch_up(lines, schema, STREAM, partial(load_claim_lines, schema, load_run))
     if not schema.table("bronze_claims").exists():
-        # Nothing has landed yet; readers should find empty tables rather than none.
-        load_claim_lines(schema, load_run, schema.spark.createDataFrame([], lines.schema).limit(0), batch_id=-1)
+        load_claim_lines(schema, load_run, no_rows(lines), batch_id=-1)
 
 
 def load_claim_lines(schema: Schema, load_run: int, lines: DataFrame, batch_id: int) -> None:

@@ -15,12 +15,11 @@ from claimbook.layers.access import Layers
 from claimbook.layers.silver import PROVIDER_COLUMNS
 from claimbook.operators.joins import lookup
 from claimbook.periods import RUN_TIME
-from claimbook.plans.load import copy_extracts
 from claimbook.scratch import scratch_folder
 from claimbook.sources.extracts import MONEY
 from claimbook.sources.landing import land_files
 from claimbook.sources.schema import open_schema
-from claimbook.streaming import claims, ingest
+from claimbook.streaming import claims, ingest, kpis
 
 INSTALMENTS = 3
 FIRST_RUN_AT = datetime(2025, 7, 16)
@@ -68,15 +67,14 @@ def stream_silver_claims(spark: SparkSession, location: str, run_time: datetime
     )
 
 
-def stream_monthly_kpi(spark: SparkSession, location: str, run_time: datetime = RUN_TIME) -> DataFrame:
+def stream_monthly_kpi(spark: SparkSession, location: str) -> DataFrame:
     """Stream the waiting batch on top of the stored claims; return the KPIs per month and line of business."""
     layers = Layers(spark, location)
     schema, inbox = open_schema(spark, None), scratch_folder(spark, "inbox")
-    copy_extracts(schema, layers, ["bronze_claims", "bronze_providers"])
     for instalment in _instalments(layers.table("claim_batch")):
         instalment.write.mode("append").parquet(inbox)
-        claims.follow_monthly_kpis(schema, inbox, run_time)
-    return claims.read_running_kpis(schema)
+        kpis.follow_monthly_kpis(schema, inbox, layers.records)
+    return kpis.read_running_kpis(schema)
 
 
 def _instalments(records: DataFrame) -> Iterator[DataFrame]:

@@ -31,6 +31,11 @@ def catch_up(stream: DataFrame, schema: Schema, name: str, handle: Callable[[Dat
     writer.trigger(availableNow=True).start().awaitTermination()
 
 
+def no_rows(stream: DataFrame) -> DataFrame:
+    """An empty micro-batch. Handling one when nothing has arrived yet leaves readers empty tables, not none."""
+    return stream.sparkSession.createDataFrame([], stream.schema).limit(0)
+
+
 def is_applied(schema: Schema, table_name: str, stream_name: str, batch_id: int) -> bool:
     """Whether a table already holds a micro-batch, going by the mark that was published with its rows."""
     last_batch = schema.table(table_name).mark(stream_name)
