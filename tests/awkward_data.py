@@ -197,8 +197,8 @@ def _ledger_row(rng, id_column, amount_column, number):
 
 
 def _landing_lines(rng):
-    text = ["x"] * 40 + ["", '""', " padded ", '"a,b"', '"say ""hi"""', '""""', "é\\", "a\rb", "#", '"' + '""y' * 3_000 + '"']
-    text += ['stray"quote', '"open', '"a"b']
+    text = ["x"] * 40 + ["", '""', " padded ", '"a,b"', '"say ""hi"""', '""""', "é\\", "a\rb", "#"]
+    text += ['"' + '""y' * 3_000 + '"', 'stray"quote', '"open', '"a"b']
     money = ["12.50"] * 30 + ["", '""', '"-7"', "0.5", "007", "1.005", "1e3", "$4.00", " 1", "1.", ".5", "+1", "9" * 17]
     flag = ["true", "FALSE", '"True"', "", "yes", "t", " true"]
     fraction = ["0.9", "1.0500", '"-0.1"', "", "10.5", "0.12345"]
