@@ -62,6 +62,14 @@ def filters(text: str) -> Selection:
 
 _CONVERTERS = {str: str, int: int, date: day, datetime: datetime.fromisoformat, list[str]: names, Selection: filters}
 
+_HINTS = {
+    "target": "the schema folder to write to; without it the run is a trial, and nothing is kept",
+    "mode": "incremental or full; default: %(default)s",
+    "month": "YYYY-MM; a close takes the month before the run time unless told otherwise",
+    "run_time": "YYYY-MM-DD HH:MM:SS; default: now",
+    "as_of": "YYYY-MM-DD; default: today",
+}
+
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("claimbook", description="Healthcare revenue-cycle analytics on Spark.")
@@ -84,7 +92,7 @@ def _add_parameters(parser: argparse.ArgumentParser, function: Callable[..., Dat
         if default is parameter.empty:
             parser.add_argument(name, type=_CONVERTERS[kind])
         else:
-            hint = filters.__doc__ if kind == Selection else "default: %(default)s"
+            hint = filters.__doc__ if kind == Selection else _HINTS.get(name, "default: %(default)s")
             parser.add_argument(f"--{name.replace('_', '-')}", type=_CONVERTERS[kind], default=default, help=hint)
     parser.add_argument("--rows", type=int, default=50, help="rows to print; default: %(default)s")
     parser.add_argument("--export", metavar="FOLDER", help="write the whole result as CSV instead of printing it")

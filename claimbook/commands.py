@@ -11,6 +11,7 @@ from claimbook.layers.access import Layers
 from claimbook.metrics.registry import MetricRegistry
 from claimbook.models.denial_risk import DenialRiskModel, claim_cases
 from claimbook.models.recovery import RecoveryModel
+from claimbook.reports.dashboard import cross_filter
 from claimbook.sources import feeds, remittance
 from claimbook.sources.inspection import describe_files, describe_history
 from claimbook.sources.schema import Schema
@@ -49,6 +50,11 @@ def compact(spark: SparkSession, schema: str, table: str) -> DataFrame:
     return detail(spark, schema, table)
 
 
+def dataset(spark: SparkSession, schema: str, name: str, where: Selection | None = None) -> DataFrame:
+    """A stored dashboard dataset under the dashboard's filters; those on columns that it lacks do not apply."""
+    return cross_filter({name: Schema(spark, schema).read(name)}, where or {})[name]
+
+
 def ask(
     spark: SparkSession,
     location: str,
@@ -92,9 +98,8 @@ def load_remittances(
 
 
 def follow_claims(spark: SparkSession, schema: str, inbox: str, *, run_time: datetime) -> DataFrame:
-    """Upsert the claim records that are new in a folder into a schema's silver claims; return the table's size."""
-    stored = Schema(spark, schema)
-    claims.follow_claim_records(stored, inbox, stored.read("bronze_providers"), run_time)
+    """Take the claim records that are new in a folder into bronze and silver; return silver's size."""
+    claims.follow_into_loaded_schema(Schema(spark, schema), inbox, run_time)
     return detail(spark, schema, "silver_claims")
 
 

@@ -8,7 +8,7 @@ from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType
+from pyspark.sql.types import DecimalType, DoubleType, StructField, StructType
 
 # Holds sums of money times a score, and leaves room to shift by seven places without losing a digit.
 _OPERAND = "decimal(30,6)"
@@ -47,5 +47,8 @@ def total(value: Column | str, places: int = 0) -> Column:
 
 def as_doubles(report: DataFrame) -> DataFrame:
     """Turn the decimal columns of a finished report into doubles, which charts and spreadsheets expect."""
-    decimals = [field.name for field in report.schema if isinstance(field.dataType, DecimalType)]
-    return report.withColumns({name: F.col(name).cast("double") for name in decimals})
+    columns = [
+        StructField(column.name, DoubleType()) if isinstance(column.dataType, DecimalType) else column
+        for column in report.schema
+    ]
+    return report.to(StructType(columns))

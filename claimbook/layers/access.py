@@ -16,63 +16,76 @@ class Layers:
     Otherwise the rows are derived from the raw extracts, without the joins that only the stored table needs.
     """
 
-    INPUTS = ("members", "providers", "claims", "denials", "coded_denials", "balances", "budget", "kpi_daily")
-
     def __init__(self, spark: SparkSession, location: str):
         self.spark = spark
         self._schema = Schema(spark, location)
 
     def table(self, name: str) -> DataFrame:
-        """One of `INPUTS`, a stored table or a raw extract, by name."""
-        if name in self.INPUTS:
+        """One of the properties below, a raw table or any other stored table, by name."""
+        if isinstance(getattr(Layers, name, None), property):
             return getattr(self, name)
-        if name in SCHEMAS:
-            return self._stored_or(name, lambda: read_extract(self.spark, self._schema.location, name))
-        return self._schema.read(name)
+        return self.raw(name) if name in SCHEMAS else self._schema.read(name)
+
+    def raw(self, name: str, keep_added_columns: bool = False) -> DataFrame:
+        """A raw table: its stored copy, or else the extract."""
+        return self._stored_or(name, lambda: read_extract(self.spark, self._schema.location, name, keep_added_columns))
+
+    def claims_covering(self, naming_claims: DataFrame) -> DataFrame:
+        """Enough of `claims` to join rows with a `claim_id` to: at least the claims that they name."""
+
+        def derive() -> DataFrame:
+            return silver.with_claim_dates(silver.current_claims(silver.records_of(self.records, naming_claims)))
+
+        return self._stored_or("silver_claims", derive)
 
     @property
     def members(self) -> DataFrame:
         """One row per member."""
-        return self.table("bronze_members")
+        return self.raw("bronze_members")
 
     @property
     def providers(self) -> DataFrame:
         """One row per provider, as listed today."""
-        return self.table("bronze_providers")
+        return self.raw("bronze_providers")
 
     @property
     def records(self) -> DataFrame:
         """Every claim record received, with repeats, earlier states and invalid rows."""
-        return self.table("bronze_claims")
+        return self.raw("bronze_claims")
 
     @property
     def claims(self) -> DataFrame:
         """One row per claim, with real dates."""
         return self._stored_or("silver_claims", lambda: silver.with_claim_dates(silver.current_claims(self.records)))
 
+    @property
+    def claims_of_balances(self) -> DataFrame:
+        """Enough of `claims` to join the open balances to."""
+        return self._stored_or("silver_claims", lambda: self.claims_covering(self.balances))
+
     @property
     def denials(self) -> DataFrame:
         """The current denial of each claim that has one."""
-        return self._stored_or("silver_denials", lambda: silver.current_denials(self.table("claim_denials")))
+        return self._stored_or("silver_denials", lambda: silver.current_denials(self.raw("claim_denials")))
 
     @property
     def coded_denials(self) -> DataFrame:
         """`denials` with their reason code, description and recommended action."""
         return self._stored_or(
-            "silver_denials", lambda: silver.silver_denials(self.table("claim_denials"), self.table("denial_codes"))
+            "silver_denials", lambda: silver.silver_denials(self.raw("claim_denials"), self.raw("denial_codes"))
         )
 
     @property
     def balances(self) -> DataFrame:
         """One row per open balance, with its aging bucket."""
-        return self._stored_or("gold_ar_aging", lambda: gold.aged_balances(self.table("ar_balances")))
+        return self._stored_or("gold_ar_aging", lambda: gold.aged_balances(self.raw("ar_balances")))
 
     @property
     def budget(self) -> DataFrame:
         """Budget, spending and variance per fiscal month and department."""
         return self._stored_or(
             "gold_budget_actuals",
-            lambda: gold.budget_actuals(self.table("budget_lines"), self.table("expense_postings")),
+            lambda: gold.budget_actuals(self.raw("budget_lines"), self.raw("expense_postings")),
         )
 
     @property

@@ -31,7 +31,8 @@ def build_silver_claims(
 ) -> DataFrame:
     """Clean, deduplicate and enrich the raw claims into `silver_claims`."""
     layers = Layers(spark, location)
-    return _store(silver.silver_claims(layers.records, layers.providers, run_time), target, "silver_claims")
+    records = layers.raw("bronze_claims", keep_added_columns=True)
+    return _store(silver.silver_claims(records, layers.providers, run_time), target, "silver_claims")
 
 
 def silver_rejects(spark: SparkSession, location: str, target: str | None = None) -> DataFrame:
@@ -43,20 +44,21 @@ def silver_rejects(spark: SparkSession, location: str, target: str | None = None
 def build_denials(spark: SparkSession, location: str, target: str | None = None) -> DataFrame:
     """Build `silver_denials`: each claim's current denial with its reason code and appeal state."""
     layers = Layers(spark, location)
-    denials = silver.silver_denials(layers.table("claim_denials"), layers.table("denial_codes"))
+    denials = silver.silver_denials(layers.raw("claim_denials"), layers.raw("denial_codes"))
     return _store(denials, target, "silver_denials")
 
 
 def build_ar_aging(spark: SparkSession, location: str, target: str | None = None) -> DataFrame:
     """Build `gold_ar_aging`: every open balance with its aging bucket and whether a denial caused it."""
     layers = Layers(spark, location)
-    return _store(gold.ar_aging(layers.table("ar_balances"), layers.claims), target, "gold_ar_aging")
+    balances = layers.raw("ar_balances")
+    return _store(gold.ar_aging(balances, layers.claims_covering(balances)), target, "gold_ar_aging")
 
 
 def build_budget_actuals(spark: SparkSession, location: str, target: str | None = None) -> DataFrame:
     """Build `gold_budget_actuals`: budget against spending per month and department."""
     layers = Layers(spark, location)
-    budget = gold.budget_actuals(layers.table("budget_lines"), layers.table("expense_postings"))
+    budget = gold.budget_actuals(layers.raw("budget_lines"), layers.raw("expense_postings"))
     return _store(budget, target, "gold_budget_actuals")
 
 
@@ -72,7 +74,7 @@ def append_month_claims(spark: SparkSession, location: str, target: str | None =
     bronze = open_schema(spark, target).table("bronze_claims")
     bronze.replace(layers.records)
     for _ in range(2):
-        refresh.append_new_records(bronze, layers.table("claim_batch"))
+        refresh.append_new_records(bronze, layers.raw("claim_batch"))
     return bronze.read()
 
 
@@ -85,7 +87,7 @@ def upsert_month_kpi(
     refresh.store(schema, refresh.MONTHLY_KPI, gold.kpi_monthly(layers.claims))
 
     report_months = [month_start(run_time, offset) for offset in range(-months, 0)]
-    new_records = unseen(layers.table("claim_batch"), layers.records, "record_seq")
+    new_records = unseen(layers.raw("claim_batch"), layers.records, "record_seq")
     claims = silver.current_claims(layers.records.unionByName(new_records, allowMissingColumns=True))
     recent = silver.with_claim_dates(claims).where(F.col("service_month").isin(report_months))
     recent = checkpointed(recent.select("service_month", "claim_status", "billed_amount", "paid_amount"))

@@ -1,12 +1,16 @@
 """Storing the layer tables and keeping them current. Every step here is safe to repeat."""
 
+from collections.abc import Mapping, Sequence
 from datetime import date, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from claimbook.concurrency import run_together
 from claimbook.functions.dates import wall_clock
 from claimbook.layers import gold, silver
+from claimbook.layers.access import Layers
 from claimbook.operators.changes import apply_changes
 from claimbook.operators.joins import unseen
 from claimbook.sources.schema import Schema
@@ -41,6 +45,20 @@ def store(schema: Schema, name: str, rows: DataFrame, marks: Marks | None = None
     schema.table(name).replace(rows, KEYS.get(name, ()), PARTITIONS.get(name, ()), marks, operation)
 
 
+def store_together(schema: Schema, tables: Mapping[str, DataFrame]) -> None:
+    """Store several tables at once."""
+    run_together(schema.spark, [partial(store, schema, name, rows) for name, rows in tables.items()])
+
+
+def copy_extracts(schema: Schema, inputs: Layers, names: Sequence[str]) -> None:
+    """Store raw tables whole and unchanged."""
+
+    def copy(name: str) -> None:
+        store(schema, name, inputs.raw(name, keep_added_columns=name in BRONZE_TABLES))
+
+    run_together(schema.spark, [partial(copy, name) for name in names])
+
+
 def append_new_records(bronze: Table, batch: DataFrame) -> None:
     """Append the batch's records that bronze lacks, so that a rerun or a resent record adds nothing."""
     bronze.append(unseen(batch, bronze.read(), "record_seq"))

@@ -22,6 +22,11 @@ def current_claims(records: DataFrame) -> DataFrame:
     return latest_per_key(records.where(is_valid_record()), ["claim_id"], "record_seq")
 
 
+def records_of(records: DataFrame, naming_claims: DataFrame) -> DataFrame:
+    """All records of the claims whose id is in `naming_claims`. Selecting first spares deduplicating the rest."""
+    return lookup(records, naming_claims.select("claim_id").distinct(), ["claim_id"], "left_semi")
+
+
 def with_claim_dates(records: DataFrame) -> DataFrame:
     """Add the service and submit dates as real dates, the service month and the days between the two."""
     served, submitted = F.col("service_date_dt"), F.col("submit_date_dt")

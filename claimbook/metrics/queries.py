@@ -11,7 +11,7 @@ from claimbook.functions.exact import as_doubles, percent, total
 from claimbook.functions.filters import Selection, at_least, between, not_null, one_of
 from claimbook.functions.receivables import HIGH_VALUE, OLDEST_BUCKET, bucket_order, expected_collection
 from claimbook.layers.access import Layers
-from claimbook.metrics.definition import Dimension
+from claimbook.metrics.definition import Dimension, ViewDefinition
 from claimbook.metrics.registry import MetricRegistry
 from claimbook.metrics.view import MetricView
 from claimbook.operators.stacking import stack
@@ -33,10 +33,15 @@ HIGH_VALUE_RISK = Dimension(
 
 
 def metric_view(spark: SparkSession, location: str) -> DataFrame:
-    """The finance view's rows: every open balance with all twelve dimensions."""
-    view = _finance(spark, location)
+    """Register the finance view from its YAML file; return its rows, every open balance with all dimensions.
+
+    SQL in the same session can read those rows as `mv_finance`.
+    """
+    view = MetricRegistry(spark, location).register(ViewDefinition.built_in("finance"))
     amounts = ["balance_amount", "recovery_score"]
-    return view.rows("ar_id", *amounts).select("ar_id", *view.dimension_names, *amounts)
+    rows = view.rows("ar_id", *amounts).select("ar_id", *view.dimension_names, *amounts)
+    rows.createOrReplaceTempView("mv_finance")
+    return rows
 
 
 def metric_query(spark: SparkSession, location: str) -> DataFrame:

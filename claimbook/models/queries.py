@@ -28,7 +28,7 @@ def recovery_score_model(
 ) -> DataFrame:
     """Learn the chance of collecting from closed balances; score those closed later and every open one."""
     layers, schema = Layers(spark, location), open_schema(spark, target)
-    closed, is_holdout = layers.table("ar_closed"), F.col("closed_date") >= holdout_start
+    closed, is_holdout = layers.raw("ar_closed"), F.col("closed_date") >= holdout_start
     model_path = schema.path("models/recovery")
     RecoveryModel.fit(closed.where(~is_holdout)).save(spark, model_path)
 

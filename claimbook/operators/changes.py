@@ -35,14 +35,14 @@ def update_where(rows: DataFrame, condition: Column, assignments: Mapping[str, C
 
 
 def update_changes(rows: DataFrame, condition: Column, assignments: Mapping[str, Column]) -> DataFrame:
-    """Only the rows whose values `update_where` alters, as they are afterwards, with `change`."""
+    """Only the rows whose values `update_where` alters, as they are afterwards, with `row_change`."""
     assigned = F.struct(*assignments)
     updated = update_where(rows.where(condition).withColumn("_old", assigned), condition, assignments)
-    return updated.where(~assigned.eqNullSafe(F.col("_old"))).select(*rows.columns, F.lit(UPDATED).alias("change"))
+    return updated.where(~assigned.eqNullSafe(F.col("_old"))).select(*rows.columns, F.lit(UPDATED).alias("row_change"))
 
 
 def merge_changes(target: DataFrame, source: DataFrame, keys: Sequence[str], sequence: str | None = None) -> DataFrame:
-    """The source rows that a merge would write, with `change` saying whether each is inserted or updated.
+    """The source rows that a merge would write, with `row_change` saying whether each is inserted or updated.
 
     With `sequence`, only a higher value replaces a target row, so stale and resent rows change nothing.
     Without it, any row that differs does. The target is cut down to the source's keys first, so that a small
@@ -55,8 +55,8 @@ def merge_changes(target: DataFrame, source: DataFrame, keys: Sequence[str], seq
     change = F.when(F.col("_matched").isNull(), INSERTED).when(replaces, UPDATED)
     return (
         source.join(stored, list(keys), "left")
-        .select(*source.columns, change.alias("change"))
-        .where(F.col("change").isNotNull())
+        .select(*source.columns, change.alias("row_change"))
+        .where(F.col("row_change").isNotNull())
     )
 
 
@@ -73,7 +73,7 @@ def with_same_columns(first: DataFrame, second: DataFrame) -> tuple[DataFrame, D
 
 
 def differences(before: DataFrame, after: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The keys whose rows differ between two states of a table, with `change`: inserted, updated or deleted.
+    """The keys whose rows differ between two states of a table, with `row_change`: inserted, updated or deleted.
 
     Null equals null, and a column that one state lacks counts as null there.
     """
@@ -84,5 +84,5 @@ def differences(before: DataFrame, after: DataFrame, keys: Sequence[str]) -> Dat
     return (
         old.join(new, list(keys), "full")
         .where(~F.col("old").eqNullSafe(F.col("new")))
-        .select(*keys, change.alias("change"))
+        .select(*keys, change.alias("row_change"))
     )

@@ -10,12 +10,7 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], sequence: str) -> DataF
     """Keep the row with the highest `sequence` for each key. Rows that tie must be copies.
 
     Spark applies a filter on `row_number` on both sides of the shuffle, so each task sends one row per key,
-    however hot the key. The hash leads the sort because ids share long prefixes, which are slow to compare.
+    however hot the key.
     """
-    newest_first = Window.partitionBy("_key_hash", *keys).orderBy(F.desc(sequence))
-    return (
-        rows.withColumn("_key_hash", F.xxhash64(*keys))
-        .withColumn("_recency", F.row_number().over(newest_first))
-        .where(F.col("_recency") == 1)
-        .drop("_key_hash", "_recency")
-    )
+    newest_first = Window.partitionBy(*keys).orderBy(F.desc(sequence))
+    return rows.withColumn("_recency", F.row_number().over(newest_first)).where("_recency = 1").drop("_recency")

@@ -31,7 +31,7 @@ def history_of_snapshots(snapshots: DataFrame, keys: Sequence[str], last_version
 
 
 def history_changes(history: DataFrame, snapshot: DataFrame, keys: Sequence[str], version: int) -> DataFrame:
-    """The history rows that recording `snapshot` as `version` closes and opens, with `change`."""
+    """The history rows that recording `snapshot` as `version` closes and opens, with `row_change`."""
     row = F.struct(*[name for name in history.columns if name not in ("valid_from", "valid_to")])
     standing = history.where(F.col("valid_to").isNull()).select(*keys, row.alias("old"), "valid_from")
     arriving = snapshot.select(*keys, row.alias("new"))
@@ -45,7 +45,7 @@ def history_changes(history: DataFrame, snapshot: DataFrame, keys: Sequence[str]
         .select(F.inline(F.array(closed, opened)))
         .where(F.col("row").isNotNull())
         .select("row.*", "valid_from", "valid_to")
-        .withColumn("change", F.when(F.col("valid_to").isNull(), INSERTED).otherwise(UPDATED))
+        .withColumn("row_change", F.when(F.col("valid_to").isNull(), INSERTED).otherwise(UPDATED))
     )
 
 

@@ -4,6 +4,7 @@ Nothing here forces a broadcast. Spark broadcasts a side whose measured size is
 shuffles otherwise.
 """
 
+import zlib
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -22,7 +23,7 @@ def lookup(
     own = [F.col(key) for key in keys]
     renamed = {key: f"_lookup_{key}" for key in keys}
     theirs = [F.col(renamed[key]).try_cast(facts.schema[key].dataType) for key in keys]
-    seed = F.lit(",".join(dimension.columns))
+    seed = F.lit(zlib.crc32(",".join(dimension.columns).encode()))
     condition = [F.xxhash64(seed, *own) == F.xxhash64(seed, *theirs)]
     condition += [left.eqNullSafe(right) if match_nulls else left == right for left, right in zip(own, theirs)]
     return facts.join(dimension.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
@@ -31,7 +32,8 @@ def lookup(
 def unseen(batch: DataFrame, stored: DataFrame, key: str) -> DataFrame:
     """The batch's rows whose key `stored` lacks, once each. Batch rows that share a key must be copies.
 
-    The stored keys are cut down to the batch's first, so a small batch never shuffles the large table.
+    The stored keys are cut down to the batch's first, so a small batch never shuffles the large table, and
+    copies collapse on both sides before any shuffle.
     """
-    known = stored.select(key).join(batch.select(key), key, "left_semi").distinct()
+    known = stored.select(key).distinct().join(batch.select(key).distinct(), key, "left_semi")
     return batch.dropDuplicates([key]).join(known, key, "left_anti").select(batch.columns)

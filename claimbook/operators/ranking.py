@@ -34,23 +34,26 @@ def with_running_totals(
     `order` must leave no ties within a group, and null values count as 0. Summing 1 numbers the rows.
 
     The rows are cut into evenly sized slices of the sort order, however large a group or a run of equal
-    values is. Each slice is summed on its own, then offset by the totals of the group's earlier slices.
+    values is. Each slice is summed on its own, from an opening row with the totals of the slices before it.
     """
-    values = {name: F.coalesce(value, F.lit(0)) for name, value in totals.items()}
+    valued = rows.withColumns({name: F.zeroifnull(value) for name, value in totals.items()})
     # Slice bounds are sampled, so they have to be fixed before both passes read them.
-    sliced = checkpointed(rows.repartitionByRange(*groups, *order).withColumn("_slice", F.spark_partition_id()))
+    sliced = checkpointed(valued.repartitionByRange(*groups, *order).withColumn("_slice", F.spark_partition_id()))
 
     slice_keys = [*groups, "_slice"]
-    slice_totals = sliced.groupBy(slice_keys).agg(*[F.sum(value).alias(name) for name, value in values.items()])
     earlier = Window.partitionBy(*groups).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = {name: f"_before_{name}" for name in totals}
-    slice_offsets = slice_totals.select(
-        *slice_keys, *[F.coalesce(F.sum(name).over(earlier), F.lit(0)).alias(offsets[name]) for name in totals]
+    brought_forward = (
+        sliced.groupBy(slice_keys)
+        .agg(*[F.sum(name).alias(name) for name in totals])
+        .withColumns({name: F.sum(name).over(earlier) for name in totals})
+        .withColumn("_opens_slice", F.lit(True))
     )
 
-    so_far = Window.partitionBy(slice_keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    in_slice = Window.partitionBy(slice_keys).orderBy(F.asc_nulls_last("_opens_slice"), *order)
+    so_far = in_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return (
-        lookup(sliced, slice_offsets, slice_keys, match_nulls=True)
-        .withColumns({name: F.sum(value).over(so_far) + F.col(offsets[name]) for name, value in values.items()})
-        .drop("_slice", *offsets.values())
+        sliced.unionByName(brought_forward, allowMissingColumns=True)
+        .withColumns({name: F.sum(name).over(so_far) for name in totals})
+        .where(F.col("_opens_slice").isNull())
+        .drop("_slice", "_opens_slice")
     )

@@ -1,6 +1,5 @@
 """Loading the raw extracts into a schema and building every layer from them."""
 
-from collections.abc import Mapping, Sequence
 from datetime import datetime
 from functools import partial
 
@@ -33,7 +32,7 @@ def load_everything(schema: Schema, inputs: Layers, run_time: datetime) -> None:
     """Write all eight tables, replacing earlier contents, and finally fill in bronze's missing load times."""
 
     def claim_tables() -> None:
-        copy_extracts(schema, inputs, refresh.BRONZE_TABLES)
+        refresh.copy_extracts(schema, inputs, refresh.BRONZE_TABLES)
         refresh.refresh_silver_claims(schema, run_time, incremental=False)
         build_claim_gold(schema, inputs)
 
@@ -42,33 +41,28 @@ def load_everything(schema: Schema, inputs: Layers, run_time: datetime) -> None:
     refresh.fill_missing_times(schema.table("bronze_claims"), "load_timestamp", run_time, refresh.LOAD_TIME_BACKFILL)
 
 
-def copy_extracts(schema: Schema, inputs: Layers, names: Sequence[str]) -> None:
-    """Store raw tables whole and unchanged."""
-    _replace_together(schema, {name: inputs.table(name) for name in names})
-
-
 def build_denials(schema: Schema, inputs: Layers) -> None:
     """Rebuild `silver_denials`."""
-    denials = silver.silver_denials(inputs.table("claim_denials"), inputs.table("denial_codes"))
+    denials = silver.silver_denials(inputs.raw("claim_denials"), inputs.raw("denial_codes"))
     refresh.store(schema, "silver_denials", denials)
 
 
 def build_budget_actuals(schema: Schema, inputs: Layers) -> None:
     """Rebuild `gold_budget_actuals`."""
-    budget = gold.budget_actuals(inputs.table("budget_lines"), inputs.table("expense_postings"))
+    budget = gold.budget_actuals(inputs.raw("budget_lines"), inputs.raw("expense_postings"))
     refresh.store(schema, "gold_budget_actuals", budget)
 
 
 def build_claim_gold(schema: Schema, inputs: Layers) -> None:
     """Rebuild `gold_ar_aging` and `gold_kpi_daily` from the schema's stored silver claims."""
-    claims, balances = schema.read("silver_claims"), inputs.table("ar_balances")
+    claims, balances = schema.read("silver_claims"), inputs.raw("ar_balances")
     tables = {"gold_ar_aging": gold.ar_aging(balances, claims), "gold_kpi_daily": gold.kpi_daily(claims, balances)}
-    _replace_together(schema, tables)
+    refresh.store_together(schema, tables)
 
 
 def refresh_dashboard(schema: Schema, inputs: Layers, year: int = REPORT_YEAR) -> None:
     """Recompute the five dashboard datasets and store each under its name."""
-    _replace_together(schema, dashboard.datasets(inputs, year))
+    refresh.store_together(schema, dashboard.datasets(inputs, year))
 
 
 def control_totals(schema: Schema) -> DataFrame:
@@ -82,7 +76,3 @@ def control_totals(schema: Schema) -> DataFrame:
         for name, column in CONTROL_COLUMNS.items()
     }
     return stack_labelled("table_name", totals)
-
-
-def _replace_together(schema: Schema, tables: Mapping[str, DataFrame]) -> None:
-    run_together(schema.spark, [partial(refresh.store, schema, name, rows) for name, rows in tables.items()])

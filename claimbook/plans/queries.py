@@ -47,7 +47,7 @@ def month_end_close(
     """
     inputs = Layers(spark, location)
     schema = Schema(spark, target) if target else _schema_before_close(inputs, run_time)
-    return close_month(schema, inputs.table("claim_batch"), run_time, mode, month)
+    return close_month(schema, inputs.raw("claim_batch"), run_time, mode, month)
 
 
 def month_end_close_restart(spark: SparkSession, location: str, run_time: datetime = RUN_TIME) -> DataFrame:
@@ -56,7 +56,7 @@ def month_end_close_restart(spark: SparkSession, location: str, run_time: dateti
     Returns the size of the stored tables before, after the restart and after the rerun.
     """
     inputs = Layers(spark, location)
-    schema, batch = _schema_before_close(inputs, run_time), inputs.table("claim_batch")
+    schema, batch = _schema_before_close(inputs, run_time), inputs.raw("claim_batch")
     month = month_start(run_time, -1)
 
     def stop(table_name: str) -> None:
@@ -96,7 +96,7 @@ def ds_refresh(spark: SparkSession, location: str, target: str | None = None, ye
 
 def _schema_before_close(inputs: Layers, run_time: datetime) -> Schema:
     schema = open_schema(inputs.spark, None)
-    load.copy_extracts(schema, inputs, refresh.BRONZE_TABLES)
+    refresh.copy_extracts(schema, inputs, refresh.BRONZE_TABLES)
     refresh.refresh_silver_claims(schema, run_time)
     return schema
 

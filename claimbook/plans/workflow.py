@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from claimbook.concurrency import run_together
 from claimbook.functions.dates import wall_clock
 from claimbook.layers.access import Layers
-from claimbook.layers.refresh import BRONZE_TABLES
+from claimbook.layers.refresh import BRONZE_TABLES, copy_extracts
 from claimbook.plans import load
 from claimbook.plans.close import INCREMENTAL, close_month
 from claimbook.sources.schema import Schema
@@ -80,9 +80,9 @@ def month_end_tasks(
         return partial(run_together, schema.spark, [partial(job, schema, stored) for job in jobs])
 
     def close(schema: Schema, stored: Layers) -> None:
-        close_month(schema, stored.table("claim_batch"), run_time, mode, month)
+        close_month(schema, stored.raw("claim_batch"), run_time, mode, month)
 
-    copy = partial(load.copy_extracts, schema, inputs, _EXTRACTS)
+    copy = partial(copy_extracts, schema, inputs, _EXTRACTS)
     return [
         Task("bronze_refresh", copy, retries=1, timeout_seconds=load_timeout_seconds),
         Task("silver_transform", together(close, load.build_denials)),

@@ -16,7 +16,7 @@ from claimbook.scratch import checkpointed
 def dq_report(spark: SparkSession, location: str, month: date = LAST_CLOSED_MONTH) -> DataFrame:
     """Every check on the bronze tables and on raw and cleaned claims. Pass the result to `enforce` to gate on it."""
     layers = Layers(spark, location)
-    required = {name: presence_check(layers.table(name)) for name in BRONZE_TABLES}
+    required = {name: presence_check(layers.raw(name)) for name in BRONZE_TABLES}
     claims = {
         "bronze_claims": claim_checks(with_claim_dates(layers.records), month),
         "silver_claims": claim_checks(layers.claims, month),

@@ -7,6 +7,7 @@ from datetime import date
 from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from claimbook.functions.filters import Selection, between, one_of
 from claimbook.layers import gold, silver
@@ -95,7 +96,7 @@ def collection_rate_yoy(spark: SparkSession, location: str, lob: str = "MA", yea
 def late_claim_restatement(spark: SparkSession, location: str, as_of: date = AS_OF) -> DataFrame:
     """The already reported months that the waiting batch changes through late claims and corrections."""
     layers = Layers(spark, location)
-    new_records = unseen(layers.table("claim_batch"), layers.records, "record_seq")
+    new_records = unseen(layers.raw("claim_batch"), layers.records, "record_seq")
     arrivals = staged(silver.with_claim_dates(silver.current_claims(new_records)))
     return revenue.late_claim_restatement(layers.claims, arrivals, month_start(as_of, -1))
 
@@ -148,7 +149,9 @@ def denial_spikes(spark: SparkSession, location: str, year: int = REPORT_YEAR) -
 def resubmission_chains(spark: SparkSession, location: str) -> DataFrame:
     """Each denied claim followed through its resubmissions, to see whether it was ever paid."""
     layers = Layers(spark, location)
-    return denials.resubmission_chains(silver.latest_notices(layers.table("claim_denials")), layers.claims)
+    notices = layers.raw("claim_denials")
+    named = notices.select(F.explode(F.array("claim_id", "resubmitted_claim_id")).alias("claim_id"))
+    return denials.resubmission_chains(silver.latest_notices(notices), layers.claims_covering(named))
 
 
 def top_providers(spark: SparkSession, location: str) -> DataFrame:
@@ -183,7 +186,7 @@ def provider_write_off_rate(spark: SparkSession, location: str, as_of: date = AS
 def network_status_at_service(spark: SparkSession, location: str) -> DataFrame:
     """Each claim audited against the provider roster of its day of service."""
     layers = Layers(spark, location)
-    return providers.network_status_at_service(layers.claims, layers.table("provider_rosters"), layers.providers)
+    return providers.network_status_at_service(layers.claims, layers.raw("provider_rosters"), layers.providers)
 
 
 def provider_rank_in_state(spark: SparkSession, location: str) -> DataFrame:
@@ -225,7 +228,7 @@ def provider_scorecard_yoy(spark: SparkSession, location: str, year: int = REPOR
 def ar_claim_denial_detail(spark: SparkSession, location: str, preview: int | None = None) -> DataFrame:
     """Open balances with their claim and any denial: all of them, or a preview of any so many."""
     layers = Layers(spark, location)
-    detail = receivables.ar_claim_denial_detail(layers.balances, layers.claims, layers.coded_denials)
+    detail = receivables.ar_claim_denial_detail(layers.balances, layers.claims_of_balances, layers.coded_denials)
     return detail if preview is None else detail.limit(preview)
 
 
@@ -243,7 +246,7 @@ def ar_at_risk_exposure(spark: SparkSession, location: str) -> DataFrame:
 def ar_critical_by_state(spark: SparkSession, location: str) -> DataFrame:
     """Doubtful and critical balances per state: the collection team's priority list."""
     layers = Layers(spark, location)
-    return receivables.ar_critical_by_state(layers.balances, layers.claims, layers.providers)
+    return receivables.ar_critical_by_state(layers.balances, layers.claims_of_balances, layers.providers)
 
 
 def ar_high_risk_by_state(spark: SparkSession, location: str) -> DataFrame:
@@ -295,7 +298,7 @@ def budget_chronic_overspend(spark: SparkSession, location: str, year: int = REP
 def budget_variance_drivers(spark: SparkSession, location: str, year: int = REPORT_YEAR) -> DataFrame:
     """The five cost centers that overspent the most in each department."""
     layers = Layers(spark, location)
-    entries = gold.ledger_entries(layers.table("budget_lines"), layers.table("expense_postings"), "cost_center_id")
+    entries = gold.ledger_entries(layers.raw("budget_lines"), layers.raw("expense_postings"), "cost_center_id")
     return budget.budget_variance_drivers(entries, year)
 
 
@@ -350,5 +353,11 @@ def ds_kpi_trend(spark: SparkSession, location: str) -> DataFrame:
 
 
 def ds_cross_filter(spark: SparkSession, location: str, selection: Selection = SAVED_VIEW) -> DataFrame:
-    """What a date range and clicked values leave of each dashboard dataset."""
-    return dashboard.cross_filter_effect(dashboard.datasets(Layers(spark, location)), selection)
+    """Filter all dashboard datasets by a date range and clicked values; return what is left of each.
+
+    SQL in the same session can read the filtered rows as `ds_claims_trend_filtered` and so on.
+    """
+    datasets = dashboard.datasets(Layers(spark, location))
+    for name, rows in dashboard.cross_filter(datasets, selection).items():
+        rows.createOrReplaceTempView(f"{name}_filtered")
+    return dashboard.cross_filter_effect(datasets, selection)

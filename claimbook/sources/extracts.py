@@ -139,8 +139,14 @@ SCHEMAS = {
 }
 
 
-def read_extract(spark: SparkSession, location: str, name: str) -> DataFrame:
-    """Read `<location>/<name>.parquet`, a file or a folder of files, with its declared schema."""
+def read_extract(spark: SparkSession, location: str, name: str, keep_added_columns: bool = False) -> DataFrame:
+    """Read `<location>/<name>.parquet`, a file or a folder of files, with its declared schema.
+
+    Columns that the source system has added since are left out, unless asked for.
+    """
     if not Folder(spark, location).has(f"{name}.parquet"):
         raise FileNotFoundError(f"This needs the extract {name}, which is not in {location}")
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{location}/{name}.parquet")
+    path, declared = f"{location}/{name}.parquet", SCHEMAS[name]
+    found = spark.read.option("mergeSchema", True).parquet(path).schema if keep_added_columns else []
+    added = [column for column in found if column.name not in declared.names]
+    return spark.read.schema(_columns(*declared, *added)).parquet(path)

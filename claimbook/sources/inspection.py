@@ -30,11 +30,12 @@ def describe_history(table: Table) -> DataFrame:
     deletion and an insertion.
     """
     versions = [table.version(number) for number in range(table.version().number + 1)]
+    counts = [F.count_if(F.col("row_change") == kind).alias(f"rows_{kind}") for kind in (INSERTED, UPDATED, DELETED)]
     listing = stack(
         _changes(table, previous, version).agg(
             F.lit(version.number).alias("version"),
             F.lit(version.operation).alias("operation"),
-            *[F.count_if(F.col("change") == change).alias(f"rows_{change}") for change in (INSERTED, UPDATED, DELETED)],
+            *counts,
         )
         for previous, version in zip([None, *versions], versions)
     )
@@ -45,7 +46,7 @@ def describe_history(table: Table) -> DataFrame:
 
 
 def _changes(table: Table, previous: Version | None, version: Version) -> DataFrame:
-    """One row, with `change`, for each row that differs between two consecutive versions."""
+    """One row, with `row_change`, for each row that differs between two consecutive versions."""
     if previous is None:
         return _labelled(table.read(version.number), INSERTED)
     if version.operation == "append":
@@ -56,10 +57,10 @@ def _changes(table: Table, previous: Version | None, version: Version) -> DataFr
         return table.last_patch(version)
     before, after = table.rows_that_may_differ(previous.number, version.number)
     if version.keys and version.keys == previous.keys:
-        return differences(before, after, version.keys).select("change")
+        return differences(before, after, version.keys).select("row_change")
     before, after = with_same_columns(before, after)
     return _labelled(after.exceptAll(before), INSERTED).union(_labelled(before.exceptAll(after), DELETED))
 
 
 def _labelled(rows: DataFrame, change: str) -> DataFrame:
-    return rows.select(F.lit(change).alias("change"))
+    return rows.select(F.lit(change).alias("row_change"))

@@ -14,6 +14,7 @@ from claimbook.sources.files import Folder
 LINES_PER_PART = 1_000_000
 
 _FILE = ["feed", "file_name"]
+_EMPTY_FOLDER_VALUE = "__HIVE_DEFAULT_PARTITION__"
 _TEXT_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": True}
 
 
@@ -34,9 +35,12 @@ def land_files(lines: DataFrame, landing: str, lines_per_part: int = LINES_PER_P
         .where(F.col("first_no") > F.col("header_no"))
         .select(*_FILE, "part", "header_no", "header")
     )
+    # Naming the number of writers keeps Spark from handing many small files to a single task.
+    writers = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     (
         lines.union(repeated_headers)
-        .repartition(*_FILE, "part")
+        .withColumns({name: _encoded(F.col(name)) for name in _FILE})
+        .repartition(writers, *_FILE, "part")
         .sortWithinPartitions(*_FILE, "part", "line_no")
         .drop("line_no")
         .write.mode("append")
@@ -83,11 +87,17 @@ def _located(text: DataFrame) -> DataFrame:
 
 
 def _path_value(name: str) -> Column:
-    """The value of the path's last `name=value` folder, which is escaped once as a folder and once as a URI."""
+    """The value of the path's last `name=value` folder: escaped by `_encoded`, then as a folder, then as a URI."""
     marker = f"/{name}="
     value = F.substring_index(F.substring_index("path", marker, -1), "/", 1)
-    return F.when(F.col("path").contains(marker), _decoded(_decoded(value)))
+    plain = F.when(value.contains("%"), _decoded(_decoded(_decoded(value)))).otherwise(value)
+    return F.when(F.col("path").contains(marker), F.when(value == _EMPTY_FOLDER_VALUE, "").otherwise(plain))
+
+
+def _encoded(text: Column) -> Column:
+    """The text in ASCII, since not every file system and locale can hold other characters in a name."""
+    return F.replace(F.url_encode(text), F.lit("+"), F.lit("%20"))
 
 
 def _decoded(text: Column) -> Column:
-    return F.when(text.contains("%"), F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))).otherwise(text)
+    return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))

@@ -12,11 +12,9 @@ from pyspark.sql.types import TimestampNTZType
 from claimbook.layers import refresh
 from claimbook.layers.access import Layers
 from claimbook.layers.silver import current_claims
-from claimbook.operators.joins import lookup
 from claimbook.operators.masking import masked
 from claimbook.operators.stacking import stack_labelled
 from claimbook.periods import RUN_TIME, month_start
-from claimbook.plans.load import copy_extracts
 from claimbook.scratch import checkpointed, scratch_folder
 from claimbook.sources import feeds
 from claimbook.sources.export import read_export, write_export
@@ -43,7 +41,7 @@ def ingest_bronze_feeds(spark: SparkSession, location: str, target: str | None =
 
 def export_csv(spark: SparkSession, location: str, target: str | None = None) -> DataFrame:
     """Export each denial notice once as CSV, payer notes included; return the rows read back from the files."""
-    notices = Layers(spark, location).table("claim_denials")
+    notices = Layers(spark, location).raw("claim_denials")
     records = notices.select(
         "denial_id", "claim_id", "denial_date", "denial_category", "denial_amount", "appeal_outcome", "payer_note"
     ).distinct()
@@ -57,9 +55,9 @@ def merge_upsert(spark: SparkSession, location: str, target: str | None = None)
     layers = Layers(spark, location)
     claims = open_schema(spark, target).table("current_claims")
     claims.replace(current_claims(layers.records).drop("load_timestamp"), keys=["claim_id"])
-    changes = claims.merge(current_claims(layers.table("claim_batch")), sequence="record_seq")
+    changes = claims.merge(current_claims(layers.raw("claim_batch")), sequence="record_seq")
     merged = claims.read().join(changes, "claim_id", "left")
-    return merged.withColumn("merge_action", F.coalesce("change", F.lit("kept"))).drop("change")
+    return merged.withColumn("merge_action", F.coalesce("row_change", F.lit("kept"))).drop("row_change")
 
 
 def add_column(
@@ -123,7 +121,7 @@ def restore_version(spark: SparkSession, location: str, target: str | None = Non
 def table_detail(spark: SparkSession, location: str, target: str | None = None) -> DataFrame:
     """Store the three bronze tables; return the rows, columns, files and bytes of each."""
     schema = open_schema(spark, target)
-    copy_extracts(schema, Layers(spark, location), refresh.BRONZE_TABLES)
+    refresh.copy_extracts(schema, Layers(spark, location), refresh.BRONZE_TABLES)
     return stack_labelled("table_name", {name: describe_files(schema.table(name)) for name in refresh.BRONZE_TABLES})
 
 
@@ -134,7 +132,7 @@ def mask_columns(spark: SparkSession, location: str) -> DataFrame:
 
 
 def _ingest(spark: SparkSession, location: str, target: str | None, only_feed: str | None = None) -> Schema:
-    lines, landing = Layers(spark, location).table("landing_lines"), scratch_folder(spark, "landing")
+    lines, landing = Layers(spark, location).raw("landing_lines"), scratch_folder(spark, "landing")
     land_files(lines.where(F.col("feed") == only_feed) if only_feed else lines, landing)
     schema = open_schema(spark, target)
     feeds.load_feeds(schema, landing, only_feed)
@@ -146,17 +144,18 @@ def _claims_in_three_versions(spark: SparkSession, location: str, run_time: date
     claims = open_schema(spark, None).table("current_claims")
     claims.replace(current_claims(layers.records), keys=["claim_id"])
     refresh.fill_missing_times(claims, "load_timestamp", run_time)
-    arrivals = current_claims(layers.table("claim_batch")).withColumn("load_timestamp", F.lit(None))
+    arrivals = current_claims(layers.raw("claim_batch")).withColumn("load_timestamp", F.lit(None))
     claims.merge(arrivals, sequence="record_seq")
     return claims
 
 
 def _roster_history(spark: SparkSession, location: str, target: str | None) -> SnapshotHistory:
-    rosters = Layers(spark, location).table("provider_rosters")
+    rosters = Layers(spark, location).raw("provider_rosters")
     number = F.row_number().over(Window.orderBy("roster_date")) - 1
     versions = checkpointed(rosters.select("roster_date").distinct().withColumn("version", number))
     newest = versions.count() - 1
-    snapshots = lookup(rosters, versions, ["roster_date"]).drop("roster_date")
+    # There is at most one version per calendar day, which bounds the window above and this broadcast.
+    snapshots = rosters.join(F.broadcast(versions), "roster_date").drop("roster_date")
 
     history = SnapshotHistory(open_schema(spark, target).table("provider_history"), keys=["provider_id"])
     history.start(snapshots.where(F.col("version") < newest), last_version=max(newest - 1, -1))

@@ -1,5 +1,7 @@
 """A schema: a folder of stored tables, one subfolder each."""
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 
 from claimbook.scratch import scratch_folder
@@ -36,8 +38,8 @@ class Schema:
         return [name for name in Folder(self.spark, self.location).names() if self.table(name).exists()]
 
     def sql(self, query: str) -> DataFrame:
-        """Run Spark SQL with every table's current rows registered as a temporary view of its name."""
-        for name in self.table_names():
+        """Run Spark SQL, with each table that it names registered as a temporary view of its current rows."""
+        for name in set(re.findall(r"\w+", query.lower())).intersection(self.table_names()):
             self.read(name).createOrReplaceTempView(name)
         return self.spark.sql(query)
 

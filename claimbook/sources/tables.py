@@ -105,9 +105,9 @@ class Table:
         return stack(reader.parquet(path).select(version.schema.names) for path in self._paths(folders))
 
     def last_patch(self, version: Version) -> DataFrame:
-        """The keys in a version's newest patch, with their `change`."""
-        reader = self.spark.read.schema(version.schema.add("change", "string"))
-        return reader.parquet(*self._paths(version.patches[-1:])).select(*version.keys, "change")
+        """The keys in a version's newest patch, with their `row_change`."""
+        reader = self.spark.read.schema(version.schema.add("row_change", "string"))
+        return reader.parquet(*self._paths(version.patches[-1:])).select(*version.keys, "row_change")
 
     def rows_that_may_differ(self, first: int, second: int) -> tuple[DataFrame, DataFrame]:
         """The rows of two versions, less any that they are known to share without comparing them."""
@@ -158,39 +158,35 @@ class Table:
             self._commit(current.followed_by("append", marks, folders=[*current.folders, folder]))
 
     def patch(self, changes: DataFrame, operation: str, marks: Marks | None = None) -> DataFrame:
-        """Store rows, one per key, in place of any with the same key; `change` says which are inserted or updated.
+        """Store rows, one per key, in place of any with the same key; `row_change` says which are inserted or updated.
 
-        Returns the stored keys with their `change`.
+        Returns the stored keys with their `row_change`.
         """
-        current = self._keyed_version()
-        patch = self._write(changes.select(*current.schema.names, "change"), current.number + 1)
-        patched = current.followed_by(operation, marks, patches=[*current.patches, patch])
-        self._commit(patched)
-        if len(patched.patches) > MAX_PATCHES:
-            self._fold_patches(patched)
-        return self.last_patch(patched)
+        return self._patch(self._keyed_version(), changes, operation, marks)
 
     def merge(self, source: DataFrame, sequence: str | None = None, marks: Marks | None = None) -> DataFrame:
         """Insert the source's new keys and replace the rows of known ones; with `sequence`, only by newer rows.
 
-        Returns the keys that changed, with `change`. A source that repeats a key is refused.
+        Returns the keys that changed, with `row_change`. A source that repeats a key is refused.
         """
         current = self._keyed_version()
         source = staged(source.select(current.schema.names).to(current.schema))
         require_unique_keys(source, current.keys)
-        return self.patch(merge_changes(self.read(), source, current.keys, sequence), "merge", marks)
+        changes = merge_changes(self.read(current.number), source, current.keys, sequence)
+        return self._patch(current, changes, "merge", marks)
 
     def update(self, condition: Column, assignments: Mapping[str, Column], operation: str = "update") -> None:
         """Assign new values where `condition` holds.
 
         A table with keys is patched. Any other is rewritten, unless no row meets the condition.
         """
-        current, rows = self.version(), self.read()
+        current = self.version()
         if changed_keys := assignments.keys() & set(current.keys):
             raise ValueError(f"Cannot update key columns: {', '.join(sorted(changed_keys))}")
+        rows = self.read(current.number)
         changes = update_changes(rows, condition, assignments)
         if current.keys:
-            self.patch(changes, operation)
+            self._patch(current, changes, operation)
         elif changes.isEmpty():
             self._commit(current.followed_by(operation))
         else:
@@ -209,7 +205,8 @@ class Table:
 
     def compact(self) -> None:
         """Rewrite the same rows as one folder, so that reading them is a plain scan again."""
-        self._rewrite(self.version(), self.read(), "compact")
+        current = self.version()
+        self._rewrite(current, self.read(current.number), "compact")
 
     def _keyed_version(self) -> Version:
         current = self.version()
@@ -238,7 +235,16 @@ class Table:
         return folder
 
     def _rewrite(self, current: Version, rows: DataFrame, operation: str) -> None:
-        self.replace(rows, current.keys, current.partition_by, current.marks, operation)
+        folder = self._write(rows, current.number + 1, current.partition_by)
+        self._commit(current.followed_by(operation, folders=[folder], patches=[]))
+
+    def _patch(self, current: Version, changes: DataFrame, operation: str, marks: Marks | None = None) -> DataFrame:
+        patch = self._write(changes.select(*current.schema.names, "row_change"), current.number + 1)
+        patched = current.followed_by(operation, marks, patches=[*current.patches, patch])
+        self._commit(patched)
+        if len(patched.patches) > MAX_PATCHES:
+            self._fold_patches(patched)
+        return self.last_patch(patched)
 
     def _read_patches(self, version: Version, patches: Sequence[str]) -> DataFrame:
         return self.spark.read.schema(version.schema).parquet(*self._paths(patches))

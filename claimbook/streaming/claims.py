@@ -31,3 +31,17 @@ def upsert_claims(schema: Schema, records: DataFrame, providers: DataFrame, run_
         table.merge(arrivals, sequence="record_seq")
     else:
         refresh.store(schema, "silver_claims", arrivals)
+
+
+def follow_into_loaded_schema(
+    schema: Schema, inbox: str, run_time: datetime, max_bytes_per_batch: int = MAX_BYTES_PER_BATCH
+) -> None:
+    """Like `follow_claim_records`, but by way of the schema's bronze table, so that a rebuild of silver loses none."""
+    schema.require("bronze_claims", "bronze_providers")
+
+    def take_in(batch: DataFrame, _: int) -> None:
+        refresh.append_new_records(schema.table("bronze_claims"), batch)
+        refresh.refresh_silver_claims(schema, run_time)
+
+    records = stream_parquet(schema.spark, inbox, SCHEMAS["bronze_claims"], max_bytes_per_batch)
+    catch_up(records, schema, "bronze_records", take_in)

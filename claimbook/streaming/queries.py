@@ -30,7 +30,7 @@ def ingest_incremental(spark: SparkSession, location: str, first_run_at: datetim
 
     Returns the run that loaded each file, with the file's rows and billed total.
     """
-    lines = Layers(spark, location).table("landing_lines").where(F.col("feed") == "claims")
+    lines = Layers(spark, location).raw("landing_lines").where(F.col("feed") == "claims")
     arrivals = lines.groupBy("file_name").agg((F.min("landed_at") < wall_clock(first_run_at)).alias("is_early"))
     lines = lookup(lines, arrivals, ["file_name"])
     schema, landing = open_schema(spark, None), scratch_folder(spark, "landing")
@@ -71,7 +71,7 @@ def stream_monthly_kpi(spark: SparkSession, location: str) -> DataFrame:
     """Stream the waiting batch on top of the stored claims; return the KPIs per month and line of business."""
     layers = Layers(spark, location)
     schema, inbox = open_schema(spark, None), scratch_folder(spark, "inbox")
-    for instalment in _instalments(layers.table("claim_batch")):
+    for instalment in _instalments(layers.raw("claim_batch")):
         instalment.write.mode("append").parquet(inbox)
         kpis.follow_monthly_kpis(schema, inbox, layers.records)
     return kpis.read_running_kpis(schema)

@@ -13,8 +13,9 @@ PROVIDERS = [f"P{number:02d}" for number in range(36)]
 MEMBERS = [f"M{number:02d}" for number in range(40)] + [""]
 CLAIMS = 3_000
 
-BAD_DATES = [None, "", "soon", "2024", "2024-02-30", "0000-00-00", "0000-01-01", "2024-1-05", " 2024-01-05"]
-BAD_DATES += ["2024-01-05\n", "2024-01-05T09", "03/04/2024", " 12/31/2024 ", "02/30/2024", "3/4/2024", "٢٠٢٤-٠١-٠٥"]
+ODD_DATES = [None, "", "soon", "2024", "2024-02-30", "0000-00-00", "0000-01-01", "2024-1-05", " 2024-01-05"]
+ODD_DATES += ["2024-01-05\n", "2024-01-05T09", "03/04/2024", " 12/31/2024 ", "02/30/2024", "3/4/2024", "٢٠٢٤-٠١-٠٥"]
+ODD_DATES += ["0001-01-01", "1582-10-10", "9999-09-30"]
 STATUSES = ["PAID"] * 14 + ["DENIED"] * 4 + ["PENDING", "paid", "DENIED ", " ", None]
 LOBS = ["MA"] * 8 + ["MCD"] * 4 + ["COM", "ma", "MA\t", "straße", "", None]
 STATES = ["AZ"] * 6 + ["OR"] * 3 + [None] * 3 + ["az "]
@@ -61,7 +62,7 @@ def _with_repeats(rng, rows):
 
 def _text_date(rng):
     if rng.random() < 0.1:
-        return rng.choice(BAD_DATES)
+        return rng.choice(ODD_DATES)
     year = rng.choice([2023, 2024, 2024, 2024, 2025, 2025, 2025])
     month = rng.choice([1, 2, 4, 5] if year == 2025 else [1, 2, 3, 5, 7, 8, 11, 12])
     return date(year, month, rng.choice([1, 2, 15, 28])).isoformat()
@@ -204,7 +205,7 @@ def _landing_lines(rng):
     fraction = ["0.9", "1.0500", '"-0.1"', "", "10.5", "0.12345"]
     choices = {"string": text, "decimal(18,2)": money, "boolean": flag, "decimal(5,4)": fraction}
     files = [("claims", name) for name in ("a.csv", "_b 100%+ü.csv", "c=1/d:[x].csv", "header_only.csv", "e.csv")]
-    files += [("members", "m.csv"), ("providers", "p.csv"), ("Claims ", "unknown_feed.csv")]
+    files += [("members", "m.csv"), ("providers", "p.csv"), ("Claims ", "unknown_feed.csv"), ("", "")]
     rows = []
     for index, (feed, name) in enumerate(files):
         columns = FEEDS.get(feed, FEEDS["claims"])

@@ -112,8 +112,8 @@ def test_merge_writes_only_new_keys_and_changed_or_newer_rows(spark):
     columns = "key int, value string, seq int"
     target = frame(spark, columns, [(1, None, 5), (2, "b", 5), (3, "c", 5)])
     source = frame(spark, columns, [(1, None, 5), (2, None, 6), (3, "stale", 4), (4, "d", 1)])
-    newer = dict(tuples(merge_changes(target, source, ["key"], "seq"), "key", "change"))
-    differing = dict(tuples(merge_changes(target, source, ["key"]), "key", "change"))
+    newer = dict(tuples(merge_changes(target, source, ["key"], "seq"), "key", "row_change"))
+    differing = dict(tuples(merge_changes(target, source, ["key"]), "key", "row_change"))
     assert newer == {2: "updated", 4: "inserted"}
     assert differing == {2: "updated", 3: "updated", 4: "inserted"}
 

@@ -9,7 +9,7 @@ from claimbook.concurrency import run_together
 from claimbook.functions.filters import between, one_of
 from claimbook.functions.receivables import BUCKETS
 from claimbook.layers import gold, silver
-from claimbook.reports import budget, dashboard, denials, kpis, providers, receivables, revenue, scorecards
+from claimbook.reports import budget, dashboard, denials, kpis, providers, queries, receivables, revenue, scorecards
 from tests.support import claims_frame, frame, record, records, tuples, values
 
 AGES = {bucket: age for age, bucket in enumerate(BUCKETS)}
@@ -145,3 +145,10 @@ def test_a_dashboard_filter_reaches_only_datasets_with_its_column(spark):
     filtered = dashboard.cross_filter(datasets, selection)
     assert tuples(filtered["trend"]) == [("MA", date(2024, 7, 1))]
     assert tuples(filtered["budget"]) == [("IT",), (None,)]
+
+
+def test_the_filtered_datasets_are_delivered_with_their_columns(spark, awkward_data):
+    queries.ds_cross_filter(spark, awkward_data, {"lob": one_of("COM")})
+    whole, filtered = queries.ds_ar_aging(spark, awkward_data), spark.table("ds_ar_aging_filtered")
+    assert filtered.dtypes == whole.dtypes
+    assert filtered.collect() == [row for row in whole.collect() if row.lob == "COM"]

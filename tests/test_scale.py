@@ -72,11 +72,12 @@ def test_a_metric_query_makes_only_the_joins_it_uses(spark, sample_data, plan):
     assert "bronze_providers" in plan(metrics.mv_reconcile(spark, sample_data))
 
 
-def test_no_report_forces_a_broadcast_or_needs_a_cross_join_or_python(spark, empty_data, plan):
+def test_no_report_needs_a_cross_join_or_python_and_only_a_calendar_is_broadcast_by_force(spark, empty_data, plan):
     names = [name for name, run in ENTRY_POINTS.items() if run.__module__ in (reports.__name__, metrics.__name__)]
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         plans = {name: plan(ENTRY_POINTS[name](spark, empty_data)) for name in names}
-    assert [name for name, text in plans.items() if re.search("Broadcast|Cartesian|Python|InPandas", text)] == []
+    assert [name for name, text in plans.items() if re.search("NestedLoop|Cartesian|Python|InPandas", text)] == []
+    assert [name for name, text in plans.items() if "Broadcast" in text] == ["network_status_at_service"]
 
 
 def test_scratch_folders_lie_in_the_shared_folder(spark):

@@ -8,6 +8,7 @@ from functools import partial
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from claimbook.layers import refresh
 from claimbook.periods import RUN_TIME
 from claimbook.sources.feeds import QUARANTINE
 from claimbook.sources.publishing import Publication
@@ -71,6 +72,20 @@ def test_silver_keeps_the_newest_valid_record_whatever_the_order_and_replays(spa
     assert bag(schema.read("silver_claims"), "claim_id", "record_seq") == Counter([("A", 5), ("B", 3)])
 
 
+def test_records_streamed_into_a_loaded_schema_survive_a_crash_and_a_rebuild(spark, schema, inbox, send):
+    refresh.store(schema, "bronze_claims", frame(spark, "bronze_claims", [record("A", record_seq=1)]))
+    refresh.store(schema, "bronze_providers", frame(spark, "bronze_providers", []))
+    send(record("A", record_seq=2), record("B", record_seq=3))
+    with crash_after_publishing("bronze_claims"):
+        claims.follow_into_loaded_schema(schema, inbox, RUN_TIME)
+    claims.follow_into_loaded_schema(schema, inbox, RUN_TIME)
+    streamed = bag(schema.read("silver_claims"), "claim_id", "record_seq")
+
+    refresh.refresh_silver_claims(schema, RUN_TIME, incremental=False)
+    assert streamed == bag(schema.read("silver_claims"), "claim_id", "record_seq") == Counter([("A", 2), ("B", 3)])
+    assert schema.read("bronze_claims").count() == 3
+
+
 def test_corrections_withdraw_their_earlier_contribution_exactly_once(spark, schema, inbox, send):
     stored = [
         record("moves", record_seq=1, service_date="2023-03-01"),

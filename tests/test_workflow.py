@@ -6,12 +6,13 @@ from pyspark.sql import functions as F
 
 from claimbook.catalog import ENTRY_POINTS
 from claimbook.concurrency import run_together
+from claimbook.layers.queries import build_silver_claims
 from claimbook.periods import RUN_TIME
 from claimbook.plain_sql import plain_sql
 from claimbook.plans.queries import initial_load, month_end_close, month_end_workflow
 from claimbook.plans.workflow import RUN_LOG, Task, WorkflowFailed, run_tasks
 from claimbook.reports.dashboard import CONTROL_COLUMNS
-from tests.support import assert_matches_sql, tuples, values
+from tests.support import assert_matches_sql, frame, record, tuples, values, write_extracts
 
 STORED_AS = {
     "silver_claims": "build_silver_claims",
@@ -50,6 +51,13 @@ def test_a_loaded_schema_serves_reports_and_takes_an_incremental_close(spark, aw
     assert schema.table("silver_claims").version().operation == "merge"
 
 
+def test_a_column_added_to_the_claims_extract_reaches_silver(spark, tmp_path):
+    location = write_extracts(tmp_path, bronze_providers=[])
+    records = frame(spark, "bronze_claims", [record()]).withColumn("payer", F.lit("plan one"))
+    records.write.parquet(f"{location}/bronze_claims.parquet")
+    assert values(build_silver_claims(spark, location), "payer") == ["plan one"]
+
+
 def test_a_rerun_after_a_failure_ends_as_a_clean_run_would(spark, awkward_data, schema, tmp_path):
     inputs = shutil.copytree(awkward_data, tmp_path / "inputs")
     (inputs / "ar_balances.parquet").write_text("deliberately not Parquet")
