@@ -65,7 +65,7 @@ _CONVERTERS = {str: str, int: int, date: day, datetime: datetime.fromisoformat,
 _HINTS = {
     "target": "the schema folder to write to; without it the run is a trial, and nothing is kept",
     "mode": "incremental or full; default: %(default)s",
-    "month": "YYYY-MM; a close takes the month before the run time unless told otherwise",
+    "month": "YYYY-MM; default: %(default)s, where None means the month before the run time",
     "run_time": "YYYY-MM-DD HH:MM:SS; default: now",
     "as_of": "YYYY-MM-DD; default: today",
 }

@@ -1,6 +1,7 @@
 """Denial risk: the chance that a payer will deny a claim, from what is known before it is submitted."""
 
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,11 +9,15 @@ from pyspark.sql import functions as F
 from claimbook.functions.claims import DENIED, PAID, has_status
 from claimbook.models.logistic import SCORE_PLACES, LogisticModel, band, probability
 from claimbook.operators.joins import lookup
+from claimbook.sources.files import Folder
 from claimbook.sources.publishing import Publication
 
 _DELAY_BANDS = (7, 15, 30, 45, 60, 90, 120)
 _AMOUNT_BANDS = (125, 250, 500, 1_000, 2_500, 10_000)
 
+# Denial rates drift, so a claim's age at the end of training is a feature. Later claims fall in the youngest band.
+_AGE_BANDS = (183, 366, 731)
+
 # How firmly a provider's effect is held at 0; it takes about 75 claims for its own record to count as much.
 _PROVIDER_PRIOR_PRECISION = 5.0
 
@@ -42,46 +47,52 @@ class DenialRiskModel:
 
     regression: LogisticModel
     provider_effects: DataFrame
+    trained_until: date
 
     @classmethod
-    def fit(cls, cases: DataFrame) -> "DenialRiskModel":
-        """Learn from the `claim_cases` whose outcome is known."""
-        regression = LogisticModel.fit(cases, _features(), F.col("was_denied"))
-        decided = cases.dropna(subset=["provider_id", "was_denied"])
-        decided = decided.withColumn("expected", probability(regression.log_odds(_features())))
+    def fit(cls, cases: DataFrame, until: date) -> "DenialRiskModel":
+        """Learn from the `claim_cases` served before `until` whose outcome is known."""
+        history, features = cases.where(F.col("service_date_dt") < until), _features(until)
+        regression = LogisticModel.fit(history, features, F.col("was_denied"))
+        decided = history.dropna(subset=["provider_id", "was_denied"])
+        decided = decided.withColumn("expected", probability(regression.log_odds(features)))
         expected = F.col("expected")
         surplus = F.sum(F.col("was_denied").cast("int") - expected)
         precision = F.sum(expected * (1 - expected)) + _PROVIDER_PRIOR_PRECISION
-        return cls(regression, decided.groupBy("provider_id").agg((surplus / precision).alias("provider_effect")))
+        effects = decided.groupBy("provider_id").agg((surplus / precision).alias("provider_effect"))
+        return cls(regression, effects, until)
 
     @classmethod
     def load(cls, spark: SparkSession, location: str) -> "DenialRiskModel":
         """The model saved last at `location`."""
         folder = Publication(spark, location).current_folder()
-        return cls(LogisticModel.read(spark, folder), spark.read.parquet(f"{folder}/provider_effects"))
+        until = date.fromisoformat(Folder(spark, folder).read_text("trained_until"))
+        return cls(LogisticModel.read(spark, folder), spark.read.parquet(f"{folder}/provider_effects"), until)
 
     def save(self, spark: SparkSession, location: str) -> None:
         """Store the model in place of any earlier one."""
 
         def write(folder: str) -> None:
             self.regression.write(spark, folder)
+            Folder(spark, folder).write_new_text("trained_until", self.trained_until.isoformat())
             self.provider_effects.write.parquet(f"{folder}/provider_effects")
 
         Publication(spark, location).replace(write)
 
     def score(self, cases: DataFrame) -> DataFrame:
         """Add `denial_risk`, from 0 to 1 and never null, to `claim_cases`."""
-        risk = probability(self.regression.log_odds(_features()) + F.zeroifnull("provider_effect"))
+        risk = probability(self.regression.log_odds(_features(self.trained_until)) + F.zeroifnull("provider_effect"))
         with_effects = lookup(cases, self.provider_effects, ["provider_id"])
         return with_effects.select(*cases.columns, F.round(risk, SCORE_PLACES).alias("denial_risk"))
 
 
-def _features() -> dict[str, Column]:
+def _features(trained_until: date) -> dict[str, Column]:
     return {
         "type": F.col("claim_type"),
         "lob": F.col("lob"),
         "tier": F.col("provider_tier"),
         "season": F.month("service_date_dt"),
+        "age": band(F.datediff(F.lit(trained_until), "service_date_dt"), _AGE_BANDS),
         "delay": band(F.col("days_to_submit"), _DELAY_BANDS),
         "size": band(F.col("billed_amount"), _AMOUNT_BANDS),
     }

@@ -46,11 +46,11 @@ def denial_risk_model(
 ) -> DataFrame:
     """Learn which claims get denied from earlier services; score every claim served since."""
     layers, schema = Layers(spark, location), open_schema(spark, target)
-    cases, served = checkpointed(claim_cases(layers.claims, layers.providers)), F.col("service_date_dt")
+    cases = checkpointed(claim_cases(layers.claims, layers.providers))
     model_path = schema.path("models/denial_risk")
-    DenialRiskModel.fit(cases.where(served < holdout_start)).save(spark, model_path)
+    DenialRiskModel.fit(cases, holdout_start).save(spark, model_path)
 
-    scored = DenialRiskModel.load(spark, model_path).score(cases.where(served >= holdout_start))
+    scored = DenialRiskModel.load(spark, model_path).score(cases.where(F.col("service_date_dt") >= holdout_start))
     return _store_scores(schema, "denial_risk", scored.select("claim_id", "was_denied", "denial_risk"))
 
 

@@ -11,8 +11,7 @@ from pyspark.sql import functions as F
 from claimbook.operators.joins import lookup
 from claimbook.scratch import staged
 
-# The hash leads because paths share long prefixes, which are slow to compare.
-_SPLIT = ["_split_hash", "path", "split_start"]
+_SPLIT = ["path", "split_start"]
 
 
 def number_within_splits(rows: DataFrame, name: str) -> DataFrame:
@@ -48,6 +47,4 @@ def with_landmarks(rows: DataFrame, position: str, landmarks: Mapping[str, Colum
 
 
 def _with_scan_order(rows: DataFrame) -> DataFrame:
-    return rows.withColumns(
-        {"_split_hash": F.xxhash64("path", "split_start"), "_scan_order": F.monotonically_increasing_id()}
-    )
+    return rows.withColumn("_scan_order", F.monotonically_increasing_id())

@@ -103,20 +103,16 @@ def _schema_before_close(inputs: Layers, run_time: datetime) -> Schema:
 
 def _close_status(schema: Schema, month: date) -> DataFrame:
     """One row on the tables as they are now. Versions never change, so it may be evaluated later."""
-    counts = [
-        schema.read("bronze_claims").agg(F.count("*").alias("bronze_rows")),
-        schema.read("silver_claims").agg(F.count("*").alias("silver_rows"), F.sum("billed_amount").alias("billed")),
-    ]
     kpis = schema.table(refresh.MONTHLY_KPI)
+    kpi_rows, month_claims = F.lit(0), F.lit(None)
     if kpis.exists():
-        counts.append(kpis.read().where(F.col("kpi_date") == month).select("claims_received"))
-    figures = counts[0].withColumn("claims_received", F.lit(None).cast("long"))
-    for count in counts[1:]:
-        figures = figures.unionByName(count, allowMissingColumns=True)
-    return figures.agg(
-        F.max("bronze_rows").alias("bronze_rows"),
-        F.max("silver_rows").alias("silver_rows"),
-        F.max("billed").cast(MONEY).alias("silver_billed"),
-        F.count("claims_received").alias("month_kpi_rows"),
-        F.max("claims_received").alias("month_claims"),
+        of_month = kpis.read().where(F.col("kpi_date") == month)
+        kpi_rows, month_claims = (of_month.agg(figure).scalar() for figure in (F.count("*"), F.max("claims_received")))
+    silver = schema.read("silver_claims").agg(F.count("*").alias("rows"), F.sum("billed_amount").alias("billed"))
+    return silver.select(
+        schema.read("bronze_claims").agg(F.count("*")).scalar().alias("bronze_rows"),
+        F.col("rows").alias("silver_rows"),
+        F.col("billed").cast(MONEY).alias("silver_billed"),
+        kpi_rows.cast("long").alias("month_kpi_rows"),
+        month_claims.cast("long").alias("month_claims"),
     )

@@ -21,12 +21,18 @@ AUDIT = "landing_audit"
 
 @contextmanager
 def checked(lines: DataFrame) -> Iterator[DataFrame]:
-    """The lines with their `fields` and any `fault`, cached so that several writes parse them only once."""
+    """The lines with their `fields`, or else their `fault` and text, cached so that several writes parse once."""
     fault = F.lit("unknown_feed")
     for feed, columns in FEEDS.items():
         fault = F.when(F.col("feed") == feed, record_fault(F.col("fields"), columns)).otherwise(fault)
-    parsed = with_record_flag(lines).withColumn("fields", split_record(F.col("raw_text"))).withColumn("fault", fault)
-    parsed.persist()
+    is_sound = F.col("fault").isNull()
+    parsed = (
+        with_record_flag(lines)
+        .withColumn("fields", split_record(F.col("raw_text")))
+        .withColumn("fault", fault)
+        .withColumns({"fields": F.when(is_sound, F.col("fields")), "raw_text": F.when(~is_sound, F.col("raw_text"))})
+        .persist()
+    )
     try:
         yield parsed
     finally:

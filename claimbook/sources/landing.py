@@ -51,7 +51,6 @@ def land_files(lines: DataFrame, landing: str, lines_per_part: int = LINES_PER_P
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every line of the files under `folder`, with where it came from. Large files are read in splits."""
-    Folder(spark, folder).create()
     return _located(spark.read.schema("value string").options(**_TEXT_OPTIONS).text(folder))
 
 

@@ -18,8 +18,9 @@ from claimbook.periods import RUN_TIME, month_start
 from claimbook.scratch import checkpointed, scratch_folder
 from claimbook.sources import feeds
 from claimbook.sources.export import read_export, write_export
+from claimbook.sources.files import Folder
 from claimbook.sources.inspection import describe_files, describe_history
-from claimbook.sources.landing import land_files
+from claimbook.sources.landing import feed_folder, land_files
 from claimbook.sources.schema import Schema, open_schema
 from claimbook.sources.snapshots import SnapshotHistory
 from claimbook.sources.tables import Table
@@ -133,7 +134,10 @@ def mask_columns(spark: SparkSession, location: str) -> DataFrame:
 
 def _ingest(spark: SparkSession, location: str, target: str | None, only_feed: str | None = None) -> Schema:
     lines, landing = Layers(spark, location).raw("landing_lines"), scratch_folder(spark, "landing")
-    land_files(lines.where(F.col("feed") == only_feed) if only_feed else lines, landing)
+    if only_feed:
+        lines = lines.where(F.col("feed") == only_feed)
+        Folder(spark, feed_folder(landing, only_feed)).create()
+    land_files(lines, landing)
     schema = open_schema(spark, target)
     feeds.load_feeds(schema, landing, only_feed)
     return schema

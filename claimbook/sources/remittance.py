@@ -5,6 +5,7 @@ its trace number and N1 its payer. Each CLP in it opens a claim, whose CAS segme
 the claim itself or on its service lines. PLB adjusts the deposit apart from any claim, and SE closes it.
 """
 
+import re
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -42,7 +43,7 @@ def read_segments(spark: SparkSession, folder: str, separator: str = "*", termin
     `file_id` is a hash of `path`, and lighter to shuffle. Line breaks after the terminator are allowed.
     """
     text = spark.read.schema("value string").options(lineSep=terminator, recursiveFileLookup=True).text(folder)
-    elements = F.split("raw_text", f"\\{separator}")
+    elements = F.split("raw_text", re.escape(separator))
     segments = (
         text.select(
             F.col("_metadata.file_path").alias("path"),
@@ -53,28 +54,9 @@ def read_segments(spark: SparkSession, folder: str, separator: str = "*", termin
         .withColumn("elements", elements)
         .withColumn("tag", _element(0))
         .withColumn("fault", _format_fault())
-        .drop("elements")
-    )
-    tag = F.col("tag")
-    landmarks = {
-        "deposit_no": tag == "ST",
-        "deposit_end": tag == "SE",
-        "claim_no": (tag == "CLP") & F.col("fault").isNull(),
-        "loop_start": tag.isin("ST", "LX", "CLP", "PLB", "SE"),
-    }
-    in_deposit = F.col("deposit_no") > F.zeroifnull("deposit_end")
-    in_claim = in_deposit & (F.col("claim_no") == F.col("loop_start"))
-    misplaced = F.when(tag.isin(*_AMOUNT_ELEMENTS) & F.col("deposit_no").isNull(), "outside_transaction").when(
-        (tag == "CAS") & F.col("claim_no").isNull(), "outside_claim"
-    )
-    return (
-        with_landmarks(segments, "segment_no", landmarks)
-        .withColumns(
-            {"deposit_no": F.when(in_deposit, F.col("deposit_no")), "claim_no": F.when(in_claim, F.col("claim_no"))}
-        )
-        .withColumns({"fault": F.coalesce("fault", misplaced), "elements": elements, "file_id": F.xxhash64("path")})
-        .drop("split_start", "deposit_end", "loop_start")
     )
+    # Splitting the text again is cheaper than shuffling and storing its elements beside it.
+    return _placed(segments.drop("elements")).withColumns({"elements": elements, "file_id": F.xxhash64("path")})
 
 
 def deposits(segments: DataFrame) -> DataFrame:
@@ -161,6 +143,29 @@ def load_remittances(schema: Schema, folder: str, separator: str = "*", terminat
     schema.table(PAYMENTS).replace(payments(segments, schema.read(DEPOSITS), schema.read(ADJUSTMENTS)))
 
 
+def _placed(segments: DataFrame) -> DataFrame:
+    """Number the segments, tie each to its transaction and claim, and fault amounts that fall outside them."""
+    tag, deposit, claim = F.col("tag"), F.col("deposit_no"), F.col("claim_no")
+    landmarks = {
+        "deposit_no": tag == "ST",
+        "deposit_end": tag == "SE",
+        "claim_no": _is_sound("CLP"),
+        "loop_start": tag.isin("ST", "LX", "CLP", "PLB", "SE"),
+    }
+    in_deposit = deposit > F.zeroifnull("deposit_end")
+    in_claim = in_deposit & (claim == F.col("loop_start"))
+    misplaced = F.coalesce(
+        F.when(tag.isin(*_AMOUNT_ELEMENTS) & deposit.isNull(), "outside_transaction"),
+        F.when((tag == "CAS") & claim.isNull(), "outside_claim"),
+    )
+    return (
+        with_landmarks(segments, "segment_no", landmarks)
+        .withColumns({"deposit_no": F.when(in_deposit, deposit), "claim_no": F.when(in_claim, claim)})
+        .withColumn("fault", F.coalesce("fault", misplaced))
+        .drop("split_start", "deposit_end", "loop_start")
+    )
+
+
 def _element(index: int) -> Column:
     return F.nullif(F.get("elements", index), F.lit(""))
 

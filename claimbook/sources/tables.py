@@ -97,12 +97,12 @@ class Table:
         kept = rows.join(self._read_patches(version, version.patches).select(version.keys), version.keys, "left_anti")
         return kept.select(rows.columns).union(self._patched_rows(version, version.patches))
 
-    def read_folders(self, version: Version, folders: Sequence[str]) -> DataFrame:
-        """The rows in some of the table's whole-row folders, with the columns of `version`."""
-        reader = self.spark.read.schema(version.schema)
-        if not version.partition_by:
-            return reader.parquet(*self._paths(folders))
-        return stack(reader.parquet(path).select(version.schema.names) for path in self._paths(folders))
+    def read_folders(self, version: Version, folders: Sequence[str], *extra: Column) -> DataFrame:
+        """The rows in some of the table's whole-row folders, with the columns of `version` and any `extra`."""
+        reader, paths = self.spark.read.schema(version.schema), self._paths(folders)
+        # Spark discovers partitions under one root at a time.
+        scans = map(reader.parquet, paths) if version.partition_by else [reader.parquet(*paths)]
+        return stack(scan.select(*version.schema.names, *extra) for scan in scans)
 
     def last_patch(self, version: Version) -> DataFrame:
         """The keys in a version's newest patch, with their `row_change`."""
@@ -178,19 +178,25 @@ class Table:
     def update(self, condition: Column, assignments: Mapping[str, Column], operation: str = "update") -> None:
         """Assign new values where `condition` holds.
 
-        A table with keys is patched. Any other is rewritten, unless no row meets the condition.
+        A table with keys is patched. In any other, only the folders with a row to change are rewritten, so
+        updating the latest appended batch leaves the rest of the table alone.
         """
         current = self.version()
         if changed_keys := assignments.keys() & set(current.keys):
             raise ValueError(f"Cannot update key columns: {', '.join(sorted(changed_keys))}")
-        rows = self.read(current.number)
-        changes = update_changes(rows, condition, assignments)
         if current.keys:
-            self._patch(current, changes, operation)
-        elif changes.isEmpty():
-            self._commit(current.followed_by(operation))
-        else:
-            self._rewrite(current, update_where(rows, condition, assignments), operation)
+            self._patch(current, update_changes(self.read(current.number), condition, assignments), operation)
+            return
+
+        folder_of_row = F.split_part("_metadata.file_path", F.lit("/"), F.lit(-2 - len(current.partition_by)))
+        located = self.read_folders(current, current.folders, folder_of_row.alias("_folder"))
+        changing = update_changes(located, condition, assignments).select("_folder").distinct()
+        touched = [folder for (folder,) in changing.collect()]
+        folders = [folder for folder in current.folders if folder not in touched]
+        if touched:
+            updated = update_where(self.read_folders(current, touched), condition, assignments)
+            folders.append(self._write(updated, current.number + 1, current.partition_by))
+        self._commit(current.followed_by(operation, folders=folders))
 
     def add_column(self, name: str, data_type: DataType) -> None:
         """Add a column that existing rows read as null. No data is rewritten."""
@@ -206,7 +212,8 @@ class Table:
     def compact(self) -> None:
         """Rewrite the same rows as one folder, so that reading them is a plain scan again."""
         current = self.version()
-        self._rewrite(current, self.read(current.number), "compact")
+        folder = self._write(self.read(current.number), current.number + 1, current.partition_by)
+        self._commit(current.followed_by("compact", folders=[folder], patches=[]))
 
     def _keyed_version(self) -> Version:
         current = self.version()
@@ -234,10 +241,6 @@ class Table:
         rows.write.partitionBy(*partition_by).parquet(f"{self.location}/{folder}")
         return folder
 
-    def _rewrite(self, current: Version, rows: DataFrame, operation: str) -> None:
-        folder = self._write(rows, current.number + 1, current.partition_by)
-        self._commit(current.followed_by(operation, folders=[folder], patches=[]))
-
     def _patch(self, current: Version, changes: DataFrame, operation: str, marks: Marks | None = None) -> DataFrame:
         patch = self._write(changes.select(*current.schema.names, "row_change"), current.number + 1)
         patched = current.followed_by(operation, marks, patches=[*current.patches, patch])

@@ -70,6 +70,18 @@ def claims_frame(spark, rows):
     return with_claim_dates(frame(spark, "bronze_claims", rows))
 
 
+def claim_line(claim_id, billed="10.00"):
+    """A line of the claims feed."""
+    return f"{claim_id},M1,P1,DME,2025-07-01,2025-07-02,{billed},,,,PAID,,MA,AZ"
+
+
+def deliver(landing, feed, name, lines, line_end="\n"):
+    """Put a plain file in a feed's landing folder."""
+    folder = landing / f"feed={feed}"
+    folder.mkdir(parents=True, exist_ok=True)
+    (folder / name).write_bytes(line_end.join(lines).encode())
+
+
 def tuples(rows, *columns):
     """The rows, or some of their columns, in their order."""
     return [tuple(row) for row in (rows.select(*columns) if columns else rows).collect()]

@@ -6,25 +6,18 @@ from datetime import datetime
 from decimal import Decimal
 from pathlib import Path
 
+import pytest
+from pyspark.errors import AnalysisException
+
 from claimbook.sources import feeds
 from claimbook.sources.export import read_export, write_export
 from claimbook.sources.landing import land_files
 from tests.awkward_data import NOTES
-from tests.support import bag, frame, settings, tuples
+from tests.support import bag, claim_line, deliver, frame, settings, tuples
 
 TINY_SPLITS = {"spark.sql.files.maxPartitionBytes": "700"}
 
 
-def claim_line(claim_id, billed="10.00"):
-    return f"{claim_id},M1,P1,DME,2025-07-01,2025-07-02,{billed},,,,PAID,,MA,AZ"
-
-
-def deliver(landing, feed, name, lines, line_end="\n"):
-    folder = landing / f"feed={feed}"
-    folder.mkdir(parents=True, exist_ok=True)
-    (folder / name).write_bytes(line_end.join(lines).encode())
-
-
 def test_feeds_load_by_their_own_schemas_and_quarantine_the_rest(schema, tmp_path):
     landing = tmp_path / "landing"
     deliver(landing, "claims", "july 1+2.csv", ["header", claim_line("C1"), "", claim_line("C2", "$4")], "\r\n")
@@ -42,6 +35,12 @@ def test_feeds_load_by_their_own_schemas_and_quarantine_the_rest(schema, tmp_pat
     )
 
 
+def test_a_mistyped_landing_folder_replaces_nothing(schema, tmp_path):
+    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+        feeds.load_feeds(schema, str(tmp_path / "lnading"))
+    assert schema.table_names() == []
+
+
 def test_a_file_read_in_many_splits_loses_only_its_header(spark, schema, tmp_path):
     deliver(tmp_path / "landing", "claims", "big.csv", [claim_line(f"C{number}") for number in range(101)])
     with settings(spark, TINY_SPLITS):

@@ -14,8 +14,7 @@ from claimbook.sources.feeds import QUARANTINE
 from claimbook.sources.publishing import Publication
 from claimbook.streaming import claims, kpis
 from claimbook.streaming.ingest import load_new_claim_files
-from tests.support import bag, frame, record
-from tests.test_feeds import claim_line, deliver
+from tests.support import bag, claim_line, deliver, frame, record
 
 
 @contextmanager

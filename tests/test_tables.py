@@ -102,6 +102,18 @@ def test_a_failed_change_leaves_the_table_as_it_was(keyed, plain, rows):
     assert bag(plain.read()) == Counter([(1, "a"), (1, "a"), (2, None)])
 
 
+@pytest.mark.parametrize("partition_by", [[], ["key"]])
+def test_an_update_rewrites_only_the_folders_that_it_changes(schema, rows, partition_by):
+    table = schema.table("batches")
+    table.replace(rows((1, "a"), (2, "b")), partition_by=partition_by)
+    table.append(rows((2, None), (2, None), (3, "c")))
+    for value in ("filled", "filled again"):
+        table.update(F.col("value").isNull(), {"value": F.lit(value)})
+    assert bag(table.read()) == Counter([(1, "a"), (2, "b"), (2, "filled"), (2, "filled"), (3, "c")])
+    assert table.version().folders[0] == table.version(0).folders[0]
+    assert table.version(3).folders == table.version(2).folders
+
+
 def test_keys_cannot_be_updated(keyed):
     with pytest.raises(ValueError, match="key columns"):
         keyed.update(F.lit(True), {"key": F.lit(1)})

@@ -1,4 +1,5 @@
 import shutil
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -22,6 +23,15 @@ STORED_AS = {
     "gold_kpi_daily": "build_kpi_daily",
 }
 
+READ_ONLY_PACKAGES = ("reports", "metrics", "quality")
+ESTIMATES = {"approx_claim_percentiles", "approx_members_served"}
+NEED_EXTRACTS = {
+    "budget_variance_drivers",
+    "late_claim_restatement",
+    "network_status_at_service",
+    "resubmission_chains",
+}
+
 
 def failing(times):
     failures = iter(range(times))
@@ -40,11 +50,14 @@ def test_a_loaded_schema_serves_reports_and_takes_an_incremental_close(spark, aw
     assert schema.read("bronze_claims").where("load_timestamp IS NULL").isEmpty()
 
     def check(name):
-        return lambda: assert_matches_sql(ENTRY_POINTS[name](spark, schema.location), plain_sql(name), awkward_data)
-
-    reports = ["specialty_rates", "provider_scorecard", "provider_write_off_rate", "ar_critical_by_state"]
-    reports += ["ar_at_risk_exposure", "kpi_monthly_status", "metric_query", "ds_cross_filter", "dq_report"]
-    run_together(spark, [check(name) for name in reports])
+        assert_matches_sql(ENTRY_POINTS[name](spark, schema.location), plain_sql(name), awkward_data)
+
+    read_only = {name for name, run in ENTRY_POINTS.items() if run.__module__.split(".")[1] in READ_ONLY_PACKAGES}
+    with ThreadPoolExecutor(max_workers=5) as pool:
+        list(pool.map(check, read_only - NEED_EXTRACTS - ESTIMATES))
+    for name in NEED_EXTRACTS:
+        with pytest.raises(FileNotFoundError, match="needs the extract"):
+            check(name)
 
     summary = month_end_close(spark, awkward_data, schema.location)
     assert_matches_sql(summary, plain_sql("month_end_close"), awkward_data)
