@@ -5,16 +5,19 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 from claimbook.functions.filters import Selection
 from claimbook.layers.access import Layers
 from claimbook.metrics.registry import MetricRegistry
 from claimbook.models.denial_risk import DenialRiskModel, claim_cases
 from claimbook.models.recovery import RecoveryModel
+from claimbook.operators.stacking import stack_labelled
 from claimbook.reports.dashboard import cross_filter
 from claimbook.sources import feeds, remittance
 from claimbook.sources.inspection import describe_files, describe_history
 from claimbook.sources.schema import Schema
+from claimbook.sources.tables import MissingTable
 from claimbook.streaming import claims, ingest, kpis
 
 
@@ -23,6 +26,14 @@ def sql(spark: SparkSession, schema: str, query: str) -> DataFrame:
     return Schema(spark, schema).sql(query)
 
 
+def tables(spark: SparkSession, schema: str) -> DataFrame:
+    """The tables of a schema with their rows, columns, files and bytes."""
+    stored = Schema(spark, schema)
+    if not (names := stored.table_names()):
+        raise MissingTable(f"There are no tables at {schema}")
+    return stack_labelled("table_name", {name: describe_files(stored.table(name)) for name in names})
+
+
 def show(spark: SparkSession, schema: str, table: str, version: int | None = None) -> DataFrame:
     """A stored table as it is, or as it was at a version."""
     return Schema(spark, schema).table(table).read(version)
@@ -38,6 +49,24 @@ def detail(spark: SparkSession, schema: str, table: str) -> DataFrame:
     return describe_files(Schema(spark, schema).table(table))
 
 
+def alter(spark: SparkSession, schema: str, table: str, new_column: str, data_type: str) -> DataFrame:
+    """Add a column of a Spark SQL type to a stored table; existing rows read null."""
+    Schema(spark, schema).table(table).add_column(new_column, DataType.fromDDL(data_type))
+    return detail(spark, schema, table)
+
+
+def update(spark: SparkSession, schema: str, table: str, column: str, value: str, condition: str) -> DataFrame:
+    """Set a column of a stored table to a value where a condition holds, both in Spark SQL."""
+    Schema(spark, schema).table(table).update(F.expr(condition), {column: F.expr(value)})
+    return detail(spark, schema, table)
+
+
+def merge(spark: SparkSession, schema: str, table: str, query: str, sequence: str | None = None) -> DataFrame:
+    """Merge the result of a Spark SQL query into a stored table on its keys; return how many rows changed."""
+    stored = Schema(spark, schema)
+    return stored.table(table).merge(stored.sql(query), sequence).groupBy("row_change").count()
+
+
 def restore(spark: SparkSession, schema: str, table: str, version: int) -> DataFrame:
     """Make an old version of a stored table current again."""
     Schema(spark, schema).table(table).restore(version)

@@ -18,6 +18,7 @@ class Layers:
 
     def __init__(self, spark: SparkSession, location: str):
         self.spark = spark
+        self.location = location
         self._schema = Schema(spark, location)
 
     def table(self, name: str) -> DataFrame:
@@ -28,7 +29,7 @@ class Layers:
 
     def raw(self, name: str, keep_added_columns: bool = False) -> DataFrame:
         """A raw table: its stored copy, or else the extract."""
-        return self._stored_or(name, lambda: read_extract(self.spark, self._schema.location, name, keep_added_columns))
+        return self._stored_or(name, lambda: read_extract(self.spark, self.location, name, keep_added_columns))
 
     def claims_covering(self, naming_claims: DataFrame) -> DataFrame:
         """Enough of `claims` to join rows with a `claim_id` to: at least the claims that they name."""

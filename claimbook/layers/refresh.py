@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from claimbook.concurrency import run_together
 from claimbook.functions.dates import wall_clock
 from claimbook.layers import gold, silver
-from claimbook.layers.access import Layers
-from claimbook.operators.changes import apply_changes
-from claimbook.operators.joins import unseen
+from claimbook.operators.changes import UPDATED, apply_changes, differences
+from claimbook.operators.joins import lookup, unseen
+from claimbook.scratch import staged
+from claimbook.sources.extracts import fingerprint, read_extract
 from claimbook.sources.schema import Schema
 from claimbook.sources.tables import Marks, Table
 
@@ -37,8 +38,6 @@ PARTITIONS = {"silver_claims": ["service_month"]}
 # A bronze update that only fills in load times. Silver need not be rebuilt for it.
 LOAD_TIME_BACKFILL = "backfill"
 
-_SILVER_SOURCES = ("bronze_claims", "bronze_providers")
-
 
 def store(schema: Schema, name: str, rows: DataFrame, marks: Marks | None = None, operation: str = "write") -> None:
     """Create or replace a table, with the keys and the layout that go with its name."""
@@ -50,11 +49,17 @@ def store_together(schema: Schema, tables: Mapping[str, DataFrame]) -> None:
     run_together(schema.spark, [partial(store, schema, name, rows) for name, rows in tables.items()])
 
 
-def copy_extracts(schema: Schema, inputs: Layers, names: Sequence[str]) -> None:
-    """Store raw tables whole and unchanged."""
+def copy_extracts(schema: Schema, location: str, names: Sequence[str], skip_unchanged: bool = False) -> None:
+    """Store the extracts at `location` whole and unchanged.
+
+    With `skip_unchanged`, a table that was copied from the very same files is kept, with all appended to it since.
+    """
 
     def copy(name: str) -> None:
-        store(schema, name, inputs.raw(name, keep_added_columns=name in BRONZE_TABLES))
+        files = fingerprint(schema.spark, location, name)
+        if not (skip_unchanged and schema.table(name).mark("extract") == files):
+            rows = read_extract(schema.spark, location, name, keep_added_columns=name in BRONZE_TABLES)
+            store(schema, name, rows, marks={"extract": files})
 
     run_together(schema.spark, [partial(copy, name) for name in names])
 
@@ -72,19 +77,20 @@ def fill_missing_times(table: Table, column: str, run_time: datetime, operation:
 def refresh_silver_claims(schema: Schema, run_time: datetime, incremental: bool = True) -> None:
     """Bring `silver_claims` up to date with the stored bronze claims and providers.
 
-    Silver is marked with the bronze versions it reflects. An incremental refresh merges whatever has been
-    appended since, by this run or by one that was cut short. If bronze changed in any other way, or the
-    providers did, merging would not give what a rebuild gives, so silver is rebuilt.
+    Silver is marked with the versions of the two that it reflects. An incremental refresh updates the claims of
+    providers that have changed since, and merges whatever has been appended, by this run or by one that was cut
+    short. If the bronze claims changed in any other way, that would not equal a rebuild, so silver is rebuilt.
     """
-    bronze, target = schema.table("bronze_claims"), schema.table("silver_claims")
-    providers = schema.read("bronze_providers")
-    marks = {name: schema.table(name).version().number for name in _SILVER_SOURCES}
-    mergeable = incremental and target.mark("bronze_providers") == marks["bronze_providers"]
-    appended = _appended_folders(bronze, target.mark("bronze_claims")) if mergeable else None
+    bronze, providers, target = map(schema.table, ("bronze_claims", "bronze_providers", "silver_claims"))
+    marks = {"bronze_claims": bronze.version().number, "bronze_providers": providers.version().number}
+    appended = _appended_folders(bronze, target.mark("bronze_claims")) if incremental else None
     if appended is None:
-        store(schema, "silver_claims", silver.silver_claims(bronze.read(), providers, run_time), marks)
-    elif appended:
-        arrivals = silver.silver_claims(bronze.read_folders(bronze.version(), appended), providers, run_time)
+        store(schema, "silver_claims", silver.silver_claims(bronze.read(), providers.read(), run_time), marks)
+        return
+    if target.mark("bronze_providers") != marks["bronze_providers"]:
+        _follow_provider_changes(target, providers, run_time)
+    if appended:
+        arrivals = silver.silver_claims(bronze.read_folders(bronze.version(), appended), providers.read(), run_time)
         target.merge(arrivals, sequence="record_seq", marks=marks)
 
 
@@ -98,8 +104,20 @@ def merge_month_kpi(schema: Schema, claims: DataFrame, month: date) -> None:
     store(schema, MONTHLY_KPI, merged, operation="merge")
 
 
-def _appended_folders(bronze: Table, since: int) -> list[str] | None:
-    """The folders appended after a version, or None if rows or columns have changed in some other way."""
+def _follow_provider_changes(claims: Table, providers: Table, run_time: datetime) -> None:
+    """Enrich anew the claims whose provider was added, removed or changed since silver last saw the providers."""
+    seen, newest = claims.mark("bronze_providers"), providers.version().number
+    then, now = (providers.read(number).select("provider_id", *silver.PROVIDER_COLUMNS) for number in (seen, newest))
+    changed = staged(differences(then, now, ["provider_id"]))
+    affected = lookup(claims.read(), changed, ["provider_id"], "left_semi").drop(*silver.PROVIDER_COLUMNS)
+    stamps = {"silver_load_ts": wall_clock(run_time), "row_change": F.lit(UPDATED)}
+    claims.patch(silver.with_provider(affected, now).withColumns(stamps), "update", {"bronze_providers": newest})
+
+
+def _appended_folders(bronze: Table, since: int | None) -> list[str] | None:
+    """The folders appended after a version; None without one, or if the table has changed in some other way."""
+    if since is None:
+        return None
     later = [bronze.version(number) for number in range(since + 1, bronze.version_count())]
     if any(version.operation not in ("append", "compact", LOAD_TIME_BACKFILL) for version in later):
         return None

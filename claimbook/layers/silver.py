@@ -35,9 +35,14 @@ def with_claim_dates(records: DataFrame) -> DataFrame:
     ).withColumns({"service_month": F.trunc(served, "month"), "days_to_submit": F.datediff(submitted, served)})
 
 
+def with_provider(claims: DataFrame, providers: DataFrame) -> DataFrame:
+    """Add the provider's tier, specialty and network status; null for an unknown provider."""
+    return lookup(claims, providers.select("provider_id", *PROVIDER_COLUMNS), ["provider_id"])
+
+
 def silver_claims(records: DataFrame, providers: DataFrame, run_time: datetime) -> DataFrame:
     """Current claims with every bronze column, their provider's tier, specialty and network, and real dates."""
-    enriched = lookup(current_claims(records), providers.select("provider_id", *PROVIDER_COLUMNS), ["provider_id"])
+    enriched = with_provider(current_claims(records), providers)
     return with_claim_dates(enriched).withColumn("silver_load_ts", wall_clock(run_time))
 
 

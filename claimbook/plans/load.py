@@ -32,7 +32,7 @@ def load_everything(schema: Schema, inputs: Layers, run_time: datetime) -> None:
     """Write all eight tables, replacing earlier contents, and finally fill in bronze's missing load times."""
 
     def claim_tables() -> None:
-        refresh.copy_extracts(schema, inputs, refresh.BRONZE_TABLES)
+        refresh.copy_extracts(schema, inputs.location, refresh.BRONZE_TABLES)
         refresh.refresh_silver_claims(schema, run_time, incremental=False)
         build_claim_gold(schema, inputs)
 

@@ -82,7 +82,7 @@ def month_end_workflow(
 ) -> DataFrame:
     """Load, close the month, rebuild gold and refresh the dashboard; return the stored claims trend."""
     schema = open_schema(spark, target)
-    tasks = workflow.month_end_tasks(schema, Layers(spark, location), run_time, mode, month, load_timeout_seconds)
+    tasks = workflow.month_end_tasks(schema, location, run_time, mode, month, load_timeout_seconds)
     workflow.run_tasks(schema, tasks, run_time)
     return schema.read("ds_claims_trend").orderBy("service_month", "lob")
 
@@ -96,7 +96,7 @@ def ds_refresh(spark: SparkSession, location: str, target: str | None = None, ye
 
 def _schema_before_close(inputs: Layers, run_time: datetime) -> Schema:
     schema = open_schema(inputs.spark, None)
-    refresh.copy_extracts(schema, inputs, refresh.BRONZE_TABLES)
+    refresh.copy_extracts(schema, inputs.location, refresh.BRONZE_TABLES)
     refresh.refresh_silver_claims(schema, run_time)
     return schema
 

@@ -67,27 +67,31 @@ class WorkflowFailed(RuntimeError):
 
 def month_end_tasks(
     schema: Schema,
-    inputs: Layers,
+    extracts: str,
     run_time: datetime,
     mode: str = INCREMENTAL,
     month: date | None = None,
     load_timeout_seconds: float | None = None,
 ) -> list[Task]:
-    """The four tasks in order. Only the first reads `inputs`; the others read what earlier ones stored."""
-    stored = Layers(schema.spark, schema.location)
+    """The four tasks in order. The first copies the extracts that have changed; the others read only the schema."""
+    spark, stored = schema.spark, Layers(schema.spark, schema.location)
 
-    def together(*jobs: Callable[[Schema, Layers], None]) -> Callable[[], None]:
-        return partial(run_together, schema.spark, [partial(job, schema, stored) for job in jobs])
+    def bronze_refresh() -> None:
+        copy_extracts(schema, extracts, _EXTRACTS, skip_unchanged=True)
 
-    def close(schema: Schema, stored: Layers) -> None:
+    def silver_transform() -> None:
         close_month(schema, stored.raw("claim_batch"), run_time, mode, month)
+        load.build_denials(schema, stored)
+
+    def gold_refresh() -> None:
+        builds = (load.build_claim_gold, load.build_budget_actuals)
+        run_together(spark, [partial(build, schema, stored) for build in builds])
 
-    copy = partial(copy_extracts, schema, inputs, _EXTRACTS)
     return [
-        Task("bronze_refresh", copy, retries=1, timeout_seconds=load_timeout_seconds),
-        Task("silver_transform", together(close, load.build_denials)),
-        Task("gold_refresh", together(load.build_claim_gold, load.build_budget_actuals)),
-        Task("dashboard_refresh", together(load.refresh_dashboard)),
+        Task("bronze_refresh", bronze_refresh, retries=1, timeout_seconds=load_timeout_seconds),
+        Task("silver_transform", silver_transform),
+        Task("gold_refresh", gold_refresh),
+        Task("dashboard_refresh", partial(load.refresh_dashboard, schema, stored)),
     ]
 
 

@@ -1,6 +1,7 @@
 """The raw Parquet extracts of the billing, enrolment and ledger systems, with their declared schemas."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import (
     BooleanType,
     DataType,
@@ -144,9 +145,19 @@ def read_extract(spark: SparkSession, location: str, name: str, keep_added_colum
 
     Columns that the source system has added since are left out, unless asked for.
     """
-    if not Folder(spark, location).has(f"{name}.parquet"):
-        raise FileNotFoundError(f"This needs the extract {name}, which is not in {location}")
-    path, declared = f"{location}/{name}.parquet", SCHEMAS[name]
+    path, declared = _path(spark, location, name), SCHEMAS[name]
     found = spark.read.option("mergeSchema", True).parquet(path).schema if keep_added_columns else []
     added = [column for column in found if column.name not in declared.names]
     return spark.read.schema(_columns(*declared, *added)).parquet(path)
+
+
+def fingerprint(spark: SparkSession, location: str, name: str) -> int:
+    """A number that changes when any of the extract's files is added, removed or rewritten. No file is read."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(_path(spark, location, name))
+    return files.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0] or 0
+
+
+def _path(spark: SparkSession, location: str, name: str) -> str:
+    if not Folder(spark, location).has(f"{name}.parquet"):
+        raise FileNotFoundError(f"This needs the extract {name}, which is not in {location}")
+    return f"{location}/{name}.parquet"

@@ -11,7 +11,7 @@ class Folder:
     def __init__(self, spark: SparkSession, path: str):
         self.path = path
         self._make_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
-        self._folder = self._make_path(path)
+        self._folder = self._make_path(str(path))
         self._files = self._folder.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def names(self) -> list[str]:

@@ -5,7 +5,7 @@ Each writes to the schema at `target`, or to a throwaway one, and returns what i
 
 from datetime import datetime, time
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampNTZType
 
@@ -15,14 +15,14 @@ from claimbook.layers.silver import current_claims
 from claimbook.operators.masking import masked
 from claimbook.operators.stacking import stack_labelled
 from claimbook.periods import RUN_TIME, month_start
-from claimbook.scratch import checkpointed, scratch_folder
+from claimbook.scratch import scratch_folder
 from claimbook.sources import feeds
 from claimbook.sources.export import read_export, write_export
 from claimbook.sources.files import Folder
 from claimbook.sources.inspection import describe_files, describe_history
 from claimbook.sources.landing import feed_folder, land_files
+from claimbook.sources.rosters import record_new_rosters
 from claimbook.sources.schema import Schema, open_schema
-from claimbook.sources.snapshots import SnapshotHistory
 from claimbook.sources.tables import Table
 
 # The group that each protected member column needs, and the groups of the two roles that are served members.
@@ -107,13 +107,13 @@ def table_history(spark: SparkSession, location: str, run_time: datetime = RUN_T
 
 
 def record_version(spark: SparkSession, location: str, target: str | None = None) -> DataFrame:
-    """Store the history of all but the newest provider roster, record that one against it, and return it all."""
-    return _roster_history(spark, location, target).table.read()
+    """Record the provider rosters that the stored history lacks, and return the whole history."""
+    return record_new_rosters(open_schema(spark, target), Layers(spark, location).raw("provider_rosters")).table.read()
 
 
 def restore_version(spark: SparkSession, location: str, target: str | None = None, version: int = 0) -> DataFrame:
-    """Store the history of the provider rosters, make an old one current again, and return the whole history."""
-    history = _roster_history(spark, location, target)
+    """Bring the provider history up to date, make an old roster current again, and return the whole history."""
+    history = record_new_rosters(open_schema(spark, target), Layers(spark, location).raw("provider_rosters"))
     if history.last_version >= 0:
         history.restore(version)
     return history.table.read()
@@ -122,7 +122,7 @@ def restore_version(spark: SparkSession, location: str, target: str | None = Non
 def table_detail(spark: SparkSession, location: str, target: str | None = None) -> DataFrame:
     """Store the three bronze tables; return the rows, columns, files and bytes of each."""
     schema = open_schema(spark, target)
-    refresh.copy_extracts(schema, Layers(spark, location), refresh.BRONZE_TABLES)
+    refresh.copy_extracts(schema, location, refresh.BRONZE_TABLES)
     return stack_labelled("table_name", {name: describe_files(schema.table(name)) for name in refresh.BRONZE_TABLES})
 
 
@@ -151,18 +151,3 @@ def _claims_in_three_versions(spark: SparkSession, location: str, run_time: date
     arrivals = current_claims(layers.raw("claim_batch")).withColumn("load_timestamp", F.lit(None))
     claims.merge(arrivals, sequence="record_seq")
     return claims
-
-
-def _roster_history(spark: SparkSession, location: str, target: str | None) -> SnapshotHistory:
-    rosters = Layers(spark, location).raw("provider_rosters")
-    number = F.row_number().over(Window.orderBy("roster_date")) - 1
-    versions = checkpointed(rosters.select("roster_date").distinct().withColumn("version", number))
-    newest = versions.count() - 1
-    # There is at most one version per calendar day, which bounds the window above and this broadcast.
-    snapshots = rosters.join(F.broadcast(versions), "roster_date").drop("roster_date")
-
-    history = SnapshotHistory(open_schema(spark, target).table("provider_history"), keys=["provider_id"])
-    history.start(snapshots.where(F.col("version") < newest), last_version=max(newest - 1, -1))
-    if newest >= 0:
-        history.record(snapshots.where(F.col("version") == newest).drop("version"))
-    return history

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from claimbook.operators.changes import require_unique_keys
 from claimbook.operators.history import history_changes, history_of_snapshots, snapshot_at
-from claimbook.sources.tables import Table, UnknownVersion
+from claimbook.sources.tables import Marks, Table, UnknownVersion
 
 _LAST_VERSION = "last_snapshot"
 
@@ -23,17 +23,17 @@ class SnapshotHistory:
         """The number of the newest snapshot; -1 if the history was started without any."""
         return self.table.version().marks[_LAST_VERSION]
 
-    def start(self, snapshots: DataFrame, last_version: int) -> None:
+    def start(self, snapshots: DataFrame, last_version: int, marks: Marks | None = None) -> None:
         """Begin the history with the snapshots numbered 0 to `last_version` by their `version` column."""
         history = history_of_snapshots(snapshots, self.keys, last_version)
-        self.table.replace(history, keys=[*self.keys, "valid_from"], marks={_LAST_VERSION: last_version})
+        self.table.replace(history, [*self.keys, "valid_from"], marks={**(marks or {}), _LAST_VERSION: last_version})
 
-    def record(self, snapshot: DataFrame, operation: str = "snapshot") -> int:
+    def record(self, snapshot: DataFrame, operation: str = "snapshot", marks: Marks | None = None) -> int:
         """Store `snapshot` as the next version, writing only the rows it closes or opens; return its number."""
         require_unique_keys(snapshot, self.keys)
         version = self.last_version + 1
         changes = history_changes(self.table.read(), snapshot, self.keys, version)
-        self.table.patch(changes, operation, marks={_LAST_VERSION: version})
+        self.table.patch(changes, operation, {**(marks or {}), _LAST_VERSION: version})
         return version
 
     def as_of(self, version: int) -> DataFrame:

@@ -4,7 +4,7 @@ from pathlib import Path
 import pytest
 
 from claimbook.cli import main
-from tests.support import frame
+from tests.support import frame, tuples
 
 pytestmark = pytest.mark.usefixtures("spark")
 
@@ -42,6 +42,16 @@ def test_a_stored_table_can_be_restored_and_queried(spark, exported, schema):
     assert exported("sql", schema.location, "SELECT n + 10 AS n FROM numbers") == [{"n": "11"}]
 
 
+def test_a_stored_table_can_be_altered_updated_and_merged_into(spark, exported, schema):
+    schema.table("rates").replace(frame(spark, "tier int", [(1,), (2,)]), keys=["tier"])
+    exported("alter", schema.location, "rates", "rate", "decimal(3,2)")
+    exported("update", schema.location, "rates", "rate", "tier / 4", "rate IS NULL")
+    changed = exported("merge", schema.location, "rates", "SELECT tier + 1 AS tier, 0.5 AS rate FROM rates")
+    assert changed == [{"row_change": "inserted", "count": "1"}]
+    assert dict(tuples(schema.read("rates"))) == {1: 0.25, 2: 0.5, 3: 0.5}
+    assert [(row["table_name"], row["row_count"]) for row in exported("tables", schema.location)] == [("rates", "3")]
+
+
 def test_mistakes_end_with_a_message_and_a_failing_status(schema, capsys):
     assert main(["history", schema.location, "absent"]) == 1
     assert "There is no table" in capsys.readouterr().err

@@ -118,10 +118,21 @@ def test_a_close_needs_all_bronze_tables_and_a_known_mode(schema, batch):
         close_month(schema, batch, RUN_TIME, mode="quick")
 
 
-def test_a_provider_change_reaches_claims_that_did_not_change(loaded):
-    loaded.table("bronze_providers").update(F.lit(True), {"specialty": F.lit("Hospice")})
-    refresh.refresh_silver_claims(loaded, RUN_TIME)
-    assert tuples(loaded.read("silver_claims"), "specialty") == [("Hospice",)] * 4
+@pytest.mark.parametrize(
+    "provider, specialty, claims_rewritten",
+    [
+        ({"provider_id": "P1", "specialty": "Hospice"}, "Hospice", 4),
+        ({"provider_id": "P1", "specialty": "Imaging", "provider_name": "Renamed"}, "Imaging", 0),
+        ({"provider_id": "P2", "specialty": "Hospice"}, None, 4),
+    ],
+)
+def test_a_provider_change_rewrites_only_the_claims_it_affects(spark, loaded, provider, specialty, claims_rewritten):
+    refresh.store(loaded, "bronze_providers", frame(spark, "bronze_providers", [provider]))
+    for _ in range(2):
+        refresh.refresh_silver_claims(loaded, RUN_TIME)
+    silver = loaded.table("silver_claims")
+    assert tuples(silver.read(), "specialty") == [(specialty,)] * 4
+    assert (silver.version_count(), silver.last_patch(silver.version()).count()) == (2, claims_rewritten)
 
 
 def test_a_column_added_to_bronze_reaches_silver(loaded):

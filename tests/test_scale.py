@@ -1,6 +1,7 @@
 """What the plans must look like for the jobs to hold up on a large cluster."""
 
 import re
+from concurrent.futures import ThreadPoolExecutor
 from types import SimpleNamespace
 
 import pytest
@@ -25,16 +26,12 @@ AS_IF_LARGE = {
 }
 
 
-@pytest.fixture
-def plan(capsys):
-    def explained(rows):
-        rows.explain("formatted")
-        return capsys.readouterr().out
+def plan(rows):
+    """What `explain` would print, as text."""
+    return rows.sparkSession._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")
 
-    return explained
 
-
-def test_every_lookup_in_a_row_splits_a_hot_key(spark, plan):
+def test_every_lookup_in_a_row_splits_a_hot_key(spark):
     key = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id") % 5_000).alias("key")
     facts = spark.range(0, 90_000, numPartitions=8).select(key, F.sha1(F.col("id").cast("string")).alias("payload"))
     versions = spark.range(10_000).select((F.col("id") % 5_000).alias("key"), "id")
@@ -46,12 +43,12 @@ def test_every_lookup_in_a_row_splits_a_hot_key(spark, plan):
     assert len(re.findall(r"^\(\d+\) SortMergeJoin\(skew=true\)", plan(totals), re.MULTILINE)) == 2
 
 
-def test_claims_are_deduplicated_before_they_are_shuffled(spark, sample_data, plan):
+def test_claims_are_deduplicated_before_they_are_shuffled(spark, sample_data):
     text = plan(reports.overall_rates(spark, sample_data))
     assert text.index("row_number(), 1, Partial") < text.index("Arguments: hashpartitioning")
 
 
-def test_a_report_reads_only_the_columns_and_rows_it_needs(spark, sample_data, plan):
+def test_a_report_reads_only_the_columns_and_rows_it_needs(spark, sample_data):
     text = plan(reports.denial_trend(spark, sample_data))
     (columns,) = re.findall(r"ReadSchema: struct<(.*)>", text)
     needed = {"claim_id", "service_date", "billed_amount", "claim_status", "lob", "record_seq"}
@@ -59,23 +56,23 @@ def test_a_report_reads_only_the_columns_and_rows_it_needs(spark, sample_data, p
     assert "GreaterThan(billed_amount,0.00)" in text
 
 
-def test_a_report_on_a_loaded_schema_skips_other_months_and_the_deduplication(spark, sample_data, schema, plan):
+def test_a_report_on_a_loaded_schema_skips_other_months_and_the_deduplication(spark, sample_data, schema):
     build_silver_claims(spark, sample_data, schema.location)
     text = plan(reports.denial_trend(spark, schema.location))
     assert re.search(r"PartitionFilters: .*service_month#\d+ >= 2024-01-01", text)
     assert "row_number" not in text
 
 
-def test_a_metric_query_makes_only_the_joins_it_uses(spark, sample_data, plan):
+def test_a_metric_query_makes_only_the_joins_it_uses(spark, sample_data):
     assert "Join" not in plan(metrics.mv_recovery_by_state(spark, sample_data))
     assert "claim_denials" not in plan(metrics.mv_monthly_trend(spark, sample_data))
     assert "bronze_providers" in plan(metrics.mv_reconcile(spark, sample_data))
 
 
-def test_no_report_needs_a_cross_join_or_python_and_only_a_calendar_is_broadcast_by_force(spark, empty_data, plan):
+def test_no_report_needs_a_cross_join_or_python_and_only_a_calendar_is_broadcast_by_force(spark, empty_data):
     names = [name for name, run in ENTRY_POINTS.items() if run.__module__ in (reports.__name__, metrics.__name__)]
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
-        plans = {name: plan(ENTRY_POINTS[name](spark, empty_data)) for name in names}
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}), ThreadPoolExecutor(max_workers=5) as pool:
+        plans = dict(zip(names, pool.map(lambda name: plan(ENTRY_POINTS[name](spark, empty_data)), names)))
     assert [name for name, text in plans.items() if re.search("NestedLoop|Cartesian|Python|InPandas", text)] == []
     assert [name for name, text in plans.items() if "Broadcast" in text] == ["network_status_at_service"]
 

@@ -6,14 +6,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType
 
 from claimbook.operators.changes import KeyViolation
+from claimbook.plain_sql import plain_sql
 from claimbook.sources import tables
+from claimbook.sources.extracts import read_extract
 from claimbook.sources.inspection import describe_files, describe_history
 from claimbook.sources.publishing import Publication
 from claimbook.sources.queries import table_detail
+from claimbook.sources.rosters import record_new_rosters
 from claimbook.sources.schema import Draft
 from claimbook.sources.snapshots import SnapshotHistory
 from claimbook.sources.tables import MissingTable, UnknownVersion
-from tests.support import bag, frame, run_sql, tuples
+from tests.support import assert_matches_sql, bag, frame, run_sql, tuples
 
 FAILING = "CAST(raise_error('disk full') AS STRING)"
 
@@ -220,3 +223,10 @@ def test_snapshot_history_keeps_every_version_readable_after_a_restore(schema, r
     assert bag(history.table.read().where("key = 2")) == Counter([(2, None, 0, 1), (2, None, 2, None)])
     with pytest.raises(UnknownVersion):
         history.as_of(4)
+
+
+def test_rosters_recorded_as_they_arrive_give_the_same_history_as_all_at_once(spark, schema, awkward_data):
+    rosters = read_extract(spark, awkward_data, "provider_rosters")
+    for arrived in (rosters.where("roster_date = '2023-03-02'"), rosters, rosters):
+        history = record_new_rosters(schema, arrived)
+    assert_matches_sql(history.table.read(), plain_sql("record_version"), awkward_data)

@@ -1,5 +1,6 @@
 import shutil
 from concurrent.futures import ThreadPoolExecutor
+from datetime import datetime
 from pathlib import Path
 
 import pytest
@@ -13,6 +14,7 @@ from claimbook.plain_sql import plain_sql
 from claimbook.plans.queries import initial_load, month_end_close, month_end_workflow
 from claimbook.plans.workflow import RUN_LOG, Task, WorkflowFailed, run_tasks
 from claimbook.reports.dashboard import CONTROL_COLUMNS
+from claimbook.sources.extracts import SCHEMAS
 from tests.support import assert_matches_sql, frame, record, tuples, values, write_extracts
 
 STORED_AS = {
@@ -90,6 +92,18 @@ def test_a_rerun_after_a_failure_ends_as_a_clean_run_would(spark, awkward_data,
     assert values(schema.read(RUN_LOG), "status").count("succeeded") == 4
 
 
+def test_next_months_run_keeps_earlier_batches_and_rebuilds_no_claims(spark, schema, tmp_path):
+    inputs = tmp_path / "inputs"
+    write_extracts(inputs, **{name: [] for name in SCHEMAS} | {"bronze_claims": [record(service_date="2025-05-05")]})
+    for month in (6, 7):
+        write_extracts(inputs, claim_batch=[record(service_date=f"2025-0{month}-05")])
+        trend = month_end_workflow(spark, str(inputs), schema.location, run_time=datetime(2025, month + 1, 1))
+    assert [day.month for day in values(trend, "service_month")] == [5, 6, 7]
+    assert sorted(values(schema.read("gold_kpi_monthly"), "month")) == [6, 7]
+    for table in map(schema.table, ("bronze_claims", "silver_claims")):
+        assert table.version().folders[0] == table.version(0).folders[0]
+
+
 def test_a_task_is_retried_only_as_often_as_it_allows(schema):
     tasks = [Task("flaky", failing(1), retries=1), Task("broken", failing(1)), Task("later", failing(0))]
     with pytest.raises(WorkflowFailed, match="broken failed OSError: source offline"):
