@@ -352,12 +352,12 @@ def ds_kpi_trend(spark: SparkSession, location: str) -> DataFrame:
     return dashboard.kpi_trend(Layers(spark, location).kpi_daily)
 
 
-def ds_cross_filter(spark: SparkSession, location: str, selection: Selection = SAVED_VIEW) -> DataFrame:
+def ds_cross_filter(spark: SparkSession, location: str, where: Selection = SAVED_VIEW) -> DataFrame:
     """Filter all dashboard datasets by a date range and clicked values; return what is left of each.
 
     SQL in the same session can read the filtered rows as `ds_claims_trend_filtered` and so on.
     """
     datasets = dashboard.datasets(Layers(spark, location))
-    for name, rows in dashboard.cross_filter(datasets, selection).items():
+    for name, rows in dashboard.cross_filter(datasets, where).items():
         rows.createOrReplaceTempView(f"{name}_filtered")
-    return dashboard.cross_filter_effect(datasets, selection)
+    return dashboard.cross_filter_effect(datasets, where)

@@ -60,8 +60,16 @@ def file_audit(parsed: DataFrame) -> DataFrame:
     )
 
 
+def require_feed_schema(schema: Schema) -> None:
+    """Refuse a schema whose bronze claims are numbered records, which silver needs and landed claims are not."""
+    bronze = schema.table("bronze_claims")
+    if bronze.exists() and "record_seq" in bronze.version().schema.names:
+        raise ValueError(f"{schema.location} holds numbered claim records; load landed files into their own schema")
+
+
 def load_feeds(schema: Schema, landing: str, only_feed: str | None = None) -> None:
     """Replace the bronze table of every feed, or of one, with the landed records; also the quarantine and audit."""
+    require_feed_schema(schema)
     folder = feed_folder(landing, only_feed) if only_feed else landing
     with checked(read_lines(schema.spark, folder)) as parsed:
         schema.table(AUDIT).replace(file_audit(parsed))

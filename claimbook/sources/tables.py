@@ -112,9 +112,11 @@ class Table:
     def rows_that_may_differ(self, first: int, second: int) -> tuple[DataFrame, DataFrame]:
         """The rows of two versions, less any that they are known to share without comparing them."""
         one, other = self.version(first), self.version(second)
-        unshared = sorted(set(one.patches) ^ set(other.patches))
+        if not one.patches and not other.patches:
+            return self._read_unshared_folders(one, other), self._read_unshared_folders(other, one)
         if one.folders != other.folders:
             return self.read(first), self.read(second)
+        unshared = sorted(set(one.patches) ^ set(other.patches))
         if not unshared:
             return self.read(first).limit(0), self.read(second).limit(0)
         touched = self._read_patches(other, unshared).select(other.keys)
@@ -249,6 +251,10 @@ class Table:
             self._fold_patches(patched)
         return self.last_patch(patched)
 
+    def _read_unshared_folders(self, version: Version, other: Version) -> DataFrame:
+        folders = [folder for folder in version.folders if folder not in other.folders]
+        return self.read_folders(version, folders) if folders else self.read(version.number).limit(0)
+
     def _read_patches(self, version: Version, patches: Sequence[str]) -> DataFrame:
         return self.spark.read.schema(version.schema).parquet(*self._paths(patches))
 

@@ -17,6 +17,7 @@ def load_new_claim_files(
     schema: Schema, landing: str, load_run: int, max_bytes_per_batch: int = MAX_BYTES_PER_BATCH
 ) -> None:
     """Append the claim files not loaded yet to `bronze_claims`, marked with `load_run`, and quarantine bad records."""
+    feeds.require_feed_schema(schema)
     lines = stream_lines(schema.spark, feed_folder(landing, "claims"), max_bytes_per_batch)
     catch_up(lines, schema, STREAM, partial(load_claim_lines, schema, load_run))
     if not schema.table("bronze_claims").exists():

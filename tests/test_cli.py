@@ -52,6 +52,14 @@ def test_a_stored_table_can_be_altered_updated_and_merged_into(spark, exported,
     assert [(row["table_name"], row["row_count"]) for row in exported("tables", schema.location)] == [("rates", "3")]
 
 
+def test_a_stored_model_scores_the_claims_still_undecided(exported, awkward_data, schema):
+    trained = {row["claim_id"]: row for row in exported("denial_risk_model", awkward_data, "--target", schema.location)}
+    scored = exported("score_claims", awkward_data, schema.path("models/denial_risk"))
+    assert {row["claim_id"]: row["denial_risk"] for row in scored if row["claim_id"] in trained} == {
+        claim_id: row["denial_risk"] for claim_id, row in trained.items() if not row["was_denied"]
+    }
+
+
 def test_mistakes_end_with_a_message_and_a_failing_status(schema, capsys):
     assert main(["history", schema.location, "absent"]) == 1
     assert "There is no table" in capsys.readouterr().err

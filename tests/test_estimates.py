@@ -6,26 +6,9 @@ from itertools import product
 import pytest
 from pyspark.sql import functions as F
 
-from claimbook.plain_sql import with_definitions
+from claimbook.plain_sql import plain_sql
 from claimbook.reports import estimates, queries
-from tests.support import bag, run_sql, tuples
-
-EXACT_COUNTS = with_definitions("""
--- uses: dated_records
-SELECT ['lob_month', 'lob', NULL, 'all'][grouping(lob, service_month) + 1], lob, service_month,
-       count(*), count(DISTINCT member_id), count(DISTINCT provider_id)
-FROM dated_records
-WHERE in_bronze AND claim_id IS NOT NULL AND billed_amount > 0
-GROUP BY ROLLUP (lob, service_month)
-""")
-
-SORTED_VALUES = with_definitions("""
--- uses: claims
-SELECT claim_type, list(billed_amount::DOUBLE ORDER BY billed_amount) AS billed,
-       coalesce(list(days_to_submit ORDER BY days_to_submit) FILTER (days_to_submit IS NOT NULL), []) AS lag
-FROM claims
-GROUP BY claim_type
-""")
+from tests.support import assert_matches_sql, bag, run_sql, tuples
 
 
 def is_near(estimate, ordered, share):
@@ -39,8 +22,7 @@ def is_near(estimate, ordered, share):
 @pytest.mark.parametrize("data", ["sample_data", "awkward_data", "empty_data"])
 def test_distinct_counts_are_exact_while_they_fit_a_sketch(spark, request, data):
     location = request.getfixturevalue(data)
-    expected = set(zip(*run_sql(EXACT_COUNTS, location).to_pydict().values()))
-    assert bag(queries.approx_members_served(spark, location)) == dict.fromkeys(expected, 1)
+    assert_matches_sql(queries.approx_members_served(spark, location), plain_sql("members_served"), location)
 
 
 def test_large_distinct_counts_are_close_and_unmoved_by_repeats_or_partitioning(spark):
@@ -63,7 +45,7 @@ def test_large_distinct_counts_are_close_and_unmoved_by_repeats_or_partitioning(
 @pytest.mark.parametrize("data", ["sample_data", "awkward_data"])
 def test_percentiles_are_values_near_the_right_position(spark, request, data):
     location = request.getfixturevalue(data)
-    exact = {row["claim_type"]: row for row in run_sql(SORTED_VALUES, location).to_pylist()}
+    exact = {row["claim_type"]: row for row in run_sql(plain_sql("sorted_claim_values"), location).to_pylist()}
     rows = queries.approx_claim_percentiles(spark, location).collect()
     assert sorted(map(str, exact)) == sorted(str(row.claim_type) for row in rows)
     for row in rows:

@@ -41,6 +41,13 @@ def test_a_mistyped_landing_folder_replaces_nothing(schema, tmp_path):
     assert schema.table_names() == []
 
 
+def test_feeds_do_not_replace_numbered_claim_records(spark, schema, tmp_path):
+    schema.table("bronze_claims").replace(frame(spark, "bronze_claims", []))
+    deliver(tmp_path / "landing", "claims", "a.csv", ["header", claim_line("C1")])
+    with pytest.raises(ValueError, match="their own schema"):
+        feeds.load_feeds(schema, str(tmp_path / "landing"))
+
+
 def test_a_file_read_in_many_splits_loses_only_its_header(spark, schema, tmp_path):
     deliver(tmp_path / "landing", "claims", "big.csv", [claim_line(f"C{number}") for number in range(101)])
     with settings(spark, TINY_SPLITS):

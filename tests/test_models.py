@@ -10,22 +10,10 @@ from pyspark.sql import functions as F
 from claimbook.models.logistic import LogisticModel
 from claimbook.models.queries import HOLDOUT_START, denial_risk_model, recovery_score_model
 from claimbook.models.recovery import RecoveryModel
-from claimbook.plain_sql import with_definitions
+from claimbook.plain_sql import plain_sql
 from tests.awkward_data import awkward_extracts
 from tests.support import assert_matches_sql, bag, frame, tuples, values, write_extracts
 
-SCORED_CLAIMS = with_definitions("""
--- uses: claims
-SELECT claim_id, CASE claim_status WHEN 'DENIED' THEN true WHEN 'PAID' THEN false END AS was_denied
-FROM claims
-WHERE service_date_dt >= DATE '2025-01-01'
-""")
-
-SCORED_BALANCES = """
-SELECT 'holdout' AS population, ar_id, was_collected FROM ar_closed WHERE closed_date >= DATE '2025-01-01'
-UNION ALL SELECT 'open', ar_id, NULL FROM ar_balances
-"""
-
 
 def assert_quality(labels_and_scores, reported, min_area, max_bias):
     true, false = ([score for label, score in labels_and_scores if label is wanted] for wanted in (True, False))
@@ -39,7 +27,7 @@ def assert_quality(labels_and_scores, reported, min_area, max_bias):
 
 def test_recovery_scores_rank_and_match_later_outcomes(spark, sample_data, schema):
     scores = recovery_score_model(spark, sample_data, schema.location)
-    assert_matches_sql(scores.drop("predicted_score"), SCORED_BALANCES, sample_data)
+    assert_matches_sql(scores.drop("predicted_score"), plain_sql("balances_to_score"), sample_data)
     assert_quality(tuples(scores, "was_collected", "predicted_score"), schema.read("recovery_quality"), 0.75, 0.08)
 
     later = frame(spark, "ar_balances", [{"days_outstanding": 5}, {"days_outstanding": 300}, {"lob": "never seen"}])
@@ -50,7 +38,7 @@ def test_recovery_scores_rank_and_match_later_outcomes(spark, sample_data, schem
 
 def test_denial_risks_rank_and_match_later_outcomes(spark, sample_data, schema):
     scores = denial_risk_model(spark, sample_data, schema.location)
-    assert_matches_sql(scores.drop("denial_risk"), SCORED_CLAIMS, sample_data)
+    assert_matches_sql(scores.drop("denial_risk"), plain_sql("claims_to_score"), sample_data)
     assert_quality(tuples(scores, "was_denied", "denial_risk"), schema.read("denial_risk_quality"), 0.62, 0.05)
 
 

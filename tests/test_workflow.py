@@ -46,7 +46,8 @@ def failing(times):
 
 
 def test_a_loaded_schema_serves_reports_and_takes_an_incremental_close(spark, awkward_data, schema):
-    initial_load(spark, awkward_data, schema.location)
+    for _ in range(2):
+        assert_matches_sql(initial_load(spark, awkward_data, schema.location), plain_sql("initial_load"), awkward_data)
     for table, definition in STORED_AS.items():
         assert_matches_sql(schema.read(table), plain_sql(definition), awkward_data)
     assert schema.read("bronze_claims").where("load_timestamp IS NULL").isEmpty()
