@@ -13,7 +13,7 @@ from claimbook.operators.stacking import stack_labelled
 from claimbook.periods import REPORT_YEAR
 from claimbook.reports import dashboard
 from claimbook.sources.extracts import MONEY
-from claimbook.sources.schema import Schema
+from claimbook.sources.schema import Draft, Schema
 
 # The eight tables of a loaded schema, each with the column whose sum ties it back to its source.
 CONTROL_COLUMNS = {
@@ -29,16 +29,25 @@ CONTROL_COLUMNS = {
 
 
 def load_everything(schema: Schema, inputs: Layers, run_time: datetime) -> None:
-    """Write all eight tables, replacing earlier contents, and finally fill in bronze's missing load times."""
+    """Write all eight tables, replacing earlier contents, and finally fill in bronze's missing load times.
 
-    def claim_tables() -> None:
-        refresh.copy_extracts(schema, inputs.location, refresh.BRONZE_TABLES)
+    The backfill is written alongside the other tables but published last, so silver shows the times as received.
+    """
+    refresh.copy_extracts(schema, inputs.location, refresh.BRONZE_TABLES)
+    backfilled = Draft(schema).table("bronze_claims")
+
+    def build_claim_tables() -> None:
         refresh.refresh_silver_claims(schema, run_time, incremental=False)
         build_claim_gold(schema, inputs)
 
-    others = [partial(build, schema, inputs) for build in (build_denials, build_budget_actuals)]
-    run_together(schema.spark, [claim_tables, *others])
-    refresh.fill_missing_times(schema.table("bronze_claims"), "load_timestamp", run_time, refresh.LOAD_TIME_BACKFILL)
+    jobs = [
+        build_claim_tables,
+        partial(build_denials, schema, inputs),
+        partial(build_budget_actuals, schema, inputs),
+        partial(refresh.fill_missing_times, backfilled, "load_timestamp", run_time, refresh.LOAD_TIME_BACKFILL),
+    ]
+    run_together(schema.spark, jobs)
+    backfilled.publish()
 
 
 def build_denials(schema: Schema, inputs: Layers) -> None:
