@@ -12,7 +12,8 @@ _NEWEST_ROSTER = "newest_roster_day"
 def record_new_rosters(schema: Schema, rosters: DataFrame) -> SnapshotHistory:
     """Add the rosters dated after the last one recorded to `provider_history`, oldest first.
 
-    The first run builds the history of all but the newest roster in a single pass.
+    The first run builds the history of all but the newest roster in a single pass. Only the distinct
+    dates leave the cluster, and the calendar bounds those.
     """
     dates = sorted(day for (day,) in rosters.select("roster_date").distinct().collect())
     history = SnapshotHistory(schema.table("provider_history"), keys=["provider_id"])
