@@ -22,13 +22,15 @@ def stream_parquet(spark: SparkSession, inbox: str, columns: StructType, max_byt
     return spark.readStream.schema(columns).option("maxBytesPerTrigger", max_bytes_per_batch).parquet(inbox)
 
 
-def catch_up(stream: DataFrame, schema: Schema, name: str, handle: Callable[[DataFrame, int], None]) -> None:
+def catch_up(
+    stream: DataFrame, schema: Schema, name: str, handle: Callable[[DataFrame, int], None], output_mode: str = "append"
+) -> None:
     """Pass everything that has arrived to `handle` in micro-batches, then stop.
 
     Progress is kept in the schema under `name`, beside the tables it describes, and the next call resumes from it.
     """
     writer = stream.writeStream.foreachBatch(handle).option("checkpointLocation", schema.path(f"streams/{name}"))
-    writer.trigger(availableNow=True).start().awaitTermination()
+    writer.outputMode(output_mode).trigger(availableNow=True).start().awaitTermination()
 
 
 def no_rows(stream: DataFrame) -> DataFrame:
