@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -14,9 +14,6 @@ from claimbook.sources.files import Folder
 
 SCORE_PLACES = 4
 
-# The most frequent values get a weight of their own. Rarer ones, such as misspelt codes, share a weight of 0.
-MAX_WEIGHTS = 400
-
 _FILE = "weights.json"
 
 
@@ -45,13 +42,13 @@ class LogisticModel:
         # A fixed row order keeps the floating-point sums, and so the scores, the same from run to run.
         cells = checkpointed(counts.union(prior).repartition("terms").sortWithinPartitions("terms", "label"))
 
-        frequencies = cells.select(F.explode("terms").alias("term"), "count").groupBy("term").agg(F.sum("count"))
-        vocabulary = [row.term for row in frequencies.orderBy(F.desc("sum(count)"), "term").take(MAX_WEIGHTS)]
+        # One entry per weight: every value that occurs gets its own, however rare.
+        vocabulary = sorted(term for (term,) in cells.select(F.explode("terms")).distinct().collect())
         if not vocabulary:
             return cls(0.0, {})
-        indicators = F.transform(F.lit(vocabulary), lambda term: F.array_contains("terms", term).cast("double"))
+        sparse_indicators = CountVectorizerModel.from_vocabulary(vocabulary, "terms", "features")
         regression = LogisticRegression(weightCol="count", regParam=1e-3, tol=1e-4)
-        fitted = regression.fit(cells.withColumn("features", array_to_vector(indicators)))
+        fitted = regression.fit(sparse_indicators.transform(cells))
         return cls(fitted.intercept, dict(zip(vocabulary, fitted.coefficients.toArray().tolist())))
 
     @classmethod

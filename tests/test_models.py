@@ -69,3 +69,12 @@ def test_one_feature_is_fitted_to_the_log_odds_of_its_values(spark):
     model = LogisticModel.fit(rows, features, F.col("label"))
     fitted = dict(tuples(rows.distinct(), "kind", model.log_odds(features)))
     assert fitted == pytest.approx({"a": math.log(3), None: math.log(1 / 4)}, abs=0.03)
+
+
+def test_even_the_rarest_of_a_thousand_values_is_learnt(spark):
+    cases = [(value, value % 2 == 0) for value in range(1_000) for _ in range(20 if value < 998 else 5)]
+    history, features = frame(spark, "code int, outcome boolean", cases), {"code": F.col("code")}
+    model = LogisticModel.fit(history, features, F.col("outcome"))
+    assert len(model.weights) == 1_000
+    log_odds = dict(tuples(history.where("code >= 998").select("code", model.log_odds(features))))
+    assert log_odds[998] > 3 and log_odds[999] < -3
