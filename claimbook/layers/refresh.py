@@ -3,6 +3,7 @@
 from collections.abc import Mapping, Sequence
 from datetime import date, datetime
 from functools import partial
+from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from claimbook.concurrency import run_together
 from claimbook.functions.dates import wall_clock
 from claimbook.layers import gold, silver
-from claimbook.operators.changes import UPDATED, apply_changes, differences
+from claimbook.operators.changes import apply_changes, differences
 from claimbook.operators.joins import lookup, unseen
 from claimbook.scratch import staged
 from claimbook.sources.extracts import fingerprint, read_extract
@@ -110,15 +111,15 @@ def _follow_provider_changes(claims: Table, providers: Table, run_time: datetime
     then, now = (providers.read(number).select("provider_id", *silver.PROVIDER_COLUMNS) for number in (seen, newest))
     changed = staged(differences(then, now, ["provider_id"]))
     affected = lookup(claims.read(), changed, ["provider_id"], "left_semi").drop(*silver.PROVIDER_COLUMNS)
-    stamps = {"silver_load_ts": wall_clock(run_time), "row_change": F.lit(UPDATED)}
-    claims.patch(silver.with_provider(affected, now).withColumns(stamps), "update", {"bronze_providers": newest})
+    enriched = silver.with_provider(affected, now).withColumn("silver_load_ts", wall_clock(run_time))
+    claims.merge(enriched, marks={"bronze_providers": newest}, operation="update")
 
 
 def _appended_folders(bronze: Table, since: int | None) -> list[str] | None:
     """The folders appended after a version; None without one, or if the table has changed in some other way."""
     if since is None:
         return None
-    later = [bronze.version(number) for number in range(since + 1, bronze.version_count())]
-    if any(version.operation not in ("append", "compact", LOAD_TIME_BACKFILL) for version in later):
+    steps = list(pairwise(map(bronze.version, range(since, bronze.version_count()))))
+    if any(after.operation not in ("append", "compact", LOAD_TIME_BACKFILL) for _, after in steps):
         return None
-    return [version.folders[-1] for version in later if version.operation == "append"]
+    return [folder for before, after in steps if after.operation == "append" for folder in after.folders_beyond(before)]

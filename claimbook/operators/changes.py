@@ -7,6 +7,8 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from claimbook.operators.key_filter import split_by_keys
+
 INSERTED = "inserted"
 UPDATED = "updated"
 DELETED = "deleted"
@@ -41,21 +43,22 @@ def update_changes(rows: DataFrame, condition: Column, assignments: Mapping[str,
     return updated.where(~assigned.eqNullSafe(F.col("_old"))).select(*rows.columns, F.lit(UPDATED).alias("row_change"))
 
 
-def merge_changes(target: DataFrame, source: DataFrame, keys: Sequence[str], sequence: str | None = None) -> DataFrame:
-    """The source rows that a merge would write, with `row_change` saying whether each is inserted or updated.
+def merge_changes(
+    target: DataFrame, source: DataFrame, keys: Sequence[str], sequence: str | None = None, carried: Sequence[str] = ()
+) -> DataFrame:
+    """The source rows that a merge would write, with `row_change` and the `carried` columns of the rows they replace.
 
     With `sequence`, only a higher value replaces a target row, so stale and resent rows change nothing.
-    Without it, any row that differs does. The target is cut down to the source's keys first, so that a small
-    source scans the target without shuffling it.
+    Without it, any row that differs does. The target is cut down to the source's keys before it is shuffled.
     """
     compared = F.col(sequence) if sequence else F.struct(*source.columns)
-    matches = target.join(source.select(*keys), list(keys), "left_semi")
-    stored = matches.select(*keys, compared.alias("_stored"), F.lit(True).alias("_matched"))
+    matches, _ = split_by_keys(target, source, keys)
+    stored = matches.select(*keys, *carried, compared.alias("_stored"), F.lit(True).alias("_matched"))
     replaces = compared > F.col("_stored") if sequence else ~compared.eqNullSafe(F.col("_stored"))
     change = F.when(F.col("_matched").isNull(), INSERTED).when(replaces, UPDATED)
     return (
         source.join(stored, list(keys), "left")
-        .select(*source.columns, change.alias("row_change"))
+        .select(*source.columns, change.alias("row_change"), *carried)
         .where(F.col("row_change").isNotNull())
     )
 

@@ -9,8 +9,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from claimbook.operators.changes import INSERTED, UPDATED
-
 
 def history_of_snapshots(snapshots: DataFrame, keys: Sequence[str], last_version: int) -> DataFrame:
     """Build a history in one pass from snapshots numbered by a `version` column, up to `last_version`.
@@ -31,7 +29,7 @@ def history_of_snapshots(snapshots: DataFrame, keys: Sequence[str], last_version
 
 
 def history_changes(history: DataFrame, snapshot: DataFrame, keys: Sequence[str], version: int) -> DataFrame:
-    """The history rows that recording `snapshot` as `version` closes and opens, with `row_change`."""
+    """The history rows that recording `snapshot` as `version` closes and opens."""
     row = F.struct(*[name for name in history.columns if name not in ("valid_from", "valid_to")])
     standing = history.where(F.col("valid_to").isNull()).select(*keys, row.alias("old"), "valid_from")
     arriving = snapshot.select(*keys, row.alias("new"))
@@ -45,7 +43,6 @@ def history_changes(history: DataFrame, snapshot: DataFrame, keys: Sequence[str]
         .select(F.inline(F.array(closed, opened)))
         .where(F.col("row").isNotNull())
         .select("row.*", "valid_from", "valid_to")
-        .withColumn("row_change", F.when(F.col("valid_to").isNull(), INSERTED).otherwise(UPDATED))
     )
 
 

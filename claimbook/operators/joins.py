@@ -1,6 +1,6 @@
 """Many-to-one joins that stay balanced when one key holds a large share of the rows.
 
-Nothing here forces a broadcast. Spark broadcasts a side whose measured size is under its threshold, and
+No table is broadcast by force. Spark broadcasts a side whose measured size is under its threshold, and
 shuffles otherwise.
 """
 
@@ -10,6 +10,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from claimbook.operators.key_filter import split_by_keys
+
 
 def lookup(
     facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str = "left", match_nulls: bool = False
@@ -32,8 +34,9 @@ def lookup(
 def unseen(batch: DataFrame, stored: DataFrame, key: str) -> DataFrame:
     """The batch's rows whose key `stored` lacks, once each. Batch rows that share a key must be copies.
 
-    The stored keys are cut down to the batch's first, so a small batch never shuffles the large table, and
-    copies collapse on both sides before any shuffle.
+    Keys above the highest stored one are new for certain. The stored keys are cut down to the few others before
+    any shuffle, so however large the batch, only its resent and late records cost a look-up.
     """
-    known = stored.select(key).distinct().join(batch.select(key).distinct(), key, "left_semi")
+    doubtful = batch.where(F.col(key) <= stored.agg(F.max(key)).scalar())
+    known = split_by_keys(stored.select(key), doubtful, [key])[0].distinct()
     return batch.dropDuplicates([key]).join(known, key, "left_anti").select(batch.columns)

@@ -11,7 +11,7 @@ from claimbook.sources.tables import Table, Version
 def describe_files(table: Table) -> DataFrame:
     """One row: the table's `row_count` and `column_count`, and the number and bytes of its current data files."""
     version = table.version()
-    paths = [f"{table.location}/{folder}" for folder in [*version.folders, *version.patches]]
+    paths = [f"{table.location}/{folder}" for folder in version.folders]
     # Selecting only the length lists the files without reading them; markers and checksums are hidden.
     files = table.spark.read.format("binaryFile").option("recursiveFileLookup", True).load(paths).select("length")
     rows = table.read().select(F.lit(None).cast("long").alias("length"))
@@ -49,13 +49,10 @@ def _changes(table: Table, previous: Version | None, version: Version) -> DataFr
     """One row, with `row_change`, for each row that differs between two consecutive versions."""
     if previous is None:
         return _labelled(table.read(version.number), INSERTED)
-    if version.operation == "append":
-        return _labelled(table.read_folders(version, version.folders[-1:]), INSERTED)
-    if version.operation == "compact":
-        return _labelled(table.read(version.number).limit(0), INSERTED)
-    if version.operation != "restore" and len(version.patches) > len(previous.patches):
-        return table.last_patch(version)
-    before, after = table.rows_that_may_differ(previous.number, version.number)
+    before = table.read_unshared(previous.number, version.number)
+    after = table.read_unshared(version.number, previous.number)
+    if not previous.folders_beyond(version):
+        return _labelled(after, INSERTED)
     if version.keys and version.keys == previous.keys:
         return differences(before, after, version.keys).select("row_change")
     before, after = with_same_columns(before, after)

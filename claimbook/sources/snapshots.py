@@ -29,11 +29,11 @@ class SnapshotHistory:
         self.table.replace(history, [*self.keys, "valid_from"], marks={**(marks or {}), _LAST_VERSION: last_version})
 
     def record(self, snapshot: DataFrame, operation: str = "snapshot", marks: Marks | None = None) -> int:
-        """Store `snapshot` as the next version, writing only the rows it closes or opens; return its number."""
+        """Store `snapshot` as the next version, by merging the rows it closes or opens; return its number."""
         require_unique_keys(snapshot, self.keys)
         version = self.last_version + 1
         changes = history_changes(self.table.read(), snapshot, self.keys, version)
-        self.table.patch(changes, operation, {**(marks or {}), _LAST_VERSION: version})
+        self.table.merge(changes, marks={**(marks or {}), _LAST_VERSION: version}, operation=operation)
         return version
 
     def as_of(self, version: int) -> DataFrame:

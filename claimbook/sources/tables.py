@@ -1,28 +1,26 @@
 """Stored Parquet tables that can be replaced, appended to, merged into, updated and read as they once were.
 
 Plain Parquet has no MERGE or UPDATE, and Spark will not overwrite a table that it is reading. So every change
-is a Spark job that writes a new folder, and a version is the list of folders that make up the table. Merges
-and updates write only the rows they change, as a patch that takes the place of rows with the same key.
+is a Spark job that writes new folders, and a version is the list of folders that make up the table. Merges and
+updates rewrite the folders in which a row changes, so reading any version is one plain Parquet scan.
 """
 
 import dataclasses
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
-from claimbook.operators.changes import merge_changes, require_unique_keys, update_changes, update_where
-from claimbook.operators.dedupe import latest_per_key
-from claimbook.operators.stacking import stack
+from claimbook.operators.changes import UPDATED, merge_changes, require_unique_keys, update_changes, update_where
 from claimbook.scratch import staged
 from claimbook.sources.files import Folder
 from claimbook.sources.publishing import Publication
 
-# More patches than this are folded into one, or into the table itself once they pass this share of its bytes.
-MAX_PATCHES = 16
-MAX_PATCH_SHARE = 0.25
+# In a data file's path: the folder of the write that made it, with any `column=value` folders below that.
+_FOLDER_IN_PATH = r"/([^/=]+(?:/[^/=]+=[^/]*)*)/[^/]+$"
 
 Marks = Mapping[str, int]
 
@@ -45,7 +43,6 @@ class Version:
     keys: list[str] = field(default_factory=list)
     partition_by: list[str] = field(default_factory=list)
     folders: list[str] = field(default_factory=list)
-    patches: list[str] = field(default_factory=list)
     marks: dict[str, int] = field(default_factory=dict)
 
     @property
@@ -58,6 +55,10 @@ class Version:
         marks = {**self.marks, **(marks or {})}
         return dataclasses.replace(self, number=self.number + 1, operation=operation, marks=marks, **changes)
 
+    def folders_beyond(self, other: "Version") -> list[str]:
+        """The folders that this version has and the other does not."""
+        return sorted({*self.folders} - {*other.folders})
+
 
 class Table:
     """A table in a folder. Each change either becomes a new version or leaves the table as it was."""
@@ -91,42 +92,21 @@ class Table:
     def read(self, number: int | None = None) -> DataFrame:
         """The rows of a version; the current one by default. Later writes do not affect the result."""
         version = self.version(number)
-        rows = self.read_folders(version, version.folders)
-        if not version.patches:
-            return rows
-        kept = rows.join(self._read_patches(version, version.patches).select(version.keys), version.keys, "left_anti")
-        return kept.select(rows.columns).union(self._patched_rows(version, version.patches))
+        return self.read_folders(version, version.folders)
 
     def read_folders(self, version: Version, folders: Sequence[str], *extra: Column) -> DataFrame:
-        """The rows in some of the table's whole-row folders, with the columns of `version` and any `extra`."""
-        reader, paths = self.spark.read.schema(version.schema), self._paths(folders)
-        # Spark discovers partitions under one root at a time.
-        scans = map(reader.parquet, paths) if version.partition_by else [reader.parquet(*paths)]
-        return stack(scan.select(*version.schema.names, *extra) for scan in scans)
-
-    def last_patch(self, version: Version) -> DataFrame:
-        """The keys in a version's newest patch, with their `row_change`."""
-        reader = self.spark.read.schema(version.schema.add("row_change", "string"))
-        return reader.parquet(*self._paths(version.patches[-1:])).select(*version.keys, "row_change")
-
-    def rows_that_may_differ(self, first: int, second: int) -> tuple[DataFrame, DataFrame]:
-        """The rows of two versions, less any that they are known to share without comparing them."""
-        one, other = self.version(first), self.version(second)
-        if not one.patches and not other.patches:
-            return self._read_unshared_folders(one, other), self._read_unshared_folders(other, one)
-        if one.folders != other.folders:
-            return self.read(first), self.read(second)
-        unshared = sorted(set(one.patches) ^ set(other.patches))
-        if not unshared:
-            return self.read(first).limit(0), self.read(second).limit(0)
-        touched = self._read_patches(other, unshared).select(other.keys)
-
-        def touched_rows(version: Version) -> DataFrame:
-            if version.patches[-len(unshared) :] == unshared:
-                return self._patched_rows(version, unshared)
-            return self.read(version.number).join(touched, version.keys, "left_semi").select(version.schema.names)
-
-        return touched_rows(one), touched_rows(other)
+        """The rows in some of the table's folders, with the columns of `version` and any `extra`."""
+        reader = self.spark.read.schema(version.schema)
+        if version.partition_by and folders:
+            # The partitions lie under the folders of different writes.
+            reader = reader.options(basePath=self.location, ignoreInvalidPartitionPaths=True)
+        paths = [f"{self.location}/{folder}" for folder in folders]
+        return reader.parquet(*paths).select(*version.schema.names, *extra)
+
+    def read_unshared(self, number: int, other: int) -> DataFrame:
+        """The rows of a version that lie in folders which the other version does not have."""
+        version = self.version(number)
+        return self.read_folders(version, version.folders_beyond(self.version(other)))
 
     def replace(
         self,
@@ -135,15 +115,23 @@ class Table:
         partition_by: Sequence[str] = (),
         marks: Marks | None = None,
         operation: str = "write",
+        set_apart: Column | None = None,
     ) -> None:
-        """Create the table or replace its rows, columns and marks. `keys` must be unique and not null."""
+        """Create the table or replace its rows, columns and marks. `keys` must be unique and not null.
+
+        In a table without partitions, the rows that meet `set_apart` get a folder of their own, so that updating
+        them later rewrites no others.
+        """
         number = self.version_count()
-        folder = self._write(rows, number, partition_by)
+        if set_apart is None or partition_by:
+            folders = self._write(_gathered(rows, partition_by), number, partition_by)
+        else:
+            folders = self._write(rows.withColumn("set_apart", set_apart), number, ["set_apart"])
         columns = rows.schema.toNullable().jsonValue()
-        self._commit(Version(number, operation, columns, [*keys], [*partition_by], [folder], marks=dict(marks or {})))
+        self._commit(Version(number, operation, columns, [*keys], [*partition_by], folders, dict(marks or {})))
 
     def append(self, rows: DataFrame, marks: Marks | None = None) -> None:
-        """Add rows without rewriting any, creating the table if need be. Adding no rows makes no version.
+        """Add rows without rewriting any, creating the table if need be. Without rows or marks, no version is made.
 
         Columns are matched by name, and those that `rows` lacks are null.
         """
@@ -155,49 +143,44 @@ class Table:
             raise ValueError(f"{self.location} has keys, which an append could repeat; merge instead")
         if unknown := set(rows.columns) - set(current.schema.names):
             raise ValueError(f"{self.location} has no columns {', '.join(sorted(unknown))}; add them first")
-        folder = self._write(rows.to(current.schema), current.number + 1, current.partition_by)
-        if not self.read_folders(current, [folder]).isEmpty():
-            self._commit(current.followed_by("append", marks, folders=[*current.folders, folder]))
-
-    def patch(self, changes: DataFrame, operation: str, marks: Marks | None = None) -> DataFrame:
-        """Store rows, one per key, in place of any with the same key; `row_change` says which are inserted or updated.
-
-        Returns the stored keys with their `row_change`.
-        """
-        return self._patch(self._keyed_version(), changes, operation, marks)
-
-    def merge(self, source: DataFrame, sequence: str | None = None, marks: Marks | None = None) -> DataFrame:
+        rows = _gathered(rows.to(current.schema), current.partition_by)
+        added = self._write(rows, current.number + 1, current.partition_by)
+        if not self.read_folders(current, added).isEmpty():
+            self._commit(current.followed_by("append", marks, folders=[*current.folders, *added]))
+        elif marks:
+            self._commit(current.followed_by("append", marks))
+
+    def merge(
+        self, source: DataFrame, sequence: str | None = None, marks: Marks | None = None, operation: str = "merge"
+    ) -> DataFrame:
         """Insert the source's new keys and replace the rows of known ones; with `sequence`, only by newer rows.
 
         Returns the keys that changed, with `row_change`. A source that repeats a key is refused.
         """
-        current = self._keyed_version()
-        source = staged(source.select(current.schema.names).to(current.schema))
+        current = self.version()
+        if not current.keys:
+            raise ValueError(f"{self.location} has no keys to match rows on")
+        columns = current.schema.names
+        source = staged(source.select(columns).to(current.schema))
         require_unique_keys(source, current.keys)
-        changes = merge_changes(self.read(current.number), source, current.keys, sequence)
-        return self._patch(current, changes, "merge", marks)
+        changes = staged(merge_changes(self._located(current), source, current.keys, sequence, carried=["_file"]))
 
-    def update(self, condition: Column, assignments: Mapping[str, Column], operation: str = "update") -> None:
-        """Assign new values where `condition` holds.
+        updates = changes.where(F.col("row_change") == UPDATED)
+        touched = _folders_of(updates)
+        kept = self.read_folders(current, touched).join(updates.select(current.keys), current.keys, "left_anti")
+        merged = kept.select(columns).union(_gathered(changes.select(columns), current.partition_by))
+        self._commit(current.followed_by(operation, marks, folders=self._rewritten(current, touched, merged)))
+        return changes.select(*current.keys, "row_change")
 
-        A table with keys is patched. In any other, only the folders with a row to change are rewritten, so
-        updating the latest appended batch leaves the rest of the table alone.
-        """
+    def update(self, condition: Column, assignments: Mapping[str, Column], operation: str = "update") -> None:
+        """Assign new values where `condition` holds. Only the folders with a row to change are rewritten."""
         current = self.version()
         if changed_keys := assignments.keys() & set(current.keys):
             raise ValueError(f"Cannot update key columns: {', '.join(sorted(changed_keys))}")
-        if current.keys:
-            self._patch(current, update_changes(self.read(current.number), condition, assignments), operation)
-            return
-
-        folder_of_row = F.split_part("_metadata.file_path", F.lit("/"), F.lit(-2 - len(current.partition_by)))
-        located = self.read_folders(current, current.folders, folder_of_row.alias("_folder"))
-        changing = update_changes(located, condition, assignments).select("_folder").distinct()
-        touched = [folder for (folder,) in changing.collect()]
-        folders = [folder for folder in current.folders if folder not in touched]
-        if touched:
+        folders = current.folders
+        if touched := _folders_of(update_changes(self._located(current), condition, assignments)):
             updated = update_where(self.read_folders(current, touched), condition, assignments)
-            folders.append(self._write(updated, current.number + 1, current.partition_by))
+            folders = self._rewritten(current, touched, updated)
         self._commit(current.followed_by(operation, folders=folders))
 
     def add_column(self, name: str, data_type: DataType) -> None:
@@ -212,16 +195,10 @@ class Table:
         self._commit(dataclasses.replace(self.version(number), number=self.version_count(), operation="restore"))
 
     def compact(self) -> None:
-        """Rewrite the same rows as one folder, so that reading them is a plain scan again."""
+        """Rewrite the same rows in one go, after many small appends and merges have left many small files."""
         current = self.version()
-        folder = self._write(self.read(current.number), current.number + 1, current.partition_by)
-        self._commit(current.followed_by("compact", folders=[folder], patches=[]))
-
-    def _keyed_version(self) -> Version:
-        current = self.version()
-        if not current.keys:
-            raise ValueError(f"{self.location} has no keys to match rows on")
-        return current
+        rows = _gathered(self.read(current.number), current.partition_by)
+        self._commit(current.followed_by("compact", folders=self._rewritten(current, current.folders, rows)))
 
     def _load(self, number: int) -> Version:
         return Version(**self._publication.receipt(number))
@@ -229,49 +206,22 @@ class Table:
     def _commit(self, version: Version) -> None:
         self._publication.add_receipt(version.number, dataclasses.asdict(version))
 
-    def _paths(self, folders: Sequence[str]) -> list[str]:
-        return [f"{self.location}/{folder}" for folder in folders]
-
-    def _size(self, folders: Sequence[str]) -> int:
-        return sum(Folder(self.spark, path).size() for path in self._paths(folders))
-
-    def _write(self, rows: DataFrame, number: int, partition_by: Sequence[str] = ()) -> str:
-        folder = Publication.folder_name(number)
-        if partition_by:
-            # Unlike repartitioning, rebalancing gathers small partitions and also splits large ones.
-            rows = rows.hint("rebalance", *map(F.col, partition_by))
-        rows.write.partitionBy(*partition_by).parquet(f"{self.location}/{folder}")
-        return folder
-
-    def _patch(self, current: Version, changes: DataFrame, operation: str, marks: Marks | None = None) -> DataFrame:
-        patch = self._write(changes.select(*current.schema.names, "row_change"), current.number + 1)
-        patched = current.followed_by(operation, marks, patches=[*current.patches, patch])
-        self._commit(patched)
-        if len(patched.patches) > MAX_PATCHES:
-            self._fold_patches(patched)
-        return self.last_patch(patched)
-
-    def _read_unshared_folders(self, version: Version, other: Version) -> DataFrame:
-        folders = [folder for folder in version.folders if folder not in other.folders]
-        return self.read_folders(version, folders) if folders else self.read(version.number).limit(0)
-
-    def _read_patches(self, version: Version, patches: Sequence[str]) -> DataFrame:
-        return self.spark.read.schema(version.schema).parquet(*self._paths(patches))
-
-    def _patched_rows(self, version: Version, patches: Sequence[str]) -> DataFrame:
-        """The newest row of each key in the patches."""
-        rows = self._read_patches(version, patches)
-        if len(patches) == 1:
-            return rows
-        by_age = rows.withColumn("_patch", F.col("_metadata.file_path"))
-        return latest_per_key(by_age, version.keys, "_patch").drop("_patch")
-
-    def _fold_patches(self, current: Version) -> None:
-        if self._size(current.patches) > MAX_PATCH_SHARE * self._size(current.folders):
-            self.compact()
-        else:
-            folded = self._write(self._patched_rows(current, current.patches), current.number + 1)
-            self._commit(current.followed_by("compact", patches=[folded]))
+    def _located(self, version: Version) -> DataFrame:
+        return self.read_folders(version, version.folders, F.col("_metadata.file_path").alias("_file"))
+
+    def _rewritten(self, current: Version, replaced: Sequence[str], rows: DataFrame) -> list[str]:
+        """The table's folders once `rows` have been written in place of some."""
+        written = self._write(rows, current.number + 1, current.partition_by)
+        return sorted({*current.folders, *written} - {*replaced})
+
+    def _write(self, rows: DataFrame, number: int, partition_by: Sequence[str]) -> list[str]:
+        """Write the rows under a new name and return the folders that hold the files."""
+        folders = [Publication.folder_name(number)]
+        rows.write.partitionBy(*partition_by).parquet(f"{self.location}/{folders[0]}")
+        for _ in partition_by:
+            listings = {folder: Folder(self.spark, f"{self.location}/{folder}").names() for folder in folders}
+            folders = [f"{folder}/{name}" for folder, names in listings.items() for name in names if "=" in name]
+        return folders
 
 
 class DraftTable(Table):
@@ -298,3 +248,13 @@ class DraftTable(Table):
 
     def _commit(self, version: Version) -> None:
         self._pending.append(version)
+
+
+def _gathered(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+    # Unlike repartitioning, rebalancing gathers small partitions and also splits large ones.
+    return rows.hint("rebalance", *map(F.col, partition_by)) if partition_by else rows
+
+
+def _folders_of(located: DataFrame) -> list[str]:
+    folders = located.select(F.regexp_extract("_file", _FOLDER_IN_PATH, 1)).distinct()
+    return [unquote(folder) for (folder,) in folders.collect()]

@@ -1,7 +1,7 @@
 """Keeping silver claims current from a stream of claim records.
 
 A correction may come years after the claim, so no watermark could ever expire state. The state is therefore
-the stored silver table itself, and each micro-batch writes only the claims it changes.
+the stored silver table itself, and each micro-batch rewrites only the months in which it corrects a claim.
 """
 
 from datetime import datetime

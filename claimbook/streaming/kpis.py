@@ -33,7 +33,7 @@ def follow_monthly_kpis(
     """
     contributions = schema.table(CONTRIBUTIONS)
     if not contributions.exists():
-        contributions.replace(_contributions(known_records), keys=["claim_id"])
+        contributions.replace(_contributions(known_records), keys=["claim_id"], partition_by=["service_month"])
 
     def take_in(batch: DataFrame, _: int) -> None:
         contributions.merge(_contributions(unseen(batch, known_records, "record_seq")), sequence="record_seq")
@@ -47,8 +47,8 @@ def follow_monthly_kpis(
 def refresh_running_kpis(schema: Schema) -> None:
     """Bring the KPIs per month and line of business up to date with the contributions.
 
-    The table keeps the sums behind its rates and is marked with the version they cover. Claims changed since
-    then have their old values subtracted and their new ones added, once, however often a batch is replayed.
+    The table keeps the sums behind its rates and is marked with the version they cover. The folders
+    replaced since then are subtracted and the new ones added, once, however often a batch is replayed.
     """
     contributions, kpis = schema.table(CONTRIBUTIONS), schema.table(RUNNING_KPI)
     covered, newest = kpis.mark(CONTRIBUTIONS), contributions.version().number
@@ -57,7 +57,7 @@ def refresh_running_kpis(schema: Schema) -> None:
     if covered is None:
         sums = _sums(contributions.read(newest), sign=1)
     else:
-        old, new = contributions.rows_that_may_differ(covered, newest)
+        old, new = contributions.read_unshared(covered, newest), contributions.read_unshared(newest, covered)
         parts = stack([kpis.read().select(*_GROUP, *_SUMS), _sums(old, sign=-1), _sums(new, sign=1)])
         sums = parts.groupBy(*_GROUP).agg(*[F.sum(name).alias(name) for name in _SUMS]).where("total_claims > 0")
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from claimbook.layers import refresh
+from claimbook.operators.changes import differences
 from claimbook.periods import RUN_TIME
 from claimbook.plans.close import FULL, close_month
 from claimbook.quality.checks import QualityGateError
@@ -71,6 +72,10 @@ def contents(schema):
     return {name: bag(schema.read(name).drop("silver_load_ts")) for name in CLOSED_TABLES}
 
 
+def changed_claims(silver):
+    return dict(tuples(differences(silver.read(0), silver.read(), ["claim_id"])))
+
+
 def version_counts(schema):
     return [schema.table(name).version_count() for name in CLOSED_TABLES]
 
@@ -81,7 +86,7 @@ def test_an_incremental_close_merges_its_way_to_the_same_tables(loaded, batch, c
     assert "denial_rate_range" in caplog.text
     assert contents(loaded) == cleanly_closed
     silver = loaded.table("silver_claims")
-    assert dict(tuples(silver.last_patch(silver.version()))) == {"moved": "updated", "new": "inserted"}
+    assert changed_claims(silver) == {"moved": "updated", "new": "inserted"}
 
     assert tuples(close_month(loaded, batch, datetime(2025, 9, 9), month=date(2025, 6, 15))) == JUNE
     assert contents(loaded) == cleanly_closed
@@ -132,7 +137,7 @@ def test_a_provider_change_rewrites_only_the_claims_it_affects(spark, loaded, pr
         refresh.refresh_silver_claims(loaded, RUN_TIME)
     silver = loaded.table("silver_claims")
     assert tuples(silver.read(), "specialty") == [(specialty,)] * 4
-    assert (silver.version_count(), silver.last_patch(silver.version()).count()) == (2, claims_rewritten)
+    assert (silver.version_count(), len(changed_claims(silver))) == (2, claims_rewritten)
 
 
 def test_a_column_added_to_bronze_reaches_silver(loaded):

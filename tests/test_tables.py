@@ -7,7 +7,6 @@ from pyspark.sql.types import IntegerType
 
 from claimbook.operators.changes import KeyViolation
 from claimbook.plain_sql import plain_sql
-from claimbook.sources import tables
 from claimbook.sources.extracts import read_extract
 from claimbook.sources.inspection import describe_files, describe_history
 from claimbook.sources.publishing import Publication
@@ -15,7 +14,7 @@ from claimbook.sources.queries import table_detail
 from claimbook.sources.rosters import record_new_rosters
 from claimbook.sources.schema import Draft
 from claimbook.sources.snapshots import SnapshotHistory
-from claimbook.sources.tables import MissingTable, UnknownVersion
+from claimbook.sources.tables import MissingTable, Table, UnknownVersion
 from tests.support import assert_matches_sql, bag, frame, run_sql, tuples
 
 FAILING = "CAST(raise_error('disk full') AS STRING)"
@@ -167,15 +166,22 @@ def test_history_of_a_table_without_keys(plain, rows):
     ]
 
 
-@pytest.mark.parametrize("share, patches_left", [(100, 1), (0, 0)])
-def test_patches_are_folded_once_there_are_too_many(keyed, rows, monkeypatch, share, patches_left):
-    monkeypatch.setattr(tables, "MAX_PATCHES", 1)
-    monkeypatch.setattr(tables, "MAX_PATCH_SHARE", share)
-    keyed.merge(rows((2, "first"), (3, "c")), marks={"job": 1})
-    keyed.merge(rows((2, "second")))
-    assert len(keyed.version().patches) == patches_left
-    assert keyed.mark("job") == 1
-    assert dict(tuples(keyed.read())) == {1: "a", 2: "second", 3: "c"}
+def test_every_merge_is_exactly_one_version(keyed, rows):
+    for number in range(1, 21):
+        keyed.merge(rows((2, str(number))), marks={"job": number})
+    assert (keyed.version_count(), keyed.mark("job")) == (21, 20)
+    for number in (1, 17, 18, 20):
+        assert bag(keyed.read(number)) == Counter([(1, "a"), (2, str(number))])
+
+
+def test_a_merge_rewrites_only_the_partitions_that_lose_a_row(spark, tmp_path, rows):
+    table = Table(spark, str(tmp_path / "env=test 1" / "table"))
+    before = [(1, "same"), (2, "50% a/b+c=d"), (3, "50% a/b+c=d"), (4, None)]
+    table.replace(rows(*before), keys=["key"], partition_by=["value"])
+    table.merge(rows((1, "same"), (2, "same"), (4, "moved"), (5, None)))
+    assert bag(table.read()) == Counter([(1, "same"), (2, "same"), before[2], (4, "moved"), (5, None)])
+    assert bag(table.read_unshared(0, 1)) == Counter(before[1:])
+    assert bag(table.read(0)) == Counter(before)
 
 
 def test_a_draft_is_invisible_until_published_and_loses_to_another_writer(schema, plain, rows):
