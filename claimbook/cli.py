@@ -91,6 +91,8 @@ def _add_parameters(parser: argparse.ArgumentParser, function: Callable[..., Dat
         default = clock.get(name, parameter.default)
         if default is parameter.empty:
             parser.add_argument(name, type=_CONVERTERS[kind])
+        elif kind is bool:
+            parser.add_argument(f"--{name.replace('_', '-')}", action="store_true")
         else:
             hint = filters.__doc__ if kind == Selection else _HINTS.get(name, "default: %(default)s")
             parser.add_argument(f"--{name.replace('_', '-')}", type=_CONVERTERS[kind], default=default, help=hint)

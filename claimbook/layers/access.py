@@ -14,6 +14,7 @@ class Layers:
 
     Where the location stores a silver or gold table, that table is used, and the cleaning is paid for once.
     Otherwise the rows are derived from the raw extracts, without the joins that only the stored table needs.
+    Gold that is older than the silver claims, as it is right after a close, is derived from those instead.
     """
 
     def __init__(self, spark: SparkSession, location: str):
@@ -35,7 +36,9 @@ class Layers:
         """Enough of `claims` to join rows with a `claim_id` to: at least the claims that they name."""
 
         def derive() -> DataFrame:
-            return silver.with_claim_dates(silver.current_claims(silver.records_of(self.records, naming_claims)))
+            # After the deduplication, the join needs no shuffle of its own.
+            named = silver.current_claims(self.records).join(naming_claims.select("claim_id").distinct(), "claim_id")
+            return silver.with_claim_dates(named)
 
         return self._stored_or("silver_claims", derive)
 
@@ -79,7 +82,9 @@ class Layers:
     @property
     def balances(self) -> DataFrame:
         """One row per open balance, with its aging bucket."""
-        return self._stored_or("gold_ar_aging", lambda: gold.aged_balances(self.raw("ar_balances")))
+        if self._is_outdated("gold_ar_aging"):
+            return gold.ar_aging(self._aged_balances(), self.claims)
+        return self._aged_balances()
 
     @property
     def budget(self) -> DataFrame:
@@ -92,12 +97,22 @@ class Layers:
     @property
     def daily_rates(self) -> DataFrame:
         """Claim counts and rates per day of service."""
-        return self._stored_or("gold_kpi_daily", lambda: gold.daily_claim_kpis(self.claims))
+        return self._current_or("gold_kpi_daily", lambda: gold.daily_claim_kpis(self.claims))
 
     @property
     def kpi_daily(self) -> DataFrame:
         """`daily_rates` with the days in receivables."""
-        return self._stored_or("gold_kpi_daily", lambda: gold.kpi_daily(self.claims, self.balances))
+        return self._current_or("gold_kpi_daily", lambda: gold.kpi_daily(self.claims, self._aged_balances()))
+
+    def _aged_balances(self) -> DataFrame:
+        return self._stored_or("gold_ar_aging", lambda: gold.aged_balances(self.raw("ar_balances")))
+
+    def _is_outdated(self, name: str) -> bool:
+        table, claims = self._schema.table(name), self._schema.table("silver_claims")
+        return table.exists() and claims.exists() and table.mark("silver_claims") != claims.version().number
+
+    def _current_or(self, name: str, derive: Callable[[], DataFrame]) -> DataFrame:
+        return derive() if self._is_outdated(name) else self._stored_or(name, derive)
 
     def _stored_or(self, name: str, derive: Callable[[], DataFrame]) -> DataFrame:
         stored = self._schema.table(name)

@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 
 from claimbook.layers import gold, refresh, silver
 from claimbook.layers.access import Layers
+from claimbook.operators.changes import apply_changes, merge_changes
 from claimbook.operators.joins import unseen
 from claimbook.periods import RUN_TIME, month_start
-from claimbook.scratch import checkpointed
+from claimbook.scratch import staged
 from claimbook.sources.schema import open_schema
 
 
@@ -69,10 +70,9 @@ def build_kpi_daily(spark: SparkSession, location: str, target: str | None = Non
 
 
 def append_month_claims(spark: SparkSession, location: str, target: str | None = None) -> DataFrame:
-    """Store `bronze_claims` and append the month's batch twice; the second time adds nothing."""
+    """Store `bronze_claims` if absent, and append the month's batch twice; the second time adds nothing."""
     layers = Layers(spark, location)
-    bronze = open_schema(spark, target).table("bronze_claims")
-    bronze.replace(layers.records)
+    bronze = refresh.store_if_absent(open_schema(spark, target), "bronze_claims", layers.records)
     for _ in range(2):
         refresh.append_new_records(bronze, layers.raw("claim_batch"))
     return bronze.read()
@@ -84,13 +84,15 @@ def upsert_month_kpi(
     """Store the monthly KPIs, then recompute the last `months` months with the batch and merge their rows."""
     layers = Layers(spark, location)
     schema = open_schema(spark, target)
-    refresh.store(schema, refresh.MONTHLY_KPI, gold.kpi_monthly(layers.claims))
+    columns = ["claim_id", "record_seq", "service_month", "claim_status", "billed_amount", "paid_amount"]
+    claims = staged(layers.claims.select(columns))
+    refresh.store(schema, refresh.MONTHLY_KPI, gold.kpi_monthly(claims))
 
     report_months = [month_start(run_time, offset) for offset in range(-months, 0)]
     new_records = unseen(layers.raw("claim_batch"), layers.records, "record_seq")
-    claims = silver.current_claims(layers.records.unionByName(new_records, allowMissingColumns=True))
-    recent = silver.with_claim_dates(claims).where(F.col("service_month").isin(report_months))
-    recent = checkpointed(recent.select("service_month", "claim_status", "billed_amount", "paid_amount"))
+    arrivals = staged(silver.with_claim_dates(silver.current_claims(new_records)).select(columns))
+    changes = merge_changes(claims, arrivals, ["claim_id"], "record_seq")
+    recent = staged(apply_changes(claims, changes, ["claim_id"]).where(F.col("service_month").isin(report_months)))
     for month in report_months:
         refresh.merge_month_kpi(schema, recent, month)
     return schema.read(refresh.MONTHLY_KPI)

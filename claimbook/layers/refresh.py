@@ -42,32 +42,53 @@ LOAD_TIME_BACKFILL = "backfill"
 
 def store(schema: Schema, name: str, rows: DataFrame, marks: Marks | None = None, operation: str = "write") -> None:
     """Create or replace a table, with the keys and the layout that go with its name."""
-    schema.table(name).replace(rows, KEYS.get(name, ()), PARTITIONS.get(name, ()), marks, operation)
+    lacks_load_time = F.isnull("load_timestamp") if name == "bronze_claims" else None
+    schema.table(name).replace(rows, KEYS.get(name, ()), PARTITIONS.get(name, ()), marks, operation, lacks_load_time)
 
 
-def store_together(schema: Schema, tables: Mapping[str, DataFrame]) -> None:
+def store_if_absent(schema: Schema, name: str, rows: DataFrame) -> Table:
+    """The stored table of this name, which starts as `rows` if there is none yet."""
+    if not schema.table(name).exists():
+        store(schema, name, rows)
+    return schema.table(name)
+
+
+def store_together(schema: Schema, tables: Mapping[str, DataFrame], marks: Marks | None = None) -> None:
     """Store several tables at once."""
-    run_together(schema.spark, [partial(store, schema, name, rows) for name, rows in tables.items()])
+    run_together(schema.spark, [partial(store, schema, name, rows, marks) for name, rows in tables.items()])
 
 
-def copy_extracts(schema: Schema, location: str, names: Sequence[str], skip_unchanged: bool = False) -> None:
-    """Store the extracts at `location` whole and unchanged.
+def copy_extracts(schema: Schema, location: str, names: Sequence[str], start_over: bool = False) -> None:
+    """Store the extracts at `location` whose files have changed since they were last stored.
 
-    With `skip_unchanged`, a table that was copied from the very same files is kept, with all appended to it since.
+    Each replaces its table, except for the claims. Those are the audit record, and hold batches that the extract
+    may lack, so they only gain the extract's new records. `start_over` replaces every table regardless.
     """
 
     def copy(name: str) -> None:
-        files = fingerprint(schema.spark, location, name)
-        if not (skip_unchanged and schema.table(name).mark("extract") == files):
-            rows = read_extract(schema.spark, location, name, keep_added_columns=name in BRONZE_TABLES)
-            store(schema, name, rows, marks={"extract": files})
+        table, marks = schema.table(name), {"extract": fingerprint(schema.spark, location, name)}
+        if table.mark("extract") == marks["extract"] and not start_over:
+            return
+        rows = read_extract(schema.spark, location, name, keep_added_columns=name in BRONZE_TABLES)
+        if name == "bronze_claims" and table.exists() and not start_over:
+            add_missing_columns(table, rows)
+            append_new_records(table, rows, marks)
+        else:
+            store(schema, name, rows, marks)
 
     run_together(schema.spark, [partial(copy, name) for name in names])
 
 
-def append_new_records(bronze: Table, batch: DataFrame) -> None:
+def add_missing_columns(table: Table, rows: DataFrame) -> None:
+    """Give the table the columns of `rows` that it lacks."""
+    for column in rows.schema:
+        if column.name not in table.version().schema.names:
+            table.add_column(column.name, column.dataType)
+
+
+def append_new_records(bronze: Table, batch: DataFrame, marks: Marks | None = None) -> None:
     """Append the batch's records that bronze lacks, so that a rerun or a resent record adds nothing."""
-    bronze.append(unseen(batch, bronze.read(), "record_seq"))
+    bronze.append(unseen(batch, bronze.read(), "record_seq"), marks)
 
 
 def fill_missing_times(table: Table, column: str, run_time: datetime, operation: str = "update") -> None:

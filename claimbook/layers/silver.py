@@ -22,11 +22,6 @@ def current_claims(records: DataFrame) -> DataFrame:
     return latest_per_key(records.where(is_valid_record()), ["claim_id"], "record_seq")
 
 
-def records_of(records: DataFrame, naming_claims: DataFrame) -> DataFrame:
-    """All records of the claims whose id is in `naming_claims`. Selecting first spares deduplicating the rest."""
-    return lookup(records, naming_claims.select("claim_id").distinct(), ["claim_id"], "left_semi")
-
-
 def with_claim_dates(records: DataFrame) -> DataFrame:
     """Add the service and submit dates as real dates, the service month and the days between the two."""
     served, submitted = F.col("service_date_dt"), F.col("submit_date_dt")
@@ -90,18 +85,19 @@ def standardized(claims: DataFrame) -> DataFrame:
 
 
 def claim_movements(claims: DataFrame, arrivals: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """What merging `arrivals` would do to totals over `claims`; both have one row per claim.
+    """Totals over `claims` and what merging `arrivals` would do to them, as rows; both have one row per claim.
 
-    Each arrival that wins gives its `columns` with `weight` 1, and the row it displaces gives its own with -1.
+    Each claim gives its `columns` with `weight` 0. An arrival that wins gives its own with 1, and the claim that
+    it displaces appears once more with -1.
     """
-    stored = claims.join(arrivals.select("claim_id"), "claim_id", "left_semi").select(
-        "claim_id", F.col("record_seq").alias("stored_seq"), F.struct(*columns, F.lit(-1).alias("weight")).alias("old")
-    )
-    winners = arrivals.join(stored, "claim_id", "left").where(
-        F.col("stored_seq").isNull() | (F.col("record_seq") > F.col("stored_seq"))
+    stored = claims.select("claim_id", F.col("record_seq").alias("stored_seq"), F.struct(*columns).alias("stored"))
+    wins = F.isnull("stored_seq") | (F.col("record_seq") > F.col("stored_seq"))
+    weighted = F.array(
+        F.col("stored").withField("weight", F.lit(0)),
+        F.when(wins, F.col("stored").withField("weight", F.lit(-1))),
+        F.when(wins, F.struct(*columns, F.lit(1).alias("weight"))),
     )
-    both = F.array("old", F.struct(*columns, F.lit(1).alias("weight")))
-    return winners.select(F.inline(both)).where(F.col("weight").isNotNull())
+    return stored.join(arrivals, "claim_id", "full").select(F.inline(weighted)).where(F.isnotnull("weight"))
 
 
 def latest_notices(notices: DataFrame) -> DataFrame:

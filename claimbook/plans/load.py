@@ -33,7 +33,7 @@ def load_everything(schema: Schema, inputs: Layers, run_time: datetime) -> None:
 
     The backfill is written alongside the other tables but published last, so silver shows the times as received.
     """
-    refresh.copy_extracts(schema, inputs.location, refresh.BRONZE_TABLES)
+    refresh.copy_extracts(schema, inputs.location, refresh.BRONZE_TABLES, start_over=True)
     backfilled = Draft(schema).table("bronze_claims")
 
     def build_claim_tables() -> None:
@@ -63,10 +63,11 @@ def build_budget_actuals(schema: Schema, inputs: Layers) -> None:
 
 
 def build_claim_gold(schema: Schema, inputs: Layers) -> None:
-    """Rebuild `gold_ar_aging` and `gold_kpi_daily` from the schema's stored silver claims."""
-    claims, balances = schema.read("silver_claims"), inputs.raw("ar_balances")
+    """Rebuild `gold_ar_aging` and `gold_kpi_daily`, marked with the version of the silver claims that they reflect."""
+    version = schema.table("silver_claims").version().number
+    claims, balances = schema.table("silver_claims").read(version), inputs.raw("ar_balances")
     tables = {"gold_ar_aging": gold.ar_aging(balances, claims), "gold_kpi_daily": gold.kpi_daily(claims, balances)}
-    refresh.store_together(schema, tables)
+    refresh.store_together(schema, tables, {"silver_claims": version})
 
 
 def refresh_dashboard(schema: Schema, inputs: Layers, year: int = REPORT_YEAR) -> None:

@@ -79,10 +79,15 @@ def month_end_workflow(
     month: date | None = None,
     run_time: datetime = RUN_TIME,
     load_timeout_seconds: int | None = None,
+    year: int = REPORT_YEAR,
+    start_over: bool = False,
 ) -> DataFrame:
-    """Load, close the month, rebuild gold and refresh the dashboard; return the stored claims trend."""
+    """Load, close the month, rebuild gold and refresh the dashboard of `year`; return the stored claims trend.
+
+    A changed claims extract adds to the stored records. Only with `start_over` does it replace them.
+    """
     schema = open_schema(spark, target)
-    tasks = workflow.month_end_tasks(schema, location, run_time, mode, month, load_timeout_seconds)
+    tasks = workflow.month_end_tasks(schema, location, run_time, mode, month, load_timeout_seconds, year, start_over)
     workflow.run_tasks(schema, tasks, run_time)
     return schema.read("ds_claims_trend").orderBy("service_month", "lob")
 

@@ -17,6 +17,7 @@ from claimbook.concurrency import run_together
 from claimbook.functions.dates import wall_clock
 from claimbook.layers.access import Layers
 from claimbook.layers.refresh import BRONZE_TABLES, copy_extracts
+from claimbook.periods import REPORT_YEAR
 from claimbook.plans import load
 from claimbook.plans.close import INCREMENTAL, close_month
 from claimbook.sources.schema import Schema
@@ -72,12 +73,14 @@ def month_end_tasks(
     mode: str = INCREMENTAL,
     month: date | None = None,
     load_timeout_seconds: float | None = None,
+    year: int = REPORT_YEAR,
+    start_over: bool = False,
 ) -> list[Task]:
     """The four tasks in order. The first copies the extracts that have changed; the others read only the schema."""
     spark, stored = schema.spark, Layers(schema.spark, schema.location)
 
     def bronze_refresh() -> None:
-        copy_extracts(schema, extracts, _EXTRACTS, skip_unchanged=True)
+        copy_extracts(schema, extracts, _EXTRACTS, start_over)
 
     def silver_transform() -> None:
         close_month(schema, stored.raw("claim_batch"), run_time, mode, month)
@@ -91,7 +94,7 @@ def month_end_tasks(
         Task("bronze_refresh", bronze_refresh, retries=1, timeout_seconds=load_timeout_seconds),
         Task("silver_transform", silver_transform),
         Task("gold_refresh", gold_refresh),
-        Task("dashboard_refresh", partial(load.refresh_dashboard, schema, stored)),
+        Task("dashboard_refresh", partial(load.refresh_dashboard, schema, stored, year)),
     ]
 
 

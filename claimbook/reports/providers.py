@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from claimbook.functions.claims import DENIED, count_status, denial_rate_pct, has_status
 from claimbook.functions.exact import as_doubles, mean, percent, total
 from claimbook.operators.joins import lookup
+from claimbook.scratch import staged
 
 
 def top_providers(claims: DataFrame, providers: DataFrame, count: int = 10) -> DataFrame:
@@ -114,8 +115,8 @@ def network_status_at_service(claims: DataFrame, rosters: DataFrame, providers:
     """Each claim with its provider's tier and network status on the roster in force on the day of service.
 
     Matching a day to a roster is an as-of join. Spelling out each roster's days makes it a join on equal
-    keys. That table is safe to broadcast: it has at most one row per calendar day, however many providers there
-    are. Days after the newest roster count as its first day.
+    keys. That table is staged, so that Spark broadcasts it only if its true size allows. Days after the
+    newest roster count as its first day.
     """
     roster_dates = rosters.select("roster_date").distinct()
     last_day = F.coalesce(F.lead("roster_date").over(Window.orderBy("roster_date")) - 1, "roster_date")
@@ -132,7 +133,7 @@ def network_status_at_service(claims: DataFrame, rosters: DataFrame, providers:
         F.col("is_network").alias("network_at_service"),
     )
     now = providers.select("provider_id", F.col("is_network").alias("network_now"))
-    dated = days.join(F.broadcast(calendar), "day", "left").drop("day")
+    dated = lookup(days, staged(calendar), ["day"]).drop("day")
     audited = lookup(lookup(dated, then, ["provider_id", "roster_date"]), now, ["provider_id"])
     changed = F.col("network_at_service") != F.col("network_now")
     return audited.withColumn("network_changed", F.coalesce(changed, F.lit(False)))

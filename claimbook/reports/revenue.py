@@ -206,14 +206,13 @@ def collection_rate_yoy(claims: DataFrame, lob: str = "MA", year: int = REPORT_Y
 def late_claim_restatement(claims: DataFrame, arrivals: DataFrame, open_month: date) -> DataFrame:
     """How merging `arrivals` would change the months before `open_month`, which are already reported."""
     columns = ["service_month", "lob", "claim_status", "billed_amount", "paid_amount"]
-    reported = claims.select(*columns, F.lit(0).alias("weight"))
     weight = F.col("weight")
     claims_before = F.count_if(weight == 0)
     denied_before = F.count_if((weight == 0) & has_status(DENIED))
     counts_changed = F.expr("claims_after != claims_before OR denied_after != denied_before")
     money_changed = F.expr("billed_change != 0 OR paid_change != 0")
     return (
-        reported.union(claim_movements(claims, arrivals, columns))
+        claim_movements(claims, arrivals, columns)
         .where(F.col("service_month") < open_month)
         .groupBy("service_month", "lob")
         .agg(

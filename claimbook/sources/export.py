@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from claimbook.sources.files import Folder
 from claimbook.sources.publishing import Publication
 
 # Standard CSV. Spark's defaults would escape quotes with backslashes and trim the values.
@@ -19,10 +20,15 @@ _DIALECT = {
 def write_export(rows: DataFrame, location: str) -> str:
     """Publish `rows` as the export at `location`, in place of any earlier one; return the folder of CSV files.
 
-    Each task writes a file of its own that begins with the header.
+    Each task writes a file of its own that begins with the header. The export that this one replaces is filed
+    under `_replaced`, which Spark skips, so that the location shows one set of files.
     """
-    writer = rows.write.options(**_DIALECT, quoteAll=True)
-    return Publication(rows.sparkSession, location).replace(writer.csv)
+    publication, folder = Publication(rows.sparkSession, location), Folder(rows.sparkSession, location)
+    earlier = publication.current_folder().rpartition("/")[2] if publication.count() else None
+    written = publication.replace(rows.write.options(**_DIALECT, quoteAll=True).csv)
+    if earlier and folder.has(earlier):
+        folder.move_entry(earlier, "_replaced")
+    return written
 
 
 def read_export(spark: SparkSession, location: str, columns: StructType) -> DataFrame:

@@ -25,10 +25,6 @@ class Folder:
         """Whether the folder has an entry of this name."""
         return self._files.exists(self._make_path(self._folder, name))
 
-    def size(self) -> int:
-        """The bytes in the folder and all below it."""
-        return self._files.getContentSummary(self._folder).getLength()
-
     def read_text(self, name: str) -> str:
         """The contents of a small file."""
         stream = self._files.open(self._make_path(self._folder, name))
@@ -53,6 +49,13 @@ class Folder:
         """Create the folder unless it exists."""
         self._files.mkdirs(self._folder)
 
+    def move_entry(self, name: str, subfolder: str) -> None:
+        """Move one of the folder's entries into a subfolder."""
+        destination = self._make_path(self._folder, subfolder)
+        self._files.mkdirs(destination)
+        if not self._files.rename(self._make_path(self._folder, name), self._make_path(destination, name)):
+            raise OSError(f"Could not move {name} into {self.path}/{subfolder}")
+
     def create_temporary(self) -> None:
         """Create the folder, which must be new, and have it removed when this application exits."""
         if self._files.exists(self._folder):

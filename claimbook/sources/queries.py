@@ -75,11 +75,10 @@ def add_column(
 def update_where(
     spark: SparkSession, location: str, target: str | None = None, run_time: datetime = RUN_TIME
 ) -> DataFrame:
-    """Store the raw claims and backfill missing load times, twice; next month's backfill finds nothing to do."""
-    bronze = open_schema(spark, target).table("bronze_claims")
-    bronze.replace(Layers(spark, location).records)
+    """Backfill the stored claims' missing load times, twice; next month's backfill finds nothing to do."""
+    bronze = refresh.store_if_absent(open_schema(spark, target), "bronze_claims", Layers(spark, location).records)
     for moment in (run_time, datetime.combine(month_start(run_time, 1), time(run_time.hour))):
-        refresh.fill_missing_times(bronze, "load_timestamp", moment)
+        refresh.fill_missing_times(bronze, "load_timestamp", moment, refresh.LOAD_TIME_BACKFILL)
     return bronze.read().select("record_seq", "claim_id", "claim_status", "billed_amount", "load_timestamp")
 
 
@@ -120,9 +119,10 @@ def restore_version(spark: SparkSession, location: str, target: str | None = Non
 
 
 def table_detail(spark: SparkSession, location: str, target: str | None = None) -> DataFrame:
-    """Store the three bronze tables; return the rows, columns, files and bytes of each."""
+    """Store those of the three bronze tables that are absent; return the rows, columns, files and bytes of each."""
     schema = open_schema(spark, target)
-    refresh.copy_extracts(schema, location, refresh.BRONZE_TABLES)
+    if absent := [name for name in refresh.BRONZE_TABLES if not schema.table(name).exists()]:
+        refresh.copy_extracts(schema, location, absent)
     return stack_labelled("table_name", {name: describe_files(schema.table(name)) for name in refresh.BRONZE_TABLES})
 
 

@@ -1,31 +1,49 @@
 """The history of providers' tiers, network status and contract rates, kept from their dated rosters."""
 
+from collections.abc import Mapping, Sequence
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from claimbook.operators.stacking import stack
 from claimbook.sources.schema import Schema
 from claimbook.sources.snapshots import SnapshotHistory
 
-_NEWEST_ROSTER = "newest_roster_day"
+# The history is marked with the version of each roster, under this prefix and its date.
+_ROSTER = "roster "
 
 
 def record_new_rosters(schema: Schema, rosters: DataFrame) -> SnapshotHistory:
-    """Add the rosters dated after the last one recorded to `provider_history`, oldest first.
+    """Add the rosters whose dates `provider_history` lacks, so that its versions follow the dates.
 
-    The first run builds the history of all but the newest roster in a single pass. Only the distinct
-    dates leave the cluster, and the calendar bounds those.
+    A roster newer than all recorded ones is merged in. One that arrives late shifts the later versions, so the
+    history is built again from all the rosters, without any restores. Only the distinct dates leave the cluster,
+    and the calendar bounds those.
     """
-    dates = sorted(day for (day,) in rosters.select("roster_date").distinct().collect())
     history = SnapshotHistory(schema.table("provider_history"), keys=["provider_id"])
-    if not history.table.exists():
-        earlier = dates[:-1]
-        version = F.array_position(F.lit(earlier).cast("array<date>"), F.col("roster_date")).cast("int") - 1
-        snapshots = rosters.withColumn("version", version).where(version >= 0).drop("roster_date")
-        history.start(snapshots, len(earlier) - 1, {_NEWEST_ROSTER: earlier[-1].toordinal() if earlier else 0})
-
-    recorded = history.table.mark(_NEWEST_ROSTER)
-    for day in dates:
-        if day.toordinal() > recorded:
-            roster = rosters.where(F.col("roster_date") == day).drop("roster_date")
-            history.record(roster, marks={_NEWEST_ROSTER: day.toordinal()})
+    recorded = _recorded_versions(history)
+    new = sorted(day for (day,) in rosters.select("roster_date").distinct().collect() if day not in recorded)
+    dates = sorted([*recorded, *new])
+    if not history.table.exists() or dates[len(recorded) :] != new:
+        known = [history.as_of(version).withColumn("roster_date", F.lit(day)) for day, version in recorded.items()]
+        rosters = stack([rosters.where(F.col("roster_date").isin(new)), *known])
+        _start(history, rosters, dates[:-1])
+        new = dates[-1:]
+
+    for day in new:
+        roster = rosters.where(F.col("roster_date") == day).drop("roster_date")
+        history.record(roster, marks={f"{_ROSTER}{day}": history.last_version + 1})
     return history
+
+
+def _recorded_versions(history: SnapshotHistory) -> Mapping[date, int]:
+    marks = history.table.version().marks if history.table.exists() else {}
+    return {date.fromisoformat(name.removeprefix(_ROSTER)): marks[name] for name in marks if name.startswith(_ROSTER)}
+
+
+def _start(history: SnapshotHistory, rosters: DataFrame, dates: Sequence[date]) -> None:
+    """Build the history of the rosters of these dates in a single pass."""
+    version = F.array_position(F.lit(dates).cast("array<date>"), F.col("roster_date")).cast("int") - 1
+    snapshots = rosters.withColumn("version", version).where(version >= 0).drop("roster_date")
+    history.start(snapshots, len(dates) - 1, {f"{_ROSTER}{day}": number for number, day in enumerate(dates)})

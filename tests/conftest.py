@@ -34,6 +34,8 @@ def schema(spark, tmp_path):
 @pytest.fixture(scope="session")
 def sample_data():
     """The supplied extracts at a scale where every report has rows."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.01", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
 
 

@@ -72,6 +72,7 @@ def test_exports_are_standard_csv_and_replace_earlier_ones(spark, tmp_path):
     notes = frame(spark, "id int, note string", list(enumerate(NOTES)))
     write_export(notes.limit(1), str(tmp_path))
     folder = write_export(notes, str(tmp_path))
+    assert {path.parent for path in tmp_path.glob("*/*.csv")} == {Path(folder)}
 
     written = {}
     for path in Path(folder).glob("*.csv"):

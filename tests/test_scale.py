@@ -11,7 +11,8 @@ from claimbook.catalog import ENTRY_POINTS
 from claimbook.layers.queries import build_silver_claims
 from claimbook.metrics import queries as metrics
 from claimbook.operators.dedupe import latest_per_key
-from claimbook.operators.joins import lookup
+from claimbook.operators.joins import lookup, unseen
+from claimbook.plans.queries import initial_load, month_end_close
 from claimbook.reports import queries as reports
 from claimbook.scratch import scratch_folder, shared_folder
 from tests.support import settings
@@ -63,18 +64,36 @@ def test_a_report_on_a_loaded_schema_skips_other_months_and_the_deduplication(sp
     assert "row_number" not in text
 
 
+def test_reports_on_a_closed_schema_are_one_scan_without_a_join(spark, sample_data, schema):
+    initial_load(spark, sample_data, schema.location)
+    month_end_close(spark, sample_data, schema.location)
+    with settings(spark, AS_IF_LARGE):
+        summary, trend = (plan(report(spark, schema.location)) for report in (reports.lob_summary, reports.denial_trend))
+    assert all("Join" not in text and text.count("ReadSchema") == 1 for text in (summary, trend))
+    assert re.search(r"PartitionFilters: .*service_month#\d+ >= 2024-01-01", trend)
+
+
+def test_a_large_batch_with_few_resent_records_shuffles_hardly_any_stored_key(spark):
+    stored, batch = spark.range(500_000), spark.range(499_990, 550_000)
+    with settings(spark, AS_IF_LARGE):
+        counted = unseen(batch, stored, "id").agg(F.count("*"))
+        assert counted.collect()[0][0] == 50_000
+    shuffled = re.findall(r"ShuffleQueryStage \(\d+\), Statistics\(.*rowCount=([\d.E+]+)", plan(counted))
+    assert 50_000 <= sum(map(float, shuffled)) < 50_200
+
+
 def test_a_metric_query_makes_only_the_joins_it_uses(spark, sample_data):
     assert "Join" not in plan(metrics.mv_recovery_by_state(spark, sample_data))
     assert "claim_denials" not in plan(metrics.mv_monthly_trend(spark, sample_data))
     assert "bronze_providers" in plan(metrics.mv_reconcile(spark, sample_data))
 
 
-def test_no_report_needs_a_cross_join_or_python_and_only_a_calendar_is_broadcast_by_force(spark, empty_data):
+def test_no_report_needs_a_cross_join_or_python_and_only_a_bitmap_is_broadcast_by_force(spark, empty_data):
     names = [name for name, run in ENTRY_POINTS.items() if run.__module__ in (reports.__name__, metrics.__name__)]
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}), ThreadPoolExecutor(max_workers=5) as pool:
         plans = dict(zip(names, pool.map(lambda name: plan(ENTRY_POINTS[name](spark, empty_data)), names)))
     assert [name for name, text in plans.items() if re.search("NestedLoop|Cartesian|Python|InPandas", text)] == []
-    assert [name for name, text in plans.items() if "Broadcast" in text] == ["network_status_at_service"]
+    assert [name for name, text in plans.items() if "Broadcast" in text] == ["late_claim_restatement"]
 
 
 def test_scratch_folders_lie_in_the_shared_folder(spark):

@@ -236,3 +236,11 @@ def test_rosters_recorded_as_they_arrive_give_the_same_history_as_all_at_once(sp
     for arrived in (rosters.where("roster_date = '2023-03-02'"), rosters, rosters):
         history = record_new_rosters(schema, arrived)
     assert_matches_sql(history.table.read(), plain_sql("record_version"), awkward_data)
+
+
+def test_a_late_roster_gives_the_same_history_as_a_fresh_build(spark, schema, awkward_data):
+    rosters = read_extract(spark, awkward_data, "provider_rosters")
+    is_late = F.col("roster_date") == sorted(tuples(rosters.select("roster_date").distinct()))[1][0]
+    for arrived in (rosters.where(~is_late), rosters.where(is_late)):
+        history = record_new_rosters(schema, arrived)
+    assert_matches_sql(history.table.read(), plain_sql("record_version"), awkward_data)

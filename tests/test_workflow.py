@@ -1,6 +1,6 @@
 import shutil
 from concurrent.futures import ThreadPoolExecutor
-from datetime import datetime
+from datetime import date, datetime
 from pathlib import Path
 
 import pytest
@@ -8,13 +8,16 @@ from pyspark.sql import functions as F
 
 from claimbook.catalog import ENTRY_POINTS
 from claimbook.concurrency import run_together
-from claimbook.layers.queries import build_silver_claims
+from claimbook.layers.access import Layers
+from claimbook.layers.queries import append_month_claims, build_silver_claims
 from claimbook.periods import RUN_TIME
 from claimbook.plain_sql import plain_sql
 from claimbook.plans.queries import initial_load, month_end_close, month_end_workflow
 from claimbook.plans.workflow import RUN_LOG, Task, WorkflowFailed, run_tasks
 from claimbook.reports.dashboard import CONTROL_COLUMNS
+from claimbook.reports.queries import ds_claims_trend, ds_kpi_trend
 from claimbook.sources.extracts import SCHEMAS
+from claimbook.sources.queries import table_detail, update_where
 from tests.support import assert_matches_sql, frame, record, tuples, values, write_extracts
 
 STORED_AS = {
@@ -105,6 +108,45 @@ def test_next_months_run_keeps_earlier_batches_and_rebuilds_no_claims(spark, sch
         assert table.version().folders[0] == table.version(0).folders[0]
 
 
+def test_a_claims_extract_delivered_again_loses_no_closed_month(spark, schema, tmp_path):
+    inputs, may = tmp_path / "inputs", record(service_date="2025-05-05")
+    write_extracts(inputs, **{name: [] for name in SCHEMAS})
+
+    def months_after_run(extract, batch, **options):
+        write_extracts(inputs, bronze_claims=extract, claim_batch=batch)
+        trend = month_end_workflow(spark, str(inputs), schema.location, **options)
+        return [day.month for day in values(trend, "service_month")]
+
+    assert months_after_run([may], [record(service_date="2025-06-05")]) == [5, 6]
+    grown = [may, record(service_date="2023-04-05")]
+    assert months_after_run(grown, [record(service_date="2025-07-05")], year=2023) == [4, 5, 6, 7]
+    for job in (table_detail, update_where, append_month_claims):
+        job(spark, str(inputs), schema.location)
+        assert schema.read("bronze_claims").count() == 4
+    assert months_after_run([may], [], start_over=True) == [5]
+
+
+def test_reports_agree_with_each_other_right_after_a_close(spark, schema, tmp_path):
+    rows = {
+        "bronze_claims": [record("C", service_date="2025-05-05")],
+        "claim_batch": [record("C", service_date="2025-06-05", claim_status="DENIED")],
+        "ar_balances": [{"ar_id": "A", "claim_id": "C"}],
+    }
+    inputs = write_extracts(tmp_path / "inputs", **{name: [] for name in SCHEMAS} | rows)
+    initial_load(spark, inputs, schema.location)
+    month_end_close(spark, inputs, schema.location)
+    assert values(ds_claims_trend(spark, schema.location), "service_month") == [date(2025, 6, 1)]
+    assert values(ds_kpi_trend(spark, schema.location), "kpi_date") == [date(2025, 6, 5)]
+    assert values(Layers(spark, schema.location).balances, "denial_related") == [True]
+
+
+def test_the_first_load_rewrites_only_the_records_without_a_load_time(spark, schema, tmp_path):
+    records = [record("timed", load_timestamp=RUN_TIME), record("untimed")]
+    inputs = write_extracts(tmp_path / "inputs", **{name: [] for name in SCHEMAS} | {"bronze_claims": records})
+    initial_load(spark, inputs, schema.location)
+    assert values(schema.table("bronze_claims").read_unshared(1, 0), "claim_id") == ["untimed"]
+
+
 def test_a_task_is_retried_only_as_often_as_it_allows(schema):
     tasks = [Task("flaky", failing(1), retries=1), Task("broken", failing(1)), Task("later", failing(0))]
     with pytest.raises(WorkflowFailed, match="broken failed OSError: source offline"):
