@@ -6,6 +6,8 @@ pass cuts fewer links than the one before. Documents without links take up no qu
 shards out at the end.
 """
 
+import json
+from collections.abc import Sequence
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
@@ -16,6 +18,9 @@ from claimbook.operators.joins import lookup
 from claimbook.operators.ranking import with_running_totals
 from claimbook.scratch import staged
 
+# A document is heavy if fewer than this many of its size would fill a shard, which also bounds their number.
+_HEAVY_PER_SHARD = 16
+
 
 def group_links(documents: DataFrame, group: Column) -> DataFrame:
     """Links `source`, `target` from each document to the lowest id with the same `group`; a null group has none."""
@@ -60,7 +65,8 @@ def assign_shards(
         nodes = staged(moved.withColumn("shard", F.coalesce("wanted", "shard")).drop("wanted"))
 
     placed = lookup(rows, nodes.drop("size"), ["node"]).withColumn("shard", F.coalesce("shard", random_shard))
-    levelled = staged(_levelled(staged(placed.withColumn("row", F.monotonically_increasing_id())), shards))
+    placed = staged(placed.withColumn("row", F.monotonically_increasing_id()))
+    levelled = staged(_levelled(placed, shards, even_share))
     numbered = with_running_totals(levelled, ["shard"], [F.col("node"), F.col("row")], {"place": F.lit(1)})
     return numbered.select("document.*", "shard", (F.col("place") - 1).alias("slot"))
 
@@ -93,16 +99,41 @@ def _moves(nodes: DataFrame, edges: DataFrame, room: list[float]) -> DataFrame:
     return staged(queued.where(F.col("admitted") <= room_there))
 
 
-def _levelled(rows: DataFrame, shards: int) -> DataFrame:
+def _levelled(rows: DataFrame, shards: int, even_share: float) -> DataFrame:
+    """Even out the shards: first the few heavy documents one by one, then the light ones around them."""
+    is_heavy = F.col("size") > even_share / _HEAVY_PER_SHARD
+    heavy = sorted(rows.where(is_heavy).select("size", "row", "shard").collect(), reverse=True)
+    level = _water_level([size for size, *_ in heavy], even_share * shards, shards)
+    heavy_loads, shard_of_row = [0] * shards, {}
+    for size, row, shard in heavy:
+        if heavy_loads[shard] and heavy_loads[shard] + size > level:
+            shard = heavy_loads.index(min(heavy_loads))
+        heavy_loads[shard] += size
+        shard_of_row[row] = shard
+    new_shard = F.from_json(F.lit(json.dumps(shard_of_row)), "map<string, int>")[F.col("row").cast("string")]
+
+    level = _water_level(heavy_loads, even_share * shards, shards)
+    light = _filled_to(rows.where(~is_heavy), [max(level - load, 0.0) for load in heavy_loads])
+    return light.unionByName(rows.where(is_heavy).withColumn("shard", new_shard))
+
+
+def _water_level(lumps: Sequence[int], total: float, shards: int) -> float:
+    """The even share of the shards that are left once each lump that exceeds it has a shard to itself."""
+    for lump in sorted(lumps, reverse=True)[: shards - 1]:
+        if lump > total / shards:
+            total, shards = total - lump, shards - 1
+    return total / shards
+
+
+def _filled_to(rows: DataFrame, targets: Sequence[float]) -> DataFrame:
     """Move each shard's surplus, its least linked and smallest documents, to the shards that are short.
 
     The surpluses are laid end to end along a line, and so are the shortfalls. A document goes to the shard whose
     shortfall lies under its middle.
     """
-    loads = _loads(rows, "shard", shards)
-    even_share = sum(loads) / shards
-    surplus_bounds = F.lit([0.0, *accumulate(max(load - even_share, 0.0) for load in loads)])
-    shortfall_ends = F.lit([*accumulate(max(even_share - load, 0.0) for load in loads[:-1]), float("inf")])
+    excesses = [load - target for load, target in zip(_loads(rows, "shard", len(targets)), targets)]
+    surplus_bounds = F.lit([0.0, *accumulate(max(excess, 0.0) for excess in excesses)])
+    shortfall_ends = F.lit([*accumulate(max(-excess, 0.0) for excess in excesses[:-1]), float("inf")])
 
     order = [F.asc_nulls_first("degree"), F.col("size"), F.col("node"), F.col("row")]
     queued = with_running_totals(rows, ["shard"], order, {"so_far": F.col("size")})
