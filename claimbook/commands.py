@@ -14,6 +14,7 @@ from claimbook.models.denial_risk import DenialRiskModel, claim_cases
 from claimbook.models.recovery import RecoveryModel
 from claimbook.operators.stacking import stack_labelled
 from claimbook.reports.dashboard import cross_filter
+from claimbook.serving import Caller
 from claimbook.sources import feeds, remittance
 from claimbook.sources.inspection import describe_files, describe_history
 from claimbook.sources.schema import Schema
@@ -21,9 +22,9 @@ from claimbook.sources.tables import MissingTable
 from claimbook.streaming import claims, ingest, kpis
 
 
-def sql(spark: SparkSession, schema: str, query: str) -> DataFrame:
-    """Run Spark SQL over the tables of a schema."""
-    return Schema(spark, schema).sql(query)
+def sql(spark: SparkSession, schema: str, query: str, groups: list[str] | None = None) -> DataFrame:
+    """Run Spark SQL over the tables of a schema and its metric views, as a caller in `groups` may see them."""
+    return Caller(spark, schema, groups).sql(query)
 
 
 def tables(spark: SparkSession, schema: str) -> DataFrame:
@@ -34,9 +35,11 @@ def tables(spark: SparkSession, schema: str) -> DataFrame:
     return stack_labelled("table_name", {name: describe_files(stored.table(name)) for name in names})
 
 
-def show(spark: SparkSession, schema: str, table: str, version: int | None = None) -> DataFrame:
-    """A stored table as it is, or as it was at a version."""
-    return Schema(spark, schema).table(table).read(version)
+def show(
+    spark: SparkSession, schema: str, table: str, version: int | None = None, groups: list[str] | None = None
+) -> DataFrame:
+    """A stored table as it is, or as it was at a version, as a caller in `groups` may see it."""
+    return Caller(spark, schema, groups).table(table, version)
 
 
 def history(spark: SparkSession, schema: str, table: str) -> DataFrame:
@@ -91,10 +94,18 @@ def ask(
     by: list[str] | None = None,
     where: Selection | None = None,
     view: str = "finance",
+    order: list[str] | None = None,
+    groups: list[str] | None = None,
 ) -> DataFrame:
-    """Ask a metric view for measures by any of its dimensions."""
-    answer = MetricRegistry(spark, location).view(view).query(by or [], measures, where)
-    return answer.orderBy(*by) if by else answer
+    """Ask a metric view for measures by any of its dimensions. In `order`, a leading minus means descending."""
+    return Caller(spark, location, groups).view(view).query(by or [], measures, where, order=order or by or [])
+
+
+def describe_view(
+    spark: SparkSession, location: str, view: str = "finance", groups: list[str] | None = None
+) -> DataFrame:
+    """A metric view's dimensions and measures with their definitions and comments."""
+    return Caller(spark, location, groups).view(view).describe()
 
 
 def define_view(spark: SparkSession, schema: str, name: str, yaml_file: str) -> DataFrame:
@@ -117,12 +128,10 @@ def load_new_claim_files(spark: SparkSession, schema: str, landing: str, load_ru
     return stored.read("bronze_claims").where(F.col("load_run") == load_run).groupBy("file_name").count()
 
 
-def load_remittances(
-    spark: SparkSession, schema: str, folder: str, separator: str = "*", terminator: str = "~"
-) -> DataFrame:
+def load_remittances(spark: SparkSession, schema: str, folder: str) -> DataFrame:
     """Load a folder of 835 remittance files; return each deposit and whether it balances."""
     stored = Schema(spark, schema)
-    remittance.load_remittances(stored, folder, separator, terminator)
+    remittance.load_remittances(stored, remittance.read_files(spark, folder))
     return stored.read(remittance.DEPOSITS)
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from claimbook.layers import gold, silver
 from claimbook.sources.extracts import SCHEMAS, read_extract
+from claimbook.sources.files import Folder
 from claimbook.sources.schema import Schema
 
 
@@ -28,6 +29,11 @@ class Layers:
             return getattr(self, name)
         return self.raw(name) if name in SCHEMAS else self._schema.read(name)
 
+    def table_names(self) -> list[str]:
+        """The stored tables and the raw extracts that the location has."""
+        folder = Folder(self.spark, self.location)
+        return [*self._schema.table_names(), *(name for name in SCHEMAS if folder.has(f"{name}.parquet"))]
+
     def raw(self, name: str, keep_added_columns: bool = False) -> DataFrame:
         """A raw table: its stored copy, or else the extract."""
         return self._stored_or(name, lambda: read_extract(self.spark, self.location, name, keep_added_columns))

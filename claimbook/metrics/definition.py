@@ -11,6 +11,7 @@ import yaml
 
 SOURCE = "source"
 
+_KEYS = {"version", "source", "joins", "dimensions", "measures", "comment"}
 _EQUALITY = re.compile(r"\s*(\w+\.\w+)\s*=\s*(\w+\.\w+)\s*")
 
 
@@ -40,11 +41,17 @@ class Join:
 
 @dataclass(frozen=True)
 class Dimension:
-    """A value of each joined row to group or filter by."""
+    """A value of each joined row to group or filter by. With a Spark SQL `type`, it is cast to that."""
 
     name: str
     expr: str
     comment: str = ""
+    type: str | None = None
+
+    @property
+    def typed_expr(self) -> str:
+        """The expression, with the cast to any declared type."""
+        return f"CAST(({self.expr}) AS {self.type})" if self.type else self.expr
 
 
 @dataclass(frozen=True)
@@ -57,6 +64,20 @@ class Measure:
     places: int = 2
     comment: str = ""
 
+    @property
+    def formula(self) -> str:
+        """The measure as people read it."""
+        return f"round(({self.expr}) / ({self.per}), {self.places})" if self.per else self.expr
+
+    @property
+    def sql(self) -> str:
+        """The measure for a caller's own SQL. A quotient is cut off one place further on, so it rounds once."""
+        if not self.per:
+            return self.expr
+        shifted = f"CAST({self.expr} AS DECIMAL(30, 6)) * {10 ** (self.places + 1)}"
+        digits = f"{shifted} DIV nullif(CAST({self.per} AS DECIMAL(30, 6)), 0)"
+        return f"round(({digits}) * 0.{'0' * self.places}1, {self.places})"
+
 
 @dataclass(frozen=True)
 class ViewDefinition:
@@ -83,9 +104,14 @@ class ViewDefinition:
 
     @classmethod
     def from_yaml(cls, name: str, text: str) -> "ViewDefinition":
-        """Read a definition with the keys `source`, `joins`, `dimensions`, `measures` and `comment`."""
+        """Read a definition with the keys `source`, `joins`, `dimensions`, `measures` and `comment`.
+
+        A `version` is allowed and means nothing. Any other key is refused, since ignoring it could change figures.
+        """
         try:
             document = yaml.safe_load(text)
+            if unknown := document.keys() - _KEYS:
+                raise MetricError(f"{name} is not a valid definition: unknown keys {sorted(map(str, unknown))}")
             # YAML reads an unquoted `on` as the boolean true.
             joins = [{"on" if key is True else key: join[key] for key in join} for join in document.get("joins", ())]
             return cls(
@@ -105,9 +131,11 @@ class ViewDefinition:
         return cls.from_yaml(name, (files(__package__) / "views" / f"{name}.yaml").read_text(encoding="utf-8"))
 
     def extended(self, dimensions: Sequence[Dimension] = (), measures: Sequence[Measure] = ()) -> "ViewDefinition":
-        """A copy with more dimensions or measures."""
+        """A copy with more dimensions or measures. Adding one that it already has, unchanged, is harmless."""
         return dataclasses.replace(
-            self, dimensions=(*self.dimensions, *dimensions), measures=(*self.measures, *measures)
+            self,
+            dimensions=tuple(dict.fromkeys([*self.dimensions, *dimensions])),
+            measures=tuple(dict.fromkeys([*self.measures, *measures])),
         )
 
     def joins_for(self, expressions: Iterable[str]) -> list[Join]:

@@ -12,10 +12,11 @@ from claimbook.functions.filters import Selection, at_least, between, not_null,
 from claimbook.functions.receivables import HIGH_VALUE, OLDEST_BUCKET, bucket_order, expected_collection
 from claimbook.layers.access import Layers
 from claimbook.metrics.definition import Dimension, ViewDefinition
-from claimbook.metrics.registry import MetricRegistry
+from claimbook.metrics.registry import BUILT_IN, MetricRegistry
 from claimbook.metrics.view import MetricView
 from claimbook.operators.stacking import stack
 from claimbook.periods import AS_OF, REPORT_START, REPORT_YEAR, month_start
+from claimbook.serving import Caller
 
 # Finance's standing targets: the view and measure, and the value that it should stay below or above.
 TARGETS = (
@@ -29,25 +30,42 @@ HIGH_VALUE_RISK = Dimension(
     "is_high_value_risk",
     f"(source.balance_amount > {HIGH_VALUE} AND source.aging_bucket = '{OLDEST_BUCKET}') IS TRUE",
     "A large balance in the oldest bucket.",
+    "boolean",
 )
 
+MEASURES_BY_PLAN_TYPE = """
+SELECT finance.lob, member.plan_type, {measures}
+FROM mv_finance AS finance
+LEFT JOIN bronze_members AS member ON member.member_id = finance.source.member_id
+GROUP BY finance.lob, member.plan_type
+ORDER BY denial_rate DESC NULLS LAST
+"""
 
-def metric_view(spark: SparkSession, location: str) -> DataFrame:
-    """Register the finance view from its YAML file; return its rows, every open balance with all dimensions.
 
-    SQL in the same session can read those rows as `mv_finance`.
-    """
+def metric_view(spark: SparkSession, location: str) -> DataFrame:
+    """Register the finance view from its YAML file; return its rows, every open balance with all dimensions."""
     view = MetricRegistry(spark, location).register(ViewDefinition.built_in("finance"))
     amounts = ["balance_amount", "recovery_score"]
-    rows = view.rows("ar_id", *amounts).select("ar_id", *view.dimension_names, *amounts)
-    rows.createOrReplaceTempView("mv_finance")
-    return rows
+    return view.rows("ar_id", *amounts).select("ar_id", *view.dimension_names, *amounts)
 
 
 def metric_query(spark: SparkSession, location: str) -> DataFrame:
-    """All of the finance view's measures, overall and by each of its dimensions."""
-    view = _finance(spark, location)
-    return as_doubles(view.query_each(view.dimension_names, view.measure_names))
+    """The finance view's standard measures, overall and by each of its standard dimensions."""
+    standard = BUILT_IN["finance"]
+    dimensions, measures = ([field.name for field in fields] for fields in (standard.dimensions, standard.measures))
+    return as_doubles(_finance(spark, location).query_each(dimensions, measures))
+
+
+def mv_sql(spark: SparkSession, location: str) -> DataFrame:
+    """The standard measures by line of business and plan type, which the view lacks, through SQL on its rows."""
+    registered = {measure.name: measure for measure in _finance(spark, location).definition.measures}
+    measures = ", ".join(f"{registered[field.name].sql} AS {field.name}" for field in BUILT_IN["finance"].measures)
+    return as_doubles(Caller(spark, location).sql(MEASURES_BY_PLAN_TYPE.format(measures=measures)))
+
+
+def mv_describe(spark: SparkSession, location: str) -> DataFrame:
+    """Every dimension and measure of the finance view, the high-value flag included, described for its users."""
+    return _finance_with_risk_flag(spark, location).describe()
 
 
 def mv_join_fan_out(spark: SparkSession, location: str) -> DataFrame:
@@ -141,8 +159,7 @@ def mv_recovery_by_state(spark: SparkSession, location: str) -> DataFrame:
 
 def mv_high_value_risk(spark: SparkSession, location: str) -> DataFrame:
     """Open balances split by a dimension added to the finance view: large and in the oldest bucket, or not."""
-    registry = MetricRegistry(spark, location)
-    view = registry.register(registry.view("finance").definition.extended(dimensions=[HIGH_VALUE_RISK]))
+    view = _finance_with_risk_flag(spark, location)
     return as_doubles(view.query([HIGH_VALUE_RISK.name], ["record_count", "total_ar_balance"]))
 
 
@@ -242,6 +259,11 @@ def _finance(spark: SparkSession, location: str) -> MetricView:
     return MetricRegistry(spark, location).view("finance")
 
 
+def _finance_with_risk_flag(spark: SparkSession, location: str) -> MetricView:
+    registry = MetricRegistry(spark, location)
+    return registry.register(registry.view("finance").definition.extended(dimensions=[HIGH_VALUE_RISK]))
+
+
 def _ask(view: MetricView, dimensions: list[str], where: Selection | None = None, **shown_as: str) -> DataFrame:
     """Query the view for the measures in `shown_as`, each under its keyword."""
     return view.query(dimensions, list(shown_as.values()), where).toDF(*dimensions, *shown_as)

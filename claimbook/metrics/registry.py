@@ -1,5 +1,7 @@
 """Metric views by name."""
 
+from weakref import WeakKeyDictionary
+
 from pyspark.sql import SparkSession
 
 from claimbook.layers.access import Layers
@@ -10,19 +12,26 @@ from claimbook.sources.publishing import Publication
 
 BUILT_IN = {name: ViewDefinition.built_in(name) for name in ("finance", "claims")}
 
-_FILE = "view.yaml"
+_FOLDER, _FILE = "metric_views", "view.yaml"
+
+# The definitions that each session has registered, by location and name.
+_REGISTERED: WeakKeyDictionary[SparkSession, dict[str, dict[str, ViewDefinition]]] = WeakKeyDictionary()
 
 
 class MetricRegistry:
     """The metric views over the data at a location.
 
-    A name means the view registered on this object, else the one stored at the location, else the built-in one.
+    A name means the view registered in this session, else the one stored at the location, else the built-in one.
     """
 
     def __init__(self, spark: SparkSession, location: str):
         self._spark = spark
-        self._location = location
-        self._registered: dict[str, ViewDefinition] = {}
+        self._location = str(location).rstrip("/")
+        self._registered = _REGISTERED.setdefault(spark, {}).setdefault(self._location, {})
+
+    def names(self) -> list[str]:
+        """The names of all the views."""
+        return sorted({*self._registered, *Folder(self._spark, f"{self._location}/{_FOLDER}").names(), *BUILT_IN})
 
     def view(self, name: str) -> MetricView:
         """The view of this name."""
@@ -32,9 +41,9 @@ class MetricRegistry:
         return MetricView(definition, Layers(self._spark, self._location).table)
 
     def register(self, definition: ViewDefinition) -> MetricView:
-        """Put a view in place of any earlier one of its name, for the users of this object only."""
+        """Put a view in place of any earlier one of its name, for all who read this location in this session."""
         self._registered[definition.name] = definition
-        return self.view(definition.name)
+        return MetricView(definition, Layers(self._spark, self._location).table)
 
     def store(self, name: str, yaml_text: str) -> MetricView:
         """Put a view in place of any earlier one of its name for everyone, once all its expressions resolve."""
@@ -45,7 +54,7 @@ class MetricRegistry:
         return view
 
     def _publication(self, name: str) -> Publication:
-        return Publication(self._spark, f"{self._location}/metric_views/{name}")
+        return Publication(self._spark, f"{self._location}/{_FOLDER}/{name}")
 
     def _stored(self, name: str) -> ViewDefinition | None:
         publication = self._publication(name)

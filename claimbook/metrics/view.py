@@ -14,6 +14,8 @@ from claimbook.operators.stacking import stack_labelled
 
 TableReader = Callable[[str], DataFrame]
 
+_FIELD_COLUMNS = "field_name string, kind string, expression string, comment string, dimension_type string"
+
 
 class MetricView:
     """A definition together with the tables it reads.
@@ -40,10 +42,36 @@ class MetricView:
 
     def rows(self, *source_columns: str) -> DataFrame:
         """One row per source row: the named columns of the source, then every dimension."""
-        return self._joined(self.definition.joins).select(
-            *[F.col(f"{SOURCE}.{name}") for name in source_columns],
-            *[F.expr(dimension.expr).alias(dimension.name) for dimension in self.definition.dimensions],
+        columns = [F.col(f"{SOURCE}.{name}") for name in source_columns]
+        return self._joined(self.definition.joins).select(*columns, *self._dimension_columns())
+
+    def rows_with_inputs(self) -> DataFrame:
+        """One row per source row: every dimension, then each table's row as a struct named as in the definition.
+
+        A measure's expression therefore works on these rows as it stands.
+        """
+        tables = [SOURCE, *(join.name for join in self.definition.joins)]
+        structs = [F.struct(f"{table}.*").alias(table) for table in tables]
+        return self._joined(self.definition.joins).select(*self._dimension_columns(), *structs)
+
+    def describe(self) -> DataFrame:
+        """One row per field, with its definition and comment; for a dimension also its type and how it is filled."""
+        dimensions, rows = self.definition.dimensions, self.rows()
+        types = dict(rows.dtypes)
+        fields = [(field.name, "dimension", field.expr, field.comment, types[field.name]) for field in dimensions]
+        fields += [(field.name, "measure", field.formula, field.comment, None) for field in self.definition.measures]
+        entries = F.array(*[F.struct(*map(F.lit, field)) for field in fields]).cast(f"array<struct<{_FIELD_COLUMNS}>>")
+        listing = rows.sparkSession.range(1, numPartitions=1).select(F.posexplode(entries).alias("place", "field"))
+
+        values = F.array(*[F.col(field.name).cast("string") for field in dimensions])
+        frequencies = rows.select(F.posexplode(values).alias("place", "value")).groupBy("place", "value").count()
+        fill = frequencies.groupBy("place").agg(
+            F.count("value").alias("distinct_values"),
+            F.sum(F.when(F.isnull("value"), F.col("count"))).alias("null_rows"),
         )
+        is_dimension = F.col("field.kind") == "dimension"
+        figures = [F.when(is_dimension, F.zeroifnull(name)).alias(name) for name in fill.columns[1:]]
+        return listing.join(fill, "place", "left").orderBy("place").select("field.*", *figures)
 
     def query(
         self,
@@ -51,14 +79,22 @@ class MetricView:
         measures: Sequence[str],
         where: Selection | None = None,
         all_joins: bool = False,
+        order: Sequence[str] = (),
     ) -> DataFrame:
-        """The measures per combination of the dimensions. `where` may filter on any dimension, shown or not."""
+        """The measures per combination of the dimensions. `where` may filter on any dimension, shown or not.
+
+        `order` names shown dimensions or measures to sort by; a leading minus means descending. Nulls come last.
+        """
+        if unknown := {name.removeprefix("-") for name in order} - {*dimensions, *measures}:
+            raise MetricError(f"Cannot sort by {', '.join(sorted(unknown))}, which the answer does not show")
         where = where or {}
         rows = self._rows_for([*dimensions, *where], measures, all_joins)
         for name, test in where.items():
             rows = rows.where(test(F.col(_private(name))))
         grouped = rows.groupBy(*map(_private, dimensions)).agg(*map(self._aggregate, measures))
-        return grouped.toDF(*dimensions, *measures)
+        answer = grouped.toDF(*dimensions, *measures)
+        keys = [F.desc_nulls_last(name[1:]) if name.startswith("-") else F.asc_nulls_last(name) for name in order]
+        return answer.orderBy(*keys) if keys else answer
 
     def query_each(self, dimensions: Sequence[str], measures: Sequence[str]) -> DataFrame:
         """In one pass, the measures by each dimension alone and overall, as `dimension` and `dimension_value`.
@@ -93,6 +129,9 @@ class MetricView:
             raise MetricError(f"{self.definition.name} has no joins to check")
         return stack_labelled("join_name", checks)
 
+    def _dimension_columns(self) -> list[Column]:
+        return [F.expr(dimension.typed_expr).alias(dimension.name) for dimension in self.definition.dimensions]
+
     def _table(self, name: str) -> DataFrame:
         """The table with this name; any catalog and schema in front of it are left to the reader's location."""
         return self._read_table(name.rpartition(".")[2])
@@ -112,7 +151,7 @@ class MetricView:
     def _rows_for(self, dimensions: Sequence[str], measures: Sequence[str], all_joins: bool = False) -> DataFrame:
         if not measures:
             raise MetricError("Ask for at least one measure")
-        values = {_private(name): self._dimension(name).expr for name in dimensions}
+        values = {_private(name): self._dimension(name).typed_expr for name in dimensions}
         aggregates = [f"{measure.expr} {measure.per or ''}" for measure in map(self._measure, measures)]
         joins = self.definition.joins if all_joins else self.definition.joins_for([*values.values(), *aggregates])
         return self._joined(joins).withColumns({name: F.expr(value) for name, value in values.items()})

@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 MASK = "****"
 
+# The group that each protected column needs.
+PROTECTED_COLUMNS = {"date_of_birth": "PHI_ACCESS"}
+
 
 def masked(rows: DataFrame, required_groups: Mapping[str, str], caller_groups: Collection[str]) -> DataFrame:
     """Replace each column whose required group the caller lacks by `MASK`, nulls included, so nothing leaks.

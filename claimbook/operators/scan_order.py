@@ -1,11 +1,9 @@
-"""Giving the rows of text files their context, though each file is read in splits by many tasks.
+"""Numbering the rows of text files, though each file is read in splits by many tasks.
 
 The rows must still be in the order of the scan, and have their file's `path` and their `split_start` in it.
 """
 
-from collections.abc import Mapping
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimbook.operators.joins import lookup
@@ -17,34 +15,15 @@ _SPLIT = ["path", "split_start"]
 def number_within_splits(rows: DataFrame, name: str) -> DataFrame:
     """Number the rows of each split from 1."""
     number = F.row_number().over(Window.partitionBy(_SPLIT).orderBy("_scan_order"))
-    return _with_scan_order(rows).select(*rows.columns, number.alias(name))
+    return rows.withColumn("_scan_order", F.monotonically_increasing_id()).select(*rows.columns, number.alias(name))
 
 
-def with_landmarks(rows: DataFrame, position: str, landmarks: Mapping[str, Column]) -> DataFrame:
-    """Add each row's `position` in its file and, per landmark, that of the last row so far to meet its condition.
+def number_within_files(rows: DataFrame, name: str) -> DataFrame:
+    """Number the rows of each file from 1.
 
-    Each split is worked through on its own. What it inherits from the splits before it comes from a summary
-    with one row per split, so no task ever holds a whole file.
+    Each split is numbered on its own and shifted by the sizes of the splits before it, so no task holds a file.
     """
-    so_far = Window.partitionBy(_SPLIT).orderBy("_scan_order").rowsBetween(Window.unboundedPreceding, 0)
-    latest = {name: F.max(F.when(condition, F.col(position))).over(so_far) for name, condition in landmarks.items()}
-    numbered = _with_scan_order(rows).withColumn(position, F.count("*").over(so_far))
-    local = staged(numbered.withColumns(latest).drop("_scan_order"))
-
+    numbered = staged(number_within_splits(rows, name))
     earlier = Window.partitionBy("path").orderBy("split_start").rowsBetween(Window.unboundedPreceding, -1)
-    offset = F.col("_offset")
-    inherited = (
-        local.groupBy(_SPLIT)
-        .agg(*[F.max(name).alias(name) for name in (position, *landmarks)])
-        .withColumn("_offset", F.zeroifnull(F.sum(position).over(earlier)))
-        .select(*_SPLIT, offset, *[F.max(F.col(name) + offset).over(earlier).alias(f"_{name}") for name in landmarks])
-    )
-    return lookup(local, staged(inherited), _SPLIT).select(
-        *rows.columns,
-        (F.col(position) + offset).alias(position),
-        *[F.coalesce(F.col(name) + offset, f"_{name}").alias(name) for name in landmarks],
-    )
-
-
-def _with_scan_order(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("_scan_order", F.monotonically_increasing_id())
+    offsets = numbered.groupBy(_SPLIT).count().select(*_SPLIT, F.sum("count").over(earlier).alias("_offset"))
+    return lookup(numbered, offsets, _SPLIT).select(*rows.columns, (F.col(name) + F.zeroifnull("_offset")).alias(name))

@@ -4,10 +4,12 @@ from datetime import date, datetime
 
 # The reporting cycle that jobs assume unless told otherwise: the close of June 2025.
 RUN_TIME = datetime(2025, 7, 1, 6)
+NEXT_RUN_TIME = datetime(2025, 8, 1, 6)
 AS_OF = RUN_TIME.date()
 LAST_CLOSED_MONTH = date(2025, 5, 1)
 REPORT_YEAR = 2024
 REPORT_START = date(REPORT_YEAR, 1, 1)
+REMITTANCES_START = date(2025, 1, 1)
 
 
 def month_start(day: date, offset: int = 0) -> date:

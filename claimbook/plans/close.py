@@ -11,7 +11,8 @@ from claimbook.concurrency import run_together
 from claimbook.layers import refresh
 from claimbook.periods import month_start
 from claimbook.quality.checks import claim_checks, enforce
-from claimbook.reports.revenue import month_end_summary
+from claimbook.reports.revenue import landed_month_summary, month_end_summary
+from claimbook.sources.feeds import new_landed_claims
 from claimbook.sources.schema import Draft, Schema
 
 INCREMENTAL = "incremental"
@@ -34,13 +35,58 @@ def close_month(
     nothing. They are then published one after another, calling `on_published` with each name. If the run
     stops in between, running it again finishes the job, and running it after that changes no row.
     """
+
+    def take_in(draft: Draft) -> list[str]:
+        refresh.append_new_records(draft.table("bronze_claims"), batch)
+        return ["bronze_claims"]
+
+    month = _report_month(month, run_time)
+    return month_end_summary(_close(schema, take_in, run_time, mode, month, on_published), month)
+
+
+def close_from_landing(
+    schema: Schema,
+    landing: str,
+    run_time: datetime,
+    mode: str = INCREMENTAL,
+    month: date | None = None,
+    on_published: Callable[[str], None] = partial(logger.info, "Published %s"),
+) -> DataFrame:
+    """Like `close_month`, from the claim files in a landing folder, whose bad records go to the quarantine.
+
+    The summary also covers every other month and line of business in which a claim now stands as a file gave it.
+    """
+
+    def take_in(draft: Draft) -> list[str]:
+        arrivals = new_landed_claims(draft, landing)
+        refresh.add_missing_columns(draft.table("bronze_claims"), arrivals["bronze_claims"])
+        for name, rows in arrivals.items():
+            draft.table(name).append(rows)
+        return list(arrivals)
+
+    month = _report_month(month, run_time)
+    return landed_month_summary(_close(schema, take_in, run_time, mode, month, on_published), month)
+
+
+def _report_month(month: date | None, run_time: datetime) -> date:
+    return month_start(month) if month else month_start(run_time, -1)
+
+
+def _close(
+    schema: Schema,
+    take_in: Callable[[Draft], list[str]],
+    run_time: datetime,
+    mode: str,
+    month: date,
+    on_published: Callable[[str], None],
+) -> DataFrame:
+    """Close with whatever `take_in` adds to the draft, in the tables that it names; return the silver claims."""
     if mode not in (INCREMENTAL, FULL):
         raise ValueError(f"The run mode is {INCREMENTAL} or {FULL}, not {mode}")
-    month = month_start(month) if month else month_start(run_time, -1)
     schema.require(*refresh.BRONZE_TABLES)
 
     draft = Draft(schema)
-    refresh.append_new_records(draft.table("bronze_claims"), batch)
+    taken_in = take_in(draft)
     refresh.refresh_silver_claims(draft, run_time, incremental=mode == INCREMENTAL)
     claims = draft.read("silver_claims")
     run_together(
@@ -48,7 +94,7 @@ def close_month(
         [partial(enforce, claim_checks(claims, month)), partial(refresh.merge_month_kpi, draft, claims, month)],
     )
 
-    for name in ("bronze_claims", "silver_claims", refresh.MONTHLY_KPI):
+    for name in (*taken_in, "silver_claims", refresh.MONTHLY_KPI):
         draft.table(name).publish()
         on_published(name)
-    return month_end_summary(claims, month)
+    return claims

@@ -9,16 +9,23 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from claimbook.functions.dates import wall_clock
 from claimbook.layers import refresh
 from claimbook.layers.access import Layers
 from claimbook.operators.stacking import stack_labelled
-from claimbook.periods import REPORT_YEAR, RUN_TIME, month_start
-from claimbook.plans import load, workflow
-from claimbook.plans.close import INCREMENTAL, close_month
+from claimbook.periods import NEXT_RUN_TIME, REMITTANCES_START, REPORT_YEAR, RUN_TIME, month_start
+from claimbook.plans import load, posting, workflow
+from claimbook.plans.close import INCREMENTAL, close_from_landing, close_month
 from claimbook.reports import dashboard
+from claimbook.reports.payments import cash_reconciliation
+from claimbook.scratch import scratch_folder
 from claimbook.sources.extracts import MONEY
+from claimbook.sources.files import Folder
+from claimbook.sources.landing import feed_folder, land_files
 from claimbook.sources.schema import Schema, open_schema
 
+FIRST_POSTING_AT = datetime(2025, 4, 1)
+
 
 class _Stopped(Exception):
     """Stops a close on purpose, to rehearse its restart."""
@@ -50,6 +57,55 @@ def month_end_close(
     return close_month(schema, inputs.raw("claim_batch"), run_time, mode, month)
 
 
+def close_landed_month(
+    spark: SparkSession,
+    location: str,
+    target: str | None = None,
+    landing: str | None = None,
+    mode: str = INCREMENTAL,
+    month: date | None = None,
+    run_time: datetime = NEXT_RUN_TIME,
+) -> DataFrame:
+    """Close a month from the claim files in `landing`; return the summary of it and of the months that they touch.
+
+    The schema at `target` must already be loaded. A throwaway one first has the month before closed with the
+    waiting batch. Without a landing folder, the archived claim lines are laid out as files in a throwaway one.
+    """
+    inputs = Layers(spark, location)
+    if target:
+        schema = Schema(spark, target)
+    else:
+        last_run = datetime.combine(month_start(run_time, -1), run_time.time())
+        schema = open_schema(spark, None)
+        refresh.copy_extracts(schema, location, refresh.BRONZE_TABLES)
+        close_month(schema, inputs.raw("claim_batch"), last_run)
+    if not landing:
+        landing = scratch_folder(spark, "landing")
+        Folder(spark, feed_folder(landing, "claims")).create()
+        land_files(inputs.raw("landing_lines").where(F.col("feed") == "claims"), landing)
+    return close_from_landing(schema, landing, run_time, mode, month)
+
+
+def post_remittances(
+    spark: SparkSession,
+    location: str,
+    target: str | None = None,
+    first_run_at: datetime = FIRST_POSTING_AT,
+    remitted_since: date = REMITTANCES_START,
+) -> DataFrame:
+    """Post the 835 files to the claim ledger and return its reconciliation with what the claims say was paid.
+
+    It posts in three runs: the files that landed before `first_run_at`, the rest, and once more to no effect.
+    """
+    inputs, schema = Layers(spark, location), open_schema(spark, target)
+    files = inputs.raw("remittance_files")
+    for landed in (files.where(F.col("landed_at") < wall_clock(first_run_at)), files, files):
+        posting.post_new_files(schema, landed)
+    reconciliation = cash_reconciliation(schema.read(posting.LEDGER), inputs.claims, remitted_since)
+    refresh.store(schema, posting.RECONCILIATION, reconciliation)
+    return schema.read(posting.RECONCILIATION)
+
+
 def month_end_close_restart(spark: SparkSession, location: str, run_time: datetime = RUN_TIME) -> DataFrame:
     """Rehearse recovery in a throwaway schema: stop a close after its bronze write, restart it, then rerun it.
 

@@ -14,8 +14,20 @@ from claimbook.layers import gold, silver
 from claimbook.layers.access import Layers
 from claimbook.operators.joins import unseen
 from claimbook.periods import AS_OF, LAST_CLOSED_MONTH, REPORT_START, REPORT_YEAR, month_start
-from claimbook.reports import budget, dashboard, denials, estimates, kpis, providers, receivables, revenue, scorecards
+from claimbook.reports import (
+    budget,
+    dashboard,
+    denials,
+    estimates,
+    kpis,
+    payments,
+    providers,
+    receivables,
+    revenue,
+    scorecards,
+)
 from claimbook.scratch import staged
+from claimbook.sources.remittance import original_payments
 
 # The dashboard's saved view: prior-authorization denials of the government lines in the year's second half.
 SAVED_VIEW = {
@@ -101,6 +113,12 @@ def late_claim_restatement(spark: SparkSession, location: str, as_of: date = AS_
     return revenue.late_claim_restatement(layers.claims, arrivals, month_start(as_of, -1))
 
 
+def days_to_payment(spark: SparkSession, location: str) -> DataFrame:
+    """How long paid claims of each type wait for their money, by the payers' own payment dates."""
+    layers = Layers(spark, location)
+    return payments.days_to_payment(original_payments(layers.raw("remittance_files")), layers.claims)
+
+
 def submission_triangle(spark: SparkSession, location: str) -> DataFrame:
     """How each month's services were submitted over the following months."""
     return revenue.submission_triangle(Layers(spark, location).claims)
@@ -232,6 +250,12 @@ def ar_claim_denial_detail(spark: SparkSession, location: str, preview: int | No
     return detail if preview is None else detail.limit(preview)
 
 
+def ar_audit_trail(spark: SparkSession, location: str) -> DataFrame:
+    """Where each open balance came from: every bronze record of its claim, with its role and load time."""
+    layers = Layers(spark, location)
+    return receivables.ar_audit_trail(layers.balances, layers.records)
+
+
 def ar_bucket_share(spark: SparkSession, location: str) -> DataFrame:
     """Receivables by age, with each line of business's share of its bucket."""
     return receivables.ar_bucket_share(Layers(spark, location).balances)

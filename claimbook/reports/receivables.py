@@ -6,6 +6,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from claimbook.functions.claims import has_invalid_amount, is_valid_record
 from claimbook.functions.dates import iso_date
 from claimbook.functions.exact import as_doubles, mean, percent, total
 from claimbook.functions.receivables import (
@@ -20,7 +21,9 @@ from claimbook.functions.receivables import (
     is_unlikely_to_recover,
 )
 from claimbook.operators.joins import lookup
+from claimbook.operators.key_filter import split_by_keys
 from claimbook.operators.ranking import with_running_totals
+from claimbook.scratch import staged
 from claimbook.sources.extracts import MONEY
 
 
@@ -32,6 +35,28 @@ def ar_claim_denial_detail(balances: DataFrame, claims: DataFrame, denials: Data
     return lookup(lookup(rows, claim, ["claim_id"], "inner"), denial, ["claim_id"]).drop("claim_id")
 
 
+def ar_audit_trail(balances: DataFrame, records: DataFrame) -> DataFrame:
+    """Each open balance beside every distinct bronze record of its claim, and the part that the record plays.
+
+    A record is `current` if silver keeps it, `invalid` without a positive billed amount, and else `superseded`.
+    A balance without any record appears once, as `no_source`. Copies are counted before anything is joined.
+    """
+    shown = ["claim_status", "billed_amount", "paid_amount", "load_timestamp"]
+    named, _ = split_by_keys(records.where(F.isnotnull("claim_id")), balances, ["claim_id"])
+    distinct = staged(named.groupBy("claim_id", "record_seq", *shown).agg(F.count("*").alias("copies")))
+    kept = distinct.where(is_valid_record()).groupBy("claim_id").agg(F.max("record_seq").alias("kept_seq"))
+    role = (
+        F.when(F.isnull("record_seq"), "no_source")
+        .when(has_invalid_amount(), "invalid")
+        .when(F.col("record_seq") == F.col("kept_seq"), "current")
+        .otherwise("superseded")
+    )
+    traced = balances.select("ar_id", "claim_id", "balance_amount")
+    return traced.join(lookup(distinct, kept, ["claim_id"]), "claim_id", "left").select(
+        *traced.columns, "record_seq", role.alias("record_role"), F.zeroifnull("copies").alias("copies"), *shown
+    )
+
+
 def ar_bucket_share(balances: DataFrame) -> DataFrame:
     """Balances by age and line of business, with each line's share of the bucket's rounded totals."""
     bucket_total = F.sum("total_balance").over(Window.partitionBy("aging_bucket"))

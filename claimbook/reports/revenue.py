@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimbook.functions.claims import (
@@ -120,19 +120,18 @@ def monthly_revenue_by_lob(claims: DataFrame, since: date = REPORT_START) -> Dat
 
 def month_end_summary(claims: DataFrame, month: date) -> DataFrame:
     """One month's volume, money and denial rate per line of business."""
+    report = claims.where(F.col("service_month") == month).groupBy("service_month", "lob").agg(*_month_end_figures())
+    return as_doubles(report).orderBy("lob")
+
+
+def landed_month_summary(claims: DataFrame, month: date) -> DataFrame:
+    """`month_end_summary` with the number of claims that came from a file, also for other months that have some."""
     report = (
-        claims.where(F.col("service_month") == month)
-        .groupBy("service_month", "lob")
-        .agg(
-            F.count("*").alias("total_claims"),
-            count_status(PAID).alias("paid_claims"),
-            count_status(DENIED).alias("denied_claims"),
-            total("billed_amount").alias("total_billed"),
-            total("paid_amount").alias("total_collected"),
-            denial_rate_pct().alias("denial_rate_pct"),
-        )
+        claims.groupBy("service_month", "lob")
+        .agg(*_month_end_figures(), F.count("file_name").alias("landed_claims"))
+        .where((F.col("service_month") == month) | (F.col("landed_claims") > 0))
     )
-    return as_doubles(report).orderBy("lob")
+    return as_doubles(report).orderBy("service_month", "lob")
 
 
 def top_members(claims: DataFrame, members: DataFrame, count: int = 10) -> DataFrame:
@@ -269,3 +268,14 @@ def _monthly_collection_rates(claims: DataFrame, lob: str, first_year: int, last
         .groupBy("service_month")
         .agg(F.count("*").alias("total_claims"), collection_rate_pct(4).alias("collection_rate_pct"))
     )
+
+
+def _month_end_figures() -> list[Column]:
+    return [
+        F.count("*").alias("total_claims"),
+        count_status(PAID).alias("paid_claims"),
+        count_status(DENIED).alias("denied_claims"),
+        total("billed_amount").alias("total_billed"),
+        total("paid_amount").alias("total_collected"),
+        denial_rate_pct().alias("denial_rate_pct"),
+    ]

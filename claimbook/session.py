@@ -1,8 +1,11 @@
-"""The Spark session used by the command line and the tests."""
+"""The Spark session used by the command line and the tests, and changing a session for a moment."""
 
-from collections.abc import Mapping
+import re
+import threading
+from collections.abc import Callable, Collection, Iterator, Mapping
+from contextlib import ExitStack, contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 SETTINGS = {
     # Row-level joins count on adaptive execution to split the partitions of hot keys.
@@ -19,6 +22,8 @@ SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
 }
 
+_VIEW_NAMES = threading.Lock()
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Return a session with the library's settings; without `master`, spark-submit's choice stands."""
@@ -26,3 +31,31 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     if master:
         builder = builder.master(master)
     return builder.getOrCreate()
+
+
+@contextmanager
+def changed_settings(spark: SparkSession, changes: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for the length of a block."""
+    with ExitStack() as undo:
+        for name, value in changes.items():
+            before = spark.conf.get(name, None)
+            spark.conf.set(name, value)
+            if before is None:
+                undo.callback(spark.conf.unset, name)
+            else:
+                undo.callback(spark.conf.set, name, before)
+        yield
+
+
+def run_sql(spark: SparkSession, statement: str, names: Collection[str], read: Callable[[str], DataFrame]) -> DataFrame:
+    """Run a statement in which each of `names` stands for the rows that `read` gives it. It cannot read paths.
+
+    The names are views only while the statement is analysed, one statement at a time, so no other can reach them.
+    """
+    mentioned = set(re.findall(r"\w+", statement.lower()))
+    tables = {name: read(name) for name in names if name.lower() in mentioned}
+    with _VIEW_NAMES, changed_settings(spark, {"spark.sql.runSQLOnFiles": "false"}), ExitStack() as views:
+        for name, rows in tables.items():
+            rows.createOrReplaceTempView(name)
+            views.callback(spark.catalog.dropTempView, name)
+        return spark.sql(statement)

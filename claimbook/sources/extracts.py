@@ -137,6 +137,7 @@ SCHEMAS = {
     "landing_lines": _columns(
         file_name=TEXT, line_no=LongType(), feed=TEXT, line_text=TEXT, landed_at=TimestampNTZType()
     ),
+    "remittance_files": _columns(file_id=LongType(), landed_at=TimestampNTZType(), content=TEXT),
 }
 
 

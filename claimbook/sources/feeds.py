@@ -9,40 +9,50 @@ from pyspark.sql import functions as F
 
 from claimbook.concurrency import run_together
 from claimbook.functions.csv import record_fault, split_record, typed_fields
+from claimbook.operators.joins import lookup
+from claimbook.operators.ranking import with_running_totals
+from claimbook.scratch import staged
 from claimbook.sources.extracts import CLAIM_FIELDS, SCHEMAS
-from claimbook.sources.landing import feed_folder, read_lines, with_record_flag
+from claimbook.sources.landing import feed_folder, read_lines, with_line_numbers, with_record_flag
 from claimbook.sources.schema import Schema
+from claimbook.sources.tables import Table
 
 FEEDS = {"claims": CLAIM_FIELDS, "members": SCHEMAS["bronze_members"], "providers": SCHEMAS["bronze_providers"]}
 
 QUARANTINE = "quarantine_landing"
 AUDIT = "landing_audit"
 
+# Landed records are numbered from here on, so that they never take a number that the billing system gives out later.
+LANDED_RECORD_SEQ = 10**18
 
-@contextmanager
-def checked(lines: DataFrame) -> Iterator[DataFrame]:
-    """The lines with their `fields`, or else their `fault` and text, cached so that several writes parse once."""
+
+def parse(flagged: DataFrame) -> DataFrame:
+    """The lines, which have `is_record`, with their `fields`, or else with their `fault` and text."""
     fault = F.lit("unknown_feed")
     for feed, columns in FEEDS.items():
         fault = F.when(F.col("feed") == feed, record_fault(F.col("fields"), columns)).otherwise(fault)
     is_sound = F.col("fault").isNull()
-    parsed = (
-        with_record_flag(lines)
-        .withColumn("fields", split_record(F.col("raw_text")))
+    return (
+        flagged.withColumn("fields", split_record(F.col("raw_text")))
         .withColumn("fault", fault)
         .withColumns({"fields": F.when(is_sound, F.col("fields")), "raw_text": F.when(~is_sound, F.col("raw_text"))})
-        .persist()
     )
+
+
+@contextmanager
+def checked(lines: DataFrame) -> Iterator[DataFrame]:
+    """The lines parsed, and cached so that several writes parse once."""
+    parsed = parse(with_record_flag(lines)).persist()
     try:
         yield parsed
     finally:
         parsed.unpersist()
 
 
-def good_records(parsed: DataFrame, feed: str) -> DataFrame:
-    """The faultless records of a feed with their declared types, and the name of their file."""
+def good_records(parsed: DataFrame, feed: str, *extra: str) -> DataFrame:
+    """The faultless records of a feed with their declared types, the name of their file and any `extra` columns."""
     good = parsed.where(F.col("is_record") & F.col("fault").isNull() & (F.col("feed") == feed))
-    return good.select(*typed_fields(F.col("fields"), FEEDS[feed]), "file_name")
+    return good.select(*typed_fields(F.col("fields"), FEEDS[feed]), "file_name", *extra)
 
 
 def bad_records(parsed: DataFrame) -> DataFrame:
@@ -64,7 +74,10 @@ def require_feed_schema(schema: Schema) -> None:
     """Refuse a schema whose bronze claims are numbered records, which silver needs and landed claims are not."""
     bronze = schema.table("bronze_claims")
     if bronze.exists() and "record_seq" in bronze.version().schema.names:
-        raise ValueError(f"{schema.location} holds numbered claim records; load landed files into their own schema")
+        raise ValueError(
+            f"{schema.location} holds numbered claim records; close a month from the landed files, "
+            "or load them into their own schema"
+        )
 
 
 def load_feeds(schema: Schema, landing: str, only_feed: str | None = None) -> None:
@@ -76,3 +89,30 @@ def load_feeds(schema: Schema, landing: str, only_feed: str | None = None) -> No
         tables = {f"bronze_{feed}": good_records(parsed, feed) for feed in ([only_feed] if only_feed else FEEDS)}
         tables[QUARANTINE] = bad_records(parsed)
         run_together(schema.spark, [partial(schema.table(name).replace, rows) for name, rows in tables.items()])
+
+
+def new_landed_claims(schema: Schema, landing: str) -> dict[str, DataFrame]:
+    """For the quarantine and for `bronze_claims`, the records of the landed claim files that the table lacks.
+
+    Good records get their `file_name`, their `line_no`, and a `record_seq` above all stored ones that rises with
+    the time of landing, the file's name and the line. A file is known by its name.
+    """
+    bronze, quarantine = schema.table("bronze_claims"), schema.table(QUARANTINE)
+    parsed = staged(parse(with_line_numbers(read_lines(schema.spark, feed_folder(landing, "claims")))))
+    good = _of_other_files(good_records(parsed, "claims", "line_no", "landed_at"), bronze)
+
+    files = good.groupBy("landed_at", "file_name").agg(F.max("line_no").alias("lines"))
+    files = with_running_totals(files, [], [F.col("landed_at"), F.col("file_name")], {"so_far": F.col("lines")})
+    highest = F.greatest(bronze.read().agg(F.max("record_seq")).scalar(), F.lit(LANDED_RECORD_SEQ))
+    starts = files.select("landed_at", "file_name", (highest + F.col("so_far") - F.col("lines")).alias("start"))
+    numbered = lookup(good, starts, ["landed_at", "file_name"]).withColumn("record_seq", F.expr("start + line_no"))
+    return {
+        QUARANTINE: _of_other_files(bad_records(parsed), quarantine),
+        "bronze_claims": numbered.drop("landed_at", "start"),
+    }
+
+
+def _of_other_files(records: DataFrame, table: Table) -> DataFrame:
+    if not table.exists() or "file_name" not in table.version().schema.names:
+        return records
+    return lookup(records, table.read().select("file_name").distinct(), ["file_name"], "left_anti")

@@ -1,14 +1,18 @@
 """The landing folder, where CSV files wait to be loaded.
 
-Each feed has a folder `<landing>/feed=<feed>`. A delivery in it is either a plain file, or a folder
-`file_name=<name>` whose parts each begin with the header, which lets a large file be written in parallel.
+Each feed has a folder `<landing>/feed=<feed>`. A delivery in it is either a plain file, which landed when it was
+last modified, or is made of parts under `file_name=<name>/landed_at=<microseconds>/lines_before=<count>`, which
+lets a large file be written in parallel. The parts, end to end, are the file.
 """
 
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from claimbook.functions.dates import wall_clock
 from claimbook.operators.joins import lookup
-from claimbook.operators.scan_order import number_within_splits
+from claimbook.operators.scan_order import number_within_files, number_within_splits
 from claimbook.sources.files import Folder
 
 LINES_PER_PART = 1_000_000
@@ -25,26 +29,23 @@ def feed_folder(landing: str, feed: str) -> str:
 
 def land_files(lines: DataFrame, landing: str, lines_per_part: int = LINES_PER_PART) -> None:
     """Write archived lines (`feed`, `file_name`, `line_no`, `line_text`) into the landing folder, unchanged."""
-    headers = lines.groupBy(_FILE).agg(
-        F.min("line_no").alias("header_no"), F.min_by("line_text", "line_no").alias("header")
-    )
-    lines = lines.select(*_FILE, F.floor(F.col("line_no") / lines_per_part).alias("part"), "line_no", "line_text")
-    part_starts = lines.groupBy(*_FILE, "part").agg(F.min("line_no").alias("first_no"))
-    repeated_headers = (
-        lookup(part_starts, headers, _FILE)
-        .where(F.col("first_no") > F.col("header_no"))
-        .select(*_FILE, "part", "header_no", "header")
-    )
+    files = lines.groupBy(_FILE).agg(F.min("line_no").alias("header_no"), F.min("landed_at").alias("first_landed"))
+    index = F.col("line_no") - F.col("header_no")
+    part = {
+        **{name: _encoded(F.col(name)) for name in _FILE},
+        "landed_at": F.timestamp_diff("MICROSECOND", wall_clock(datetime(1970, 1, 1)), "first_landed"),
+        "lines_before": index - index % lines_per_part,
+    }
     # Naming the number of writers keeps Spark from handing many small files to a single task.
     writers = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     (
-        lines.union(repeated_headers)
-        .withColumns({name: _encoded(F.col(name)) for name in _FILE})
-        .repartition(writers, *_FILE, "part")
-        .sortWithinPartitions(*_FILE, "part", "line_no")
-        .drop("line_no")
+        lookup(lines, files, _FILE)
+        .withColumns(part)
+        .repartition(writers, *part)
+        .sortWithinPartitions(*part, "line_no")
+        .select(*part, "line_text")
         .write.mode("append")
-        .partitionBy(*_FILE, "part")
+        .partitionBy(*part)
         .text(landing, lineSep="\r\n")
     )
 
@@ -67,20 +68,38 @@ def with_record_flag(lines: DataFrame) -> DataFrame:
     The header is told by its position, whatever it says. Lines are numbered within their split rather than
     their file, so no task gets more than a split of a large file.
     """
-    is_header = (F.col("split_start") == 0) & (F.col("line_in_split") == 1)
-    return number_within_splits(lines, "line_in_split").select(
+    opens_part = (F.col("split_start") == 0) & (F.col("line_in_split") == 1)
+    return _flagged(number_within_splits(lines, "line_in_split"), opens_part & (_lines_before() == 0))
+
+
+def with_line_numbers(lines: DataFrame) -> DataFrame:
+    """Like `with_record_flag`, with each line's `line_no` in its file and the file's `landed_at` in microseconds."""
+    line_no = _lines_before() + F.col("line_in_part")
+    landed_at = F.coalesce(_path_value("landed_at").cast("long"), F.unix_micros("modified_at"))
+    numbered = number_within_files(lines, "line_in_part")
+    return _flagged(numbered, line_no == 1, line_no.alias("line_no"), landed_at.alias("landed_at"))
+
+
+def _flagged(lines: DataFrame, is_header: Column, *extra: Column) -> DataFrame:
+    return lines.select(
         _path_value("feed").alias("feed"),
         F.coalesce(_path_value("file_name"), _decoded(F.substring_index("path", "/", -1))).alias("file_name"),
         "raw_text",
         (~is_header & (F.col("raw_text") != "")).alias("is_record"),
+        *extra,
     )
 
 
+def _lines_before() -> Column:
+    return F.zeroifnull(_path_value("lines_before").cast("long"))
+
+
 def _located(text: DataFrame) -> DataFrame:
     line = F.col("value")
     return text.select(
         F.col("_metadata.file_path").alias("path"),
         F.col("_metadata.file_block_start").alias("split_start"),
+        F.col("_metadata.file_modification_time").alias("modified_at"),
         F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line).alias("raw_text"),
     )
 

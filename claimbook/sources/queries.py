@@ -12,11 +12,12 @@ from pyspark.sql.types import TimestampNTZType
 from claimbook.layers import refresh
 from claimbook.layers.access import Layers
 from claimbook.layers.silver import current_claims
-from claimbook.operators.masking import masked
+from claimbook.operators.masking import PROTECTED_COLUMNS, masked
 from claimbook.operators.stacking import stack_labelled
 from claimbook.periods import RUN_TIME, month_start
-from claimbook.scratch import scratch_folder
-from claimbook.sources import feeds
+from claimbook.scratch import scratch_folder, staged
+from claimbook.serving import Caller
+from claimbook.sources import feeds, remittance
 from claimbook.sources.export import read_export, write_export
 from claimbook.sources.files import Folder
 from claimbook.sources.inspection import describe_files, describe_history
@@ -25,10 +26,17 @@ from claimbook.sources.rosters import record_new_rosters
 from claimbook.sources.schema import Schema, open_schema
 from claimbook.sources.tables import Table
 
-# The group that each protected member column needs, and the groups of the two roles that are served members.
-PROTECTED_COLUMNS = {"date_of_birth": "PHI_ACCESS"}
+# The groups of the roles that are served members.
 ROLES = {"analyst": ["FINANCE"], "auditor": ["FINANCE", "PHI_ACCESS"]}
 
+CLAIMS_BY_BIRTH_YEAR = """
+SELECT nullif(left(date_of_birth, 4), '') AS birth_year, count(*) AS member_count,
+       sum(claim_count) AS claim_count, CAST(sum(paid_amount) AS DECIMAL(18, 2)) AS total_paid
+FROM (SELECT member_id, count(*) AS claim_count, sum(paid_amount) AS paid_amount FROM current_claims GROUP BY 1)
+JOIN bronze_members USING (member_id)
+GROUP BY 1
+"""
+
 
 def ingest_claims_csv(spark: SparkSession, location: str, target: str | None = None) -> DataFrame:
     """Load the landed claim files into bronze, quarantining malformed records; return the loaded ones."""
@@ -40,6 +48,27 @@ def ingest_bronze_feeds(spark: SparkSession, location: str, target: str | None =
     return _ingest(spark, location, target).read(feeds.AUDIT)
 
 
+def ingest_remittance_files(spark: SparkSession, location: str, target: str | None = None) -> DataFrame:
+    """Load the payers' 835 files into bronze deposits, payments and adjustments; return the claim payments."""
+    layers, schema = Layers(spark, location), open_schema(spark, target)
+    remittance.load_remittances(schema, layers.raw("remittance_files"))
+    return remittance.with_denial_category(schema.read(remittance.PAYMENTS), layers.raw("denial_codes"))
+
+
+def remittance_deposits(spark: SparkSession, location: str) -> DataFrame:
+    """Each deposit in the 835 files, balanced against its claims and other adjustments, and whether it was resent."""
+    segments = remittance.read_segments(Layers(spark, location).raw("remittance_files"))
+    return remittance.with_resent_flag(staged(remittance.deposits(segments))).drop("landed_at", "payer_name")
+
+
+def remittance_adjustments(spark: SparkSession, location: str) -> DataFrame:
+    """Why payers paid less than was billed: every adjustment in the 835 files, with its reason and denial category."""
+    layers = Layers(spark, location)
+    rows = remittance.adjustments(remittance.read_segments(layers.raw("remittance_files")))
+    coded = remittance.with_denial_category(rows, layers.raw("denial_codes"), "carc_code")
+    return coded.select(*rows.columns[:-1], "denial_category", "adjustment_amount")
+
+
 def export_csv(spark: SparkSession, location: str, target: str | None = None) -> DataFrame:
     """Export each denial notice once as CSV, payer notes included; return the rows read back from the files."""
     notices = Layers(spark, location).raw("claim_denials")
@@ -132,6 +161,21 @@ def mask_columns(spark: SparkSession, location: str) -> DataFrame:
     return stack_labelled("caller", {role: masked(members, PROTECTED_COLUMNS, held) for role, held in ROLES.items()})
 
 
+def serve_masked(spark: SparkSession, location: str, statement: str = CLAIMS_BY_BIRTH_YEAR) -> DataFrame:
+    """Show what one SQL statement reveals to each role and to a guest: export each one's result and read it back.
+
+    The statement reads `bronze_members` and `current_claims`, stored in a throwaway schema.
+    """
+    layers, schema = Layers(spark, location), open_schema(spark, None)
+    refresh.store_together(schema, {"bronze_members": layers.members, "current_claims": current_claims(layers.records)})
+    exports = {}
+    for role, groups in (ROLES | {"guest": []}).items():
+        caller, export = Caller(spark, schema.location, groups), schema.path(f"exports/{role}")
+        caller.export(statement, export)
+        exports[role] = read_export(spark, export, caller.sql(statement).schema)
+    return stack_labelled("caller", exports)
+
+
 def _ingest(spark: SparkSession, location: str, target: str | None, only_feed: str | None = None) -> Schema:
     lines, landing = Layers(spark, location).raw("landing_lines"), scratch_folder(spark, "landing")
     if only_feed:

@@ -1,21 +1,24 @@
-"""Loading X12 835 remittance files, in which payers say what they paid on each claim and why not the rest.
+"""Reading X12 835 remittance files, in which payers say what they paid on each claim and why not the rest.
 
-A file is a run of segments. ST opens a transaction, which is one deposit: BPR gives its amount and date, TRN
-its trace number and N1 its payer. Each CLP in it opens a claim, whose CAS segments list the adjustments, on
-the claim itself or on its service lines. PLB adjusts the deposit apart from any claim, and SE closes it.
+A file is a run of segments, with the delimiters that its ISA header sets. ST opens a transaction, which is one
+deposit: BPR gives its amount and date, and TRN its trace number and payer. Each CLP in it opens a claim, whose
+CAS segments list the adjustments, on the claim itself or on the service line of the SVC before them. PLB adjusts
+the deposit apart from any claim, and SE closes it.
+
+Nothing is repaired. What is malformed is rejected, in the smallest unit that keeps the rest right: a file without
+a header, a transaction without its SE, a claim without an id or with a bad amount, or a single adjustment.
 """
 
-import re
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from claimbook.concurrency import run_together
 from claimbook.functions.claims import DENIED, PAID
 from claimbook.functions.dates import iso_date
 from claimbook.operators.joins import lookup
-from claimbook.operators.scan_order import with_landmarks
+from claimbook.scratch import staged
 from claimbook.sources.extracts import MONEY
 from claimbook.sources.schema import Schema
 
@@ -24,146 +27,218 @@ ADJUSTMENTS = "bronze_remit_adjustments"
 DEPOSITS = "bronze_remit_deposits"
 QUARANTINE = "quarantine_remittances"
 
-# The claim status codes of CLP02: processed by any payer in line, denied, and reversal of an earlier payment.
-STATUS_CODES = {PAID: ("1", "2", "3", "19", "20", "21"), DENIED: ("4",), "REVERSED": ("22",)}
-
-# The elements that hold amounts. In CAS each comes straight after its reason code.
-_AMOUNT_ELEMENTS = {"BPR": (2,), "CLP": (3, 4, 5), "CAS": (3, 6, 9, 12, 15, 18), "PLB": (4, 6, 8, 10, 12, 14)}
-_REQUIRED_ELEMENTS = {"BPR": (2,), "CLP": (1, 2, 3, 4), "CAS": (1, 2, 3), "PLB": (4,)}
-_AMOUNT = r"\A-?(?:\d{1,16}(?:\.\d{0,2})?|\.\d{1,2})\z"
+REVERSED = "REVERSED"
 
-_DEPOSIT = ["file_id", "deposit_no"]
-_CLAIM = ["claim_no", "file_id"]
+# The claim status codes of CLP02: processed by any payer in line, denied, and reversal of an earlier payment.
+STATUS_CODES = {PAID: ("1", "2", "3", "19", "20", "21"), DENIED: ("4",), REVERSED: ("22",)}
+
+# The places in the header, counted from 1, of the characters that separate elements, components and segments.
+_ELEMENT_AT, _COMPONENT_AT, _SEGMENT_AT = 4, 105, 106
+_AMOUNT = r"\A-?(?:\d{1,16}(?:\.\d{1,2})?|\.\d{1,2})\z"
+# A CAS or PLB segment has room for six adjustments.
+_SLOTS = range(1, 7)
+
+_DEPOSIT = ["file_id", "transaction_no"]
+_CLAIM = ["file_id", "claim_no"]
+_DEPOSIT_DETAILS = ["payer_id", "payer_name", "trace_number", "payment_date"]
+
+
+def read_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The files under `folder` as rows like those of the `remittance_files` extract; the id is a hash of the path."""
+    text = spark.read.options(recursiveFileLookup=True).text(folder, wholetext=True)
+    return text.select(
+        F.xxhash64("_metadata.file_path").alias("file_id"),
+        F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("landed_at"),
+        F.col("value").alias("content"),
+    )
 
 
-def read_segments(spark: SparkSession, folder: str, separator: str = "*", terminator: str = "~") -> DataFrame:
-    """Every segment of the files under `folder`, with its `elements`, its place and any `fault`.
+def read_segments(files: DataFrame) -> DataFrame:
+    """Every segment of the files, with its `elements`, its transaction and claim, and any `fault`.
 
-    `deposit_no` and `claim_no` are the numbers, within the file, of the ST and the CLP that it falls under.
-    `file_id` is a hash of `path`, and lighter to shuffle. Line breaks after the terminator are allowed.
+    `transaction_no` and `claim_no` count a file's ST and CLP segments, rejected ones included. The segments are
+    shuffled once, by file, and a file is never more than its one input row held.
     """
-    text = spark.read.schema("value string").options(lineSep=terminator, recursiveFileLookup=True).text(folder)
-    elements = F.split("raw_text", re.escape(separator))
-    segments = (
-        text.select(
-            F.col("_metadata.file_path").alias("path"),
-            F.col("_metadata.file_block_start").alias("split_start"),
-            F.btrim("value", F.lit("\r\n")).alias("raw_text"),
-        )
-        .where(F.col("raw_text") != "")
-        .withColumn("elements", elements)
-        .withColumn("tag", _element(0))
-        .withColumn("fault", _format_fault())
+    tag, in_order = F.col("tag"), Window.partitionBy("file_id").orderBy("segment_no")
+    so_far, before = (in_order.rowsBetween(Window.unboundedPreceding, end) for end in (0, -1))
+    after = in_order.orderBy(F.desc("segment_no")).rowsBetween(Window.unboundedPreceding, -1)
+    nearest_end = F.last(F.when(tag.isin("ST", "SE"), tag), ignorenulls=True)
+    loop = F.struct("tag", _element(1).alias("claim_id"), _claim_fault().alias("fault"))
+    placed = _split(files).withColumns(
+        {
+            "transaction_no": F.count_if(tag == "ST").over(so_far).cast("int"),
+            "claim_no": F.count_if(tag == "CLP").over(so_far).cast("int"),
+            "loop": F.last(F.when(tag.isin("ST", "LX", "CLP", "PLB", "SE"), loop), ignorenulls=True).over(so_far),
+            "is_opened": (tag == "ST") | nearest_end.over(before).eqNullSafe("ST"),
+            "is_closed": (tag == "SE") | nearest_end.over(after).eqNullSafe("SE"),
+        }
+    )
+    fault = (
+        F.when(~F.col("has_header"), "not_a_remittance_file")
+        .when(~tag.rlike(r"\A[A-Z][A-Z0-9]{1,2}\z"), "not_a_segment")
+        .when(~F.col("is_opened"), F.when(tag.isin("BPR", "CLP", "CAS", "PLB"), "outside_transaction"))
+        .when(~F.col("is_closed"), "unfinished_transaction")
+        .when(F.col("loop.tag") == "CLP", F.col("loop.fault"))
+        .when(tag.isin("CAS", "SVC"), "outside_claim")
     )
-    # Splitting the text again is cheaper than shuffling and storing its elements beside it.
-    return _placed(segments.drop("elements")).withColumns({"elements": elements, "file_id": F.xxhash64("path")})
+    judged = placed.select(
+        "*",
+        "loop.claim_id",
+        (F.col("has_header") & F.col("is_opened") & F.col("is_closed")).alias("in_transaction"),
+        fault.alias("fault"),
+    )
+    return staged(judged.drop("loop", "is_opened", "is_closed", "has_header"))
 
 
 def deposits(segments: DataFrame) -> DataFrame:
-    """One row per transaction. It balances if its amount is its claims' payments less its other adjustments."""
-    withheld = sum(F.zeroifnull(_amount(index)) for index in _AMOUNT_ELEMENTS["PLB"])
-    paid_on = iso_date(F.regexp_replace(_element(16), r"\A(\d{4})(\d{2})(\d{2})\z", "$1-$2-$3"))
-    totals = (
-        segments.where(F.col("deposit_no").isNotNull() & F.col("tag").isin("ST", "BPR", "TRN", "N1", "CLP", "PLB"))
-        .groupBy(*_DEPOSIT, "path")
-        .agg(
-            F.max(F.when(_is_sound("N1") & (_element(1) == "PR"), _element(2))).alias("payer_name"),
-            F.max(F.when(_is_sound("TRN"), _element(2))).alias("trace_number"),
-            F.max(F.when(_is_sound("BPR"), paid_on)).alias("payment_date"),
-            F.max(F.when(_is_sound("BPR"), _amount(2))).alias("deposit_amount"),
-            F.count_if(_is_sound("CLP")).alias("claim_count"),
-            F.sum(F.when(_is_sound("CLP"), _amount(4)).otherwise(0)).cast(MONEY).alias("claims_paid"),
-            F.sum(F.when(_is_sound("PLB"), withheld).otherwise(0)).cast(MONEY).alias("withheld_amount"),
-        )
+    """One row per finished transaction. Its `imbalance` is what its claims and other adjustments leave unexplained."""
+    tag, is_loaded_claim = F.col("tag"), _is_sound("CLP")
+
+    def first(condition: Column, value: Column) -> Column:
+        return F.min(F.when(condition, F.struct("segment_no", value.alias("value"))))["value"]
+
+    paid_on = F.regexp_replace(F.regexp_extract(_element(16), r"\A\d{8}\z", 0), r"(....)(..)(..)", "$1-$2-$3")
+    withheld = sum(F.zeroifnull(_amount(2 + 2 * slot)) for slot in _SLOTS)
+    stated_count = first(tag == "SE", F.regexp_extract(_element(1), r"\A\d+\z", 0).try_cast("long"))
+    length = first(tag == "SE", F.col("segment_no")) - F.min("segment_no") + 1
+    transactions = segments.where("in_transaction").groupBy(*_DEPOSIT, "landed_at")
+    totals = transactions.agg(
+        first(tag == "TRN", _element(3)).alias("payer_id"),
+        first((tag == "N1") & (_element(1) == "PR"), _element(2)).alias("payer_name"),
+        first(tag == "TRN", _element(2)).alias("trace_number"),
+        first(tag == "BPR", iso_date(paid_on)).alias("payment_date"),
+        first(tag == "BPR", _element(4)).alias("payment_method"),
+        first(tag == "BPR", _amount(2)).alias("deposit_amount"),
+        F.count_if(is_loaded_claim).alias("loaded_claims"),
+        F.count_if((tag == "CLP") & ~is_loaded_claim).alias("rejected_claims"),
+        F.sum(F.when(is_loaded_claim, _amount(4)).otherwise(0)).cast(MONEY).alias("claims_paid"),
+        F.sum(F.when(tag == "PLB", withheld).otherwise(0)).cast(MONEY).alias("provider_adjustments"),
+        stated_count.eqNullSafe(length).alias("segment_count_ok"),
     )
-    expected = F.col("claims_paid") - F.col("withheld_amount")
-    return totals.withColumn("is_balanced", F.col("deposit_amount").eqNullSafe(expected))
+    imbalance = F.col("deposit_amount") + F.col("provider_adjustments") - F.col("claims_paid")
+    return totals.select(*totals.columns[:-1], imbalance.cast(MONEY).alias("imbalance"), "segment_count_ok")
 
 
-def adjustments(segments: DataFrame) -> DataFrame:
-    """One row per adjustment of a claim, with its reason code written as in `CO-197`."""
-    listed = [
-        F.struct(F.concat_ws("-", _element(1), _element(index - 1)).alias("carc_code"), _amount(index).alias("amount"))
-        for index in _AMOUNT_ELEMENTS["CAS"]
-    ]
-    rows = segments.where(_is_sound("CAS")).select(*_CLAIM, "segment_no", F.inline(F.array(listed)))
-    return rows.where(F.col("amount").isNotNull())
+def with_resent_flag(deposit_rows: DataFrame) -> DataFrame:
+    """Add `is_resent`: whether a deposit with the same payer and trace number landed earlier."""
+    trace, arrival = ["payer_id", "trace_number"], F.struct("landed_at", *_DEPOSIT)
+    originals = deposit_rows.groupBy(trace).agg(F.min(arrival).alias("original"))
+    is_resent = F.coalesce(F.col("original") < arrival, F.lit(False))
+    return lookup(deposit_rows, originals, trace).select(*deposit_rows.columns, is_resent.alias("is_resent"))
 
 
-def payments(segments: DataFrame, deposit_rows: DataFrame, adjustment_rows: DataFrame) -> DataFrame:
-    """One row per claim payment. It balances if the adjustments explain all of the charge that was not paid.
+def adjustments(segments: DataFrame) -> DataFrame:
+    """One row per sound adjustment of a loaded claim, with its service line and a reason code such as `CO-197`."""
+    is_line = F.col("tag") == "SVC"
+    so_far = Window.partitionBy(_CLAIM).orderBy("segment_no")
+    procedure = F.nullif(F.split_part(_element(1), F.col("component_separator"), F.lit(2)), F.lit(""))
+    placed = segments.where(_is_sound("CAS") | _is_sound("SVC")).withColumns(
+        {
+            "cas_no": F.count_if(~is_line).over(so_far).cast("int"),
+            "service_line": F.count_if(is_line).over(so_far).cast("int"),
+            "line": F.last(F.when(is_line, F.struct(procedure.alias("procedure_code"))), ignorenulls=True).over(so_far),
+        }
+    )
+    slots = placed.where(~is_line).select("*", F.inline(_slots())).dropna(subset=["carc_code", "adjustment_amount"])
+    return slots.select(
+        *_CLAIM, "cas_no", "slot", "claim_id", "service_line", "line.procedure_code", "carc_code", "adjustment_amount"
+    )
 
-    A denied claim's `denial_code` is the reason for its largest adjustment.
-    """
+
+def payments(segments: DataFrame, deposit_rows: DataFrame) -> DataFrame:
+    """One row per loaded claim payment of these deposits, with the deposit's payer, trace number and date."""
     status = F.coalesce(*[F.when(_element(2).isin(*codes), name) for name, codes in STATUS_CODES.items()])
     claims = segments.where(_is_sound("CLP")).select(
-        *_CLAIM,
-        "deposit_no",
-        _element(1).alias("claim_id"),
+        *_DEPOSIT,
+        "claim_no",
+        "claim_id",
         _element(7).alias("payer_claim_id"),
+        _element(2).alias("status_code"),
         F.coalesce(status, F.lit("OTHER")).alias("claim_status"),
         _amount(3).alias("billed_amount"),
         _amount(4).alias("paid_amount"),
         _amount(5).alias("member_liability"),
     )
-    explained = adjustment_rows.groupBy(_CLAIM).agg(
-        F.sum("amount").alias("adjusted"), F.max(F.struct("amount", "carc_code")).alias("largest")
+    return lookup(claims, deposit_rows.select(*_DEPOSIT, *_DEPOSIT_DETAILS), _DEPOSIT, "inner")
+
+
+def original_payments(files: DataFrame) -> DataFrame:
+    """The files' payments, with each deposit counted once however often it was sent."""
+    segments = read_segments(files)
+    return payments(segments, with_resent_flag(staged(deposits(segments))).where("NOT is_resent"))
+
+
+def explained(payment_rows: DataFrame, adjustment_rows: DataFrame) -> DataFrame:
+    """Add each payment's `adjusted_amount`, and whether that explains all of the charge that was not paid.
+
+    A denied claim's `denial_code` is the reason for its largest adjustment.
+    """
+    totals = adjustment_rows.groupBy(_CLAIM).agg(
+        F.sum("adjustment_amount").alias("adjusted"), F.max(F.struct("adjustment_amount", "carc_code")).alias("largest")
     )
-    payers = deposit_rows.select(*_DEPOSIT, "payer_name", "trace_number", "payment_date")
     adjusted = F.zeroifnull("adjusted")
-    return lookup(claims.join(explained, _CLAIM, "left"), payers, _DEPOSIT).select(
-        *claims.columns,
+    return payment_rows.join(totals, _CLAIM, "left").select(
+        *payment_rows.columns,
         adjusted.cast(MONEY).alias("adjusted_amount"),
         (F.col("billed_amount") - F.col("paid_amount") == adjusted).alias("is_balanced"),
         F.when(F.col("claim_status") == DENIED, F.col("largest.carc_code")).alias("denial_code"),
-        "payer_name",
-        "trace_number",
-        "payment_date",
     )
 
 
-def with_denial_category(payment_rows: DataFrame, codes: DataFrame) -> DataFrame:
-    """Add the category of each `denial_code`: null if unlisted, and the first by name if several share the code."""
-    categories = codes.groupBy(F.col("carc_code").alias("denial_code")).agg(
+def with_denial_category(rows: DataFrame, codes: DataFrame, code_column: str = "denial_code") -> DataFrame:
+    """Add the category of each row's reason code: null if unlisted, and the first by name if several share it."""
+    categories = codes.groupBy(F.col("carc_code").alias(code_column)).agg(
         F.min("denial_category").alias("denial_category")
     )
-    return lookup(payment_rows, categories, ["denial_code"])
+    return lookup(rows, categories, [code_column])
+
+
+def rejects(segments: DataFrame) -> DataFrame:
+    """The segments that were rejected, or that hold a rejected adjustment, as they arrived and with the reason."""
+    has_bad_slot = F.exists(
+        _slots(), lambda slot: slot.is_filled & (slot.carc_code.isNull() | slot.adjustment_amount.isNull())
+    )
+    reason = F.coalesce("fault", F.when((F.col("tag") == "CAS") & has_bad_slot, "invalid_adjustment"))
+    raw_text = F.call_function("array_join", "elements", "element_separator")
+    listed = segments.select("file_id", "segment_no", reason.alias("reason"), raw_text.alias("raw_text"))
+    return listed.where(F.isnotnull("reason"))
 
 
-def load_remittances(schema: Schema, folder: str, separator: str = "*", terminator: str = "~") -> None:
-    """Replace the deposit, payment and adjustment tables with those of the files; quarantine faulty segments."""
-    segments = read_segments(schema.spark, folder, separator, terminator)
-    faulty = segments.where(F.col("fault").isNotNull())
+def load_remittances(schema: Schema, files: DataFrame) -> None:
+    """Replace the deposit, payment and adjustment tables with those of the files, and quarantine the rejects."""
+    segments = read_segments(files)
     tables = {
-        DEPOSITS: deposits(segments),
+        DEPOSITS: with_resent_flag(staged(deposits(segments))),
         ADJUSTMENTS: adjustments(segments),
-        QUARANTINE: faulty.select("path", "segment_no", F.col("fault").alias("reason"), "raw_text"),
+        QUARANTINE: rejects(segments),
     }
     run_together(schema.spark, [partial(schema.table(name).replace, rows) for name, rows in tables.items()])
-    schema.table(PAYMENTS).replace(payments(segments, schema.read(DEPOSITS), schema.read(ADJUSTMENTS)))
+    schema.table(PAYMENTS).replace(explained(payments(segments, schema.read(DEPOSITS)), schema.read(ADJUSTMENTS)))
+
+
+def _split(files: DataFrame) -> DataFrame:
+    """One row per non-empty segment, without line breaks. A file that lacks the header stays in one piece."""
+    content = F.col("content")
+    has_header = F.coalesce(content.startswith("ISA") & (F.length(content) >= _SEGMENT_AT), F.lit(False))
+    pieces = F.split(content, _literally(content.substr(_SEGMENT_AT, 1)))
+    texts = F.array_remove(F.transform(pieces, lambda piece: F.regexp_replace(piece, r"[\r\n]", "")), "")
+    delimited = files.select(
+        "file_id",
+        "landed_at",
+        has_header.alias("has_header"),
+        F.when(has_header, content.substr(_ELEMENT_AT, 1)).otherwise("*").alias("element_separator"),
+        content.substr(_COMPONENT_AT, 1).alias("component_separator"),
+        F.when(has_header, texts).otherwise(F.array(content)).alias("texts"),
+    )
+    rows = delimited.select("*", F.posexplode_outer("texts").alias("index", "text"))
+    elements = F.split("text", _literally(F.col("element_separator")))
+    rows = rows.withColumns({"segment_no": F.col("index") + 1, "elements": elements}).drop("texts", "index", "text")
+    return rows.withColumn("tag", F.get("elements", 0))
 
 
-def _placed(segments: DataFrame) -> DataFrame:
-    """Number the segments, tie each to its transaction and claim, and fault amounts that fall outside them."""
-    tag, deposit, claim = F.col("tag"), F.col("deposit_no"), F.col("claim_no")
-    landmarks = {
-        "deposit_no": tag == "ST",
-        "deposit_end": tag == "SE",
-        "claim_no": _is_sound("CLP"),
-        "loop_start": tag.isin("ST", "LX", "CLP", "PLB", "SE"),
-    }
-    in_deposit = deposit > F.zeroifnull("deposit_end")
-    in_claim = in_deposit & (claim == F.col("loop_start"))
-    misplaced = F.coalesce(
-        F.when(tag.isin(*_AMOUNT_ELEMENTS) & deposit.isNull(), "outside_transaction"),
-        F.when((tag == "CAS") & claim.isNull(), "outside_claim"),
-    )
-    return (
-        with_landmarks(segments, "segment_no", landmarks)
-        .withColumns({"deposit_no": F.when(in_deposit, deposit), "claim_no": F.when(in_claim, claim)})
-        .withColumn("fault", F.coalesce("fault", misplaced))
-        .drop("split_start", "deposit_end", "loop_start")
-    )
+def _literally(character: Column) -> Column:
+    """A pattern for just this character."""
+    return F.concat(F.lit(r"\x{"), F.hex(F.ascii(character)), F.lit("}"))
 
 
 def _element(index: int) -> Column:
@@ -171,17 +246,28 @@ def _element(index: int) -> Column:
 
 
 def _amount(index: int) -> Column:
-    return _element(index).try_cast(MONEY)
+    text = F.get("elements", index)
+    return F.when(text.rlike(_AMOUNT), text.try_cast(MONEY))
 
 
 def _is_sound(tag: str) -> Column:
-    return (F.col("tag") == tag) & F.col("fault").isNull()
+    return (F.col("tag") == tag) & F.isnull("fault")
 
 
-def _format_fault() -> Column:
-    fault = F.when(~F.get("elements", 0).rlike(r"\A[A-Z][A-Z0-9]{1,2}\z"), "not_a_segment")
-    for tag, amounts in _AMOUNT_ELEMENTS.items():
-        missing = F.array_contains(F.array([_element(index).isNull() for index in _REQUIRED_ELEMENTS[tag]]), True)
-        invalid = F.array_contains(F.array([_element(index).rlike(_AMOUNT) for index in amounts]), False)
-        fault = fault.when(F.col("tag") == tag, F.when(missing, "missing_element").when(invalid, "invalid_amount"))
-    return fault
+def _claim_fault() -> Column:
+    is_invalid = _amount(3).isNull() | _amount(4).isNull() | (_amount(5).isNull() & _element(5).isNotNull())
+    return F.when(_element(1).isNull(), "missing_claim_id").when(is_invalid, "invalid_amount")
+
+
+def _slots() -> Column:
+    """A CAS segment's slots. After the group, each has three elements: reason, amount and quantity."""
+    slots = [
+        F.struct(
+            F.lit(slot).alias("slot"),
+            F.concat(_element(1), F.lit("-"), _element(3 * slot - 1)).alias("carc_code"),
+            _amount(3 * slot).alias("adjustment_amount"),
+            F.coalesce(*map(_element, range(3 * slot - 1, 3 * slot + 2))).isNotNull().alias("is_filled"),
+        )
+        for slot in _SLOTS
+    ]
+    return F.array(*slots)

@@ -1,10 +1,9 @@
 """A schema: a folder of stored tables, one subfolder each."""
 
-import re
-
 from pyspark.sql import DataFrame, SparkSession
 
 from claimbook.scratch import scratch_folder
+from claimbook.session import run_sql
 from claimbook.sources.files import Folder
 from claimbook.sources.tables import DraftTable, MissingTable, Table
 
@@ -38,10 +37,8 @@ class Schema:
         return [name for name in Folder(self.spark, self.location).names() if self.table(name).exists()]
 
     def sql(self, query: str) -> DataFrame:
-        """Run Spark SQL, with each table that it names registered as a temporary view of its current rows."""
-        for name in set(re.findall(r"\w+", query.lower())).intersection(self.table_names()):
-            self.read(name).createOrReplaceTempView(name)
-        return self.spark.sql(query)
+        """Run Spark SQL over the current rows of the tables, unmasked."""
+        return run_sql(self.spark, query, self.table_names(), self.read)
 
 
 class Draft(Schema):

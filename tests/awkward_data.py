@@ -1,6 +1,6 @@
 """Small extracts in which the odd cases are the common ones.
 
-Every name, id, date of birth and note here is made up for the tests, and the corrupt CSV lines are deliberate.
+Every name, id, date of birth and note here is made up for the tests, and the corrupt lines and segments are deliberate.
 Values come from short lists, so that ties, halves and values right on a threshold occur all the time.
 """
 
@@ -51,6 +51,7 @@ def awkward_extracts(seed=7):
         "budget_lines": [_ledger_row(rng, "budget_line_id", "budget_amount", number) for number in range(160)],
         "expense_postings": _with_repeats(rng, [_ledger_row(rng, "posting_id", "amount", n) for n in range(220)]),
         "landing_lines": _landing_lines(rng),
+        "remittance_files": _remittance_files(rng, [row["claim_id"] or "" for row in bronze[:150]]),
     }
 
 
@@ -219,3 +220,36 @@ def _landing_lines(rng):
             rows.append((name, line_no, feed, line, landed_at))
     rng.shuffle(rows)
     return rows
+
+
+def remittance_file(segments, separator="*", component=":", terminator="~", line_break=""):
+    """An 835 file of segments that are written with `*` and `:`, behind a header that sets other delimiters."""
+    texts = ["ISA*00*SENDER*RECEIVER*".ljust(104) + ":", *segments]
+    delimiters = str.maketrans("*:", separator + component)
+    return "".join(text.translate(delimiters) + terminator + line_break for text in texts)
+
+
+def _remittance_files(rng, claim_ids):
+    def amount():
+        return rng.choice(["100", "80.00", "-80", "0", "-.5"] * 8 + ["", "N/A", "1E3", "12.345", " 1", "1.", "9" * 17])
+
+    def segment():
+        claim_id = rng.choice([*claim_ids, "", "unknown"])
+        return rng.choice(
+            [f"CLP*{claim_id}*{rng.choice(['1', '4', '22', '', '99'])}*{amount()}*{amount()}*{amount()}"] * 4
+            + [f"CAS*{rng.choice(['CO', 'CO', ''])}*197*{amount()}**16*{amount()}*1**{amount()}"] * 3
+            + ["SVC*HC:99213:25", "SVC*HC", f"PLB*1*2*WO*{amount()}*L6*{amount()}", "LX*1", "", "CLPX", "NM1*Zoë"]
+        )
+
+    def transaction():
+        day = rng.choice(["20250301", "20240105", "20250230", "2025-03-01", ""])
+        trace = f"TRN*1*{rng.choice([*range(40), ''])}*{rng.choice(['A', 'a', ''])}"
+        body = [f"BPR*I*{amount()}*C*ACH{'*' * 12}{day}", *[trace] * rng.choice([1, 1, 1, 0]), "N1*PR*PLAN"]
+        body += [segment() for _ in range(rng.randrange(25))]
+        count = rng.choice([len(list(filter(None, body))) + 2] * 4 + [f"0{len(body) + 2}", "x", ""])
+        return ["ST*835", *body, *[f"SE*{count}"] * rng.choice([1] * 9 + [0, 2]), *[segment()] * (rng.random() < 0.1)]
+
+    styles = [("*", ":", "~", "\r\n"), ("|", "\\", "!", ""), ("*", ">", "\n", ""), ("^", "<", "\r", "\n")]
+    contents = [remittance_file(sum((transaction() for _ in range(12)), []), *style) for style in styles * 3]
+    contents += [contents[0], contents[1][:900] + "\n" + contents[1][900:2000], contents[2][:60], "", "<html>"]
+    return [(number, datetime(2025, rng.choice([3, 4]), 1), content) for number, content in enumerate(contents)]

@@ -1,4 +1,5 @@
 import logging
+import os
 import shutil
 from datetime import date, datetime
 
@@ -8,12 +9,13 @@ from pyspark.sql.types import StringType
 
 from claimbook.layers import refresh
 from claimbook.operators.changes import differences
-from claimbook.periods import RUN_TIME
-from claimbook.plans.close import FULL, close_month
+from claimbook.periods import NEXT_RUN_TIME, RUN_TIME
+from claimbook.plans.close import FULL, INCREMENTAL, close_from_landing, close_month
 from claimbook.quality.checks import QualityGateError
+from claimbook.sources.feeds import QUARANTINE
 from claimbook.sources.schema import Schema
 from claimbook.sources.tables import MissingTable
-from tests.support import bag, frame, record, tuples
+from tests.support import bag, claim_line, deliver, frame, record, settings, tuples
 
 CLOSED_TABLES = ("bronze_claims", "silver_claims", refresh.MONTHLY_KPI)
 
@@ -144,3 +146,43 @@ def test_a_column_added_to_bronze_reaches_silver(loaded):
     loaded.table("bronze_claims").add_column("payer", StringType())
     refresh.refresh_silver_claims(loaded, RUN_TIME)
     assert "payer" in loaded.read("silver_claims").columns
+
+
+@pytest.mark.parametrize("mode", [INCREMENTAL, FULL])
+def test_landed_records_are_numbered_by_time_file_and_line_and_loaded_once(loaded, tmp_path, mode):
+    landing = tmp_path / "landing"
+
+    def land(name, landed_at, *lines):
+        deliver(landing, "claims", name, ["header", *lines])
+        os.utime(landing / "feed=claims" / name, (landed_at, landed_at))
+
+    def close():
+        with settings(loaded.spark, {"spark.sql.files.maxPartitionBytes": "700"}):
+            return tuples(close_from_landing(loaded, str(landing), NEXT_RUN_TIME, mode), "total_billed", "landed_claims")
+
+    land("z.csv", 1_000, *(claim_line("L", billed) for billed in range(1, 41)))
+    # The last line is corrupt on purpose.
+    land("b.csv", 2_000, claim_line("kept", 200), "", claim_line("M", 300), claim_line("N", "$4"))
+    land("a.csv", 2_000, claim_line("M", 1))
+    assert close() == [(540, 3)]
+    land("late.csv", 500, claim_line("L", 50))
+    assert close() == close() == [(550, 3)]
+
+    origins = tuples(loaded.read("bronze_claims").orderBy("record_seq"), "file_name", "line_no")
+    landed = [*(("z.csv", line) for line in range(2, 42)), ("a.csv", 2), ("b.csv", 2), ("b.csv", 4), ("late.csv", 2)]
+    assert origins == [(None, None)] * len(BRONZE) + landed
+    assert tuples(loaded.read(QUARANTINE), "file_name", "raw_text") == [("b.csv", claim_line("N", "$4"))]
+    assert tuples(loaded.read(refresh.MONTHLY_KPI), "kpi_date", "claims_received") == [(date(2025, 7, 1), 3)]
+
+
+def test_a_failed_check_leaves_landed_files_to_be_loaded_again(loaded, tmp_path):
+    landing = tmp_path / "landing"
+    deliver(landing, "claims", "a.csv", ["header"])
+    close_from_landing(loaded, str(landing), NEXT_RUN_TIME)
+    loaded.table("silver_claims").update(F.col("claim_id") == "kept", {"billed_amount": F.lit(-1)})
+    deliver(landing, "claims", "b.csv", ["header", claim_line("L")])
+    before = version_counts(loaded)
+    with pytest.raises(QualityGateError):
+        close_from_landing(loaded, str(landing), NEXT_RUN_TIME)
+    assert version_counts(loaded) == before
+    assert tuples(close_from_landing(loaded, str(landing), NEXT_RUN_TIME, FULL), "landed_claims") == [(1,)]

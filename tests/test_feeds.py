@@ -55,15 +55,15 @@ def test_a_file_read_in_many_splits_loses_only_its_header(spark, schema, tmp_pat
     assert bag(schema.read("bronze_claims"), "claim_id") == Counter((f"C{number}",) for number in range(1, 101))
 
 
-def test_a_large_delivery_lands_in_ordered_parts_that_each_have_the_header(spark, schema, tmp_path):
+def test_a_large_delivery_lands_in_ordered_parts_that_add_up_to_the_file(spark, schema, tmp_path):
     lines = ["header", *(claim_line(f"C{number}") for number in range(24))]
     archived = [("big.csv", number, "claims", line, datetime(2025, 7, 1)) for number, line in enumerate(lines, 1)]
     landing = tmp_path / "landing"
     land_files(frame(spark, "landing_lines", archived[::-1]), str(landing), lines_per_part=10)
 
     parts = [path.read_text().splitlines() for path in sorted(landing.rglob("part-*"))]
-    assert [part[0] for part in parts] == ["header"] * 3
-    assert [line for part in parts for line in part[1:]] == lines[1:]
+    assert list(map(len, parts)) == [10, 10, 5]
+    assert [line for part in parts for line in part] == lines
     feeds.load_feeds(schema, str(landing), only_feed="claims")
     assert tuples(schema.read(feeds.AUDIT)) == [("claims", "big.csv", 24, 24, 0)]
 

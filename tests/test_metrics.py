@@ -1,12 +1,14 @@
+import shutil
 from collections import Counter
 from decimal import Decimal
 
 import pytest
 from pyspark.errors import AnalysisException
 
+from claimbook import commands
 from claimbook.functions.filters import one_of
 from claimbook.metrics.definition import Dimension, Join, Measure, MetricError, ViewDefinition
-from claimbook.metrics.queries import mv_aging_recovery
+from claimbook.metrics.queries import metric_query, metric_view, mv_aging_recovery, mv_describe, mv_high_value_risk
 from claimbook.metrics.registry import BUILT_IN, MetricRegistry
 from claimbook.metrics.view import MetricView
 from tests.support import bag, frame, tuples
@@ -119,3 +121,44 @@ def test_a_stored_view_replaces_the_earlier_one_unless_it_is_broken(spark, schem
 def test_a_filter_on_one_cell_returns_just_that_row(spark, awkward_data):
     cell = mv_aging_recovery(spark, awkward_data, {"lob": one_of("MA"), "aging_bucket": one_of("0-30")})
     assert tuples(cell) == [row for row in tuples(mv_aging_recovery(spark, awkward_data)) if row[:2] == ("0-30", "MA")]
+
+
+def test_a_dimension_may_declare_its_type_but_unknown_keys_are_refused(tables):
+    typed = "{source: visits, dimensions: [{name: year, expr: year, type: string}], measures: [{name: n, expr: count(*)}]}"
+    view = MetricView(ViewDefinition.from_yaml("typed", typed), tables.__getitem__)
+    assert dict(tuples(view.query(["year"], ["n"]))) == {"2024": 3, "2025": 1}
+    with pytest.raises(MetricError, match="unknown keys .*filter"):
+        ViewDefinition.from_yaml("filtered", VISITS + "filter: 1 = 0")
+
+
+def test_an_answer_can_be_sorted_by_a_measure(view):
+    assert tuples(view.query(["kind"], ["visits"], order=["-visits"])) == [("B", 3), ("A", 1)]
+    assert tuples(view.query(["kind"], ["visits"], order=["visits"])) == [("A", 1), ("B", 3)]
+    with pytest.raises(MetricError, match="Cannot sort by denied_pct"):
+        view.query(["kind"], ["visits"], order=["-denied_pct"])
+
+
+def test_registering_and_extending_a_view_hold_for_later_callers(spark, awkward_data, tmp_path):
+    location = str(shutil.copytree(awkward_data, tmp_path / "extracts"))
+    MetricRegistry(spark, location).store("finance", "{source: balances, measures: [{name: n, expr: count(*)}]}")
+    metric_view(spark, location)
+    standard = bag(metric_query(spark, location))
+    for _ in range(2):
+        split = dict(tuples(mv_high_value_risk(spark, location), "is_high_value_risk", "record_count"))
+    assert dict(tuples(commands.ask(spark, location + "/", ["record_count"], ["is_high_value_risk"]))) == split
+    by_sql = commands.sql(spark, location, "SELECT is_high_value_risk, count(*) FROM mv_finance GROUP BY 1")
+    assert dict(tuples(by_sql)) == split
+    assert bag(metric_query(spark, location)) == standard
+
+
+@pytest.mark.parametrize("data", ["awkward_data", "empty_data"])
+def test_every_field_of_a_view_is_described(spark, request, data):
+    location = request.getfixturevalue(data)
+    rows, fields = metric_view(spark, location).collect(), mv_describe(spark, location).collect()
+    assert Counter(field.kind for field in fields) == {"dimension": 13, "measure": 11}
+    assert Counter(field.dimension_type for field in fields) == {"string": 8, "boolean": 3, "date": 1, "int": 1, None: 11}
+    assert all(field.expression and field.comment for field in fields)
+    for field in fields[:12]:
+        seen = [row[field.field_name] for row in rows]
+        assert (field.distinct_values, field.null_rows) == (len(set(seen) - {None}), seen.count(None))
+    assert {(field.distinct_values, field.null_rows) for field in fields[13:]} == {(None, None)}

@@ -1,16 +1,19 @@
 """Loading 835 files. The payers, patients and claims are made up for the tests, and the corrupt segments deliberate."""
 
 from collections import Counter
-from datetime import date
+from datetime import date, datetime
 from decimal import Decimal
 
 import pytest
 
+from claimbook.plans import posting
+from claimbook.reports.payments import cash_reconciliation, days_to_payment
 from claimbook.sources import remittance
-from tests.support import bag, frame, settings, tuples
+from claimbook.sources.tables import Table
+from tests.awkward_data import remittance_file
+from tests.support import bag, claims_frame, frame, record, tuples
 
 SEGMENTS = [
-    "ISA*00*          *00*          *ZZ*SENDER*ZZ*RECEIVER*250701*0600*^*00501*000000001*0*T*:",
     "GS*HP*SENDER*RECEIVER*20250701*0600*1*X*005010X221A1",
     "ST*835*0001",
     "BPR*I*55.5*C*CHK************20250701",
@@ -41,18 +44,13 @@ SEGMENTS = [
 ]
 
 
-@pytest.mark.parametrize(
-    "separator, terminator, line_break, split_bytes", [("*", "~", "\r\n", "128m"), ("|", "!", "", "45")]
-)
-def test_segments_are_tied_to_their_claim_and_deposit_across_splits(
-    spark, schema, tmp_path, separator, terminator, line_break, split_bytes
-):
+@pytest.mark.parametrize("delimiters", [("*", ":", "~", "\r\n"), ("|", "\\", "!", ""), ("*", ">", "\n", "")])
+def test_segments_are_tied_to_their_claim_and_deposit(spark, schema, tmp_path, delimiters):
     folder = tmp_path / "remittances"
     folder.mkdir()
-    (folder / "a.835").write_text("".join(text.replace("*", separator) + terminator + line_break for text in SEGMENTS))
-    (folder / "b.835").write_text(f"CAS{separator}CO{separator}45{separator}3{terminator}")
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": split_bytes}):
-        remittance.load_remittances(schema, str(folder), separator, terminator)
+    (folder / "a.835").write_text(remittance_file([*SEGMENTS, "ST*835*0003", "CLP*C4*1*5*5"], *delimiters))
+    (folder / "b.835").write_text("CAS*CO*45*3~")
+    remittance.load_remittances(schema, remittance.read_files(spark, str(folder)))
 
     shown = ("claim_id", "claim_status", "paid_amount", "adjusted_amount", "is_balanced", "denial_code", "payer_name")
     assert tuples(schema.read(remittance.PAYMENTS).orderBy("claim_no"), *shown) == [
@@ -60,22 +58,29 @@ def test_segments_are_tied_to_their_claim_and_deposit_across_splits(
         ("C2", "DENIED", 0, 80, True, "CO-197", "FIRST PLAN"),
         ("C1", "REVERSED", Decimal("-60.5"), 0, False, None, "SECOND PLAN"),
     ]
-    assert bag(schema.read(remittance.ADJUSTMENTS), "claim_no", "carc_code", "amount") == Counter(
-        [(9, "PR-1", 4), (9, "PR-2", 6), (9, "CO-45", 29.5), (14, "CO-16", 0.5), (14, "CO-197", 79.5)]
-    )
-    shown = ("trace_number", "payment_date", "claim_count", "withheld_amount", "is_balanced")
-    assert tuples(schema.read(remittance.DEPOSITS).orderBy("deposit_no"), *shown) == [
-        ("CHECK-1", date(2025, 7, 1), 2, 5, True),
-        (None, None, 1, 0, False),
+    shown = ("claim_no", "cas_no", "slot", "service_line", "procedure_code", "carc_code", "adjustment_amount")
+    assert sorted(tuples(schema.read(remittance.ADJUSTMENTS), *shown)) == [
+        (1, 1, 1, 0, None, "PR-1", 4),
+        (1, 1, 2, 0, None, "PR-2", 6),
+        (1, 2, 1, 1, "99213", "CO-45", 29.5),
+        (2, 1, 1, 0, None, "CO-16", 0.5),
+        (2, 1, 2, 0, None, "CO-197", 79.5),
+    ]
+    shown = ("trace_number", "payment_date", "loaded_claims", "rejected_claims", "provider_adjustments", "imbalance")
+    assert tuples(schema.read(remittance.DEPOSITS).orderBy("transaction_no"), *shown, "segment_count_ok") == [
+        ("CHECK-1", date(2025, 7, 1), 2, 0, 5, 0, True),
+        (None, None, 1, 2, 0, 61.5, True),
     ]
     assert dict(tuples(schema.read(remittance.QUARANTINE), "segment_no", "reason")) == {
-        1: "outside_transaction",
+        1: "not_a_remittance_file",
         18: "outside_transaction",
         22: "outside_claim",
         24: "invalid_amount",
-        25: "outside_claim",
-        26: "missing_element",
+        25: "invalid_amount",
+        26: "missing_claim_id",
         27: "not_a_segment",
+        29: "unfinished_transaction",
+        30: "unfinished_transaction",
     }
 
 
@@ -85,3 +90,43 @@ def test_a_reason_code_shared_by_two_categories_does_not_double_a_payment(spark)
     assert bag(remittance.with_denial_category(payments, codes)) == Counter(
         [("CO-16", "coding_error"), ("CO-96", None), (None, None)]
     )
+
+
+def deposit_files(spark, *deposits):
+    """One file per deposit, landing a day apart. A deposit is its trace number, payment date and claim segments."""
+    rows = []
+    for day, (trace, paid_on, *claims) in enumerate(deposits, 1):
+        segments = ["ST", f"BPR{'*' * 16}{paid_on}", f"TRN*1*{trace}*PAYER", *claims, "SE"]
+        rows.append((-day, datetime(2025, 1, day), remittance_file(segments)))
+    return frame(spark, "remittance_files", rows)
+
+
+@pytest.mark.parametrize("failing_table", [posting.LEDGER, posting.POSTED_FILES])
+def test_a_deposit_is_posted_once_across_runs_and_crashes(spark, schema, monkeypatch, failing_table):
+    files = deposit_files(spark, ("T1", "", "CLP*A*1*9*5"), ("T1", "", "CLP*A*1*9*6"), ("", "", "CLP*B*1*9*7"))
+    posting.post_new_files(schema, files.where("file_id = -1"))
+    append = Table.append
+
+    def append_or_crash(table, rows):
+        if table.location.endswith(failing_table):
+            raise OSError("power cut")
+        append(table, rows)
+
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(Table, "append", append_or_crash)
+        posting.post_new_files(schema, files)
+    for _ in range(2):
+        posting.post_new_files(schema, files)
+    assert sorted(tuples(schema.read(posting.LEDGER), "claim_id", "paid_amount")) == [("A", 5), ("B", 7)]
+
+
+def test_reversals_are_netted_but_do_not_move_the_pay_day(spark):
+    first = ("T1", "20250111", "CLP*matched*1*100*80", "CLP*short*1*100*80", "CLP*unknown_claim*1*1*1")
+    second = ("T2", "20250114", "CLP*short*22*-100*-80", "CLP*over*1*100*80.01")
+    payments = remittance.original_payments(deposit_files(spark, first, second, first))
+    dates = {"service_date": "2025-01-01", "submit_date": "2025-01-01"}
+    outcomes = {"matched": 0, "short": -80, "over": Decimal("0.01"), "not_remitted": -80}
+    claims = claims_frame(spark, [*(record(name, **dates) for name in outcomes), record(submit_date="2024-12-31")])
+    reconciled = tuples(cash_reconciliation(payments, claims, date(2025, 1, 1)), "claim_id", "outcome", "difference")
+    assert sorted(reconciled) == sorted((name, name, gap) for name, gap in (outcomes | {"unknown_claim": 1}).items())
+    assert tuples(days_to_payment(payments, claims)) == [(None, 5, 3, 11.0, 10, 13, 11.0)]

@@ -33,6 +33,35 @@ ORDERS = {
     "mv_aging_recovery": "aging_bucket lob",
     "ds_budget_variance": "department period",
     "ds_kpi_trend": "kpi_date",
+    "ar_at_risk_by_provider": "-at_risk_balance",
+    "ar_at_risk_exposure": "-total_at_risk_balance",
+    "ar_critical_by_state": "-critical_balance",
+    "collection_rate_mom": "service_month",
+    "collection_rate_yoy": "service_month",
+    "days_to_payment": "-avg_days_to_payment",
+    "denial_category_summary": "-denial_count",
+    "denial_rate_mom": "service_month lob",
+    "ds_ar_aging": "bucket_sort lob",
+    "ds_claims_trend": "service_month lob",
+    "ds_denial_breakdown": "-denial_count",
+    "kpi_breach_months": "month",
+    "kpi_monthly_status": "month",
+    "lob_summary": "-total_billed",
+    "month_end_close": "lob",
+    "monthly_volume": "service_month",
+    "mv_appeals": "-balance_at_risk",
+    "mv_monthly_trend": "service_month",
+    "mv_recovery_by_state": "-net_recoverable_amount",
+    "mv_sql": "-denial_rate",
+    "mv_state_lob_year": "-total_ar_balance",
+    "network_mix": "-provider_count",
+    "out_of_network_by_state": "-oon_pct",
+    "provider_peer_deviation": "-deviation_from_peer_avg",
+    "provider_scorecard": "specialty composite_score",
+    "specialty_rates": "-denial_rate_pct",
+    "state_financials": "-total_billed",
+    "top_denial_category": "-denial_count",
+    "ytd_collections": "service_month lob",
 }
 
 
@@ -52,6 +81,9 @@ def test_reports_come_in_their_stated_order(spark, awkward_data):
         assert len(keys) > 1 and keys == expected, name
 
     run_together(spark, [partial(check, name, order) for name, order in ORDERS.items()])
+    variances = values(queries.budget_ytd(spark, awkward_data), "ytd_variance_pct")
+    variances = [variance for variance in variances if variance is not None]
+    assert len(variances) > 1 and variances == sorted(variances, key=abs, reverse=True)
 
 
 def test_pending_claims_count_in_both_rates(spark):

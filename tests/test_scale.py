@@ -10,12 +10,13 @@ from pyspark.sql import functions as F
 from claimbook.catalog import ENTRY_POINTS
 from claimbook.layers.queries import build_silver_claims
 from claimbook.metrics import queries as metrics
+from claimbook.operators import key_filter
 from claimbook.operators.dedupe import latest_per_key
 from claimbook.operators.joins import lookup, unseen
 from claimbook.plans.queries import initial_load, month_end_close
 from claimbook.reports import queries as reports
 from claimbook.scratch import scratch_folder, shared_folder
-from tests.support import settings
+from tests.support import frame, settings, values
 
 # With these, a few megabytes behave as terabytes would: nothing is broadcast, and a hot partition counts as large.
 AS_IF_LARGE = {
@@ -104,3 +105,15 @@ def test_a_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_splitting_by_keys_loses_no_match_however_full_the_bitmap(spark, monkeypatch):
+    keys = [None, *range(1000)]
+    rows, wanted = (frame(spark, "key long", [(key,) for key in chosen]) for chosen in (keys, keys[::10]))
+    for bitmap_words, most in ((key_filter.BITMAP_WORDS, 102), (1, 1001)):
+        monkeypatch.setattr(key_filter, "BITMAP_WORDS", bitmap_words)
+        maybe, others = key_filter.split_by_keys(rows, wanted, ["key"])
+        assert "SortMergeJoin" not in plan(maybe)
+        maybe, others = values(maybe, "key"), values(others, "key")
+        assert set(keys[::10]) <= set(maybe) and len(maybe) <= most
+        assert sorted(maybe + others, key=str) == sorted(keys, key=str)

@@ -29,9 +29,10 @@ STORED_AS = {
 }
 
 READ_ONLY_PACKAGES = ("reports", "metrics", "quality")
-ESTIMATES = {"approx_claim_percentiles", "approx_members_served"}
+WITHOUT_SQL = {"approx_claim_percentiles", "approx_members_served", "mv_describe"}
 NEED_EXTRACTS = {
     "budget_variance_drivers",
+    "days_to_payment",
     "late_claim_restatement",
     "network_status_at_service",
     "resubmission_chains",
@@ -60,7 +61,7 @@ def test_a_loaded_schema_serves_reports_and_takes_an_incremental_close(spark, aw
 
     read_only = {name for name, run in ENTRY_POINTS.items() if run.__module__.split(".")[1] in READ_ONLY_PACKAGES}
     with ThreadPoolExecutor(max_workers=5) as pool:
-        list(pool.map(check, read_only - NEED_EXTRACTS - ESTIMATES))
+        list(pool.map(check, read_only - NEED_EXTRACTS - WITHOUT_SQL))
     for name in NEED_EXTRACTS:
         with pytest.raises(FileNotFoundError, match="needs the extract"):
             check(name)
