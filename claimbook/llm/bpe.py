@@ -1,7 +1,6 @@
 """Byte-level BPE encoding and decoding from a file of ranks, over Arrow batches and without a shuffle."""
 
 import base64
-from itertools import count
 from pathlib import Path
 
 import numpy as np
@@ -15,13 +14,7 @@ from tokenizers.pre_tokenizers import ByteLevel
 
 from claimbook.llm.batches import BATCH_BYTES, byte_slices, bytes_of, cut_at, map_batches, share_library
 from claimbook.llm.columns import or_empty
-from claimbook.llm.encoder import TOKEN_ID, BatchEncoder
-
-
-def byte_characters() -> list[str]:
-    """The character that stands for each byte in a vocabulary: its own if visible, else the next from U+0100."""
-    spare = count(256)
-    return [chr(byte if chr(byte).isprintable() and byte != ord(" ") else next(spare)) for byte in range(256)]
+from claimbook.llm.encoder import TOKEN_ID, BatchEncoder, byte_characters
 
 
 def tokenizer_from_ranks(ranks_path: str) -> Tokenizer:

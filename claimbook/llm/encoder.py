@@ -4,8 +4,9 @@ Byte-level BPE never merges across the matches of its split pattern, so a text m
 sure to split it. The pieces are mostly single words, and each distinct one goes to the library only once.
 """
 
+import codecs
 import os
-from itertools import pairwise
+from itertools import count, pairwise
 from pathlib import Path
 from string import ascii_letters, digits, punctuation
 
@@ -21,8 +22,16 @@ TOKEN_ID = np.dtype("<u4")
 
 # The library needs about a hundred bytes for each byte that it is given at once.
 _CALL_BYTES = 128 << 10
-# Pieces up to this long are remembered between batches, until there are this many.
-_REMEMBERED_LENGTH, _REMEMBERED_PIECES = 64, 400_000
+# Pieces and their ids are remembered between batches until they take this much room.
+_MEMORY_BYTES = 24 << 20
+# A piece that is surely one match of the split pattern: Latin, Greek or Cyrillic letters after at most a space.
+_ONE_WORD = r"^ ?[^\PL\x{530}-\x{10FFFF}]+$"
+
+
+def byte_characters() -> str:
+    """The character that stands for each byte in a vocabulary: its own if visible, else the next from U+0100."""
+    spare = count(256)
+    return "".join(chr(byte if chr(byte).isprintable() and byte != ord(" ") else next(spare)) for byte in range(256))
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -45,7 +54,7 @@ class BatchEncoder:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self._safe_pairs = _safe_pairs(self.tokenizer) if _can_be_cut(self.tokenizer) else None
-        self._remembered: dict[str, bytes] = {}
+        self._forget()
 
     def lengths(self, texts: pa.Array) -> np.ndarray:
         """The number of tokens in each text."""
@@ -56,14 +65,24 @@ class BatchEncoder:
         pieces, bounds = self._encode(texts)
         return bytes_of(pieces.dictionary_decode())[0].view(TOKEN_ID), bounds
 
+    def _forget(self) -> None:
+        self._known_pieces = self._known_ids = pa.array([], pa.large_binary())
+
     def _encode(self, texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
+        """The ids of each piece of the texts, as bytes, and the number of tokens before each text."""
+        if self._known_pieces.nbytes + self._known_ids.nbytes > _MEMORY_BYTES:
+            self._forget()
         data, text_bounds = bytes_of(texts)
-        cuts = self._cuts(data, text_bounds)
-        pieces = cut_at(data, cuts).dictionary_encode()
-        encoded = self._encode_distinct(pieces.dictionary.cast(pa.large_string()))
-        n_tokens = (pc.binary_length(encoded).to_numpy() // TOKEN_ID.itemsize)[pieces.indices.to_numpy()]
+        cuts, n_known = self._cuts(data, text_bounds), len(self._known_pieces)
+        # Values are numbered as they first appear, so the known pieces keep their numbers.
+        numbered = pa.concat_arrays([self._known_pieces, cut_at(data, cuts)]).dictionary_encode()
+        pieces, new = numbered.indices[n_known:], numbered.dictionary[n_known:]
+        new_ids = [self._encode_pieces(new[run]) for run in byte_slices(pc.binary_length(new), _CALL_BYTES)]
+        self._known_pieces, self._known_ids = numbered.dictionary, pa.concat_arrays([self._known_ids, *new_ids])
+
+        n_tokens = (pc.binary_length(self._known_ids).to_numpy() // TOKEN_ID.itemsize)[pieces.to_numpy()]
         before = np.concatenate([[0], np.cumsum(n_tokens)])
-        return pa.DictionaryArray.from_arrays(pieces.indices, encoded), before[np.searchsorted(cuts, text_bounds)]
+        return pa.DictionaryArray.from_arrays(pieces, self._known_ids), before[np.searchsorted(cuts, text_bounds)]
 
     def _cuts(self, data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
         is_cut = np.zeros(len(data) + 1, bool)
@@ -74,21 +93,18 @@ class BatchEncoder:
         is_cut[text_bounds] = True
         return np.flatnonzero(is_cut)
 
-    def _encode_distinct(self, pieces: pa.Array) -> pa.Array:
-        """The ids of each piece, as bytes."""
-        if len(self._remembered) > _REMEMBERED_PIECES:
-            self._remembered.clear()
-        strings = pieces.to_numpy(zero_copy_only=False)
-        encoded = list(map(self._remembered.get, strings))
-        new = np.flatnonzero([ids is None for ids in encoded])
-        for run in byte_slices(pc.binary_length(pieces).take(new), _CALL_BYTES):
-            batch = strings[new[run]].tolist()
-            encodings = self.tokenizer.encode_batch_fast(batch, add_special_tokens=False)
-            for place, piece, encoding in zip(new[run].tolist(), batch, encodings):
-                encoded[place] = np.array(encoding.ids, TOKEN_ID).tobytes()
-                if len(piece) <= _REMEMBERED_LENGTH:
-                    self._remembered[piece] = encoded[place]
-        return pa.array(encoded, pa.large_binary())
+    def _encode_pieces(self, pieces: pa.Array) -> pa.Array:
+        """The ids of each piece, as bytes. Single words need no splitting, and go straight to the BPE model."""
+        strings = pieces.cast(pa.large_string())
+        is_word = pc.match_substring_regex(strings, _ONE_WORD).to_numpy(zero_copy_only=False)
+        is_word &= self._safe_pairs is not None
+        merge, characters = self.tokenizer.model.tokenize, byte_characters()
+        words = pieces.filter(is_word).to_numpy(zero_copy_only=False)
+        ids = [[token.id for token in merge(codecs.charmap_decode(word, "strict", characters)[0])] for word in words]
+        others = self.tokenizer.encode_batch_fast(strings.filter(~is_word).to_pylist(), add_special_tokens=False)
+        lists = pa.array(ids + [encoding.ids for encoding in others], pa.large_list(pa.uint32()))
+        encoded = cut_at(lists.values.to_numpy().astype(TOKEN_ID), lists.offsets.to_numpy() * TOKEN_ID.itemsize)
+        return encoded.take(np.where(is_word, np.cumsum(is_word), len(words) + np.cumsum(~is_word)) - 1)
 
 
 def _can_be_cut(tokenizer: Tokenizer) -> bool:
@@ -98,7 +114,8 @@ def _can_be_cut(tokenizer: Tokenizer) -> bool:
         and isinstance(splitter, ByteLevel)
         and splitter.use_regex
         and not splitter.add_prefix_space
-        and not any(token.lstrip or token.rstrip or token.single_word or " " in token.content for token in added)
+        and not any(token.lstrip or token.rstrip or token.single_word for token in added)
+        and not any(" " in token.content or token.content.isalpha() for token in added)
     )
 
 
