@@ -53,23 +53,14 @@ class ByteLevelBpe:
         several tokens is covered by each of them. Null and empty texts have no tokens. Rows with null or
         repeated ids are encoded like any other, and other columns are ignored.
         """
-        definition, token_sizes = self._definition, np.diff(bytes_of(self._token_bytes)[1])
+        return self._encoded(documents, batch_bytes, with_round_trip=False)
 
-        def start_task():
-            encoder = BatchEncoder(definition)
-
-            def encode(batch: pa.RecordBatch) -> dict:
-                ids, bounds = encoder.ids(batch["text"])
-                starts, ends = _character_offsets(batch["text"], token_sizes[ids], bounds)
-                flat = {"ids": ids, "starts": starts, "ends": ends}
-                lists = {name: pa.ListArray.from_arrays(bounds, flat[name].astype(np.int32)) for name in flat}
-                return {"doc_id": batch["doc_id"], **lists}
+    def round_trip(self, documents: DataFrame, batch_bytes: int = BATCH_BYTES) -> DataFrame:
+        """`encode` followed by `decode_bytes` in one pass, so that the ids need not travel to a second worker.
 
-            return encode
-
-        texts = documents.select("doc_id", or_empty("text").alias("text"))
-        columns = "ids array<int>, starts array<int>, ends array<int>"
-        return map_batches(texts, F.octet_length("text"), start_task, columns, batch_bytes)
+        It adds the `decoded` bytes, and the ids as little-endian unsigned 32-bit integers in `id_bytes`.
+        """
+        return self._encoded(documents, batch_bytes, with_round_trip=True)
 
     def decode_bytes(self, ids: Column | str) -> Column:
         """The exact bytes of an array of ids; null for a null array. A null or unknown id fails the job.
@@ -78,41 +69,49 @@ class ByteLevelBpe:
         """
         token_bytes = self._token_bytes
 
-        def spell(flat_ids: pa.Array) -> pa.Array:
-            tokens = token_bytes.take(flat_ids)
-            if tokens.null_count:
-                raise ValueError("Cannot decode an id that is null or not in the vocabulary")
-            return tokens
+        def decode_in_batches(lists: pa.Array) -> pa.Array:
+            runs = byte_slices(lists.value_lengths().fill_null(0), BATCH_BYTES // TOKEN_ID.itemsize)
+            return pa.concat_arrays([_decoded(lists[run], token_bytes) for run in runs])
 
-        return _joined_per_row(spell, ids)
+        return F.arrow_udf(decode_in_batches, "binary")(ids)
 
     def decode(self, ids: Column | str) -> Column:
         """The text of an array of ids. Where the ids hold only part of a character, it reads as U+FFFD."""
         return F.make_valid_utf8(self.decode_bytes(ids).cast("string"))
 
-    def id_bytes(self, ids: Column | str) -> Column:
-        """An array of ids as little-endian unsigned 32-bit integers, the form in which trainers read them."""
+    def _encoded(self, documents: DataFrame, batch_bytes: int, with_round_trip: bool) -> DataFrame:
+        definition, token_bytes = self._definition, self._token_bytes
 
-        def spell(flat_ids: pa.Array) -> pa.Array:
-            data = flat_ids.to_numpy().astype(TOKEN_ID)
-            return cut_at(data, np.arange(len(data) + 1) * TOKEN_ID.itemsize)
+        def start_task():
+            encoder, token_sizes = BatchEncoder(definition), np.diff(bytes_of(token_bytes)[1])
 
-        return _joined_per_row(spell, ids)
+            def encode(batch: pa.RecordBatch) -> dict:
+                ids, bounds = encoder.ids(batch["text"])
+                starts, ends = _character_offsets(batch["text"], token_sizes[ids], bounds)
+                flat = {"ids": ids, "starts": starts, "ends": ends}
+                result = {name: pa.ListArray.from_arrays(bounds, flat[name].astype(np.int32)) for name in flat}
+                if with_round_trip:
+                    result["id_bytes"] = cut_at(ids, bounds * TOKEN_ID.itemsize)
+                    result["decoded"] = _decoded(result["ids"], token_bytes)
+                return {"doc_id": batch["doc_id"], **result}
 
+            return encode
 
-def _joined_per_row(spell, ids: Column | str) -> Column:
-    """For each array of ids, the byte strings that `spell` gives its elements, end to end."""
+        texts = documents.select("doc_id", or_empty("text").alias("text"))
+        columns = "ids array<int>, starts array<int>, ends array<int>"
+        if with_round_trip:
+            columns += ", id_bytes binary, decoded binary"
+        return map_batches(texts, F.octet_length("text"), start_task, columns, batch_bytes)
 
-    def join(lists: pa.Array) -> pa.Array:
-        lengths = lists.value_lengths().fill_null(0)
-        parts = []
-        for run in byte_slices(lengths, BATCH_BYTES // TOKEN_ID.itemsize):
-            data, bounds = bytes_of(spell(lists[run].flatten()))
-            row_bounds = bounds[np.concatenate([[0], np.cumsum(lengths[run].to_numpy())])]
-            parts.append(pc.if_else(lists[run].is_valid(), cut_at(data, row_bounds).cast(pa.binary()), None))
-        return pa.concat_arrays(parts)
 
-    return F.arrow_udf(join, "binary")(ids)
+def _decoded(lists: pa.Array, token_bytes: pa.Array) -> pa.Array:
+    """For each array of ids, its tokens' bytes end to end."""
+    tokens = token_bytes.take(lists.flatten())
+    if tokens.null_count:
+        raise ValueError("Cannot decode an id that is null or not in the vocabulary")
+    data, bounds = bytes_of(tokens)
+    row_bounds = bounds[np.concatenate([[0], np.cumsum(lists.value_lengths().fill_null(0).to_numpy())])]
+    return pc.if_else(lists.is_valid(), cut_at(data, row_bounds).cast(pa.binary()), None)
 
 
 def _character_offsets(texts: pa.Array, sizes: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -81,11 +81,11 @@ def similar_documents(spark: SparkSession, location: str) -> DataFrame:
 def bpe_round_trip(spark: SparkSession, location: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Digests of each document's token ids and of the bytes that they decode to, to audit a tokenized corpus."""
     bpe = ByteLevelBpe(spark, tokenizer_file(RANKS, tokenizer_dir))
-    return bpe.encode(read_documents(spark, location)).select(
+    return bpe.round_trip(read_documents(spark, location)).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(bpe.id_bytes("ids"), 256).alias("ids_sha256"),
-        F.sha2(bpe.decode_bytes("ids"), 256).alias("decoded_sha256"),
+        F.sha2("id_bytes", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 

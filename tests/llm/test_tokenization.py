@@ -15,8 +15,8 @@ from tokenizers.pre_tokenizers import ByteLevel
 
 from claimbook.llm import queries
 from claimbook.llm.batches import byte_slices, bytes_of, cut_at
-from claimbook.llm.bpe import ByteLevelBpe, byte_characters, tokenizer_from_ranks
-from claimbook.llm.encoder import BatchEncoder, tokenizer_file
+from claimbook.llm.bpe import ByteLevelBpe, tokenizer_from_ranks
+from claimbook.llm.encoder import BatchEncoder, byte_characters, tokenizer_file
 from claimbook.llm.token_counts import count_tokens
 from tests.llm.support import ODD_TEXTS, corpus, plan, prose, with_clashing_columns
 from tests.support import bag, frame, tuples
