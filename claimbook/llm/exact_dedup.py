@@ -7,8 +7,7 @@ merges two different texts.
 """
 
 import re
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +16,7 @@ from claimbook.llm.columns import ascii_lower, or_empty
 from claimbook.operators.joins import lookup
 from claimbook.operators.key_filter import split_by_keys
 from claimbook.scratch import staged
+from claimbook.session import changed_settings
 from claimbook.sources.schema import Schema, open_schema
 from claimbook.streaming.runner import MAX_BYTES_PER_BATCH, catch_up, is_applied, no_rows
 
@@ -75,7 +75,7 @@ def deduplicate_stream(
         if not is_applied(schema, _VERDICTS, _STREAM, batch_id):
             schema.table(_VERDICTS).append(_checked(batch, source), {_STREAM: batch_id})
 
-    with _settings(spark, STATE_SETTINGS):
+    with changed_settings(spark, STATE_SETTINGS):
         catch_up(events, schema, _STREAM, record, output_mode="update")
     if not schema.table(_VERDICTS).exists():
         record(no_rows(events), -1)
@@ -96,21 +96,6 @@ def _as_pattern(path: str) -> str:
     return parent + slash + "{" + re.sub(r"[\\{}\[\]*?,]", r"\\\g<0>", name) + "}"
 
 
-@contextmanager
-def _settings(spark: SparkSession, changes: Mapping[str, str]) -> Iterator[None]:
-    before = {name: spark.conf.get(name, None) for name in changes}
-    for name, value in changes.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
-
-
 def _checked(batch: DataFrame, source: str) -> DataFrame:
     """A micro-batch's documents beside their digest's state, with `own_text` if they differ from its first."""
     arrivals = batch.where(F.isnull("group_size")).select("digest", "document")
