@@ -102,10 +102,10 @@ def _moves(nodes: DataFrame, edges: DataFrame, room: list[float]) -> DataFrame:
 def _levelled(rows: DataFrame, shards: int, even_share: float) -> DataFrame:
     """Even out the shards: first the few heavy documents one by one, then the light ones around them."""
     is_heavy = F.col("size") > even_share / _HEAVY_PER_SHARD
-    heavy = sorted(rows.where(is_heavy).select("size", "row", "shard").collect(), reverse=True)
+    heavy = sorted(rows.where(is_heavy).select("size", F.zeroifnull("degree"), "row", "shard").collect(), reverse=True)
     level = _water_level([size for size, *_ in heavy], even_share * shards, shards)
     heavy_loads, shard_of_row = [0] * shards, {}
-    for size, row, shard in heavy:
+    for size, _, row, shard in heavy:
         if heavy_loads[shard] and heavy_loads[shard] + size > level:
             shard = heavy_loads.index(min(heavy_loads))
         heavy_loads[shard] += size
