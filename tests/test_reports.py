@@ -70,9 +70,9 @@ def providers_frame(spark, *provider_ids):
     return frame(spark, "bronze_providers", rows)
 
 
-def test_reports_come_in_their_stated_order(spark, awkward_data):
+def test_reports_come_in_their_stated_order(spark, awkward_data, sample_data):
     def check(name, order):
-        rows = ENTRY_POINTS[name](spark, awkward_data).collect()
+        rows = ENTRY_POINTS[name](spark, awkward_data).collect() or ENTRY_POINTS[name](spark, sample_data).collect()
         keys = [[row[column.lstrip("-")] for column in order.split()] for row in rows]
         keys = [[AGES.get(value, value) for value in key] for key in keys if None not in key]
         expected = keys

@@ -89,12 +89,12 @@ def test_a_metric_query_makes_only_the_joins_it_uses(spark, sample_data):
     assert "bronze_providers" in plan(metrics.mv_reconcile(spark, sample_data))
 
 
-def test_no_report_needs_a_cross_join_or_python_and_only_a_bitmap_is_broadcast_by_force(spark, empty_data):
+def test_no_report_needs_a_cross_join_or_python_or_a_forced_broadcast(spark, empty_data):
     names = [name for name, run in ENTRY_POINTS.items() if run.__module__ in (reports.__name__, metrics.__name__)]
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}), ThreadPoolExecutor(max_workers=5) as pool:
         plans = dict(zip(names, pool.map(lambda name: plan(ENTRY_POINTS[name](spark, empty_data)), names)))
     assert [name for name, text in plans.items() if re.search("NestedLoop|Cartesian|Python|InPandas", text)] == []
-    assert [name for name, text in plans.items() if "Broadcast" in text] == ["late_claim_restatement"]
+    assert [name for name, text in plans.items() if "Broadcast" in text] == []
 
 
 def test_scratch_folders_lie_in_the_shared_folder(spark):
