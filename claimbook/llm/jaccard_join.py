@@ -8,7 +8,9 @@
 4. A tile reports one row per linked node: its number of links and one node that it is connected to. These rows
    give the totals and the classes.
 
-No bucket is cut short. A huge group of near copies becomes many tiles of even size, spread over the cluster.
+No bucket is cut short. A group that fills several blocks is first measured against the n-grams that most of its
+members have. Those close enough are provably linked to one another: they form a core, whose links are counted
+without any tile. So a flood of near copies costs work in proportion to its size, and only its fringe is tiled.
 """
 
 from dataclasses import dataclass
@@ -16,7 +18,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimbook.llm.batches import text_function
@@ -27,6 +29,9 @@ from claimbook.operators.joins import lookup
 from claimbook.operators.key_filter import split_by_keys
 from claimbook.scratch import staged
 
+# So many members vote on a group's centre. Any centre gives the same links; a good one saves more work.
+_VOTERS = 9
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -119,12 +124,7 @@ def _classes(documents: DataFrame, signatures: DataFrame, similarity: Similarity
         F.first("bands").alias("bands"),
     )
     nodes = staged(nodes.withColumn("node", F.monotonically_increasing_id()))
-
-    def verify(tile: pa.Table) -> pa.Table:
-        return _verify_tile(tile, similarity)
-
-    tiles = _tiles(documents, staged(_visits(nodes, similarity)))
-    links = staged(tiles.groupBy("low", "high").applyInArrow(verify, "node long, joined long, n_links long"))
+    links = staged(_links(documents, nodes, similarity))
 
     totals = links.groupBy("node").agg(F.sum("n_links").alias("n_links"))
     members = nodes.join(totals, "node", "left").join(component_roots(links.select("node", "joined")), "node", "left")
@@ -141,40 +141,89 @@ def _classes(documents: DataFrame, signatures: DataFrame, similarity: Similarity
     return lookup(members, leaders, ["root"]).select("digest", "n_links", "class_size", "leader")
 
 
-def _visits(nodes: DataFrame, similarity: Similarity) -> DataFrame:
-    """The nodes that share a bucket, each with its own `block` and the `blocks` that its candidates are in."""
+def _links(documents: DataFrame, nodes: DataFrame, similarity: Similarity) -> DataFrame:
+    """Rows of a `node`, a part of its `n_links`, and a node that it is `joined` to."""
     postings = nodes.select("node", F.explode("bands").alias("band"))
     buckets = postings.groupBy("band").agg(F.min("node").alias("home"), F.count("*").alias("n_nodes"))
     postings = staged(lookup(postings, buckets.where(F.col("n_nodes") > 1).drop("n_nodes"), ["band"], "inner"))
 
-    # Alike texts mostly have the same lowest candidate, so blocks made of those keep the tiles few.
+    # Alike texts mostly have the same lowest candidate, their home, so blocks made of those keep the tiles few.
     homed = staged(postings.groupBy("node").agg(F.min("home").alias("home")).join(nodes.drop("doc_id"), "node"))
+    texts = documents.select(_digest(F.col("text")).alias("digest"), or_empty("text").alias("text"))
+    candidates = staged(split_by_keys(texts, homed, ["digest"])[0].dropDuplicates(["digest"]).join(homed, "digest"))
+
+    cores = staged(_cores(candidates, similarity))
+    core_totals = cores.groupBy("core").agg(F.min("node").alias("joined"), F.sum("copies").alias("total"))
+    core_links = lookup(cores, core_totals, ["core"]).select("node", "joined", F.col("total") - F.col("copies"))
+
+    grouped = homed.join(cores.select("node", "core"), "node", "left").withColumn("home", F.xxhash64("home", "core"))
+    dealt = lookup(grouped, _block_counts(grouped, similarity), ["home"])
+    dealt = staged(dealt.select("node", "core", _block().alias("block")))
+    visitors = _visits(postings, dealt).join(candidates.select("node", "copies", "bands", "text"), "node")
+    tile = {"low": F.least("block", "other"), "high": F.greatest("block", "other")}
+    tiles = visitors.withColumn("other", F.explode("others")).withColumns(tile).drop("other", "others").groupBy(*tile)
+
+    def verify(rows: pa.Table) -> pa.Table:
+        return _verify_tile(rows, similarity)
+
+    return tiles.applyInArrow(verify, "node long, joined long, n_links long").union(core_links)
+
+
+def _block_counts(nodes: DataFrame, similarity: Similarity) -> DataFrame:
     block_share = F.greatest(F.col("size") / similarity.block_bytes, F.lit(1 / similarity.block_texts))
-    homes = homed.groupBy("home").agg(F.ceil(F.sum(block_share)).alias("n_blocks"))
-    block = F.xxhash64("home", F.pmod(F.xxhash64("node"), F.col("n_blocks")))
-    dealt = staged(lookup(homed.select("node", "home"), homes, ["home"]).select("node", block.alias("block")))
+    return nodes.groupBy("home").agg(F.ceil(F.sum(block_share)).alias("n_blocks"))
+
+
+def _block(number: Column | None = None) -> Column:
+    """The id of a home's block: that of this number, or else the one that the node is dealt to."""
+    return F.xxhash64("home", F.pmod(F.xxhash64("node"), F.col("n_blocks")) if number is None else number)
+
 
+def _cores(candidates: DataFrame, similarity: Similarity) -> DataFrame:
+    """The nodes close to the centre of a home that fills several blocks, with their `copies` and that `core`."""
+    crowded = staged(_block_counts(candidates, similarity).where(F.col("n_blocks") > 1))
+    members = lookup(candidates.select("home", "node", "copies", "size", "text"), crowded, ["home"], "inner")
+    rank = F.row_number().over(Window.partitionBy("home").orderBy("node"))
+    voters = members.withColumn("rank", rank).where(F.col("rank") <= _VOTERS)
+    voters = voters.where((F.col("rank") - 1) * F.col("size") <= similarity.block_bytes)
+    voters = voters.withColumn("number", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
+    columns = [F.col("home").alias("core"), "node", "copies", "text"]
+    blocks = members.select(*columns, _block().alias("block"), F.lit(False).alias("votes"))
+    blocks = blocks.union(voters.select(*columns, _block(F.col("number")), F.lit(True)))
+
+    def select_core(rows: pa.Table) -> pa.Table:
+        return rows.select(["core", "node", "copies"]).filter(_is_near_centre(rows, similarity))
+
+    return blocks.groupBy("block").applyInArrow(select_core, "core long, node long, copies long")
+
+
+def _is_near_centre(block: pa.Table, similarity: Similarity) -> np.ndarray:
+    """Which members are so close to the voters' centre that any two of them are linked.
+
+    Of a centre of c n-grams let two texts lack m1 and m2, and have e1 and e2 others. Their similarity is at least
+    (c - m1 - m2) / (c + e1 + e2), which exceeds the threshold t if m + t * e < (1 - t) * c / 2 for both.
+    """
+    votes, threshold = block["votes"].to_numpy(), similarity.threshold
+    sets, n_distinct = _ngram_sets(block["text"].combine_chunks(), similarity.ngram_words)
+    in_centre = 2 * np.bincount(sets.filter(votes).flatten(), minlength=n_distinct) > votes.sum()
+    shared, size = _count_marked(sets, in_centre), in_centre.sum()
+    distance = size - shared + threshold * (sets.value_lengths().to_numpy() - shared)
+    return ~votes & (distance < (1 - threshold) * size / 2)
+
+
+def _visits(postings: DataFrame, dealt: DataFrame) -> DataFrame:
+    """Each node's own `block`, and the `others` that hold a candidate of it from outside its core."""
     postings = postings.select("node", "band").join(dealt, "node")
-    blocks_of_bucket = postings.groupBy("band").agg(F.collect_set("block").alias("blocks"))
-    blocks = F.array_distinct(F.flatten(F.collect_list("blocks")))
-    visits = lookup(postings, blocks_of_bucket, ["band"]).groupBy("node", "block").agg(blocks.alias("blocks"))
-    return visits.join(homed.select("node", "digest", "copies", "bands"), "node")
+    sides = postings.groupBy("band", "core").agg(F.collect_set("block").alias("blocks"))
+    buckets = sides.groupBy("band").agg(F.collect_list(F.struct("core", "blocks")).alias("sides"))
 
+    def with_opponents(side: Column) -> Column:
+        opposed = F.filter("sides", lambda other: F.coalesce(other.core != side.core, F.lit(True)))
+        return F.struct(side.core.alias("core"), F.flatten(opposed.blocks).alias("others"))
 
-def _tiles(documents: DataFrame, visits: DataFrame) -> DataFrame:
-    """Each candidate's text, once for every tile `low`, `high` that it takes part in."""
-    texts = documents.select(_digest(F.col("text")).alias("digest"), or_empty("text").alias("text"))
-    texts = split_by_keys(texts, visits, ["digest"])[0].dropDuplicates(["digest"])
-    visitors = texts.join(visits, "digest").withColumn("other", F.explode("blocks"))
-    return visitors.select(
-        F.least("block", "other").alias("low"),
-        F.greatest("block", "other").alias("high"),
-        "block",
-        "node",
-        "copies",
-        "bands",
-        "text",
-    )
+    opponents = buckets.select("band", F.inline(F.transform("sides", with_opponents))).where(F.size("others") > 0)
+    others = F.array_distinct(F.flatten(F.collect_list("others"))).alias("others")
+    return lookup(postings, opponents, ["band", "core"], "inner", match_nulls=True).groupBy("node", "block").agg(others)
 
 
 def _verify_tile(tile: pa.Table, similarity: Similarity) -> pa.Table:
@@ -192,9 +241,9 @@ def _verify_tile(tile: pa.Table, similarity: Similarity) -> pa.Table:
         candidates = np.flatnonzero(shares_bucket & (within_block | (block[:text] != block[text])))
         if len(candidates) == 0:
             continue
-        own, theirs = sets[text].values.to_numpy(), sets.take(candidates)
+        own = sets[text].values.to_numpy()
         in_text[own] = True
-        shared = np.add.reduceat(in_text[theirs.values.to_numpy()], theirs.offsets.to_numpy()[:-1], dtype=np.int32)
+        shared = _count_marked(sets.take(candidates), in_text)
         in_text[own] = False
         linked = candidates[shared / (sizes[candidates] + sizes[text] - shared) >= similarity.threshold]
         n_links[text] += copies[linked].sum()
@@ -204,6 +253,10 @@ def _verify_tile(tile: pa.Table, similarity: Similarity) -> pa.Table:
     return pa.table({"node": node, "joined": joined, "n_links": n_links}).filter(n_links > 0)
 
 
+def _count_marked(sets: pa.ListArray, is_marked: np.ndarray) -> np.ndarray:
+    return np.add.reduceat(is_marked[sets.values.to_numpy()], sets.offsets.to_numpy()[:-1], dtype=np.int32)
+
+
 def _ngram_sets(texts: pa.Array, ngram_words: int) -> tuple[pa.ListArray, int]:
     """Each text's distinct n-grams by number, and how many numbers there are."""
     ngrams = NGrams(pc.utf8_lower(texts), ngram_words)

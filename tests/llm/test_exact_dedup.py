@@ -35,7 +35,8 @@ def test_sample_documents(spark, sample_data):
 def test_odd_rows(spark, source):
     long = prose(1, 20_000)
     cased = [(1, "École Z"), (2, "ÉCOLE z"), (3, "école z"), (4, "École Z ")]
-    deliver(spark, source, *cased, (5, None), (6, ""), (7, "x"), (7, "x"), (None, "X"), (None, "y"), (8, long), (9, long))
+    odd_ids = [(7, "x"), (7, "x"), (None, "X"), (None, "y")]
+    deliver(spark, source, *cased, (5, None), (6, ""), *odd_ids, (8, long), (9, long))
     groups = deduplicate_stream(spark, source)
     assert bag(groups, *GROUPS).keys() == {
         *[(1, 2, 2, False), (2, 2, 2, True), (3, 3, 1, True), (4, 4, 1, True), (5, 6, 2, False), (6, 6, 2, True)],

@@ -3,7 +3,9 @@ from collections import Counter, defaultdict
 from itertools import combinations
 
 import pytest
+from pyspark.sql import functions as F
 
+from claimbook.llm import jaccard_join as join_module
 from claimbook.llm import queries
 from claimbook.llm.components import component_roots
 from claimbook.llm.jaccard_join import Similarity, drop_near_duplicates, jaccard_join
@@ -55,6 +57,19 @@ def test_matches_all_pairs_however_the_groups_are_split(spark, similarity):
     assert result == joined_by_hand(dict(enumerate(texts)))
 
 
+def test_a_flood_of_near_copies_is_linked_without_tiles(spark, monkeypatch):
+    template, visits, visitors = " ".join(words("flood", 80)), join_module._visits, []
+
+    def recorded(*arguments):
+        visitors.append(visits(*arguments))
+        return visitors[-1]
+
+    monkeypatch.setattr(join_module, "_visits", recorded)
+    flood = spark.range(30_000).select(F.col("id").alias("doc_id"), F.concat(F.lit(f"{template} "), "id").alias("text"))
+    assert bag(jaccard_join(flood), "class_id", "n_links") == {(0, 29_999): 30_000}
+    assert visitors[0].isEmpty()
+
+
 def test_sample_documents(spark, sample_data, sample_texts):
     assert sorted(tuples(queries.similar_documents(spark, sample_data))) == joined_by_hand(sample_texts)
 
@@ -68,8 +83,8 @@ def test_pairs_right_at_the_threshold_are_linked_and_those_below_are_not(spark):
 
 def test_repeated_rows_null_ids_long_texts_and_extra_columns(spark):
     one, other, long = prose(1), prose(2), prose(3, 30_000)
-    rows = [(5, one), (5, one), (None, one), (9, one.upper()), (5, other), (None, prose(4)), (7, long), (6, long + " x")]
-    documents = with_clashing_columns(corpus(spark, [*rows, (11, None), (10, " ")]))
+    rows = [(5, one), (5, one), (None, one), (9, one.upper()), (5, other), (None, prose(4))]
+    documents = with_clashing_columns(corpus(spark, [*rows, (7, long), (6, long + " x"), (11, None), (10, " ")]))
     assert bag(jaccard_join(documents)) == {
         (5, 5, 4, 3): 2,
         (None, 5, 4, 3): 1,

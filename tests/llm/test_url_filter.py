@@ -63,7 +63,7 @@ def test_the_list_on_odd_urls(spark, no_rules):
         "http://example.net?x=/en/": ("example.net", "", None, ALLOW),
         "http://example.net:80/": ("example.net:80", "/", None, ALLOW),
         "http://planet/": ("planet", "/", None, ALLOW),
-        "x://É.example.com/de/\nhttp://a.org/fr/": ("É.example.com", "/de/\nhttp://a.org/fr/", "example.com/de/", BLOCK),
+        "x://É.example.com/de/\ny://a.org/fr/": ("É.example.com", "/de/\ny://a.org/fr/", "example.com/de/", BLOCK),
         "://a.org/fr/": ("a.org", "/fr/", "org/fr/", ALLOW),
         "file:///en/": ("", "/en/", None, ALLOW),
         "http://a.net/" + "x/" * 50_000: ("a.net", "/" + "x/" * 50_000, "net/", BLOCK),
