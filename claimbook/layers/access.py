@@ -1,10 +1,12 @@
 """The inputs of the reports, from a loaded schema or straight from a folder of raw extracts."""
 
 from collections.abc import Callable
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
 from claimbook.layers import gold, silver
+from claimbook.scratch import staged
 from claimbook.sources.extracts import SCHEMAS, read_extract
 from claimbook.sources.files import Folder
 from claimbook.sources.schema import Schema
@@ -22,6 +24,13 @@ class Layers:
         self.spark = spark
         self.location = location
         self._schema = Schema(spark, location)
+        self._derive_claims = lambda: silver.with_claim_dates(silver.current_claims(self.records))
+
+    def reusing_claims(self, *columns: str) -> "Layers":
+        """The same inputs for several reports that need only these columns of `claims`, which are derived once."""
+        layers = Layers(self.spark, self.location)
+        layers._derive_claims = cache(lambda: staged(self._derive_claims().select(*columns)))
+        return layers
 
     def table(self, name: str) -> DataFrame:
         """One of the properties below, a raw table or any other stored table, by name."""
@@ -66,7 +75,7 @@ class Layers:
     @property
     def claims(self) -> DataFrame:
         """One row per claim, with real dates."""
-        return self._stored_or("silver_claims", lambda: silver.with_claim_dates(silver.current_claims(self.records)))
+        return self._stored_or("silver_claims", self._derive_claims)
 
     @property
     def claims_of_balances(self) -> DataFrame:

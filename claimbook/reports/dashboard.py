@@ -83,6 +83,9 @@ def kpi_trend(kpis: DataFrame, target: Decimal = COLLECTION_TARGET, alert: Decim
 
 def datasets(layers: Layers, year: int = REPORT_YEAR) -> dict[str, DataFrame]:
     """All five datasets by name. The claims trend starts with `year`, and the budget covers just that year."""
+    layers = layers.reusing_claims(
+        "service_date_dt", "service_month", "lob", "claim_status", "billed_amount", "paid_amount"
+    )
     return {
         "ds_claims_trend": claims_trend(layers.claims, date(year, 1, 1)),
         "ds_ar_aging": ar_aging(layers.balances),

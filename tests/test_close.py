@@ -158,7 +158,8 @@ def test_landed_records_are_numbered_by_time_file_and_line_and_loaded_once(loade
 
     def close():
         with settings(loaded.spark, {"spark.sql.files.maxPartitionBytes": "700"}):
-            return tuples(close_from_landing(loaded, str(landing), NEXT_RUN_TIME, mode), "total_billed", "landed_claims")
+            summary = close_from_landing(loaded, str(landing), NEXT_RUN_TIME, mode)
+        return tuples(summary, "total_billed", "landed_claims")
 
     land("z.csv", 1_000, *(claim_line("L", billed) for billed in range(1, 41)))
     # The last line is corrupt on purpose.

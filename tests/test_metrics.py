@@ -124,9 +124,9 @@ def test_a_filter_on_one_cell_returns_just_that_row(spark, awkward_data):
 
 
 def test_a_dimension_may_declare_its_type_but_unknown_keys_are_refused(tables):
-    typed = "{source: visits, dimensions: [{name: year, expr: year, type: string}], measures: [{name: n, expr: count(*)}]}"
+    typed = VISITS.replace("dimensions:", "dimensions:\n  - {name: year, expr: source.year, type: string}")
     view = MetricView(ViewDefinition.from_yaml("typed", typed), tables.__getitem__)
-    assert dict(tuples(view.query(["year"], ["n"]))) == {"2024": 3, "2025": 1}
+    assert dict(tuples(view.query(["year"], ["visits"]))) == {"2024": 3, "2025": 1}
     with pytest.raises(MetricError, match="unknown keys .*filter"):
         ViewDefinition.from_yaml("filtered", VISITS + "filter: 1 = 0")
 
@@ -156,7 +156,8 @@ def test_every_field_of_a_view_is_described(spark, request, data):
     location = request.getfixturevalue(data)
     rows, fields = metric_view(spark, location).collect(), mv_describe(spark, location).collect()
     assert Counter(field.kind for field in fields) == {"dimension": 13, "measure": 11}
-    assert Counter(field.dimension_type for field in fields) == {"string": 8, "boolean": 3, "date": 1, "int": 1, None: 11}
+    types = Counter(field.dimension_type for field in fields)
+    assert types == {"string": 8, "boolean": 3, "date": 1, "int": 1, None: 11}
     assert all(field.expression and field.comment for field in fields)
     for field in fields[:12]:
         seen = [row[field.field_name] for row in rows]

@@ -69,7 +69,7 @@ def test_reports_on_a_closed_schema_are_one_scan_without_a_join(spark, sample_da
     initial_load(spark, sample_data, schema.location)
     month_end_close(spark, sample_data, schema.location)
     with settings(spark, AS_IF_LARGE):
-        summary, trend = (plan(report(spark, schema.location)) for report in (reports.lob_summary, reports.denial_trend))
+        summary, trend = (plan(run(spark, schema.location)) for run in (reports.lob_summary, reports.denial_trend))
     assert all("Join" not in text and text.count("ReadSchema") == 1 for text in (summary, trend))
     assert re.search(r"PartitionFilters: .*service_month#\d+ >= 2024-01-01", trend)
 

@@ -33,8 +33,9 @@ def peers(*provider_ids):
 
 def history():
     """A claim that was corrected, resent and then voided, one without an id, and one that was never valid."""
-    corrected = [record("A", record_seq=1), *[record("A", record_seq=2)] * 3, record("A", record_seq=3, billed_amount=0)]
-    return [*corrected, record(None, record_seq=4, billed_amount=-1), record("B", record_seq=5, billed_amount=None)]
+    corrected = [record("A", record_seq=1), *[record("A", record_seq=2)] * 3]
+    invalid = [("A", 3, 0), (None, 4, -1), ("B", 5, None)]
+    return corrected + [record(claim, record_seq=number, billed_amount=billed) for claim, number, billed in invalid]
 
 
 def test_every_rejected_copy_is_accounted_for(run):

@@ -59,7 +59,8 @@ def test_a_loaded_schema_serves_reports_and_takes_an_incremental_close(spark, aw
     def check(name):
         statement = plain_sql(name)
         if name == "ar_audit_trail":
-            statement = f"SELECT * REPLACE (coalesce(load_timestamp, '{RUN_TIME}') AS load_timestamp) FROM ({statement})"
+            backfilled = f"coalesce(load_timestamp, '{RUN_TIME}') AS load_timestamp"
+            statement = f"SELECT * REPLACE ({backfilled}) FROM ({statement})"
         assert_matches_sql(ENTRY_POINTS[name](spark, schema.location), statement, awkward_data)
 
     read_only = {name for name, run in ENTRY_POINTS.items() if run.__module__.split(".")[1] in READ_ONLY_PACKAGES}
