@@ -77,7 +77,7 @@ def restore(spark: SparkSession, schema: str, table: str, version: int) -> DataF
 
 
 def compact(spark: SparkSession, schema: str, table: str) -> DataFrame:
-    """Fold a stored table's appends and merges into one set of files."""
+    """Rewrite a stored table's many small files as few large ones."""
     Schema(spark, schema).table(table).compact()
     return detail(spark, schema, table)
 
