@@ -90,6 +90,10 @@ class BatchEncoder:
             is_cut[1:-1] = self._safe_pairs.take(data[:-1].astype(np.uint16) << 8 | data[1:])
             # No two-byte character from U+00C0 on is white space, whatever its last byte.
             is_cut[2:-1] |= (data[:-2] >= 0xC3) & (data[2:] == ord(" "))
+            # Texts without spaces are cut between an ideograph, U+5000 to U+9FFF, and a mark U+3000 to U+3002.
+            marks = np.flatnonzero(data[3:] == 0xE3) + 3
+            follows_ideograph = (data[marks - 3] >= 0xE5) & (data[marks - 3] <= 0xE9)
+            is_cut[marks[follows_ideograph & (data[marks + 1] == 0x80) & (data[marks + 2] <= 0x82)]] = True
         is_cut[text_bounds] = True
         return np.flatnonzero(is_cut)
 
@@ -115,20 +119,21 @@ def _can_be_cut(tokenizer: Tokenizer) -> bool:
         and splitter.use_regex
         and not splitter.add_prefix_space
         and not any(token.lstrip or token.rstrip or token.single_word for token in added)
-        and not any(" " in token.content or token.content.isalpha() for token in added)
+        and all(token.content.isascii() and " " not in token.content and not token.content.isalpha() for token in added)
     )
 
 
 def _safe_pairs(tokenizer: Tokenizer) -> np.ndarray:
     """For every two successive bytes, whether the split pattern always ends a match between them.
 
-    It does where white space follows anything else, and where punctuation follows a letter or digit.
+    It does where white space follows anything else, and in ASCII wherever a run of letters or of digits ends.
     """
     # U+3000 is the last white-space character.
     space_endings = {chr(point).encode()[-1] for point in range(0x3001) if chr(point).isspace()}
     safe = np.zeros((256, 256), bool)
     safe[np.ix_([byte for byte in range(256) if byte not in space_endings], list(b" \t\r\n"))] = True
-    safe[np.ix_(list((ascii_letters + digits).encode()), list(punctuation.encode()))] = True
+    for run, after in ((ascii_letters, digits + punctuation), (digits, ascii_letters + punctuation)):
+        safe[np.ix_(list(run.encode()), list(after.encode()))] = True
     for token in tokenizer.get_added_tokens_decoder().values():
         for pair in pairwise(token.content.encode()):
             safe[pair] = False
