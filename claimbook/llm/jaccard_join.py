@@ -97,13 +97,13 @@ def _digest(text: Column) -> Column:
 def _signatures(documents: DataFrame, similarity: Similarity) -> DataFrame:
     bands, rows = similarity.banding()
     random = np.random.RandomState(0)
-    # Multiplying by an odd number permutes the 32-bit hashes.
+    # Multiplying by an odd number permutes the odd 32-bit hashes. An even one, 0 above all, would hardly move.
     permutations = random.randint(1 << 32, size=bands * rows, dtype=np.uint32) | np.uint32(1)
     band_mixers = random.randint(1 << 64, size=(bands, rows), dtype=np.uint64) | np.uint64(1)
 
     def band_hashes(texts: pa.Array) -> pa.Array:
         ngrams = NGrams(pc.utf8_lower(texts), similarity.ngram_words)
-        hashes = ngrams.hashes()
+        hashes = ngrams.hashes() | np.uint32(1)
         minima = np.column_stack([np.minimum.reduceat(hashes * odd, ngrams.bounds[:-1]) for odd in permutations])
         mixed = (minima.reshape(-1, bands, rows) * band_mixers).sum(axis=2).view(np.int64)
         return pa.ListArray.from_arrays(np.arange(len(texts) + 1) * bands, mixed.ravel())
