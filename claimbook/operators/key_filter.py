@@ -19,7 +19,7 @@ def split_by_keys(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> tu
     word, bit = F.shiftright(slot, 6), (slot % 64).cast("int")
     mask = F.call_function("shiftleft", F.lit(1).cast("long"), bit)
     # Equal values hash alike only if they have the same type.
-    wanted = wanted.select([F.col(key).try_cast(rows.schema[key].dataType) for key in keys]).toDF(*keys)
+    wanted = wanted.select([F.col(key).try_cast(kind).alias(key) for key, kind in rows.select(*keys).dtypes])
     bitmap = wanted.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits"))
     tested = rows.join(F.broadcast(bitmap), word == F.col("_word"), "left")
     is_set = F.getbit(F.zeroifnull("_bits"), bit) == 1

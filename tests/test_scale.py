@@ -117,3 +117,9 @@ def test_splitting_by_keys_loses_no_match_however_full_the_bitmap(spark, monkeyp
         maybe, others = values(maybe, "key"), values(others, "key")
         assert set(keys[::10]) <= set(maybe) and len(maybe) <= most
         assert sorted(maybe + others, key=str) == sorted(keys, key=str)
+
+
+def test_keys_may_be_structs_and_of_a_narrower_type(spark):
+    rows = spark.range(5).select(F.struct("id").alias("key"))
+    wanted = spark.range(3, 4).select(F.struct(F.col("id").cast("int")).alias("key"))
+    assert values(key_filter.split_by_keys(rows, wanted, ["key"])[0], "key") == [(3,)]
