@@ -15,6 +15,8 @@ from pyspark.sql.types import StructType
 # Functions need some tens of bytes of working memory for each byte of a batch.
 BATCH_BYTES = 2 << 20
 
+_TRANSFER_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def byte_slices(sizes: pa.Array, batch_bytes: int) -> Iterator[slice]:
     """Consecutive runs of rows that hold at most `batch_bytes` each; a larger row is a run of its own."""
@@ -48,7 +50,7 @@ def text_function(
     def in_batches(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([function(texts[run]) for run in byte_slices(pc.binary_length(texts), BATCH_BYTES)])
 
-    share_library(spark)
+    prepare_workers(spark)
     return F.arrow_udf(in_batches, result_type)
 
 
@@ -73,15 +75,19 @@ def map_batches(
             for run in byte_slices(batch["_size"], batch_bytes):
                 yield pa.RecordBatch.from_pydict(handle(batch[run]), arrow_schema)
 
-    share_library(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     return rows.withColumn("_size", size).mapInArrow(run_task, schema)
 
 
-def share_library(spark: SparkSession) -> None:
-    """Let Python workers look for this library where the caller found it; they do not inherit `sys.path`.
+def prepare_workers(spark: SparkSession) -> None:
+    """Set the session up for running this library's functions over texts in Python workers.
 
-    That is enough on one machine or a shared disk. Elsewhere, install the library or pass it in `--py-files`.
+    Unless it has a limit of its own, rows are sent in transfers that usually fit one batch; Spark's default
+    would hold ten thousand texts at once on both sides. Workers also look for the library where the caller found
+    it. That is enough on one machine or a shared disk; elsewhere, install it or pass it in `--py-files`.
     """
+    if spark.conf.get(_TRANSFER_BYTES, None) is None:
+        spark.conf.set(_TRANSFER_BYTES, BATCH_BYTES * 3 // 4)
     environment = spark.sparkContext.environment
     paths = [*environment.get("PYTHONPATH", "").split(os.pathsep), str(Path(__file__).absolute().parents[2])]
     environment["PYTHONPATH"] = os.pathsep.join(dict.fromkeys(filter(None, paths)))

@@ -12,7 +12,7 @@ from tokenizers import Tokenizer
 from tokenizers.models import BPE
 from tokenizers.pre_tokenizers import ByteLevel
 
-from claimbook.llm.batches import BATCH_BYTES, byte_slices, bytes_of, cut_at, map_batches, share_library
+from claimbook.llm.batches import BATCH_BYTES, byte_slices, bytes_of, cut_at, map_batches, prepare_workers
 from claimbook.llm.columns import or_empty
 from claimbook.llm.encoder import TOKEN_ID, BatchEncoder, byte_characters
 
@@ -39,7 +39,7 @@ class ByteLevelBpe:
     """A vocabulary of ranks with the standard split pattern and no special tokens."""
 
     def __init__(self, spark: SparkSession, ranks_path: str):
-        share_library(spark)
+        prepare_workers(spark)
         tokenizer = tokenizer_from_ranks(ranks_path)
         self._definition = tokenizer.to_str()
         byte_of = {character: byte for byte, character in enumerate(byte_characters())}

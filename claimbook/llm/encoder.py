@@ -23,7 +23,7 @@ TOKEN_ID = np.dtype("<u4")
 # The library needs about a hundred bytes for each byte that it is given at once.
 _CALL_BYTES = 128 << 10
 # Pieces and their ids are remembered between batches until they take this much room.
-_MEMORY_BYTES = 24 << 20
+_MEMORY_BYTES = 10 << 20
 # A piece that is surely one match of the split pattern: Latin, Greek or Cyrillic letters after at most a space.
 _ONE_WORD = r"^ ?[^\PL\x{530}-\x{10FFFF}]+$"
 

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from claimbook.llm.batches import cut_at, map_batches, share_library
+from claimbook.llm.batches import cut_at, map_batches, prepare_workers
 from claimbook.llm.columns import or_empty
 from claimbook.llm.encoder import TOKEN_ID, BatchEncoder
 from claimbook.scratch import staged
@@ -84,7 +84,7 @@ def pack_pieces(pieces: DataFrame, capacity: Capacity = Capacity(), pool_tokens:
         placed = pool.select(_PIECE).append_column("sequence_id", pool["number"].take(opener))
         return placed.append_column("offset", pa.array(offset))
 
-    share_library(pieces.sparkSession)
+    prepare_workers(pieces.sparkSession)
     schema = StructType([*pieces.select(_PIECE).schema, *StructType.fromDDL("sequence_id long, offset long")])
     packed = short.groupBy(F.pmod(F.xxhash64("number"), n_pools)).applyInArrow(pack, schema)
     return packed.union(full.select(*_PIECE, "number", F.lit(0)))
