@@ -20,6 +20,8 @@ from claimbook.scratch import staged
 
 # A document is heavy if fewer than this many of its size would fill a shard, which also bounds their number.
 _HEAVY_PER_SHARD = 16
+# Levelling is repeated, with ever smaller documents, until every shard is this close to its share.
+_LEVELLING_PASSES, _EVEN_ENOUGH = 3, 0.001
 
 
 def group_links(documents: DataFrame, group: Column) -> DataFrame:
@@ -66,7 +68,7 @@ def assign_shards(
 
     placed = lookup(rows, nodes.drop("size"), ["node"]).withColumn("shard", F.coalesce("shard", random_shard))
     placed = staged(placed.withColumn("row", F.monotonically_increasing_id()))
-    levelled = staged(_levelled(placed, shards, even_share))
+    levelled = _levelled(placed, shards, even_share)
     numbered = with_running_totals(levelled, ["shard"], [F.col("node"), F.col("row")], {"place": F.lit(1)})
     return numbered.select("document.*", "shard", (F.col("place") - 1).alias("slot"))
 
@@ -102,19 +104,35 @@ def _moves(nodes: DataFrame, edges: DataFrame, room: list[float]) -> DataFrame:
 def _levelled(rows: DataFrame, shards: int, even_share: float) -> DataFrame:
     """Even out the shards: first the few heavy documents one by one, then the light ones around them."""
     is_heavy = F.col("size") > even_share / _HEAVY_PER_SHARD
-    heavy = sorted(rows.where(is_heavy).select("size", F.zeroifnull("degree"), "row", "shard").collect(), reverse=True)
-    level = _water_level([size for size, *_ in heavy], even_share * shards, shards)
-    heavy_loads, shard_of_row = [0] * shards, {}
-    for size, _, row, shard in heavy:
-        if heavy_loads[shard] and heavy_loads[shard] + size > level:
-            shard = heavy_loads.index(min(heavy_loads))
-        heavy_loads[shard] += size
-        shard_of_row[row] = shard
-    new_shard = F.from_json(F.lit(json.dumps(shard_of_row)), "map<string, int>")[F.col("row").cast("string")]
+    light = rows.where(~is_heavy)
+    linked_loads = _loads(light.where(F.isnotnull("degree")), "shard", shards)
+    heavy, heavy_loads = _spread(rows.where(is_heavy), linked_loads, even_share * shards)
 
     level = _water_level(heavy_loads, even_share * shards, shards)
-    light = _filled_to(rows.where(~is_heavy), [max(level - load, 0.0) for load in heavy_loads])
-    return light.unionByName(rows.where(is_heavy).withColumn("shard", new_shard))
+    for _ in range(_LEVELLING_PASSES):
+        excesses = [load - max(level - taken, 0.0) for load, taken in zip(_loads(light, "shard", shards), heavy_loads)]
+        if max(map(abs, excesses)) <= _EVEN_ENOUGH * even_share:
+            break
+        light = staged(_without_surplus(light, excesses))
+    return light.unionByName(heavy)
+
+
+def _spread(heavy: DataFrame, linked_loads: Sequence[int], total: float) -> tuple[DataFrame, list[int]]:
+    """The heavy documents in their final shards, and their load on each.
+
+    Linked ones stay where they are as long as they fit. The others go, largest first, where most room is left.
+    """
+    shards, documents = len(linked_loads), heavy.select("size", "row", "shard", "degree").collect()
+    level = _water_level([document.size for document in documents], total, shards)
+    documents.sort(key=lambda document: (document.size <= level, not document.degree, -document.size, document.row))
+    loads, shard_of_row = [0] * shards, {}
+    for size, row, shard, degree in documents:
+        if not degree or loads[shard] + size > level:
+            shard = min(range(shards), key=lambda number: loads[number] + linked_loads[number])
+        loads[shard] += size
+        shard_of_row[row] = shard
+    new_shards = F.from_json(F.lit(json.dumps(shard_of_row)), "map<string, int>")
+    return heavy.withColumn("shard", new_shards[F.col("row").cast("string")]), loads
 
 
 def _water_level(lumps: Sequence[int], total: float, shards: int) -> float:
@@ -125,13 +143,12 @@ def _water_level(lumps: Sequence[int], total: float, shards: int) -> float:
     return total / shards
 
 
-def _filled_to(rows: DataFrame, targets: Sequence[float]) -> DataFrame:
+def _without_surplus(rows: DataFrame, excesses: Sequence[float]) -> DataFrame:
     """Move each shard's surplus, its least linked and smallest documents, to the shards that are short.
 
     The surpluses are laid end to end along a line, and so are the shortfalls. A document goes to the shard whose
     shortfall lies under its middle.
     """
-    excesses = [load - target for load, target in zip(_loads(rows, "shard", len(targets)), targets)]
     surplus_bounds = F.lit([0.0, *accumulate(max(excess, 0.0) for excess in excesses)])
     shortfall_ends = F.lit([*accumulate(max(-excess, 0.0) for excess in excesses[:-1]), float("inf")])
 
