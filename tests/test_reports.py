@@ -71,10 +71,15 @@ def providers_frame(spark, *provider_ids):
 
 
 def test_reports_come_in_their_stated_order(spark, awkward_data, sample_data):
-    def check(name, order):
-        rows = ENTRY_POINTS[name](spark, awkward_data).collect() or ENTRY_POINTS[name](spark, sample_data).collect()
+    def sort_keys(name, order, location):
+        rows = ENTRY_POINTS[name](spark, location).collect()
         keys = [[row[column.lstrip("-")] for column in order.split()] for row in rows]
-        keys = [[AGES.get(value, value) for value in key] for key in keys if None not in key]
+        return [[AGES.get(value, value) for value in key] for key in keys if None not in key]
+
+    def check(name, order):
+        keys = sort_keys(name, order, awkward_data)
+        if len(keys) < 2:
+            keys = sort_keys(name, order, sample_data)
         expected = keys
         for index, column in reversed(list(enumerate(order.split()))):
             expected = sorted(expected, key=lambda key: key[index], reverse=column.startswith("-"))

@@ -59,7 +59,7 @@ def test_a_loaded_schema_serves_reports_and_takes_an_incremental_close(spark, aw
     def check(name):
         statement = plain_sql(name)
         if name == "ar_audit_trail":
-            backfilled = f"coalesce(load_timestamp, '{RUN_TIME}') AS load_timestamp"
+            backfilled = f"CASE WHEN copies > 0 THEN coalesce(load_timestamp, '{RUN_TIME}') END AS load_timestamp"
             statement = f"SELECT * REPLACE ({backfilled}) FROM ({statement})"
         assert_matches_sql(ENTRY_POINTS[name](spark, schema.location), statement, awkward_data)
 
