@@ -86,7 +86,10 @@ def pack_pieces(pieces: DataFrame, capacity: Capacity = Capacity(), pool_tokens:
 
     prepare_workers(pieces.sparkSession)
     schema = StructType([*pieces.select(_PIECE).schema, *StructType.fromDDL("sequence_id long, offset long")])
-    packed = short.groupBy(F.pmod(F.xxhash64("number"), n_pools)).applyInArrow(pack, schema)
+    # Pools are dealt to the tasks in turn; by hash, some tasks would get several and others none.
+    n_tasks = min(n_pools, int(pieces.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    pooled = short.withColumn("pool", F.pmod(F.xxhash64("number"), n_pools).cast("int"))
+    packed = pooled.repartitionById(n_tasks, "pool").groupBy("pool").applyInArrow(pack, schema)
     return packed.union(full.select(*_PIECE, "number", F.lit(0)))
 
 
