@@ -8,12 +8,14 @@ updates rewrite the folders in which a row changes, so reading any version is on
 import dataclasses
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
+from functools import partial
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
+from claimbook.concurrency import run_together
 from claimbook.operators.changes import UPDATED, merge_changes, require_unique_keys, update_changes, update_where
 from claimbook.scratch import staged
 from claimbook.sources.files import Folder
@@ -119,14 +121,18 @@ class Table:
     ) -> None:
         """Create the table or replace its rows, columns and marks. `keys` must be unique and not null.
 
-        In a table without partitions, the rows that meet `set_apart` get a folder of their own, so that updating
-        them later rewrites no others.
+        The rows that meet `set_apart` get folders of their own, so that updating them later rewrites no others.
         """
-        number = self.version_count()
-        if set_apart is None or partition_by:
-            folders = self._write(_gathered(rows, partition_by), number, partition_by)
+        number, folders = self.version_count(), []
+
+        def write(part: DataFrame) -> None:
+            folders.extend(self._write(_gathered(part, partition_by), number, partition_by))
+
+        if set_apart is None:
+            write(rows)
         else:
-            folders = self._write(rows.withColumn("set_apart", set_apart), number, ["set_apart"])
+            parts = (rows.where(set_apart), rows.where(~set_apart.eqNullSafe(True)))
+            run_together(self.spark, [partial(write, part) for part in parts])
         columns = rows.schema.toNullable().jsonValue()
         self._commit(Version(number, operation, columns, [*keys], [*partition_by], folders, dict(marks or {})))
 
@@ -168,7 +174,7 @@ class Table:
         updates = changes.where(F.col("row_change") == UPDATED)
         touched = _folders_of(updates)
         kept = self.read_folders(current, touched).join(updates.select(current.keys), current.keys, "left_anti")
-        merged = kept.select(columns).union(_gathered(changes.select(columns), current.partition_by))
+        merged = _gathered(kept.select(columns).union(changes.select(columns)), current.partition_by)
         self._commit(current.followed_by(operation, marks, folders=self._rewritten(current, touched, merged)))
         return changes.select(*current.keys, "row_change")
 
