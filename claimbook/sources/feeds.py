@@ -95,11 +95,13 @@ def new_landed_claims(schema: Schema, landing: str) -> dict[str, DataFrame]:
     """For the quarantine and for `bronze_claims`, the records of the landed claim files that the table lacks.
 
     Good records get their `file_name`, their `line_no`, and a `record_seq` above all stored ones that rises with
-    the time of landing, the file's name and the line. A file is known by its name.
+    the time of landing, the file's name and the line. A file is known by its name, and one that bronze has is
+    not read again, so the quarantine must be published first.
     """
     bronze, quarantine = schema.table("bronze_claims"), schema.table(QUARANTINE)
-    parsed = staged(parse(with_line_numbers(read_lines(schema.spark, feed_folder(landing, "claims")))))
-    good = _of_other_files(good_records(parsed, "claims", "line_no", "landed_at"), bronze)
+    lines = read_lines(schema.spark, feed_folder(landing, "claims"), _file_names(bronze))
+    parsed = staged(parse(with_line_numbers(lines)))
+    good = good_records(parsed, "claims", "line_no", "landed_at")
 
     files = good.groupBy("landed_at", "file_name").agg(F.max("line_no").alias("lines"))
     files = with_running_totals(files, [], [F.col("landed_at"), F.col("file_name")], {"so_far": F.col("lines")})
@@ -107,12 +109,13 @@ def new_landed_claims(schema: Schema, landing: str) -> dict[str, DataFrame]:
     starts = files.select("landed_at", "file_name", (highest + F.col("so_far") - F.col("lines")).alias("start"))
     numbered = lookup(good, starts, ["landed_at", "file_name"]).withColumn("record_seq", F.expr("start + line_no"))
     return {
-        QUARANTINE: _of_other_files(bad_records(parsed), quarantine),
+        QUARANTINE: bad_records(parsed).where(~F.col("file_name").isin(_file_names(quarantine))),
         "bronze_claims": numbered.drop("landed_at", "start"),
     }
 
 
-def _of_other_files(records: DataFrame, table: Table) -> DataFrame:
+def _file_names(table: Table) -> list[str]:
+    """The landed files that the table has records of: one name a file, like Spark's own listing of the folder."""
     if not table.exists() or "file_name" not in table.version().schema.names:
-        return records
-    return lookup(records, table.read().select("file_name").distinct(), ["file_name"], "left_anti")
+        return []
+    return [name for (name,) in table.read().select("file_name").dropna().distinct().collect()]

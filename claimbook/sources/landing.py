@@ -5,6 +5,7 @@ last modified, or is made of parts under `file_name=<name>/landed_at=<microsecon
 lets a large file be written in parallel. The parts, end to end, are the file.
 """
 
+from collections.abc import Collection
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -50,9 +51,13 @@ def land_files(lines: DataFrame, landing: str, lines_per_part: int = LINES_PER_P
     )
 
 
-def read_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Every line of the files under `folder`, with where it came from. Large files are read in splits."""
-    return _located(spark.read.schema("value string").options(**_TEXT_OPTIONS).text(folder))
+def read_lines(spark: SparkSession, folder: str, skipped: Collection[str] = ()) -> DataFrame:
+    """Every line of the files under `folder`, with where it came from. Large files are read in splits.
+
+    The files named in `skipped` are left out of the listing, and so never opened.
+    """
+    lines = _located(spark.read.schema("value string").options(**_TEXT_OPTIONS).text(folder))
+    return lines.where(~_file_name().isin(*skipped))
 
 
 def stream_lines(spark: SparkSession, folder: str, max_bytes_per_batch: int) -> DataFrame:
@@ -83,13 +88,17 @@ def with_line_numbers(lines: DataFrame) -> DataFrame:
 def _flagged(lines: DataFrame, is_header: Column, *extra: Column) -> DataFrame:
     return lines.select(
         _path_value("feed").alias("feed"),
-        F.coalesce(_path_value("file_name"), _decoded(F.substring_index("path", "/", -1))).alias("file_name"),
+        _file_name().alias("file_name"),
         "raw_text",
         (~is_header & (F.col("raw_text") != "")).alias("is_record"),
         *extra,
     )
 
 
+def _file_name() -> Column:
+    return F.coalesce(_path_value("file_name"), _decoded(F.substring_index("path", "/", -1)))
+
+
 def _lines_before() -> Column:
     return F.zeroifnull(_path_value("lines_before").cast("long"))
 

@@ -1,4 +1,5 @@
 import logging
+import gzip
 import os
 import shutil
 from datetime import date, datetime
@@ -176,6 +177,33 @@ def test_landed_records_are_numbered_by_time_file_and_line_and_loaded_once(loade
     assert tuples(loaded.read(refresh.MONTHLY_KPI), "kpi_date", "claims_received") == [(date(2025, 7, 1), 3)]
 
 
+def test_a_loaded_file_is_never_opened_again(loaded, tmp_path):
+    landing = tmp_path / "landing"
+    deliver(landing, "claims", "a.csv", ["header"])
+    packed = landing / "feed=claims" / "b 1%.csv.gz"
+    packed.write_bytes(gzip.compress(f"header\n{claim_line('L')}\n".encode()))
+    assert tuples(close_from_landing(loaded, str(landing), NEXT_RUN_TIME), "landed_claims") == [(1,)]
+    # The file is corrupted on purpose: reading it would now fail the close.
+    packed.write_bytes(b"no longer gzip")
+    deliver(landing, "claims", "c.csv", ["header", claim_line("M")])
+    assert tuples(close_from_landing(loaded, str(landing), NEXT_RUN_TIME), "landed_claims") == [(2,)]
+
+
+@pytest.mark.parametrize("last_published", [QUARANTINE, "bronze_claims"])
+def test_a_stopped_close_from_landing_loses_and_repeats_no_record(loaded, tmp_path, last_published):
+    def stop(name):
+        if name == last_published:
+            raise InterruptedError(name)
+
+    landing = tmp_path / "landing"
+    # The last line is corrupt on purpose.
+    deliver(landing, "claims", "a.csv", ["header", claim_line("L"), claim_line("N", "$4")])
+    with pytest.raises(InterruptedError):
+        close_from_landing(loaded, str(landing), NEXT_RUN_TIME, on_published=stop)
+    assert tuples(close_from_landing(loaded, str(landing), NEXT_RUN_TIME), "landed_claims") == [(1,)]
+    assert (loaded.read("bronze_claims").count(), loaded.read(QUARANTINE).count()) == (len(BRONZE) + 1, 1)
+
+
 def test_a_failed_check_leaves_landed_files_to_be_loaded_again(loaded, tmp_path):
     landing = tmp_path / "landing"
     deliver(landing, "claims", "a.csv", ["header"])
