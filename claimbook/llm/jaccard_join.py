@@ -8,9 +8,12 @@
 4. A tile reports one row per linked node: its number of links and one node that it is connected to. These rows
    give the totals and the classes.
 
-No bucket is cut short. A group that fills several blocks is first measured against the n-grams that most of its
-members have. Those close enough are provably linked to one another: they form a core, whose links are counted
-without any tile. So a flood of near copies costs work in proportion to its size, and only its fringe is tiled.
+No bucket is cut short. The texts in large buckets are the crowd, and two exact steps spare it most tiles:
+
+- Its members meet only if they also share a rare n-gram, as linked texts must. A passage that is common to a
+  third of the corpus thus brings no two of them together, and the crowd falls apart into kins of near copies.
+- A kin that fills several blocks is measured against the n-grams that most of its members have. Those
+  close enough are provably linked to one another: they form a core, whose links are counted without any tile.
 """
 
 from dataclasses import dataclass
@@ -25,12 +28,17 @@ from claimbook.llm.batches import text_function
 from claimbook.llm.columns import boxed, or_empty, unboxed
 from claimbook.llm.components import component_roots
 from claimbook.llm.ngrams import NGrams
+from claimbook.llm.rare_ngrams import rare_ngrams
 from claimbook.operators.joins import lookup
 from claimbook.operators.key_filter import split_by_keys
 from claimbook.scratch import staged
 
 # So many members vote on a group's centre. Any centre gives the same links; a good one saves more work.
 _VOTERS = 9
+# A bucket or a kin is large beyond this share of a block. That decides how links are found, not which.
+_LARGE = 1 / 8
+# The side of a bucket on which members of the crowd need not meet. Other sides are cores, whose ids are not negative.
+_CROWD = -1
 
 
 @dataclass(frozen=True)
@@ -143,25 +151,32 @@ def _classes(documents: DataFrame, signatures: DataFrame, similarity: Similarity
 
 def _links(documents: DataFrame, nodes: DataFrame, similarity: Similarity) -> DataFrame:
     """Rows of a `node`, a part of its `n_links`, and a node that it is `joined` to."""
-    postings = nodes.select("node", F.explode("bands").alias("band"))
-    buckets = postings.groupBy("band").agg(F.min("node").alias("home"), F.count("*").alias("n_nodes"))
-    postings = staged(lookup(postings, buckets.where(F.col("n_nodes") > 1).drop("n_nodes"), ["band"], "inner"))
+    postings = nodes.select("node", "size", F.explode("bands").alias("band"))
+    buckets = postings.groupBy("band").agg(
+        F.min("node").alias("home"), F.count("*").alias("n_nodes"), _is_large(similarity).alias("is_large")
+    )
+    buckets = buckets.where(F.col("n_nodes") > 1).drop("n_nodes")
+    postings = staged(lookup(postings.drop("size"), buckets, ["band"], "inner"))
 
     # Alike texts mostly have the same lowest candidate, their home, so blocks made of those keep the tiles few.
-    homed = staged(postings.groupBy("node").agg(F.min("home").alias("home")).join(nodes.drop("doc_id"), "node"))
+    homes = postings.groupBy("node").agg(F.min("home").alias("home"), F.bool_or("is_large").alias("is_crowded"))
+    homed = staged(homes.join(nodes.drop("doc_id"), "node"))
     texts = documents.select(_digest(F.col("text")).alias("digest"), or_empty("text").alias("text"))
     candidates = staged(split_by_keys(texts, homed, ["digest"])[0].dropDuplicates(["digest"]).join(homed, "digest"))
 
-    cores = staged(_cores(candidates, similarity))
+    crowd = candidates.where("is_crowded")
+    rare = staged(rare_ngrams(crowd, similarity.ngram_words, similarity.threshold))
+    kins = staged(_kins(crowd, rare, similarity))
+
+    in_large_kins = kins.where(F.isnull("lot")).join(crowd.select("node", "copies", "text"), "node")
+    cores = staged(_cores(in_large_kins, similarity))
     core_totals = cores.groupBy("core").agg(F.min("node").alias("joined"), F.sum("copies").alias("total"))
     core_links = lookup(cores, core_totals, ["core"]).select("node", "joined", F.col("total") - F.col("copies"))
 
-    grouped = homed.join(cores.select("node", "core"), "node", "left").withColumn("home", F.xxhash64("home", "core"))
-    dealt = lookup(grouped, _block_counts(grouped, similarity), ["home"])
-    dealt = staged(dealt.select("node", "core", _block().alias("block")))
-    visitors = _visits(postings, dealt).join(candidates.select("node", "copies", "bands", "text"), "node")
+    dealt = staged(_dealt(homed, kins, cores, similarity))
+    visitors = _visits(postings, rare, dealt).join(candidates.select("node", "copies", "bands", "text"), "node")
     tile = {"low": F.least("block", "other"), "high": F.greatest("block", "other")}
-    tiles = visitors.withColumn("other", F.explode("others")).withColumns(tile).drop("other", "others").groupBy(*tile)
+    tiles = visitors.withColumns(tile).drop("other").groupBy(*tile)
 
     def verify(rows: pa.Table) -> pa.Table:
         return _verify_tile(rows, similarity)
@@ -169,26 +184,56 @@ def _links(documents: DataFrame, nodes: DataFrame, similarity: Similarity) -> Da
     return tiles.applyInArrow(verify, "node long, joined long, n_links long").union(core_links)
 
 
+def _block_share(similarity: Similarity) -> Column:
+    return F.greatest(F.col("size") / similarity.block_bytes, F.lit(1 / similarity.block_texts))
+
+
+def _is_large(similarity: Similarity) -> Column:
+    return F.sum(_block_share(similarity)) > _LARGE
+
+
 def _block_counts(nodes: DataFrame, similarity: Similarity) -> DataFrame:
-    block_share = F.greatest(F.col("size") / similarity.block_bytes, F.lit(1 / similarity.block_texts))
-    return nodes.groupBy("home").agg(F.ceil(F.sum(block_share)).alias("n_blocks"))
+    return nodes.groupBy("home").agg(F.ceil(F.sum(_block_share(similarity))).alias("n_blocks"))
+
 
+def _block(number: Column) -> Column:
+    """The id of a home's block, counting round and round its `n_blocks`."""
+    return F.xxhash64("home", F.pmod(number, F.col("n_blocks")))
 
-def _block(number: Column | None = None) -> Column:
-    """The id of a home's block: that of this number, or else the one that the node is dealt to."""
-    return F.xxhash64("home", F.pmod(F.xxhash64("node"), F.col("n_blocks")) if number is None else number)
 
+def _kins(crowd: DataFrame, rare: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each crowded `node` with its `size` and a new `home`, by its kin: the lowest node with one of its rarest n-grams.
 
-def _cores(candidates: DataFrame, similarity: Similarity) -> DataFrame:
+    A large kin is a home. The small kins of a crowd share one, in which each is a `lot` that is dealt whole.
+    """
+    lowest = rare.where("is_rarest").groupBy("node").agg(F.min("lowest").alias("kin"))
+    members = crowd.select("node", "home", "size").join(lowest, "node", "left")
+    members = members.withColumn("kin", F.coalesce("kin", "node"))
+    sizes = members.groupBy("kin").agg(_is_large(similarity).alias("is_large"))
+    home = F.when(F.col("is_large"), F.col("kin")).otherwise(-1 - F.col("home"))
+    lot = F.when(~F.col("is_large"), F.col("kin"))
+    return lookup(members, sizes, ["kin"]).select("node", "size", home.alias("home"), lot.alias("lot"))
+
+
+def _dealt(homed: DataFrame, kins: DataFrame, cores: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each `node` with its `block`, whether it `is_crowded`, and its `core`, which shares no block with other nodes."""
+    moved = kins.select("node", "lot", F.col("home").alias("new_home"))
+    nodes = homed.select("node", "home", "size", "is_crowded").join(moved, "node", "left")
+    nodes = nodes.join(cores.select("node", "core"), "node", "left")
+    nodes = nodes.withColumn("home", F.xxhash64(F.coalesce("new_home", "home"), "core"))
+    block = _block(F.xxhash64(F.coalesce("lot", "node"))).alias("block")
+    return lookup(nodes, _block_counts(nodes, similarity), ["home"]).select("node", block, "is_crowded", "core")
+
+
+def _cores(nodes: DataFrame, similarity: Similarity) -> DataFrame:
     """The nodes close to the centre of a home that fills several blocks, with their `copies` and that `core`."""
-    crowded = staged(_block_counts(candidates, similarity).where(F.col("n_blocks") > 1))
-    members = lookup(candidates.select("home", "node", "copies", "size", "text"), crowded, ["home"], "inner")
+    members = lookup(nodes, staged(_block_counts(nodes, similarity).where(F.col("n_blocks") > 1)), ["home"], "inner")
     rank = F.row_number().over(Window.partitionBy("home").orderBy("node"))
     voters = members.withColumn("rank", rank).where(F.col("rank") <= _VOTERS)
     voters = voters.where((F.col("rank") - 1) * F.col("size") <= similarity.block_bytes)
     voters = voters.withColumn("number", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
     columns = [F.col("home").alias("core"), "node", "copies", "text"]
-    blocks = members.select(*columns, _block().alias("block"), F.lit(False).alias("votes"))
+    blocks = members.select(*columns, _block(F.xxhash64("node")).alias("block"), F.lit(False).alias("votes"))
     blocks = blocks.union(voters.select(*columns, _block(F.col("number")), F.lit(True)))
 
     def select_core(rows: pa.Table) -> pa.Table:
@@ -211,19 +256,24 @@ def _is_near_centre(block: pa.Table, similarity: Similarity) -> np.ndarray:
     return ~votes & (distance < (1 - threshold) * size / 2)
 
 
-def _visits(postings: DataFrame, dealt: DataFrame) -> DataFrame:
-    """Each node's own `block`, and the `others` that hold a candidate of it from outside its core."""
-    postings = postings.select("node", "band").join(dealt, "node")
-    sides = postings.groupBy("band", "core").agg(F.collect_set("block").alias("blocks"))
-    buckets = sides.groupBy("band").agg(F.collect_list(F.struct("core", "blocks")).alias("sides"))
+def _visits(postings: DataFrame, rare: DataFrame, dealt: DataFrame) -> DataFrame:
+    """Each `node` with its own `block`, once for every `other` block that holds a candidate of it.
 
-    def with_opponents(side: Column) -> Column:
-        opposed = F.filter("sides", lambda other: F.coalesce(other.core != side.core, F.lit(True)))
-        return F.struct(side.core.alias("core"), F.flatten(opposed.blocks).alias("others"))
-
-    opponents = buckets.select("band", F.inline(F.transform("sides", with_opponents))).where(F.size("others") > 0)
-    others = F.array_distinct(F.flatten(F.collect_list("others"))).alias("others")
-    return lookup(postings, opponents, ["band", "core"], "inner", match_nulls=True).groupBy("node", "block").agg(others)
+    Nodes meet in the buckets of their bands and of their rare n-grams, unless both stand on the same side there.
+    """
+    band_side = F.when(F.col("is_crowded"), _CROWD)
+    ngram_side = F.coalesce("core", F.when(~F.col("is_rarest"), _CROWD))
+    by_band = postings.join(dealt, "node").select("node", "block", F.lit(True), "band", band_side)
+    by_ngram = rare.join(dealt, "node").select("node", "block", F.lit(False), "ngram", ngram_side)
+    bucket = ["is_band", "hash"]
+    entries = staged(by_band.union(by_ngram).toDF("node", "block", *bucket, "side"))
+
+    hosts = entries.select(*bucket, "side", "block").distinct()
+    sides = hosts.select(*bucket, "side").distinct()
+    opposed = lookup(hosts.toDF(*bucket, "other_side", "other"), sides, bucket, "inner")
+    opposed = opposed.where(F.coalesce(F.col("side") != F.col("other_side"), F.lit(True)))
+    visits = lookup(entries, opposed, [*bucket, "side"], "inner", match_nulls=True)
+    return visits.select("node", "block", "other").distinct()
 
 
 def _verify_tile(tile: pa.Table, similarity: Similarity) -> pa.Table:

@@ -44,9 +44,13 @@ class NGrams:
 
     def hashes(self) -> np.ndarray:
         """A 32-bit hash of each n-gram that is the same in every batch."""
+        return (self.long_hashes() >> np.uint64(32)).astype(np.uint32)
+
+    def long_hashes(self) -> np.ndarray:
+        """Like `hashes`, with 64 bits."""
         vocabulary = [*self._vocabulary.cast(pa.binary()).to_numpy(zero_copy_only=False), b""]
         word_hashes = np.fromiter(map(xxh3_64_intdigest, vocabulary), np.uint64)
         hashes = np.zeros(len(self.owner), np.uint64)
         for words in self._words:
             hashes = (hashes ^ word_hashes[words]) * _MIXER
-        return (hashes >> np.uint64(32)).astype(np.uint32)
+        return hashes

@@ -57,17 +57,45 @@ def test_matches_all_pairs_however_the_groups_are_split(spark, similarity):
     assert result == joined_by_hand(dict(enumerate(texts)))
 
 
-def test_a_flood_of_near_copies_is_linked_without_tiles(spark, monkeypatch):
-    template, visits, visitors = " ".join(words("flood", 80)), join_module._visits, []
+@pytest.mark.parametrize("block_texts", [5, 40])
+def test_matches_all_pairs_where_a_passage_makes_any_share_of_the_texts(spark, block_texts):
+    chance, passage = random.Random(2), " ".join(words("passage", 120))
+    strangers = [" ".join(words(length, length // 3)) for length in range(200)]
+    kin = [edited(f"kin {seed % 12}", 20 + seed % 12 * 4, chance.randint(0, 3), chance) for seed in range(48)]
+    large_kin = [edited("large kin", 50, chance.randint(1, 3), chance) for _ in range(90)]
+    texts = [f"{passage} {own}" for own in (*strangers, *kin, *large_kin)]
+    chance.shuffle(texts)
+    result = sorted(tuples(jaccard_join(corpus(spark, texts), Similarity(block_texts=block_texts))))
+    assert result == joined_by_hand(dict(enumerate(texts)))
+
+
+@pytest.fixture
+def tile_rows(monkeypatch):
+    """Counts the texts that the last join sent to tiles."""
+    visits, results = join_module._visits, []
 
     def recorded(*arguments):
-        visitors.append(visits(*arguments))
-        return visitors[-1]
+        results.append(visits(*arguments))
+        return results[-1]
 
     monkeypatch.setattr(join_module, "_visits", recorded)
+    return lambda: results[-1].count()
+
+
+def test_a_flood_of_near_copies_is_linked_without_tiles(spark, tile_rows):
+    template = " ".join(words("flood", 80))
     flood = spark.range(30_000).select(F.col("id").alias("doc_id"), F.concat(F.lit(f"{template} "), "id").alias("text"))
     assert bag(jaccard_join(flood), "class_id", "n_links") == {(0, 29_999): 30_000}
-    assert visitors[0].isEmpty()
+    assert tile_rows() == 0
+
+
+def test_a_common_passage_sends_each_text_to_about_one_tile(spark, tile_rows):
+    passage = words("passage", 120)
+    texts = [" ".join([*passage, *words(number // 4, 22), str(number)]) for number in range(6_000)]
+    result = jaccard_join(corpus(spark, texts), Similarity(block_texts=100))
+    assert sorted(tuples(result)) == [(number, number - number % 4, 4, 3) for number in range(6_000)]
+    # Meeting every block that shares a band would send each text to sixty.
+    assert tile_rows() < 2 * len(texts)
 
 
 def test_sample_documents(spark, sample_data, sample_texts):
