@@ -1,4 +1,4 @@
-"""Batch encoding with the `tokenizers` library, in memory that does not depend on the length of a text.
+"""Batch encoding with the `tokenizers` library, which is given short pieces however long a text is.
 
 Byte-level BPE never merges across the matches of its split pattern, so a text may be cut wherever the pattern is
 sure to split it. The pieces are mostly single words, and each distinct one goes to the library only once.
