@@ -83,7 +83,7 @@ class ByteLevelBpe:
         definition, token_bytes = self._definition, self._token_bytes
 
         def start_task():
-            encoder, token_sizes = BatchEncoder(definition), np.diff(bytes_of(token_bytes)[1])
+            encoder, token_sizes = BatchEncoder(definition, batch_bytes), np.diff(bytes_of(token_bytes)[1])
 
             def encode(batch: pa.RecordBatch) -> dict:
                 ids, bounds = encoder.ids(batch["text"])

@@ -2,10 +2,12 @@
 
 Byte-level BPE never merges across the matches of its split pattern, so a text may be cut wherever the pattern is
 sure to split it. The pieces are mostly single words, and each distinct one goes to the library only once.
+A text longer than a batch is worked through in stretches, so counting it needs no more memory than a batch does.
 """
 
 import codecs
 import os
+from collections.abc import Iterator
 from itertools import count, pairwise
 from pathlib import Path
 from string import ascii_letters, digits, punctuation
@@ -16,7 +18,7 @@ import pyarrow.compute as pc
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
-from claimbook.llm.batches import byte_slices, bytes_of, cut_at
+from claimbook.llm.batches import BATCH_BYTES, byte_slices, bytes_of, cut_at
 
 TOKEN_ID = np.dtype("<u4")
 
@@ -24,6 +26,8 @@ TOKEN_ID = np.dtype("<u4")
 _CALL_BYTES = 128 << 10
 # Pieces and their ids are remembered between batches until they take this much room.
 _MEMORY_BYTES = 10 << 20
+# Whether a place is safe to cut depends on at most so many bytes on either side.
+_CONTEXT_BYTES = 3
 # A piece that is surely one match of the split pattern: Latin, Greek or Cyrillic letters after at most a space.
 _ONE_WORD = r"^ ?[^\PL\x{530}-\x{10FFFF}]+$"
 
@@ -47,42 +51,59 @@ class BatchEncoder:
     Texts are cut only for a byte-level tokenizer with the standard split pattern; any other gets them whole.
     """
 
-    def __init__(self, definition: str):
+    def __init__(self, definition: str, stretch_bytes: int = BATCH_BYTES):
         # A Spark task has one core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self._safe_pairs = _safe_pairs(self.tokenizer) if _can_be_cut(self.tokenizer) else None
+        self._stretch_bytes = stretch_bytes
         self._forget()
 
     def lengths(self, texts: pa.Array) -> np.ndarray:
         """The number of tokens in each text."""
-        return np.diff(self._encode(texts)[1])
+        return np.diff(sum(bounds for _, bounds in self._stretches(texts)))
 
     def ids(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all the texts end to end, and the place where each text's start, followed by their total."""
-        pieces, bounds = self._encode(texts)
-        return bytes_of(pieces.dictionary_decode())[0].view(TOKEN_ID), bounds
+        ids, bounds = [], 0
+        for pieces, own_bounds in self._stretches(texts):
+            ids.append(bytes_of(pieces.dictionary_decode())[0].view(TOKEN_ID))
+            bounds += own_bounds
+        return np.concatenate(ids), bounds
 
     def _forget(self) -> None:
         self._known_pieces = self._known_ids = pa.array([], pa.large_binary())
 
-    def _encode(self, texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
-        """The ids of each piece of the texts, as bytes, and the number of tokens before each text."""
+    def _stretches(self, texts: pa.Array) -> Iterator[tuple[pa.DictionaryArray, np.ndarray]]:
+        """For each stretch: the ids of its pieces, as bytes, and the number of its tokens before each text.
+
+        A stretch ends at its last safe cut, and leaves the bytes after that to the next.
+        """
+        data, text_bounds = bytes_of(texts)
+        done = 0
+        for start in range(0, max(len(data), 1), self._stretch_bytes):
+            first, stop = max(start - _CONTEXT_BYTES, 0), start + self._stretch_bytes
+            found = self._cuts(data[first : stop + _CONTEXT_BYTES], _after_until(text_bounds, start, stop) - first)
+            cuts = np.concatenate([[done], _after_until(found + first, start, stop)])
+            pieces, before = self._encode(cut_at(data, cuts))
+            yield pieces, before[np.searchsorted(cuts, text_bounds.clip(done, cuts[-1]))]
+            done = cuts[-1]
+
+    def _encode(self, spelled: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
+        """The ids of each piece, as bytes, and the number of tokens before each, followed by their total."""
         if self._known_pieces.nbytes + self._known_ids.nbytes > _MEMORY_BYTES:
             self._forget()
-        data, text_bounds = bytes_of(texts)
-        cuts, n_known = self._cuts(data, text_bounds), len(self._known_pieces)
+        n_known = len(self._known_pieces)
         # Values are numbered as they first appear, so the known pieces keep their numbers.
-        numbered = pa.concat_arrays([self._known_pieces, cut_at(data, cuts)]).dictionary_encode()
+        numbered = pa.concat_arrays([self._known_pieces, spelled]).dictionary_encode()
         pieces, new = numbered.indices[n_known:], numbered.dictionary[n_known:]
         new_ids = [self._encode_pieces(new[run]) for run in byte_slices(pc.binary_length(new), _CALL_BYTES)]
         self._known_pieces, self._known_ids = numbered.dictionary, pa.concat_arrays([self._known_ids, *new_ids])
 
         n_tokens = (pc.binary_length(self._known_ids).to_numpy() // TOKEN_ID.itemsize)[pieces.to_numpy()]
-        before = np.concatenate([[0], np.cumsum(n_tokens)])
-        return pa.DictionaryArray.from_arrays(pieces, self._known_ids), before[np.searchsorted(cuts, text_bounds)]
+        return pa.DictionaryArray.from_arrays(pieces, self._known_ids), np.concatenate([[0], np.cumsum(n_tokens)])
 
     def _cuts(self, data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
         is_cut = np.zeros(len(data) + 1, bool)
@@ -91,7 +112,7 @@ class BatchEncoder:
             # No two-byte character from U+00C0 on is white space, whatever its last byte.
             is_cut[2:-1] |= (data[:-2] >= 0xC3) & (data[2:] == ord(" "))
             # Texts without spaces are cut between an ideograph, U+5000 to U+9FFF, and a mark U+3000 to U+3002.
-            marks = np.flatnonzero(data[3:] == 0xE3) + 3
+            marks = np.flatnonzero(data[3:-2] == 0xE3) + 3
             follows_ideograph = (data[marks - 3] >= 0xE5) & (data[marks - 3] <= 0xE9)
             is_cut[marks[follows_ideograph & (data[marks + 1] == 0x80) & (data[marks + 2] <= 0x82)]] = True
         is_cut[text_bounds] = True
@@ -111,6 +132,11 @@ class BatchEncoder:
         return encoded.take(np.where(is_word, np.cumsum(is_word), len(words) + np.cumsum(~is_word)) - 1)
 
 
+def _after_until(places: np.ndarray, start: int, stop: int) -> np.ndarray:
+    """Of sorted places, those after `start` and up to `stop`."""
+    return places[slice(*np.searchsorted(places, [start, stop], "right"))]
+
+
 def _can_be_cut(tokenizer: Tokenizer) -> bool:
     splitter, added = tokenizer.pre_tokenizer, tokenizer.get_added_tokens_decoder().values()
     return (

@@ -24,7 +24,7 @@ def count_tokens(documents: DataFrame, tokenizer_path: str, batch_bytes: int = B
     definition = Path(tokenizer_path).read_text(encoding="utf-8")
 
     def start_task():
-        encoder = BatchEncoder(definition)
+        encoder = BatchEncoder(definition, batch_bytes)
 
         def count(batch: pa.RecordBatch) -> dict:
             texts = batch["text"]

@@ -1,6 +1,8 @@
 import base64
 import hashlib
+import random
 import struct
+import tracemalloc
 from pathlib import Path
 
 import pyarrow as pa
@@ -55,6 +57,29 @@ def test_cutting_texts_changes_neither_the_matches_nor_the_ids(encoder, library_
     assert [ids[start:end].tolist() for start, end in zip(bounds, bounds[1:])] == list(map(library_ids, texts))
 
 
+@pytest.mark.parametrize("stretch_bytes", [1, 2, 7, 64])
+def test_stretches_may_end_anywhere(tokenizer_path, library_ids, stretch_bytes):
+    chance = random.Random(stretch_bytes)
+    texts = ["", *("".join(chance.choices(FRAGMENTS, k=chance.randint(0, 20))) for _ in range(40)), "語。" * 9, ""]
+    encoder = BatchEncoder(Path(tokenizer_path).read_text(encoding="utf-8"), stretch_bytes)
+    ids, bounds = encoder.ids(pa.array(texts))
+    assert [ids[start:end].tolist() for start, end in zip(bounds, bounds[1:])] == list(map(library_ids, texts))
+    assert encoder.lengths(pa.array(texts)).tolist() == [len(library_ids(text)) for text in texts]
+
+
+def test_counting_a_long_text_takes_less_memory_than_the_text(tokenizer_path, library_ids):
+    passage = prose(1, 100) + "\n"
+    texts = pa.array([passage * 500])
+    encoder = BatchEncoder(Path(tokenizer_path).read_text(encoding="utf-8"), 100_000)
+    tracemalloc.start()
+    try:
+        lengths, (_, peak) = encoder.lengths(texts), tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert lengths.tolist() == [500 * len(library_ids(passage))]
+    assert peak < texts.nbytes / 2
+
+
 def test_batches_are_balanced_by_bytes():
     runs = byte_slices(pa.array([4, 6, 1, 50, 0, 5, 5, 1]), 10)
     assert [(run.start, run.stop) for run in runs] == [(0, 2), (2, 3), (3, 4), (4, 7), (7, 8)]
