@@ -22,6 +22,7 @@ NAMES = (
 # Short forms, standard notices and opening sentences of common licences.
 NOTICES = (
     Template("agpl", "under the terms of the GNU Affero General Public License", ("Affero General Public",)),
+    Template("agpl", "SPDX-License-Identifier: AGPL"),
     Template("apache-2.0", "Licensed under the Apache License, Version 2.0", ("Apache License", "2.0")),
     Template("apache-2.0", "SPDX-License-Identifier: Apache-2.0"),
     Template(
@@ -30,15 +31,26 @@ NOTICES = (
         "that the following conditions are met",
         ("source and binary forms", "are permitted"),
     ),
+    Template("bsd", "SPDX-License-Identifier: BSD"),
+    Template("bsl-1.0", "Distributed under the Boost Software License, Version 1.0", ("Boost Software License",)),
+    Template("cc-by", "CC BY 3.0"),
     Template("cc-by", "CC BY 4.0"),
     Template("cc-by", "Creative Commons Attribution 4.0 International", ("Creative Commons Attribution 4.0",)),
     Template("cc-by-nc", "CC BY-NC"),
     Template("cc-by-nc", "Creative Commons Attribution-NonCommercial"),
+    Template("cc-by-nc-nd", "CC BY-NC-ND"),
+    Template("cc-by-nc-nd", "Creative Commons Attribution-NonCommercial-NoDerivatives"),
+    Template("cc-by-nc-sa", "CC BY-NC-SA"),
+    Template("cc-by-nc-sa", "Creative Commons Attribution-NonCommercial-ShareAlike"),
     Template("cc-by-nd", "CC BY-ND"),
     Template("cc-by-nd", "Creative Commons Attribution-NoDerivatives"),
     Template("cc-by-sa", "CC BY-SA"),
     Template("cc-by-sa", "Creative Commons Attribution-ShareAlike"),
     Template("cc0", "CC0 1.0"),
+    Template("epl", "made available under the terms of the Eclipse Public License", ("Eclipse Public License",)),
+    Template("gfdl", "under the terms of the GNU Free Documentation License", ("Free Documentation License",)),
+    Template("gpl-2.0", "SPDX-License-Identifier: GPL-2.0"),
+    Template("gpl-3.0", "SPDX-License-Identifier: GPL-3.0"),
     Template("gpl-2.0", "under the GNU General Public License, version 2", ("GNU General Public", "version 2")),
     Template("gpl-3.0", "under the GNU General Public License, version 3", ("GNU General Public", "version 3")),
     Template(
@@ -58,6 +70,7 @@ NOTICES = (
         ("with or without fee", "is hereby granted"),
     ),
     Template("lgpl", "under the terms of the GNU Lesser General Public License", ("Lesser General Public",)),
+    Template("lgpl", "SPDX-License-Identifier: LGPL"),
     Template(
         "mit",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
@@ -70,6 +83,7 @@ NOTICES = (
         "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
         ("Mozilla Public License", "2.0"),
     ),
+    Template("mpl-2.0", "SPDX-License-Identifier: MPL-2.0"),
     Template("rights-reserved", "All rights reserved"),
     Template(
         "unlicense",

@@ -93,3 +93,20 @@ def test_repeated_rows_null_ids_extra_columns_and_no_documents(spark):
 def test_a_key_phrase_must_be_part_of_its_template(spark):
     with pytest.raises(ValueError, match="key phrase"):
         scan_licenses(corpus(spark, []), [Template("sample", "one two", ("three",))])
+
+
+def test_copyleft_tags_and_combined_restrictions(spark, tmp_path):
+    expected = {
+        "// SPDX-License-Identifier: GPL-2.0-only": "gpl-2.0",
+        "# SPDX-License-Identifier: GPL-3.0-or-later": "gpl-3.0",
+        "SPDX-License-Identifier: LGPL-2.1": "lgpl",
+        "SPDX-License-Identifier: AGPL-3.0": "agpl",
+        "SPDX-License-Identifier: BSD-3-Clause": "bsd",
+        "SPDX-License-Identifier: NOASSERTION": "",
+        "Shared under CC BY-NC-SA 4.0.": "cc-by-nc,cc-by-nc-sa",
+        "Creative Commons Attribution-NonCommercial-NoDerivatives 4.0": "cc-by-nc,cc-by-nc-nd",
+        "It is available under the terms of the Eclipse Public License 2.0.": "epl",
+    }
+    corpus(spark, list(expected)).coalesce(1).write.parquet(str(tmp_path / "documents.parquet"))
+    labels = dict(tuples(queries.license_labels(spark, str(tmp_path)), "doc_id", "labels"))
+    assert labels == dict(enumerate(expected.values()))
