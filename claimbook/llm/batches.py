@@ -1,4 +1,7 @@
-"""Running a function over a table's texts in Arrow batches of even size."""
+"""Running a function over a table's texts in Arrow batches of even size.
+
+Spark lets a string hold any bytes, whereas Arrow insists on UTF-8. Malformed bytes therefore arrive as U+FFFD.
+"""
 
 import os
 from collections.abc import Callable, Iterator
@@ -12,6 +15,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from claimbook.llm.columns import well_formed
+
 # Functions need some tens of bytes of working memory for each byte of a batch.
 BATCH_BYTES = 2 << 20
 
@@ -51,32 +56,32 @@ def text_function(
         return pa.concat_arrays([function(texts[run]) for run in byte_slices(pc.binary_length(texts), BATCH_BYTES)])
 
     prepare_workers(spark)
-    return F.arrow_udf(in_batches, result_type)
+    udf = F.arrow_udf(in_batches, result_type)
+    return lambda text: udf(well_formed(text))
 
 
 def map_batches(
-    rows: DataFrame,
-    size: Column,
+    documents: DataFrame,
     start_task: Callable[[], Callable[[pa.RecordBatch], dict]],
     columns: str,
     batch_bytes: int = BATCH_BYTES,
 ) -> DataFrame:
-    """Turn each batch of rows into any number of rows with a `doc_id` and the given `columns`.
+    """Turn each batch of `doc_id` and `text` into any number of rows with a `doc_id` and the given `columns`.
 
-    `size` is a row's weight in bytes. Each task calls `start_task` once, for the function that handles its batches.
+    A null text arrives empty. Each task calls `start_task` once, for the function that handles its batches.
     """
-    schema = StructType([rows.schema["doc_id"], *StructType.fromDDL(columns)])
+    schema = StructType([documents.schema["doc_id"], *StructType.fromDDL(columns)])
     arrow_schema = to_arrow_schema(schema)
 
     def run_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         handle = None
         for batch in batches:
             handle = handle or start_task()
-            for run in byte_slices(batch["_size"], batch_bytes):
+            for run in byte_slices(pc.binary_length(batch["text"]), batch_bytes):
                 yield pa.RecordBatch.from_pydict(handle(batch[run]), arrow_schema)
 
-    prepare_workers(rows.sparkSession)
-    return rows.withColumn("_size", size).mapInArrow(run_task, schema)
+    prepare_workers(documents.sparkSession)
+    return documents.select("doc_id", well_formed("text").alias("text")).mapInArrow(run_task, schema)
 
 
 def prepare_workers(spark: SparkSession) -> None:

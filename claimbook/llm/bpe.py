@@ -13,7 +13,6 @@ from tokenizers.models import BPE
 from tokenizers.pre_tokenizers import ByteLevel
 
 from claimbook.llm.batches import BATCH_BYTES, byte_slices, bytes_of, cut_at, map_batches, prepare_workers
-from claimbook.llm.columns import or_empty
 from claimbook.llm.encoder import TOKEN_ID, BatchEncoder, byte_characters
 
 
@@ -51,7 +50,8 @@ class ByteLevelBpe:
 
         Characters are code points, counted from 0, with the end left out. A character that is split over
         several tokens is covered by each of them. Null and empty texts have no tokens. Rows with null or
-        repeated ids are encoded like any other, and other columns are ignored.
+        repeated ids are encoded like any other, and other columns are ignored. Bytes that are not UTF-8 read
+        as U+FFFD.
         """
         return self._encoded(documents, batch_bytes, with_round_trip=False)
 
@@ -97,11 +97,10 @@ class ByteLevelBpe:
 
             return encode
 
-        texts = documents.select("doc_id", or_empty("text").alias("text"))
         columns = "ids array<int>, starts array<int>, ends array<int>"
         if with_round_trip:
             columns += ", id_bytes binary, decoded binary"
-        return map_batches(texts, F.octet_length("text"), start_task, columns, batch_bytes)
+        return map_batches(documents, start_task, columns, batch_bytes)
 
 
 def _decoded(lists: pa.Array, token_bytes: pa.Array) -> pa.Array:

@@ -11,6 +11,11 @@ def or_empty(column: Column | str) -> Column:
     return F.coalesce(column, F.lit(""))
 
 
+def well_formed(column: Column | str) -> Column:
+    """The string, with null read as empty and bytes that are not UTF-8 as U+FFFD."""
+    return F.make_valid_utf8(or_empty(column))
+
+
 def ascii_lower(text: Column) -> Column:
     """The text with A to Z in lower case and every other character as it is."""
     is_ascii = F.octet_length(text) == F.length(text)

@@ -54,6 +54,7 @@ def deduplicate_stream(
     Texts are equal if they are identical after lower-casing A to Z, and null is empty. There is one row per
     document: `doc_id`, `keep_id` (the largest id among its equals), `group_size`, `kept` and `digest`.
     Exactly one row of a group is kept, also where ids repeat; a null id is the lowest. Other columns are ignored.
+    Bytes that are not UTF-8 read as U+FFFD.
     """
     schema = open_schema(spark, state_folder)
     reader = spark.readStream.schema(_SOURCE_COLUMNS).option("maxBytesPerTrigger", max_bytes_per_batch)

@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimbook.llm.batches import text_function
-from claimbook.llm.columns import boxed, or_empty, unboxed
+from claimbook.llm.columns import boxed, or_empty, unboxed, well_formed
 from claimbook.llm.components import component_roots
 from claimbook.llm.ngrams import NGrams
 from claimbook.llm.rare_ngrams import rare_ngrams
@@ -77,6 +77,7 @@ def jaccard_join(documents: DataFrame, similarity: Similarity = Similarity()) ->
 
     A text of too few words is one n-gram, so it is linked only to texts of the same words; null, empty and
     blank texts are alike. Rows with null or repeated ids count like any other. Other columns are ignored.
+    Bytes that are not UTF-8 read as U+FFFD.
     """
     signatures = staged(_signatures(documents, similarity))
     classes = _classes(documents, signatures, similarity)
@@ -161,7 +162,7 @@ def _links(documents: DataFrame, nodes: DataFrame, similarity: Similarity) -> Da
     # Alike texts mostly have the same lowest candidate, their home, so blocks made of those keep the tiles few.
     homes = postings.groupBy("node").agg(F.min("home").alias("home"), F.bool_or("is_large").alias("is_crowded"))
     homed = staged(homes.join(nodes.drop("doc_id"), "node"))
-    texts = documents.select(_digest(F.col("text")).alias("digest"), or_empty("text").alias("text"))
+    texts = documents.select(_digest(F.col("text")).alias("digest"), well_formed("text").alias("text"))
     candidates = staged(split_by_keys(texts, homed, ["digest"])[0].dropDuplicates(["digest"]).join(homed, "digest"))
 
     crowd = candidates.where("is_crowded")

@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from claimbook.llm.batches import cut_at, map_batches, prepare_workers
-from claimbook.llm.columns import or_empty
 from claimbook.llm.encoder import TOKEN_ID, BatchEncoder
 from claimbook.scratch import staged
 
@@ -64,7 +63,7 @@ def pack_documents(
     A pool has as many pieces as would hold `pool_tokens` if all were full.
 
     A null or empty text is `end_id` alone. Rows with null or repeated ids are packed like any other, pieces of
-    equal length in the order of their ids. Other columns are ignored.
+    equal length in the order of their ids. Other columns are ignored. Bytes that are not UTF-8 read as U+FFFD.
     """
     pieces = _cut_documents(documents, tokenizer_path, end_id, capacity.tokens)
     return pack_pieces(pieces, capacity, pool_tokens)
@@ -140,5 +139,4 @@ def _cut_documents(documents: DataFrame, tokenizer_path: str, end_id: int, max_t
 
         return cut
 
-    texts = documents.select("doc_id", or_empty("text").alias("text"))
-    return map_batches(texts, F.octet_length("text"), start_task, "piece int, start long, length long, ids binary")
+    return map_batches(documents, start_task, "piece int, start long, length long, ids binary")

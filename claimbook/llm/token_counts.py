@@ -5,10 +5,8 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from claimbook.llm.batches import BATCH_BYTES, map_batches
-from claimbook.llm.columns import or_empty
 from claimbook.llm.encoder import BatchEncoder
 
 
@@ -19,7 +17,7 @@ def count_tokens(documents: DataFrame, tokenizer_path: str, batch_bytes: int = B
     encoded in batches of about `batch_bytes`, cut at boundaries that cannot change the count.
 
     Null and empty texts have no tokens. Rows with null or repeated ids are counted like any other, and other
-    columns are ignored.
+    columns are ignored. Bytes that are not UTF-8 count as U+FFFD, also in `n_bytes`.
     """
     definition = Path(tokenizer_path).read_text(encoding="utf-8")
 
@@ -32,5 +30,4 @@ def count_tokens(documents: DataFrame, tokenizer_path: str, batch_bytes: int = B
 
         return count
 
-    texts = documents.select("doc_id", or_empty("text").alias("text"))
-    return map_batches(texts, F.octet_length("text"), start_task, "n_bytes long, n_tokens long", batch_bytes)
+    return map_batches(documents, start_task, "n_bytes long, n_tokens long", batch_bytes)
