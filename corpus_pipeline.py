@@ -5,6 +5,9 @@ return the columns they were given. Null and empty texts go in the first stage,
 empty corpus gives an empty result.
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +18,7 @@ from claimbook.llm.packing import pack_documents
 from claimbook.llm.quality import clean_documents
 from claimbook.llm.queries import END_OF_DOCUMENT, TOKENIZER, read_documents
 from claimbook.scratch import staged
+from claimbook.session import build_session
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -53,7 +57,20 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the stages on a corpus folder and write the packed pieces to a folder that does not exist yet."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("corpus", help="the folder that holds documents.parquet")
+    parser.add_argument("output", help="the folder for the pieces, as Parquet")
+    options = parser.parse_args(arguments)
+    run(build_session(), options.corpus).write.parquet(options.output)
+
+
 def _remeasured(docs: DataFrame) -> DataFrame:
     if "n_chars" not in docs.columns:
         return docs
     return docs.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+
+
+if __name__ == "__main__":
+    main()

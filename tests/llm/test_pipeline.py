@@ -41,3 +41,10 @@ def test_stages_keep_the_columns_and_most_of_the_sample_documents(spark, sample_
 def test_no_documents(spark, tmp_path):
     corpus(spark, []).write.parquet(str(tmp_path / "documents.parquet"))
     assert tuples(corpus_pipeline.run(spark, str(tmp_path))) == []
+
+
+def test_the_command_writes_the_pieces(spark, tmp_path, library_ids):
+    corpus(spark, [prose(1), None]).coalesce(1).write.parquet(str(tmp_path / "documents.parquet"))
+    corpus_pipeline.main([str(tmp_path), str(tmp_path / "pieces")])
+    pieces = spark.read.parquet(str(tmp_path / "pieces"))
+    assert tuples(pieces.groupBy("doc_id").sum("length")) == [(0, len(library_ids(prose(1))) + 1)]
