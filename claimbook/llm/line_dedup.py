@@ -1,8 +1,11 @@
-"""Removing runs of lines that occur more than once in a corpus, found as content-defined chunks.
+"""Removing runs of lines that occur more than once in a corpus.
 
-A rolling hash runs over the hashes of a text's lines, and a chunk ends wherever that hash is lower than on the
-lines around it. Boundaries thus depend on nearby lines only: a passage is cut in the same places wherever it
-stands, and only the chunks that reach beyond its ends differ.
+Copies and the bulk of long passages are found as content-defined chunks. A rolling hash runs over the hashes of a
+text's lines, and a chunk ends wherever that hash is lower than on the lines around it. Boundaries thus depend on
+nearby lines only: a passage is cut in the same places wherever it stands, except near its ends.
+
+Those ends, and passages too short to hold a chunk, are found as windows, of which one starts at every line. As
+windows overlap, they have several times the bytes of the chunks, so they are compared only where those left a line.
 """
 
 import operator
@@ -26,6 +29,7 @@ class Chunking:
 
     The rolling hash covers `window` lines. Chunks have at least `min_lines` lines and about twice as many on
     average. A stretch without a boundary, such as one line said over and over, is cut every `max_lines`.
+    Every repeated run of `min_lines` lines or more is found, wherever the cuts fall.
     """
 
     window: int = 2
@@ -38,11 +42,12 @@ class Chunking:
 
 
 def deduplicate_lines(documents: DataFrame, chunking: Chunking = Chunking()) -> DataFrame:
-    """One row per input row: `doc_id`, `text` without its repeated chunks, and what was removed.
+    """One row per input row: `doc_id`, `text` without its repeated runs of lines, and what was removed.
 
-    Of the chunks with the same bytes, the first stays: that of the lowest `doc_id`, null being last, and
-    within a text the earliest. `removed` lists each other one as `first_line` (from 0), `n_lines` and
-    `kept_in`, the document that still has it; `n_removed_lines` is their total.
+    Of the runs with the same bytes, the first stays: that of the lowest `doc_id`, null being last, and within a
+    text the earliest. The others go, but for lines that they share with the first. `removed` lists what went as
+    disjoint spans of `first_line` (from 0), `n_lines` and `kept_in`, the document with the first occurrence, which
+    loses a line of it only if that is also part of another repeat. `n_removed_lines` is their total.
 
     Null, empty and one-line texts come back as they are. Rows equal in id and text are one document and share
     its result; different texts under one id are different documents, in a fixed order. Other columns are ignored.
@@ -61,10 +66,7 @@ def remove_repeated_chunks(documents: DataFrame, chunking: Chunking = Chunking()
 
 def line_chunks(documents: DataFrame, chunking: Chunking = Chunking()) -> DataFrame:
     """One row per chunk: `doc_id`, `text_hash`, `first_line`, `n_lines` and the chunk's `content`."""
-    text = or_empty("text")
-    rows = computed(documents.select("doc_id", "text"), text_hash=F.xxhash64(text), lines=F.split(text, "\n"))
-    filled = F.array_compact(F.transform("lines", lambda line, index: F.when(_is_filled(line), index)))
-    rows = computed(rows, filled=filled).where(F.size("filled") >= chunking.min_lines)
+    rows = _split_texts(documents, chunking.min_lines)
     rows = computed(rows, hashes=F.transform("filled", lambda index: F.xxhash64(F.get("lines", index))))
     rows = computed(rows, rolling=F.transform("hashes", lambda _, index: _rolling_hash(index, chunking.window)))
     ends = F.transform("rolling", lambda _, index: F.when(_ends_chunk(index, chunking.min_lines), index + 1))
@@ -73,11 +75,26 @@ def line_chunks(documents: DataFrame, chunking: Chunking = Chunking()) -> DataFr
     def spans_before(end: Column, number: Column) -> Column:
         previous_end = F.zeroifnull(F.get("ends", number - 1))
         starts = F.sequence(previous_end, end - chunking.min_lines, F.lit(chunking.max_lines))
-        return F.transform(starts, lambda start: _chunk(start, F.least(start + chunking.max_lines, end)))
+        return F.transform(starts, lambda start: _run(start, F.least(start + chunking.max_lines, end)))
 
     return rows.select(*_DOCUMENT, F.inline(F.flatten(F.transform("ends", spans_before))))
 
 
+def _line_windows(documents: DataFrame, n_filled: int) -> DataFrame:
+    """One row per run of `n_filled` filled lines, with the columns of `line_chunks`."""
+    starts = F.sequence(F.lit(0), F.size("filled") - n_filled)
+    windows = F.transform(starts, lambda start: _run(start, start + n_filled))
+    return _split_texts(documents, n_filled).select(*_DOCUMENT, F.inline(windows))
+
+
+def _split_texts(documents: DataFrame, min_filled: int) -> DataFrame:
+    """The texts that have so many filled lines, with their `lines` and the indexes of the `filled` ones."""
+    text = or_empty("text")
+    rows = computed(documents.select("doc_id", "text"), text_hash=F.xxhash64(text), lines=F.split(text, "\n"))
+    filled = F.array_compact(F.transform("lines", lambda line, index: F.when(_is_filled(line), index)))
+    return computed(rows, filled=filled).where(F.size("filled") >= min_filled)
+
+
 def _is_filled(text: Column) -> Column:
     return text.rlike(r"\S")
 
@@ -99,8 +116,8 @@ def _ends_chunk(index: Column, min_lines: int) -> Column:
     return (index == last) | (is_lowest & (index + min_lines <= last))
 
 
-def _chunk(start: Column, end: Column) -> Column:
-    """The chunk that runs over the filled lines `start` to `end - 1` and any blank ones between them."""
+def _run(start: Column, end: Column) -> Column:
+    """The run of the filled lines `start` to `end - 1` and any blank ones between them."""
     first_line = F.get("filled", start)
     n_lines = F.get("filled", end - 1) - first_line + 1
     content = F.array_join(F.transform(F.sequence(first_line, first_line + n_lines - 1), _line), "\n")
@@ -112,20 +129,61 @@ def _line(index: Column) -> Column:
     return F.get("lines", index)
 
 
-def _repeats(documents: DataFrame, chunking: Chunking) -> DataFrame:
-    """For each document that loses a chunk, the list `removed`.
+def _place(line: str) -> Column:
+    """A line's place in the order that decides which occurrence is the first."""
+    return F.struct(F.isnull("doc_id").alias("lacks_id"), *_DOCUMENT, F.col(line).alias("line"))
 
-    Only hashes are shuffled for all chunks. Those with a repeated hash are then grouped by their bytes.
-    """
-    chunks = line_chunks(documents, chunking).withColumn("hash", F.xxhash64("content"))
-    repeated = chunks.groupBy("hash").count().where(F.col("count") > 1)
-    suspects = staged(split_by_keys(chunks, repeated, ["hash"])[0].drop("hash"))
-
-    place = F.struct(F.isnull("doc_id").alias("lacks_id"), *_DOCUMENT, "first_line")
-    firsts = suspects.groupBy("content").agg(F.min(place).alias("first"))
-    later = lookup(suspects, firsts, ["content"]).where(place != F.col("first"))
-    span = F.struct("first_line", "n_lines", F.col("first.doc_id").alias("kept_in"))
-    return later.groupBy(_DOCUMENT).agg(F.sort_array(F.collect_set(span)).alias("removed"))
+
+def _by_line(runs: DataFrame) -> DataFrame:
+    return runs.drop("content").withColumn("line", F.explode(F.sequence("first_line", "last_line")))
+
+
+def _suspects(runs: DataFrame) -> DataFrame:
+    """The runs whose `hash` is repeated, and perhaps some more, with their `last_line`. Only hashes are shuffled."""
+    runs = runs.withColumns({"hash": F.xxhash64("content"), "last_line": F.col("first_line") + F.col("n_lines") - 1})
+    repeated = runs.groupBy("hash").count().where(F.col("count") > 1)
+    return staged(split_by_keys(runs, repeated, ["hash"])[0])
+
+
+def _later_lines(runs: DataFrame) -> DataFrame:
+    """Each `line` of a run that comes after `first`, the place where the first run with the same bytes ends."""
+    firsts = runs.groupBy("content").agg(F.min(_place("last_line")).alias("first"))
+    lines = _by_line(lookup(runs, firsts, ["content"]))
+    return lines.where(_place("line") > F.col("first")).select(*_DOCUMENT, "line", "first")
+
+
+def _unsettled(windows: DataFrame, gone: DataFrame) -> DataFrame:
+    """All windows of each hash of which a later one has a line that is not `gone`, and perhaps of some more hashes."""
+    lines = lookup(_by_line(windows), gone, [*_DOCUMENT, "line"], match_nulls=True)
+    place = _place("last_line")
+    is_open = F.max(F.when(F.isnull("first"), place)) > F.min(place)
+    hashes = lines.groupBy("hash").agg(is_open.alias("is_open")).where("is_open")
+    return split_by_keys(windows, staged(hashes), ["hash"])[0]
+
+
+def _spans(gone: DataFrame) -> DataFrame:
+    """Each document's lines as the list `removed`. A line that is in several repeats counts for the earliest."""
+    lines = gone.groupBy(*_DOCUMENT, "line").agg(F.min("first").getField("doc_id").alias("kept_in"))
+    rows = lines.groupBy(_DOCUMENT).agg(F.sort_array(F.collect_list(F.struct("line", "kept_in"))).alias("gone"))
+
+    def if_start(here: Column, index: Column) -> Column:
+        previous = F.get("gone", index - 1)
+        goes_on = previous.line.eqNullSafe(here.line - 1) & previous.kept_in.eqNullSafe(here.kept_in)
+        return F.when(~goes_on, index)
+
+    def span(start: Column, number: Column) -> Column:
+        head, end = F.get("gone", start), F.coalesce(F.get("starts", number + 1), F.size("gone"))
+        return F.struct(head.line.alias("first_line"), (end - start).alias("n_lines"), head.kept_in.alias("kept_in"))
+
+    rows = computed(rows, starts=F.array_compact(F.transform("gone", if_start)))
+    return rows.select(*_DOCUMENT, F.transform("starts", span).alias("removed"))
+
+
+def _repeats(documents: DataFrame, chunking: Chunking) -> DataFrame:
+    """For each document that loses a line, the list `removed`."""
+    in_chunks = staged(_later_lines(_suspects(line_chunks(documents, chunking))).distinct())
+    windows = _suspects(_line_windows(documents, chunking.min_lines))
+    return _spans(in_chunks.unionByName(_later_lines(_unsettled(windows, in_chunks))))
 
 
 def _deduplicated(documents: DataFrame, chunking: Chunking) -> DataFrame:

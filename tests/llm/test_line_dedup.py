@@ -1,7 +1,8 @@
 import random
-from collections import defaultdict
+from string import whitespace
 
 import pytest
+from pyspark.sql import functions as F
 
 from claimbook.llm import queries
 from claimbook.llm.line_dedup import Chunking, deduplicate_lines, line_chunks, remove_repeated_chunks
@@ -9,18 +10,17 @@ from tests.llm.support import CLASHING, NO_BROADCASTS, ODD_TEXTS, corpus, plan,
 from tests.support import bag, settings, tuples
 
 
-def deduplicated_by_hand(documents, texts):
-    """Go through all chunks in order, dropping the lines of each one whose bytes were seen before."""
-    seen, dropped = set(), defaultdict(set)
-    for doc_id, first, count in sorted(tuples(line_chunks(documents), "doc_id", "first_line", "n_lines")):
-        content = tuple(texts[doc_id].split("\n")[first : first + count])
-        if content in seen:
-            dropped[doc_id].update(range(first, first + count))
-        seen.add(content)
-    return {
-        doc_id: text and "\n".join(line for place, line in enumerate(text.split("\n")) if place not in dropped[doc_id])
-        for doc_id, text in texts.items()
-    }
+def deduplicated_by_hand(texts, min_lines=2):
+    """Go through every run of `min_lines` filled lines in order, dropping what follows its first occurrence."""
+    first_ends, result = {}, {}
+    for doc_id, text in sorted(texts.items()):
+        lines, dropped = (text or "").split("\n"), set()
+        filled = [place for place, line in enumerate(lines) if line.strip(whitespace)]
+        for first, last in zip(filled, filled[min_lines - 1 :]):
+            first_end = first_ends.setdefault(tuple(lines[first : last + 1]), (doc_id, last))
+            dropped.update(place for place in range(first, last + 1) if (doc_id, place) > first_end)
+        result[doc_id] = text and "\n".join(line for place, line in enumerate(lines) if place not in dropped)
+    return result
 
 
 @pytest.mark.parametrize("chunking", [Chunking(), Chunking(window=3, min_lines=4, max_lines=64)])
@@ -41,19 +41,55 @@ def test_a_passage_is_found_wherever_it_stands(spark):
         assert not set(passage.split("\n")[8:-8]) & set(result[shift].split("\n"))
 
 
-def test_matches_a_sequential_pass_on_a_corpus_full_of_repeats(spark):
+@pytest.mark.parametrize("n_lines", range(2, 7))
+def test_a_short_passage_goes_whole_between_any_neighbours(spark, n_lines):
+    passage = "\n".join(sentence(f"shared/{line}", 27) for line in range(n_lines))
+    around = [(prose(f"before {seed}", 3), prose(f"after {seed}", 3)) for seed in range(20)]
+    texts = [f"{before}\n{passage}\n{after}" for before, after in around]
+    result = deduplicate_lines(corpus(spark, texts)).orderBy("doc_id")
+    later = [(f"{before}\n{after}", n_lines, [(3, n_lines, 0)]) for before, after in around[1:]]
+    assert tuples(result, "text", "n_removed_lines", "removed") == [(texts[0], 0, []), *later]
+
+
+def test_overlapping_repeats_are_listed_once_with_their_first_document(spark):
+    a, b, c, d = map(sentence, range(4))
+    around = [prose(1, 5), a, b, prose(2, 5)]
+    texts = ["\n".join(lines) for lines in ([a, b], [b, c], [a, b, c], [d, d, d], around, around)]
+    result = deduplicate_lines(corpus(spark, texts)).where("n_removed_lines > 0").orderBy("doc_id")
+    assert tuples(result) == [
+        (2, "", 3, [(0, 2, 0), (2, 1, 1)]),
+        (3, f"{d}\n{d}", 1, [(2, 1, 3)]),
+        (4, f"{prose(1, 5)}\n{prose(2, 5)}", 2, [(5, 2, 0)]),
+        (5, "", 12, [(0, 5, 4), (5, 2, 0), (7, 5, 4)]),
+    ]
+
+
+def test_runs_that_share_only_their_hash_stay(spark, monkeypatch):
+    xxhash64 = F.xxhash64
+
+    def colliding(*columns):
+        return F.lit(0) if isinstance(columns[0], str) and columns[0] == "content" else xxhash64(*columns)
+
+    monkeypatch.setattr(F, "xxhash64", colliding)
+    texts = {seed: f"{prose(seed, 3)}\n{prose('shared', 2)}\n{prose(-seed, 3)}" for seed in range(1, 6)}
+    result = dict(tuples(deduplicate_lines(corpus(spark, texts.items())), "doc_id", "text"))
+    assert result == deduplicated_by_hand(texts) != texts
+
+
+@pytest.mark.parametrize("chunking", [Chunking(), Chunking(window=3, min_lines=4, max_lines=64)])
+def test_matches_a_sequential_pass_on_a_corpus_full_of_repeats(spark, chunking):
     chance = random.Random(0)
     parts = [prose(seed, chance.randint(1, 9)) for seed in range(12)] + ["", " ", "same.\n" * 40]
     texts = dict(enumerate([*("\n".join(chance.choices(parts, k=4)) for _ in range(80)), *ODD_TEXTS]))
     documents = corpus(spark, texts.items())
     with settings(spark, NO_BROADCASTS):
-        result = dict(tuples(deduplicate_lines(documents), "doc_id", "text"))
-    assert result == deduplicated_by_hand(documents, texts) != texts
+        result = dict(tuples(deduplicate_lines(documents, chunking), "doc_id", "text"))
+    assert result == deduplicated_by_hand(texts, chunking.min_lines) != texts
 
 
 def test_sample_documents(spark, sample_data, sample_texts):
     result = queries.deduplicated_lines(spark, sample_data)
-    expected = deduplicated_by_hand(queries.read_documents(spark, sample_data), sample_texts)
+    expected = deduplicated_by_hand(sample_texts)
     assert dict(tuples(result, "doc_id", "text")) == expected != sample_texts
     assert "Python" not in plan(result) and "Arrow" not in plan(result)
 
