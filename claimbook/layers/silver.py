@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from claimbook.functions.claims import has_invalid_amount, is_valid_record
 from claimbook.functions.codes import standard_code
 from claimbook.functions.dates import iso_date, iso_or_us_date, wall_clock
-from claimbook.operators.dedupe import latest_per_key
+from claimbook.operators.dedupe import latest_of_wide_rows, latest_per_key
 from claimbook.operators.joins import lookup
 
 PROVIDER_COLUMNS = ("provider_tier", "specialty", "is_network")
@@ -37,7 +37,8 @@ def with_provider(claims: DataFrame, providers: DataFrame) -> DataFrame:
 
 def silver_claims(records: DataFrame, providers: DataFrame, run_time: datetime) -> DataFrame:
     """Current claims with every bronze column, their provider's tier, specialty and network, and real dates."""
-    enriched = with_provider(current_claims(records), providers)
+    claims = latest_of_wide_rows(records.where(is_valid_record()), ["claim_id"], "record_seq")
+    enriched = with_provider(claims, providers)
     return with_claim_dates(enriched).withColumn("silver_load_ts", wall_clock(run_time))
 
 

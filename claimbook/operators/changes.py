@@ -51,16 +51,19 @@ def merge_changes(
     With `sequence`, only a higher value replaces a target row, so stale and resent rows change nothing.
     Without it, any row that differs does. The target is cut down to the source's keys before it is shuffled.
     """
+    return merge_outcomes(target, source, keys, sequence, carried).where(F.col("row_change").isNotNull())
+
+
+def merge_outcomes(
+    target: DataFrame, source: DataFrame, keys: Sequence[str], sequence: str | None = None, carried: Sequence[str] = ()
+) -> DataFrame:
+    """Like `merge_changes`, but also with the source rows that would change nothing, whose `row_change` is null."""
     compared = F.col(sequence) if sequence else F.struct(*source.columns)
     matches, _ = split_by_keys(target, source, keys)
     stored = matches.select(*keys, *carried, compared.alias("_stored"), F.lit(True).alias("_matched"))
     replaces = compared > F.col("_stored") if sequence else ~compared.eqNullSafe(F.col("_stored"))
     change = F.when(F.col("_matched").isNull(), INSERTED).when(replaces, UPDATED)
-    return (
-        source.join(stored, list(keys), "left")
-        .select(*source.columns, change.alias("row_change"), *carried)
-        .where(F.col("row_change").isNotNull())
-    )
+    return source.join(stored, list(keys), "left").select(*source.columns, change.alias("row_change"), *carried)
 
 
 def apply_changes(target: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from claimbook.operators.key_filter import split_by_keys
+
 
 def latest_per_key(rows: DataFrame, keys: Sequence[str], sequence: str) -> DataFrame:
     """Keep the row with the highest `sequence` for each key. Rows that tie must be copies.
@@ -14,3 +16,13 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], sequence: str) -> DataF
     """
     newest_first = Window.partitionBy(*keys).orderBy(F.desc(sequence))
     return rows.withColumn("_recency", F.row_number().over(newest_first)).where("_recency = 1").drop("_recency")
+
+
+def latest_of_wide_rows(rows: DataFrame, keys: Sequence[str], sequence: str) -> DataFrame:
+    """Like `latest_per_key`, but the keys are counted first, so that a row with a key of its own need not move.
+
+    That takes two more scans, which pays when the rows are much wider than their keys.
+    """
+    repeated = rows.groupBy(*keys).agg(F.count("*").alias("_rows")).where("_rows > 1")
+    contested, alone = split_by_keys(rows, repeated, keys)
+    return alone.union(latest_per_key(contested, keys, sequence))

@@ -24,3 +24,11 @@ def split_by_keys(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> tu
     tested = rows.join(F.broadcast(bitmap), word == F.col("_word"), "left")
     is_set = F.getbit(F.zeroifnull("_bits"), bit) == 1
     return tested.where(is_set).select(rows.columns), tested.where(~is_set).select(rows.columns)
+
+
+def without_keys(rows: DataFrame, unwanted: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The rows whose key is not in `unwanted`, in two parts: those that an exact join cleared, and the rest."""
+    doubtful, others = split_by_keys(rows, unwanted, keys)
+    # Spark would move an anti join ahead of the bitmap, and so shuffle every row.
+    marked = doubtful.join(unwanted.select(*keys, F.lit(True).alias("_unwanted")), list(keys), "left")
+    return marked.where(F.isnull("_unwanted")).select(rows.columns), others

@@ -16,14 +16,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
 from claimbook.concurrency import run_together
-from claimbook.operators.changes import UPDATED, merge_changes, require_unique_keys, update_changes, update_where
+from claimbook.operators.changes import UPDATED, merge_outcomes, require_unique_keys, update_changes, update_where
+from claimbook.operators.key_filter import without_keys
+from claimbook.operators.stacking import stack
 from claimbook.scratch import staged
+from claimbook.session import changed_settings
 from claimbook.sources.files import Folder
 from claimbook.sources.publishing import Publication
 
 # In a data file's path: the folder of the write that made it, with any `column=value` folders below that.
 _FOLDER_IN_PATH = r"/([^/=]+(?:/[^/=]+=[^/]*)*)/[^/]+$"
 
+# A task that copies stored files meets few partitions. With a file open for each, it need not sort or spill its rows.
+_UNSORTED_WRITE = {"spark.sql.maxConcurrentOutputFileWriters": "16"}
+
 Marks = Mapping[str, int]
 
 
@@ -162,21 +168,27 @@ class Table:
         """Insert the source's new keys and replace the rows of known ones; with `sequence`, only by newer rows.
 
         Returns the keys that changed, with `row_change`. A source that repeats a key is refused.
+        The other rows of a rewritten folder are copied from file to file, as they already lie in their partition.
         """
         current = self.version()
         if not current.keys:
             raise ValueError(f"{self.location} has no keys to match rows on")
-        columns = current.schema.names
-        source = staged(source.select(columns).to(current.schema))
-        require_unique_keys(source, current.keys)
-        changes = staged(merge_changes(self._located(current), source, current.keys, sequence, carried=["_file"]))
-
-        updates = changes.where(F.col("row_change") == UPDATED)
+        keys = current.keys
+        source = staged(source.select(current.schema.names).to(current.schema))
+        require_unique_keys(source, keys)
+        compared = source.select(*dict.fromkeys([*keys, sequence])) if sequence else source
+        outcomes = merge_outcomes(self._located(current), compared, keys, sequence, carried=["_file"])
+        outcomes = staged(outcomes.select(*keys, "row_change", "_file"))
+
+        updates = outcomes.where(F.col("row_change") == UPDATED)
         touched = _folders_of(updates)
-        kept = self.read_folders(current, touched).join(updates.select(current.keys), current.keys, "left_anti")
-        merged = _gathered(kept.select(columns).union(changes.select(columns)), current.partition_by)
-        self._commit(current.followed_by(operation, marks, folders=self._rewritten(current, touched, merged)))
-        return changes.select(*current.keys, "row_change")
+        cleared, copied = without_keys(self.read_folders(current, touched), updates, keys)
+        arrivals = without_keys(source, outcomes.where(F.isnull("row_change")), keys)
+        merged = copied.union(_gathered(stack([cleared, *arrivals]), current.partition_by))
+        with changed_settings(self.spark, _UNSORTED_WRITE):
+            folders = self._rewritten(current, touched, merged)
+        self._commit(current.followed_by(operation, marks, folders=folders))
+        return outcomes.where(F.isnotnull("row_change")).select(*keys, "row_change")
 
     def update(self, condition: Column, assignments: Mapping[str, Column], operation: str = "update") -> None:
         """Assign new values where `condition` holds. Only the folders with a row to change are rewritten."""

@@ -8,12 +8,15 @@ from itertools import count
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DecimalType, StructType
 
 from claimbook.layers.silver import with_claim_dates
 from claimbook.sources.extracts import SCHEMAS
 
+BULK = 1024
+
 _numbers = count(1)
 
 
@@ -65,6 +68,20 @@ def records(total, denied=0, **values):
     return [record(**{"claim_status": "DENIED" if index < denied else "PAID"} | values) for index in range(total)]
 
 
+def bulky_records(spark, claims, first_seq=0):
+    """One record for each claim number in a range, over six months, with a made-up member id of `BULK` random bytes."""
+    number = F.col("id")
+    varied = {
+        "claim_id": F.concat(F.lit("C"), number),
+        "member_id": F.concat(*[F.sha2(F.concat(number, F.lit(f"/{part}")), 512) for part in range(BULK // 128)]),
+        "service_date": F.format_string("2025-%02d-15", number % 6 + 1),
+        "record_seq": number + first_seq,
+    }
+    usual = record()
+    fixed = {field.name: F.lit(usual.get(field.name)).cast(field.dataType) for field in SCHEMAS["bronze_claims"]}
+    return spark.range(claims.start, claims.stop, claims.step, 2).withColumns(fixed | varied).drop("id")
+
+
 def claims_frame(spark, rows):
     """Records that already are one per claim, as the reports take them."""
     return with_claim_dates(frame(spark, "bronze_claims", rows))
@@ -110,6 +127,19 @@ def settings(spark, changes):
             spark.conf.set(name, value)
 
 
+def shuffled_bytes(spark, work):
+    """How many bytes a local session writes to shuffles while `work` runs."""
+    context = spark.sparkContext._jsc.sc()
+
+    def so_far():
+        context.listenerBus().waitUntilEmpty()
+        return context.statusStore().executorSummary("driver").totalShuffleWrite()
+
+    before = so_far()
+    work()
+    return so_far() - before
+
+
 def run_sql(statement, location):
     """The result of a statement in DuckDB over the extracts at `location`, as an Arrow table."""
     with duckdb.connect() as database:

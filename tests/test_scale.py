@@ -11,12 +11,14 @@ from claimbook.catalog import ENTRY_POINTS
 from claimbook.layers.queries import build_silver_claims
 from claimbook.metrics import queries as metrics
 from claimbook.operators import key_filter
-from claimbook.operators.dedupe import latest_per_key
+from claimbook.operators.dedupe import latest_of_wide_rows, latest_per_key
 from claimbook.operators.joins import lookup, unseen
+from claimbook.periods import RUN_TIME
 from claimbook.plans.queries import initial_load, month_end_close
 from claimbook.reports import queries as reports
 from claimbook.scratch import scratch_folder, shared_folder
-from tests.support import frame, settings, values
+from claimbook.streaming.claims import upsert_claims
+from tests.support import BULK, bag, bulky_records, frame, settings, shuffled_bytes, values
 
 # With these, a few megabytes behave as terabytes would: nothing is broadcast, and a hot partition counts as large.
 AS_IF_LARGE = {
@@ -83,6 +85,35 @@ def test_a_large_batch_with_few_resent_records_shuffles_hardly_any_stored_key(sp
     assert 50_000 <= sum(map(float, shuffled)) < 50_200
 
 
+@pytest.mark.parametrize("partition_by", [[], ["service_date"]])
+def test_a_merge_shuffles_its_source_once_at_most_and_not_the_rows_that_stay(spark, schema, partition_by):
+    table, source = schema.table("claims"), bulky_records(spark, range(4_900, 5_900), first_seq=10_000)
+    table.replace(bulky_records(spark, range(5_000)), keys=["claim_id"], partition_by=partition_by)
+    with settings(spark, AS_IF_LARGE):
+        shuffled = shuffled_bytes(spark, lambda: table.merge(source, sequence="record_seq"))
+    assert 0 < shuffled < 1_800 * BULK
+    assert sorted(values(table.read(), "record_seq")) == [*range(4_900), *range(14_900, 15_900)]
+
+
+def test_a_claim_with_one_record_is_shuffled_only_to_its_month(spark, schema):
+    records = bulky_records(spark, range(5_000)).union(bulky_records(spark, range(100), first_seq=5_000))
+    providers = frame(spark, "bronze_providers", [{"provider_id": "P1"}])
+    assert 0 < shuffled_bytes(spark, lambda: upsert_claims(schema, records, providers, RUN_TIME)) < 7_500 * BULK
+    assert sorted(values(schema.read("silver_claims"), "record_seq")) == [*range(100, 5_100)]
+
+
+def test_deduplicating_and_merging_are_exact_when_the_bitmap_is_crowded(spark, schema, monkeypatch):
+    monkeypatch.setattr(key_filter, "BITMAP_WORDS", 1)
+    stored = frame(spark, "key long, seq long", [(key, 1) for key in range(300)])
+    source = frame(spark, "key long, seq long", [(key, key % 3) for key in range(270, 330)])
+    expected = bag(latest_per_key(stored.union(source), ["key"], "seq"))
+    assert bag(latest_of_wide_rows(stored.union(source), ["key"], "seq")) == expected
+    table = schema.table("keyed")
+    table.replace(stored, keys=["key"], partition_by=["seq"])
+    assert bag(table.merge(source, sequence="seq"), "row_change") == {("updated",): 10, ("inserted",): 30}
+    assert bag(table.read()) == expected
+
+
 def test_a_metric_query_makes_only_the_joins_it_uses(spark, sample_data):
     assert "Join" not in plan(metrics.mv_recovery_by_state(spark, sample_data))
     assert "claim_denials" not in plan(metrics.mv_monthly_trend(spark, sample_data))
