@@ -29,6 +29,9 @@ QUARANTINE = "quarantine_remittances"
 
 REVERSED = "REVERSED"
 
+# Sorting the segments of this much text takes a task a few hundred megabytes.
+TEXT_BYTES_PER_TASK = 8 << 20
+
 # The claim status codes of CLP02: processed by any payer in line, denied, and reversal of an earlier payment.
 STATUS_CODES = {PAID: ("1", "2", "3", "19", "20", "21"), DENIED: ("4",), REVERSED: ("22",)}
 
@@ -56,15 +59,15 @@ def read_files(spark: SparkSession, folder: str) -> DataFrame:
 def read_segments(files: DataFrame) -> DataFrame:
     """Every segment of the files, with its `elements`, its transaction and claim, and any `fault`.
 
-    `transaction_no` and `claim_no` count a file's ST and CLP segments, rejected ones included. The segments are
-    shuffled once, by file, and a file is never more than its one input row held.
+    `transaction_no` and `claim_no` count a file's ST and CLP segments, rejected ones included. The files are
+    shuffled once, whole, to as many tasks as their size calls for, and their segments are not shuffled at all.
     """
     tag, in_order = F.col("tag"), Window.partitionBy("file_id").orderBy("segment_no")
     so_far, before = (in_order.rowsBetween(Window.unboundedPreceding, end) for end in (0, -1))
     after = in_order.orderBy(F.desc("segment_no")).rowsBetween(Window.unboundedPreceding, -1)
     nearest_end = F.last(F.when(tag.isin("ST", "SE"), tag), ignorenulls=True)
     loop = F.struct("tag", _element(1).alias("claim_id"), _claim_fault().alias("fault"))
-    placed = _split(files).withColumns(
+    placed = _split(_dealt_out(files)).withColumns(
         {
             "transaction_no": F.count_if(tag == "ST").over(so_far).cast("int"),
             "claim_no": F.count_if(tag == "CLP").over(so_far).cast("int"),
@@ -101,7 +104,9 @@ def deposits(segments: DataFrame) -> DataFrame:
     withheld = sum(F.zeroifnull(_amount(2 + 2 * slot)) for slot in _SLOTS)
     stated_count = first(tag == "SE", F.regexp_extract(_element(1), r"\A\d+\z", 0).try_cast("long"))
     length = first(tag == "SE", F.col("segment_no")) - F.min("segment_no") + 1
-    transactions = segments.where("in_transaction").groupBy(*_DEPOSIT, "landed_at")
+    # The grouping sorts its input, so it gets only the segments that bear on a deposit.
+    needed = segments.where(F.col("in_transaction") & tag.isin("ST", "BPR", "TRN", "N1", "CLP", "PLB", "SE"))
+    transactions = needed.groupBy(*_DEPOSIT, "landed_at")
     totals = transactions.agg(
         first(tag == "TRN", _element(3)).alias("payer_id"),
         first((tag == "N1") & (_element(1) == "PR"), _element(2)).alias("payer_name"),
@@ -216,6 +221,16 @@ def load_remittances(schema: Schema, files: DataFrame) -> None:
     schema.table(PAYMENTS).replace(explained(payments(segments, schema.read(DEPOSITS)), schema.read(ADJUSTMENTS)))
 
 
+def _dealt_out(files: DataFrame) -> DataFrame:
+    """The files partitioned by id, so that more text makes more tasks rather than larger ones.
+
+    Adaptive execution would size the tasks by compressed bytes, and never make more than the session's partitions.
+    """
+    text_bytes = files.agg(F.sum(F.octet_length("content"))).first()[0] or 0
+    tasks = max(files.sparkSession.sparkContext.defaultParallelism, text_bytes // TEXT_BYTES_PER_TASK + 1)
+    return files.repartition(tasks, "file_id")
+
+
 def _split(files: DataFrame) -> DataFrame:
     """One row per non-empty segment, without line breaks. A file that lacks the header stays in one piece."""
     content = F.col("content")

@@ -127,6 +127,11 @@ def settings(spark, changes):
             spark.conf.set(name, value)
 
 
+def most_rows_in_a_file(rows):
+    """Of stored rows, the most that one task wrote."""
+    return rows.groupBy(F.input_file_name()).count().agg(F.max("count")).first()[0]
+
+
 def shuffled_bytes(spark, work):
     """How many bytes a local session writes to shuffles while `work` runs."""
     context = spark.sparkContext._jsc.sc()

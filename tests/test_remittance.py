@@ -11,7 +11,7 @@ from claimbook.reports.payments import cash_reconciliation, days_to_payment
 from claimbook.sources import remittance
 from claimbook.sources.tables import Table
 from tests.awkward_data import remittance_file
-from tests.support import bag, claims_frame, frame, record, tuples
+from tests.support import bag, claims_frame, frame, most_rows_in_a_file, record, tuples
 
 SEGMENTS = [
     "GS*HP*SENDER*RECEIVER*20250701*0600*1*X*005010X221A1",
@@ -101,6 +101,16 @@ def deposit_files(spark, *deposits):
     return frame(spark, "remittance_files", rows)
 
 
+def test_more_files_make_more_tasks_rather_than_larger_ones(spark, monkeypatch):
+    content = remittance_file(SEGMENTS)
+    monkeypatch.setattr(remittance, "TEXT_BYTES_PER_TASK", 10 * len(content))
+    for count in (100, 400):
+        files = frame(spark, "remittance_files", [(number, datetime(2025, 1, 1), content) for number in range(count)])
+        segments, per_file = remittance.read_segments(files), content.count("~")
+        assert segments.count() == count * per_file
+        assert most_rows_in_a_file(segments) <= 25 * per_file
+
+
 @pytest.mark.parametrize("failing_table", [posting.LEDGER, posting.POSTED_FILES])
 def test_a_deposit_is_posted_once_across_runs_and_crashes(spark, schema, monkeypatch, failing_table):
     files = deposit_files(spark, ("T1", "", "CLP*A*1*9*5"), ("T1", "", "CLP*A*1*9*6"), ("", "", "CLP*B*1*9*7"))
