@@ -14,11 +14,11 @@ from claimbook.operators import key_filter
 from claimbook.operators.dedupe import latest_of_wide_rows, latest_per_key
 from claimbook.operators.joins import lookup, unseen
 from claimbook.periods import RUN_TIME
-from claimbook.plans.queries import initial_load, month_end_close
+from claimbook.plans.queries import initial_load, month_end_close, month_end_close_restart
 from claimbook.reports import queries as reports
 from claimbook.scratch import scratch_folder, shared_folder
 from claimbook.streaming.claims import upsert_claims
-from tests.support import BULK, bag, bulky_records, frame, settings, shuffled_bytes, values
+from tests.support import BULK, bag, bulky_records, frame, settings, shuffled_bytes, values, write_extracts
 
 # With these, a few megabytes behave as terabytes would: nothing is broadcast, and a hot partition counts as large.
 AS_IF_LARGE = {
@@ -102,6 +102,18 @@ def test_a_claim_with_one_record_is_shuffled_only_to_its_month(spark, schema):
     assert sorted(values(schema.read("silver_claims"), "record_seq")) == [*range(100, 5_100)]
 
 
+def test_a_restarted_close_does_not_shuffle_the_stored_claims_again(spark, tmp_path):
+    location = write_extracts(tmp_path, bronze_members=[], bronze_providers=[{"provider_id": "P1"}])
+    bulky_records(spark, range(5_000)).write.parquet(f"{location}/bronze_claims.parquet")
+    bulky_records(spark, range(4_950, 5_050), first_seq=10_000).write.parquet(f"{location}/claim_batch.parquet")
+
+    def rehearse():
+        sizes = bag(month_end_close_restart(spark, location), "bronze_rows", "silver_rows")
+        assert sizes == {(5_000, 5_000): 1, (5_100, 5_050): 2}
+
+    assert 0 < shuffled_bytes(spark, rehearse) < 7_500 * BULK
+
+
 def test_deduplicating_and_merging_are_exact_when_the_bitmap_is_crowded(spark, schema, monkeypatch):
     monkeypatch.setattr(key_filter, "BITMAP_WORDS", 1)
     stored = frame(spark, "key long, seq long", [(key, 1) for key in range(300)])
