@@ -101,7 +101,8 @@ def refresh_silver_claims(schema: Schema, run_time: datetime, incremental: bool
 
     Silver is marked with the versions of the two that it reflects. An incremental refresh updates the claims of
     providers that have changed since, and merges whatever has been appended, by this run or by one that was cut
-    short. If the bronze claims changed in any other way, that would not equal a rebuild, so silver is rebuilt.
+    short. A column added to bronze is null in all older records, so silver just gains it too. If the bronze claims
+    changed in any other way, that would not equal a rebuild, so silver is rebuilt.
     """
     bronze, providers, target = map(schema.table, ("bronze_claims", "bronze_providers", "silver_claims"))
     marks = {"bronze_claims": bronze.version().number, "bronze_providers": providers.version().number}
@@ -109,6 +110,7 @@ def refresh_silver_claims(schema: Schema, run_time: datetime, incremental: bool
     if appended is None:
         store(schema, "silver_claims", silver.silver_claims(bronze.read(), providers.read(), run_time), marks)
         return
+    _follow_added_columns(target, bronze)
     if target.mark("bronze_providers") != marks["bronze_providers"]:
         _follow_provider_changes(target, providers, run_time)
     if appended:
@@ -126,6 +128,14 @@ def merge_month_kpi(schema: Schema, claims: DataFrame, month: date) -> None:
     store(schema, MONTHLY_KPI, merged, operation="merge")
 
 
+def _follow_added_columns(claims: Table, bronze: Table) -> None:
+    """Give silver the columns that bronze has gained, in the places where a rebuild would put them."""
+    known = claims.version().schema.names
+    for position, column in enumerate(bronze.version().schema):
+        if column.name not in known:
+            claims.add_column(column.name, column.dataType, position)
+
+
 def _follow_provider_changes(claims: Table, providers: Table, run_time: datetime) -> None:
     """Enrich anew the claims whose provider was added, removed or changed since silver last saw the providers."""
     seen, newest = claims.mark("bronze_providers"), providers.version().number
@@ -141,6 +151,6 @@ def _appended_folders(bronze: Table, since: int | None) -> list[str] | None:
     if since is None:
         return None
     steps = list(pairwise(map(bronze.version, range(since, bronze.version_count()))))
-    if any(after.operation not in ("append", "compact", LOAD_TIME_BACKFILL) for _, after in steps):
+    if any(after.operation not in ("append", "add_column", "compact", LOAD_TIME_BACKFILL) for _, after in steps):
         return None
     return [folder for before, after in steps if after.operation == "append" for folder in after.folders_beyond(before)]

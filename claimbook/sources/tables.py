@@ -13,7 +13,7 @@ from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, StructType
+from pyspark.sql.types import DataType, StructField, StructType
 
 from claimbook.concurrency import run_together
 from claimbook.operators.changes import UPDATED, merge_outcomes, require_unique_keys, update_changes, update_where
@@ -201,12 +201,14 @@ class Table:
             folders = self._rewritten(current, touched, updated)
         self._commit(current.followed_by(operation, folders=folders))
 
-    def add_column(self, name: str, data_type: DataType) -> None:
-        """Add a column that existing rows read as null. No data is rewritten."""
+    def add_column(self, name: str, data_type: DataType, position: int | None = None) -> None:
+        """Add a column, by default as the last, that existing rows read as null. No data is rewritten."""
         current = self.version()
         if name.lower() in map(str.lower, current.schema.names):
             raise ValueError(f"{self.location} already has a column {name}")
-        self._commit(current.followed_by("add_column", columns=current.schema.add(name, data_type).jsonValue()))
+        columns = current.schema.fields
+        columns.insert(len(columns) if position is None else position, StructField(name, data_type))
+        self._commit(current.followed_by("add_column", columns=StructType(columns).jsonValue()))
 
     def restore(self, number: int) -> None:
         """Make an old version current again, as a new version. No data is rewritten."""

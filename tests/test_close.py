@@ -177,6 +177,18 @@ def test_landed_records_are_numbered_by_time_file_and_line_and_loaded_once(loade
     assert tuples(loaded.read(refresh.MONTHLY_KPI), "kpi_date", "claims_received") == [(date(2025, 7, 1), 3)]
 
 
+def test_the_first_close_from_landing_leaves_untouched_months_where_they_are(new_loaded_schema, tmp_path):
+    landing = tmp_path / "landing"
+    deliver(landing, "claims", "a.csv", ["header", claim_line("moved"), claim_line("L")])
+    merged, rebuilt = new_loaded_schema(), new_loaded_schema()
+    for schema, mode in ((merged, INCREMENTAL), (rebuilt, FULL)):
+        close_from_landing(schema, str(landing), NEXT_RUN_TIME, mode)
+    silver = merged.table("silver_claims")
+    assert tuples(silver.read_unshared(0, silver.version().number), "claim_id") == [("moved",)]
+    assert silver.read().schema == rebuilt.read("silver_claims").schema
+    assert contents(merged) == contents(rebuilt)
+
+
 def test_a_loaded_file_is_never_opened_again(loaded, tmp_path):
     landing = tmp_path / "landing"
     deliver(landing, "claims", "a.csv", ["header"])
