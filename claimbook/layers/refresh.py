@@ -43,7 +43,10 @@ LOAD_TIME_BACKFILL = "backfill"
 def store(schema: Schema, name: str, rows: DataFrame, marks: Marks | None = None, operation: str = "write") -> None:
     """Create or replace a table, with the keys and the layout that go with its name."""
     lacks_load_time = F.isnull("load_timestamp") if name == "bronze_claims" else None
-    schema.table(name).replace(rows, KEYS.get(name, ()), PARTITIONS.get(name, ()), marks, operation, lacks_load_time)
+    keys, partition_by = KEYS.get(name, ()), PARTITIONS.get(name, ())
+    # Silver claims have just been shuffled to their providers. Gathering them by month would move them all again.
+    gather = name != "silver_claims"
+    schema.table(name).replace(rows, keys, partition_by, marks, operation, lacks_load_time, gather)
 
 
 def store_if_absent(schema: Schema, name: str, rows: DataFrame) -> Table:

@@ -36,9 +36,13 @@ def with_provider(claims: DataFrame, providers: DataFrame) -> DataFrame:
 
 
 def silver_claims(records: DataFrame, providers: DataFrame, run_time: datetime) -> DataFrame:
-    """Current claims with every bronze column, their provider's tier, specialty and network, and real dates."""
+    """Current claims with every bronze column, their provider's tier, specialty and network, and real dates.
+
+    Providers grow with the claims and outgrow a broadcast. Hashing each partition's share of them takes one shuffle
+    of the claims at any size, and no sort of those wide rows, which could spill.
+    """
     claims = latest_of_wide_rows(records.where(is_valid_record()), ["claim_id"], "record_seq")
-    enriched = with_provider(claims, providers)
+    enriched = with_provider(claims, providers.hint("shuffle_hash"))
     return with_claim_dates(enriched).withColumn("silver_load_ts", wall_clock(run_time))
 
 

@@ -2,6 +2,7 @@
 
 import re
 import threading
+from collections import Counter
 from collections.abc import Callable, Collection, Iterator, Mapping
 from contextlib import ExitStack, contextmanager
 
@@ -47,6 +48,33 @@ def changed_settings(spark: SparkSession, changes: Mapping[str, str]) -> Iterato
         yield
 
 
+class SharedSettings:
+    """Changes to session settings that blocks in several threads rely on: the last block to end undoes them."""
+
+    def __init__(self, changes: Mapping[str, str]):
+        self._changes = changes
+        self._lock = threading.Lock()
+        self._holders: Counter[SparkSession] = Counter()
+        self._undo: dict[SparkSession, ExitStack] = {}
+
+    @contextmanager
+    def held(self, spark: SparkSession) -> Iterator[None]:
+        """Keep the changes in force for the length of a block."""
+        with self._lock:
+            if not self._holders[spark]:
+                self._undo[spark] = ExitStack()
+                self._undo[spark].enter_context(changed_settings(spark, self._changes))
+            self._holders[spark] += 1
+        try:
+            yield
+        finally:
+            with self._lock:
+                self._holders[spark] -= 1
+                if not self._holders[spark]:
+                    del self._holders[spark]
+                    self._undo.pop(spark).close()
+
+
 def run_sql(spark: SparkSession, statement: str, names: Collection[str], read: Callable[[str], DataFrame]) -> DataFrame:
     """Run a statement in which each of `names` stands for the rows that `read` gives it. It cannot read paths.
 

@@ -20,15 +20,19 @@ from claimbook.operators.changes import UPDATED, merge_outcomes, require_unique_
 from claimbook.operators.key_filter import without_keys
 from claimbook.operators.stacking import stack
 from claimbook.scratch import staged
-from claimbook.session import changed_settings
+from claimbook.session import SharedSettings
 from claimbook.sources.files import Folder
 from claimbook.sources.publishing import Publication
 
 # In a data file's path: the folder of the write that made it, with any `column=value` folders below that.
 _FOLDER_IN_PATH = r"/([^/=]+(?:/[^/=]+=[^/]*)*)/[^/]+$"
 
-# A task that copies stored files meets few partitions. With a file open for each, it need not sort or spill its rows.
-_UNSORTED_WRITE = {"spark.sql.maxConcurrentOutputFileWriters": "16"}
+# With a file open for each partition that it meets, a task need not sort or spill. If it meets more, it sorts the rest.
+# A write that was planned with this setting fails if another thread takes it back before the write starts.
+_UNSORTED_WRITE = SharedSettings({"spark.sql.maxConcurrentOutputFileWriters": "64"})
+
+# A merge copies whole partitions and every version is kept, so they are packed tightly unless the session sets a codec.
+_PARTITION_CODEC = "zstd"
 
 Marks = Mapping[str, int]
 
@@ -124,15 +128,17 @@ class Table:
         marks: Marks | None = None,
         operation: str = "write",
         set_apart: Column | None = None,
+        gather: bool = True,
     ) -> None:
         """Create the table or replace its rows, columns and marks. `keys` must be unique and not null.
 
         The rows that meet `set_apart` get folders of their own, so that updating them later rewrites no others.
+        Without `gather`, rows are not shuffled to their partitions: each task writes a file into every one it meets.
         """
         number, folders = self.version_count(), []
 
         def write(part: DataFrame) -> None:
-            folders.extend(self._write(_gathered(part, partition_by), number, partition_by))
+            folders.extend(self._write(_gathered(part, partition_by) if gather else part, number, partition_by))
 
         if set_apart is None:
             write(rows)
@@ -185,8 +191,7 @@ class Table:
         cleared, copied = without_keys(self.read_folders(current, touched), updates, keys)
         arrivals = without_keys(source, outcomes.where(F.isnull("row_change")), keys)
         merged = copied.union(_gathered(stack([cleared, *arrivals]), current.partition_by))
-        with changed_settings(self.spark, _UNSORTED_WRITE):
-            folders = self._rewritten(current, touched, merged)
+        folders = self._rewritten(current, touched, merged)
         self._commit(current.followed_by(operation, marks, folders=folders))
         return outcomes.where(F.isnotnull("row_change")).select(*keys, "row_change")
 
@@ -237,7 +242,13 @@ class Table:
     def _write(self, rows: DataFrame, number: int, partition_by: Sequence[str]) -> list[str]:
         """Write the rows under a new name and return the folders that hold the files."""
         folders = [Publication.folder_name(number)]
-        rows.write.partitionBy(*partition_by).parquet(f"{self.location}/{folders[0]}")
+        path = f"{self.location}/{folders[0]}"
+        if partition_by:
+            codec = self.spark.conf.get("spark.sql.parquet.compression.codec", _PARTITION_CODEC)
+            with _UNSORTED_WRITE.held(rows.sparkSession):
+                rows.write.partitionBy(*partition_by).parquet(path, compression=codec)
+        else:
+            rows.write.parquet(path)
         for _ in partition_by:
             listings = {folder: Folder(self.spark, f"{self.location}/{folder}").names() for folder in folders}
             folders = [f"{folder}/{name}" for folder, names in listings.items() for name in names if "=" in name]

@@ -18,7 +18,17 @@ from claimbook.plans.queries import initial_load, month_end_close, month_end_clo
 from claimbook.reports import queries as reports
 from claimbook.scratch import scratch_folder, shared_folder
 from claimbook.streaming.claims import upsert_claims
-from tests.support import BULK, bag, bulky_records, frame, settings, shuffled_bytes, values, write_extracts
+from tests.support import (
+    BULK,
+    bag,
+    bulky_records,
+    frame,
+    most_rows_in_a_file,
+    settings,
+    shuffled_bytes,
+    values,
+    write_extracts,
+)
 
 # With these, a few megabytes behave as terabytes would: nothing is broadcast, and a hot partition counts as large.
 AS_IF_LARGE = {
@@ -114,6 +124,28 @@ def test_a_restarted_close_does_not_shuffle_the_stored_claims_again(spark, tmp_p
     assert 0 < shuffled_bytes(spark, rehearse) < 7_500 * BULK
 
 
+def test_a_restarted_close_shuffles_the_claims_once_when_providers_are_too_many_to_broadcast(spark, tmp_path):
+    location = write_extracts(tmp_path, bronze_members=[], bronze_providers=[{"provider_id": "P1"}])
+    bulky_records(spark, range(5_000)).write.parquet(f"{location}/bronze_claims.parquet")
+    bulky_records(spark, range(4_950, 5_050), first_seq=10_000).write.parquet(f"{location}/claim_batch.parquet")
+
+    def rehearse():
+        sizes = bag(month_end_close_restart(spark, location), "bronze_rows", "silver_rows")
+        assert sizes == {(5_000, 5_000): 1, (5_100, 5_050): 2}
+
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert 0 < shuffled_bytes(spark, rehearse) < 7_500 * BULK
+
+
+def test_the_claims_of_one_provider_are_written_by_several_tasks(spark, schema):
+    records = bulky_records(spark, range(1_000)).withColumn("service_date", F.lit("2025-06-15"))
+    providers = frame(spark, "bronze_providers", [{"provider_id": "P1", "specialty": "Imaging"}])
+    with settings(spark, AS_IF_LARGE):
+        upsert_claims(schema, records, providers, RUN_TIME)
+    assert bag(schema.read("silver_claims"), "specialty") == {("Imaging",): 1_000}
+    assert most_rows_in_a_file(schema.read("silver_claims")) <= 500
+
+
 def test_deduplicating_and_merging_are_exact_when_the_bitmap_is_crowded(spark, schema, monkeypatch):
     monkeypatch.setattr(key_filter, "BITMAP_WORDS", 1)
     stored = frame(spark, "key long, seq long", [(key, 1) for key in range(300)])

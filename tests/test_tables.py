@@ -1,12 +1,15 @@
 from collections import Counter
+from contextlib import ExitStack
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType
 
 from claimbook.operators.changes import KeyViolation
 from claimbook.plain_sql import plain_sql
+from claimbook.session import SharedSettings, changed_settings
 from claimbook.sources.extracts import read_extract
 from claimbook.sources.inspection import describe_files, describe_history
 from claimbook.sources.publishing import Publication
@@ -15,7 +18,7 @@ from claimbook.sources.rosters import record_new_rosters
 from claimbook.sources.schema import Draft
 from claimbook.sources.snapshots import SnapshotHistory
 from claimbook.sources.tables import MissingTable, Table, UnknownVersion
-from tests.support import assert_matches_sql, bag, frame, run_sql, tuples
+from tests.support import assert_matches_sql, bag, frame, run_sql, shuffled_bytes, tuples
 
 FAILING = "CAST(raise_error('disk full') AS STRING)"
 
@@ -184,6 +187,35 @@ def test_a_merge_rewrites_only_the_partitions_that_lose_a_row(spark, tmp_path, r
     assert bag(table.read(0)) == Counter(before)
 
 
+def test_rows_that_are_not_gathered_reach_any_number_of_partitions_without_a_shuffle(spark, schema, rows):
+    table, pairs = schema.table("spread"), [(key, f"part {key % 70}" if key else None) for key in range(140)]
+    assert shuffled_bytes(spark, lambda: table.replace(rows(*pairs), partition_by=["value"], gather=False)) == 0
+    assert len(table.version().folders) == 71
+    assert bag(table.read()) == Counter(pairs)
+
+
+def test_partitions_are_stored_with_zstd_unless_the_session_sets_a_codec(spark, schema, rows):
+    def codecs():
+        return {pq.read_metadata(path).row_group(0).column(0).compression for path in data_files(table)}
+
+    table = schema.table("packed")
+    table.replace(rows((1, "a"), (2, None)), partition_by=["value"])
+    assert codecs() == {"ZSTD"}
+    with changed_settings(spark, {"spark.sql.parquet.compression.codec": "snappy"}):
+        table.append(rows((3, "a")))
+    assert codecs() == {"ZSTD", "SNAPPY"}
+    assert bag(table.read()) == Counter([(1, "a"), (2, None), (3, "a")])
+
+
+def test_a_shared_setting_lasts_until_the_last_of_overlapping_blocks_ends(spark):
+    shared = SharedSettings({"claimbook.test.shared": "on"})
+    with ExitStack() as second:
+        with shared.held(spark):
+            second.enter_context(shared.held(spark))
+        assert spark.conf.get("claimbook.test.shared", None) == "on"
+    assert spark.conf.get("claimbook.test.shared", None) is None
+
+
 def test_a_draft_is_invisible_until_published_and_loses_to_another_writer(schema, plain, rows):
     first, second = Draft(schema).table("plain"), Draft(schema).table("plain")
     first.append(rows((3, "c")))
